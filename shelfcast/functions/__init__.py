@@ -1 +1 @@
-"""Column expressions shared by the operators."""
+"""What the operators share: SQL expressions, and the NumPy arithmetic that model-fitting tasks run."""

@@ -15,8 +15,13 @@ def quoted(name: str) -> str:
 
 
 def text_literal(text: str) -> str:
-    """``text`` as an SQL string constant."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """``text`` as an SQL string constant. A dollar sign is escaped, as Spark would expand ``${name}``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+
+
+def text_array(texts: Iterable[str]) -> str:
+    """``texts`` as an SQL array constant."""
+    return f"cast(array({', '.join(map(text_literal, texts))}) AS array<string>)"
 
 
 def named(expressions: Mapping[str, str] | None = None, /, **more: str) -> list[Column]:
@@ -50,6 +55,13 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
 
 
+def side_by_side(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """The full outer join, null matching null, of frames that have one row per key. It takes one shuffle."""
+    stacked = union_all(frames)
+    values = {name: f"max({quoted(name)})" for name in stacked.columns if name not in keys}
+    return stacked.groupBy(*keys).agg(*named(values))
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner or left-sided join on ``keys`` in which null matches null. The keys appear once."""
     aliases = {key: f"_right_{key}" for key in keys}

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from shelfcast.functions.columns import text_literal
 
-_NUMBER = r"^-?\d+(\.\d+)?([eE][+-]?\d+)?\z"
+# The exponent's length is bounded because a cast would spell out all its zeros.
+_NUMBER = r"^-?\d+(\.\d+)?([eE][+-]?0*\d{1,4})?\z"
 _TIMESTAMP = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?Z?\z"
 # The end of a field name, then a fraction with more digits than a double holds.
 _LONG_FRACTION = r'"(?<=\w")(\s*:\s*)(?=[-\d.]{17})(-?(?:0|[1-9]\d*)\.\d+(?:[eE][+-]?\d+)?)'
@@ -37,15 +38,23 @@ def with_long_fractions_quoted(body: str) -> str:
 
 
 def with_strings_marked(body: str) -> str:
-    """``body`` with ``s`` put in front of every name and string, so that ``json_type`` can tell them."""
+    """``body`` with ``s`` put in front of every name and string, so that a value's first letter gives its type."""
     return f"""regexp_replace({body}, {text_literal(_STRING)}, '"s$1')"""
 
 
-def json_type(marked_text: str) -> str:
-    return f"""
-        CASE coalesce(left({marked_text}, 1), 'n')
+def typed_fields(marked_objects: str) -> str:
+    """One text per field of every object: its JSON type, a space and its name. The last of a name counts."""
+    json_type = """
+        CASE coalesce(left(text, 1), 'n')
             WHEN 's' THEN 'string' WHEN 'n' THEN 'null' WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean'
-            WHEN '[' THEN 'array' WHEN '{{' THEN 'object' ELSE 'number' END
+            WHEN '[' THEN 'array' WHEN '{' THEN 'object' ELSE 'number' END
+    """
+    names = "map_keys(object)"
+    fields = f"zip_with({names}, map_values(object), (name, text) -> concat({json_type}, ' ', substr(name, 2)))"
+    is_last = f"NOT array_contains(slice({names}, i + 2, size(object)), {names}[i])"
+    return f"""
+        flatten(transform({marked_objects}, object ->
+            if(size(array_distinct({names})) = size(object), {fields}, filter({fields}, (field, i) -> {is_last}))))
     """
 
 
@@ -54,10 +63,8 @@ def fits(text: str, sql_type: str) -> str:
     number = f"{text} RLIKE {text_literal(_NUMBER)}"
     in_range = f"{typed(text, sql_type)} IS NOT NULL"
     match sql_type.partition("(")[0]:
-        case "string":
-            return "true"
         case "boolean":
-            return f"{text} IN ('true', 'false')"
+            return f"({text} IN ('true', 'false'))"
         case "int" | "bigint":
             plain = f"string(try_cast({text} AS {sql_type})) <=> {text}"
             return f"({plain} OR {number} AND {in_range} AND {_exact(text)} % 1 = 0)"

@@ -12,7 +12,7 @@ from shelfcast.runtime import ship_with_tasks
 
 
 def plain_form(text: Column | str) -> Column:
-    """Text in Unicode NFC and lower case, without outer spaces. It runs in Python: use it on distinct values."""
+    """Text in Unicode NFC and lower case, without outer spaces. This runs in Python: give it distinct values."""
     ship_with_tasks(__name__)
     return F.pandas_udf(_plain_forms, "string")(text)
 

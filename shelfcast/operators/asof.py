@@ -31,10 +31,12 @@ def asof_join(
         *keys, time, f"{hour} AS _hour", f"struct({', '.join([time, *details])}) AS match"
     )
     marks = marks.groupBy(*keys, "_hour", time).agg(nearest("match").alias("match"))
-    hours = union_all([marks.drop(time), rows.where(complete).selectExpr(*keys, f"{hour} AS _hour")])
-    hours = hours.groupBy(*keys, "_hour").agg(nearest("match").alias("match"))
+    asked = rows.where(complete).selectExpr(*keys, f"{hour} AS _hour", "true AS _asks")
+    hours = union_all([marks.drop(time), asked]).groupBy(*keys, "_hour")
+    hours = hours.agg(nearest("match").alias("match"), F.max("_asks").alias("_asks"))
     passed = Window.partitionBy(*keys).orderBy(in_order("_hour")).rowsBetween(Window.unboundedPreceding, -1)
-    carried = hours.withColumn("match", nearest("match").over(passed)).where("match IS NOT NULL")
+    carried = hours.withColumn("match", nearest("match").over(passed))
+    carried = carried.where("_asks AND match IS NOT NULL").drop("_asks")
 
     # Rows that cannot match would crowd under null, so each gets a group of its own.
     group = f"if({complete}, {hour}, xxhash64({', '.join(rows.columns)}))"

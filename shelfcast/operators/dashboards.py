@@ -5,42 +5,37 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shelfcast.functions.columns import named, quoted, text_literal
+from shelfcast.functions.columns import named, quoted
 from shelfcast.operators.forecasts import FORECAST_VALUES
 from shelfcast.operators.series import of_subjects
 
-# What follows a subject's name in each of its three columns of the wide forecast table.
+# What follows a subject's name and an underscore in its three columns of the wide forecast table.
 WIDE_SUFFIXES = {
-    "forecast": "_forecast",
-    "confint_lower": "_forecast_confint_lower",
-    "confint_upper": "_forecast_confint_upper",
+    "forecast": "forecast",
+    "confint_lower": "forecast_confint_lower",
+    "confint_upper": "forecast_confint_upper",
 }
 
 
 def subject_matrix(subject_days: DataFrame, subjects: Sequence[str], *, anchored: bool = True) -> DataFrame:
     """Units sold per day, one column per subject. If ``anchored``, only on the first subject's active days."""
     _check_column_names(["day", *subjects])
-    units = {subject: f"coalesce(sum({_if_subject(subject, 'sum_sales')}), 0)" for subject in subjects}
-    shown = f"bool_or(subject = {text_literal(subjects[0])})" if anchored else "true"
-    days = of_subjects(subject_days, subjects).groupBy("day").agg(*named(units, _shown=shown))
-    return days.where("_shown").drop("_shown")
+    days = of_subjects(subject_days, subjects).groupBy("day").pivot("subject", list(subjects)).sum("sum_sales")
+    return (days.where(F.col(quoted(subjects[0])).isNotNull()) if anchored else days).fillna(0)
 
 
 def wide_forecasts(forecasts: DataFrame, subjects: Sequence[str]) -> DataFrame:
     """One row per forecast day and three columns per listed subject, null if it has no forecast."""
     _check_column_names(subjects)
-    columns = {
-        subject + suffix: f"max({_if_subject(subject, value)})"
-        for subject in subjects
-        for value, suffix in WIDE_SUFFIXES.items()
-    }
-    return forecasts.groupBy("day").agg(*named(columns))
+    values = named({suffix: f"max({value})" for value, suffix in WIDE_SUFFIXES.items()})
+    return forecasts.groupBy("day").pivot("subject", list(subjects)).agg(*values)
 
 
 def forecast_from_wide(wide: DataFrame, subject: str) -> DataFrame:
     """One subject's days, forecast and bounds, taken back out of the wide table."""
-    columns = named({value: quoted(subject + suffix) for value, suffix in WIDE_SUFFIXES.items()})
+    columns = [F.col(quoted(f"{subject}_{suffix}")).alias(value) for value, suffix in WIDE_SUFFIXES.items()]
     return wide.select("day", *columns).where("forecast IS NOT NULL")
 
 
@@ -50,10 +45,6 @@ def history_with_forecast(subject_days: DataFrame, forecasts: DataFrame, subject
     return history.join(of_subjects(forecasts, [subject]).select("day", *FORECAST_VALUES), "day", "full")
 
 
-def _if_subject(subject: str, value: str) -> str:
-    return f"if(subject = {text_literal(subject)}, {value}, NULL)"
-
-
 def _check_column_names(names: Sequence[str]) -> None:
     if len({name.lower() for name in names}) < len(names):
         raise ValueError(f"Column names ignore case, so these cannot stand side by side: {list(names)}")

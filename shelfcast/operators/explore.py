@@ -18,12 +18,12 @@ CHARTED_TYPES = ("sale", "return")
 
 def lines_of_barcode(sales: DataFrame, barcode: str, day: date) -> DataFrame:
     """Every stored line of one barcode on one day."""
-    return sales.where((F.col("barcode") == barcode) & (F.to_date("date") == day_literal(day)))
+    return sales.where(F.col("barcode") == barcode).where(f"date(date) = {day_literal(day)}")
 
 
 def lines_since(sales: DataFrame, subject: str, size: str, first_day: date) -> DataFrame:
     """Every stored line of one subject and size from ``first_day`` on."""
-    return _of_item(sales, subject, size).where(F.to_date("date") >= day_literal(first_day))
+    return _of_item(sales, subject, size).where(f"date(date) >= {day_literal(first_day)}")
 
 
 def with_sale_type(sales: DataFrame) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from statistics import NormalDist
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.arrays import sum_of_squares
@@ -32,9 +33,11 @@ def forecast_paths(models: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Model rows with the arrays ``points`` and ``variances``, or with the ``error`` that prevents them."""
     if horizon < 1:
         raise ValueError(f"The horizon must be at least 1 day, not {horizon}")
+    usable = compute_once(models.where("status IN ('ok', 'failed')"), latest_errors="reverse(errors)")
     projected = compute_once(
-        models.where("status IN ('ok', 'failed')"),
-        points=_continuation("reverse(cast(units AS array<double>))", "reverse(errors)", horizon),
+        usable,
+        points=_continuation("reverse(cast(units AS array<double>))", "latest_errors", horizon),
+        # How much of a single unforeseen unit is left on each later day. Their squares add up to the variance.
         echoes=f"array_prepend({_continuation('array(1D)', 'array(1D)', horizon)}, 1D)",
     )
     spread = f"sigma2 * {sum_of_squares('slice(echoes, 1, step)')}"
@@ -44,7 +47,7 @@ def forecast_paths(models: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
         AND forall(concat(points, variances), value -> abs(value) < double('Infinity'))
     """
     error = f"coalesce(error, if({sound}, NULL, 'the model gives no finite forecast'))"
-    return paths.withColumn("error", F.expr(error)).drop("units", "errors", "trials", "echoes")
+    return paths.withColumn("error", F.expr(error)).drop("units", "errors", "latest_errors", "trials", "echoes")
 
 
 def forecast_days(paths: DataFrame, *kept: str, level: float = 0.95, clip: bool = True) -> DataFrame:
@@ -108,19 +111,32 @@ def accuracy(backtested: DataFrame, key: str = "subject") -> DataFrame:
     )
 
 
+def compare_seasons(series: DataFrame, seasons: Sequence[int], key: str = "subject") -> DataFrame:
+    """The ``accuracy`` of each packed series for each length of season, with ``is_best`` on the least error."""
+    scores = union_all(
+        accuracy(backtest(series, key, Stepwise(period=days)), key).withColumn("season_days", F.lit(days))
+        for days in seasons
+    )
+    ranking = Window.partitionBy(key).orderBy("mean_absolute_error", "season_days")
+    return scores.select(
+        key, "season_days", "mean_absolute_error", "coverage", (F.row_number().over(ranking) == 1).alias("is_best")
+    )
+
+
 def _continuation(values: str, errors: str, horizon: int) -> str:
-    """SQL for the next ``horizon`` values, given past values and errors, newest first. Future errors are 0."""
+    """SQL for a model's next ``horizon`` values, given its past values and errors, newest first.
+
+    A value is the weighted sum of earlier values plus that of earlier errors. Future errors are expected to be 0,
+    so the second sum, the push, is known for every step at the outset; only the first needs the steps before it.
+    """
 
     def weighted(weights: str, past: str, age: str) -> str:
         term = f"term.weight * coalesce(get({past}, term.lag - {age}), 0)"
         return f"aggregate({weights}, 0D, (so_far, term) -> so_far + {term})"
 
-    from_errors = f"""
-        transform(array({errors}), known ->
-            transform(sequence(1, {horizon}), step -> {weighted("error_weights", "known", "step")}))[0]
-    """
+    pushes = f"transform(sequence(1, {horizon}), step -> {weighted('error_weights', errors, 'step')})"
     return f"""
-        aggregate({from_errors}, slice({values}, 1, array_max(value_weights.lag)),
+        aggregate({pushes}, slice({values}, 1, array_max(value_weights.lag)),
             (past, push) -> concat(array(push + {weighted("value_weights", "past", "1")}), past),
             past -> reverse(slice(past, 1, {horizon})))
     """

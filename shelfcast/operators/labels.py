@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.columns import text_literal
+from shelfcast.functions.columns import text_array
 
 # The longest label that still suits a table header.
 SHORT_LABEL_LENGTH = 50
@@ -15,7 +15,7 @@ SHORT_LABEL_LENGTH = 50
 
 def labels_of(dictionary: DataFrame, columns: Iterable[str]) -> dict[str, str]:
     """The labels that ``dictionary`` has for exactly these column names, at most one each."""
-    entries = dictionary.where(f"field_name IN ({', '.join(map(text_literal, columns))})")
+    entries = dictionary.where(f"array_contains({text_array(columns)}, field_name)")
     return dict(entries.groupBy("field_name").agg(F.min("label")).collect())
 
 

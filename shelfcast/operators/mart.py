@@ -8,8 +8,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.feeds import ARTICLE_SIZE, BARCODED_ITEM, PRODUCT, Histories
-from shelfcast.functions.columns import all_filled, join_null_safe, named, union_all
+from shelfcast.feeds import (
+    ARTICLE_SIZE,
+    BARCODED_ITEM,
+    EVENT_FEEDS,
+    ORDERS,
+    PRODUCT,
+    SALES,
+    STOCK,
+    SUPPLIES,
+    Feed,
+    Histories,
+)
+from shelfcast.functions.columns import join_null_safe, named, side_by_side, union_all
 from shelfcast.operators import daily
 from shelfcast.operators.products import product_dimension
 from shelfcast.period import Period
@@ -48,40 +59,20 @@ CLASSIC = MartRules()
 CORRECTED = MartRules(whole_key=True, real_deliveries=True, order_only_days=True)
 
 
-def daily_mart(histories: Histories, period: Period, rules: MartRules = CLASSIC) -> DataFrame:
+def daily_mart(
+    histories: Histories, period: Period, rules: MartRules = CLASSIC, products: DataFrame | None = None
+) -> DataFrame:
     """One row per product, active day of ``period`` and combination of the daily totals that match them.
 
-    Products are paired only with days on which their item has records, never with the whole calendar.
+    Products are paired only with days that have records, never with the whole calendar, and every feed is
+    totalled before it is matched, so a best seller arrives there as one row a day. Pass ``products`` when
+    ``histories`` holds only some cells' records and so does not describe them all.
     """
-    item = BARCODED_ITEM if rules.whole_key else ARTICLE_SIZE
-    dated = [(histories.sales, "date"), (histories.stock, "lastchangedate")]
-    if rules.order_only_days:
-        dated.append((histories.orders, "date"))
-    if rules.real_deliveries:
-        dated.append((histories.supplies, "lastchangedate"))
-    item_days = union_all(rows.select(*item, F.to_date(time).alias("day")) for rows, time in dated)
-    item_days = item_days.where(period.contains(F.col("day"))).distinct()
-    product_days = join_null_safe(item_days, product_dimension(histories), item, "inner")
-    return mart_rows(product_days, histories, period, rules)
-
-
-def mart_rows(product_days: DataFrame, histories: Histories, period: Period, rules: MartRules) -> DataFrame:
-    """The mart's rows for the given distinct pairs of product and day.
-
-    Every feed is totalled before it is joined, so a best seller meets the joins with one row a day.
-    """
-    product, item = (PRODUCT, BARCODED_ITEM) if rules.whole_key else (ARTICLE_SIZE, ARTICLE_SIZE)
-    sides = [
-        (daily.daily_supplies(histories.supplies if rules.real_deliveries else histories.stock), item),
-        (daily.daily_stock(histories.stock), item),
-        (daily.daily_orders(histories.orders), product),
-        (daily.daily_sales(histories.sales), product),
-    ]
-    in_period = period.contains(F.col("day"))
-    rows = product_days if rules.whole_key else product_days.where(all_filled(*ARTICLE_SIZE))
-    for totals, keys in sides:
-        unmatched = [column for column in PRODUCT if column not in keys]
-        rows = join_null_safe(rows, totals.where(in_period).drop(*unmatched), [*keys, "day"], "left")
+    products = product_dimension(histories) if products is None else products
+    if not rules.real_deliveries:
+        histories = histories._replace(supplies=histories.stock)
+    records = _within(histories, period)
+    rows = _match_whole_keys(records, products) if rules.whole_key else _match_cells(records, products, rules)
 
     # Money is only ever non-zero together with units, so it needs no test of its own.
     activity = [*daily.SALES_UNITS, "sum_q_supplies", *daily.STOCK_SUMS]
@@ -91,6 +82,11 @@ def mart_rows(product_days: DataFrame, histories: Histories, period: Period, rul
     return rows.where(_any_non_zero(activity)).selectExpr(*PRODUCT, "day", *filled)
 
 
+def cells_of(records: DataFrame, feed: Feed) -> DataFrame:
+    """The cell that each of a feed's records falls in."""
+    return records.selectExpr(*ARTICLE_SIZE, f"date({feed.event_time}) AS day")
+
+
 def subject_days(mart: DataFrame) -> DataFrame:
     """Per subject and day: the mart's row count, units sold and the mean of its rows' mean payouts."""
     return mart.groupBy("subject", "day").agg(
@@ -122,7 +118,7 @@ def classic_subject_days(histories: Histories, period: Period) -> DataFrame:
     # A side without totals joins as one idle row of nulls.
     counters = ["sales", "orders", "stocks", "idle_sales", "idle_stocks", "idle_supplies"]
     cells = (
-        counted.where(period.contains(F.col("day")))
+        counted.where(period.contains("day"))
         .groupBy(*CELL)
         .agg(
             *named({counter: f"coalesce(sum({counter}), 1)" for counter in counters}),
@@ -151,7 +147,7 @@ def classic_subject_days(histories: Histories, period: Period) -> DataFrame:
 
 def inflation_audit(histories: Histories, period: Period) -> DataFrame:
     """Per subject, the classic mart's units against the raw ones, with and without repeated loads."""
-    sold = histories.sales.where("quantity > 0").where(period.contains(F.to_date("date")))
+    sold = histories.sales.where("quantity > 0").where(period.contains("date(date)"))
     lines = sold.groupBy(*sold.columns).agg(*named(copies="count(*)"))
     sides = [
         lines.selectExpr("subject", "quantity * copies AS raw_units", "quantity AS distinct_units"),
@@ -181,6 +177,38 @@ def compare_by_day(before: DataFrame, after: DataFrame) -> DataFrame:
     return both.groupBy("day").agg(*named({figure: f"coalesce(sum({figure}), 0)" for figure in figures}))
 
 
+def _within(histories: Histories, period: Period) -> Histories:
+    dated = zip(histories, EVENT_FEEDS)
+    return Histories(*(rows.where(period.contains(f"date({feed.event_time})")) for rows, feed in dated))
+
+
+def _match_cells(records: Histories, products: DataFrame, rules: MartRules) -> DataFrame:
+    """Give each product every combination of the daily totals in the cells of its article and size."""
+    occupied = [cells_of(records.sales, SALES), cells_of(records.stock, STOCK)]
+    if rules.order_only_days:
+        occupied.append(cells_of(records.orders, ORDERS))
+    if rules.real_deliveries:
+        occupied.append(cells_of(records.supplies, SUPPLIES))
+    # Products join while the rows are still narrow. The four wide joins then share one partitioning.
+    rows = union_all(occupied).distinct().join(products, ARTICLE_SIZE)
+    description = [column for column in PRODUCT if column not in CELL]
+    for totals in (
+        daily.daily_supplies(records.supplies),
+        daily.daily_orders(records.orders),
+        daily.daily_stock(records.stock),
+        daily.daily_sales(records.sales),
+    ):
+        rows = rows.join(totals.drop(*description), CELL, "left")
+    return rows
+
+
+def _match_whole_keys(records: Histories, products: DataFrame) -> DataFrame:
+    """Give each product its own sales and orders, and the stock and deliveries of its barcoded item."""
+    per_item = [daily.daily_stock(records.stock), daily.daily_supplies(records.supplies)]
+    held = join_null_safe(side_by_side(per_item, [*BARCODED_ITEM, "day"]), products, BARCODED_ITEM, "inner")
+    return side_by_side([daily.daily_sales(records.sales), daily.daily_orders(records.orders), held], [*PRODUCT, "day"])
+
+
 def _any_non_zero(columns: Iterable[str]) -> str:
     return " OR ".join(f"{column} != 0" for column in columns)
 

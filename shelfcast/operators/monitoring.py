@@ -6,23 +6,27 @@ from pyspark.sql import DataFrame
 
 from shelfcast.operators.daily import daily_units
 from shelfcast.operators.forecasts import FORECAST_VALUES
+from shelfcast.period import Period
 
 FORECAST_DAY = ["subject", "day"]
 
 
-def units_on_forecast_days(sales: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """Units sold per forecast subject and day. On a stream, the state stays as small as the forecast."""
-    dated = sales.selectExpr("*", "date(date) AS day")
-    watched = dated.join(forecasts.select(*FORECAST_DAY), FORECAST_DAY, "left_semi")
-    return daily_units(watched.drop("day"), "subject")
+def verdicts(forecasts: DataFrame, sales: DataFrame, period: Period) -> DataFrame:
+    """Whether each forecast day with sales in ``period`` fell 'below', 'within' or 'above' its bounds.
 
+    Works on batches and on streams of sales, whose state is one total per subject and day of the period.
+    """
+    actuals = daily_units(sales.where(period.contains("date(date)")), "subject")
+    return _judged(actuals.join(forecasts, FORECAST_DAY))
 
-def verdicts(forecasts: DataFrame, actuals: DataFrame | None) -> DataFrame:
-    """Whether each day of ``actuals`` fell 'below', 'within' or 'above' its bounds.
 
-    Without ``actuals``, every forecast day is judged as having sold nothing, which is never 'above'.
-    """
-    days = forecasts.selectExpr("*", "0L AS sum_sales") if actuals is None else forecasts.join(actuals, FORECAST_DAY)
+def opening_verdicts(forecasts: DataFrame) -> DataFrame:
+    """The verdict on every forecast day while nothing has been sold on it."""
+    return _judged(forecasts.selectExpr("*", "0L AS sum_sales"))
+
+
+def _judged(days: DataFrame) -> DataFrame:
+    # An upper bound may be negative, but selling nothing is never too much.
     verdict = """
         CASE WHEN sum_sales < confint_lower THEN 'below'
              WHEN sum_sales > greatest(confint_upper, 0) THEN 'above' ELSE 'within' END

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfcast.feeds import ARTICLE_SIZE, BARCODED_ITEM, PRODUCT, Histories
 from shelfcast.functions.columns import named, union_all
@@ -24,7 +23,7 @@ def product_calendar(products: DataFrame, period: Period) -> DataFrame:
     """One row per product and day of ``period``."""
     # The rows multiply after the shuffle, so adaptive execution must not size it by the products' bytes.
     dealt = products.repartition(cores(products), *products.columns)
-    return dealt.withColumn("day", F.explode(period.days()))
+    return dealt.selectExpr("*", f"explode({period.days()}) AS day")
 
 
 def assortment(sales: DataFrame) -> DataFrame:

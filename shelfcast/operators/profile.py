@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType, NumericType
 
-from shelfcast.functions.columns import finite, named, quoted, text_literal, union_all
+from shelfcast.functions.columns import finite, named, quoted, text_array, text_literal, union_all
 from shelfcast.runtime import checkpoint
 
 QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
@@ -42,18 +42,18 @@ def as_text(rows: DataFrame) -> dict[str, str]:
 
 def column_completeness(rows: DataFrame) -> DataFrame:
     """Rows, nulls, empty texts and distinct values of every column."""
-    return completeness(value_counts(rows, as_text(rows)), rows.columns).drop("n_chars")
+    return completeness(value_counts(rows, as_text(rows)), rows.columns)
 
 
 def control_totals(rows: DataFrame) -> DataFrame:
     """Figures per column that a faithful copy shares: rows, nulls, distinct values and, for text, characters."""
-    n_chars = F.when(F.col("column_name").isin(text_columns(rows)), F.col("n_chars")).alias("n_chars")
-    found = completeness(value_counts(rows, as_text(rows)), rows.columns)
-    return found.select("column_name", "n_rows", "n_null", "n_distinct", n_chars)
+    n_chars = f"if({among(text_columns(rows))}, coalesce(sum(n_rows * length(value)), 0), NULL)"
+    found = completeness(value_counts(rows, as_text(rows)), rows.columns, n_chars=n_chars)
+    return found.select("column_name", "n_rows", "n_null", "n_distinct", "n_chars")
 
 
-def completeness(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``column_completeness``, and the total length ``n_chars``, from text ``value_counts``."""
+def completeness(counts: DataFrame, columns: Sequence[str], **more: str) -> DataFrame:
+    """``column_completeness`` from text ``value_counts``, with any ``more`` aggregates of those."""
     return (
         union_all([counts, _one_row_per_column(counts, columns)])
         .groupBy("column_name")
@@ -63,13 +63,18 @@ def completeness(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
                 n_null="coalesce(sum(if(value IS NULL, n_rows, 0)), 0)",
                 n_empty="sum(if(value = '', n_rows, 0))",
                 n_distinct="count(value)",
-                n_chars="coalesce(sum(n_rows * length(value)), 0)",
+                **more,
             )
         )
         .withColumn("null_share", F.try_divide("n_null", "n_rows"))
     )
 
 
+def among(columns: Sequence[str]) -> str:
+    """SQL that holds on the rows that describe one of these columns."""
+    return f"column_name IN ({', '.join(map(text_literal, columns))})" if columns else "false"
+
+
 def frequent_values(rows: DataFrame, columns: Sequence[str], places: int = 10) -> DataFrame:
     """The most frequent non-null values of text columns, ties in code point order, with their shares."""
     return most_frequent(value_counts(rows, {name: quoted(name) for name in columns}), places)
@@ -182,5 +187,4 @@ def _ranked(counts: DataFrame) -> DataFrame:
 
 def _one_row_per_column(like: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rows that keep a column in a grouped result even when it has no values."""
-    names = ", ".join(map(text_literal, columns))
-    return like.sparkSession.range(0, 1, 1, 1).selectExpr(f"explode(array({names})) AS column_name")
+    return like.sparkSession.range(1, numPartitions=1).selectExpr(f"explode({text_array(columns)}) AS column_name")

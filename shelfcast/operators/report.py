@@ -6,29 +6,45 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from shelfcast.functions.columns import finite, named, text_literal, union_all
+from shelfcast.functions.columns import finite, named, text_array, text_literal, union_all
 from shelfcast.operators import associations, profile
 from shelfcast.runtime import checkpoint, stage
 
 # A number with at most this many distinct values is a code rather than a measure.
 MAX_NUMERIC_CODES = 10
+# Whole numbers that all have at least this many digits name things rather than count them.
+MIN_IDENTIFIER_DIGITS = 7
 # Text is categorical if each value fills at least this many rows on average.
 MIN_ROWS_PER_CATEGORY = 20
 
-_COMPLETENESS = ["n_rows", "n_null", "n_distinct", "null_share"]
-
-
-def profile_report(
-    rows: DataFrame, *, places: int = 10, bins: int = 10, with_associations: bool = False
-) -> DataFrame:
-    """One row per ``column_name``, ``statistic`` and ``place``, with the column's ``kind``, a ``label`` and a ``value``.
-
-    Every column gets its row, null and distinct counts. Beyond those:
+# The figures that one pass over the value counts gives: for every column, and by the column's kind.
+_COMMON_FIGURES = ["n_rows", "n_null", "n_distinct", "null_share"]
+_FIGURES_BY_KIND = {
+    "categorical": ["n_empty", "entropy"],
+    "text": ["n_empty", "min_length", "mean_length", "max_length"],
+    "identifier": ["min_length", "max_length"],
+}
+_FILLED = "FILTER (WHERE value IS NOT NULL)"
+_AGGREGATES = {
+    "entropy": f"greatest(ln(sum(n_rows) {_FILLED}) - sum(n_rows * ln(n_rows)) {_FILLED} / sum(n_rows) {_FILLED}, 0)",
+    "min_length": "min(length(value))",
+    "mean_length": f"sum(n_rows * length(value)) / sum(n_rows) {_FILLED}",
+    "max_length": "max(length(value))",
+    "earliest": "min(if(_temporal, try_cast(value AS timestamp_ntz), NULL))",
+    "latest": "max(if(_temporal, try_cast(value AS timestamp_ntz), NULL))",
+}
+
+
+def profile_report(rows: DataFrame, *, places: int = 10, bins: int = 10, with_associations: bool = False) -> DataFrame:
+    """One row per ``column_name``, ``statistic`` and ``place``, with its ``kind``, a ``label`` and a ``value``.
+
+    Every column gets its row, null and distinct counts. Beyond those, by kind:
 
     - numeric: range, quantiles, moments and a histogram;
     - categorical: entropy and the most frequent values;
-    - text: lengths and the most frequent values;
+    - text and identifier: lengths and the most frequent values;
     - temporal: the earliest and latest value;
     - empty, which has only nulls: nothing.
 
@@ -36,34 +52,37 @@ def profile_report(
     column to the others, strongest first.
     """
     counts = stage(profile.value_counts(rows, profile.as_text(rows)))
-    overview = checkpoint(profile.completeness(counts, rows.columns).withColumn("kind", F.expr(_kind(rows))))
+    temporal = profile.among([name for name, sql_type in rows.dtypes if sql_type.startswith(("date", "timestamp"))])
+    overview = profile.completeness(counts.withColumn("_temporal", F.expr(temporal)), rows.columns, **_AGGREGATES)
+    overview = checkpoint(overview.withColumn("kind", F.expr(_kind(rows, temporal))))
     kinds = dict(overview.select("column_name", "kind").collect())
 
     def columns_of(*wanted: str) -> list[str]:
         return [name for name in rows.columns if kinds[name] in wanted]
 
     def counts_of(*wanted: str) -> DataFrame:
-        return counts.where(f"value IS NOT NULL AND {_among(columns_of(*wanted))}")
+        return counts.where(profile.among(columns_of(*wanted)))
 
     parts = [
-        _as_statistics(overview.select("column_name", *_COMPLETENESS)),
-        _entropy(counts_of("categorical")),
-        _lengths(counts_of("text")),
-        _time_range(counts_of("temporal")),
-        profile.most_frequent(counts_of("categorical", "text"), places).selectExpr(
+        _figures(overview),
+        overview.where("kind = 'temporal'").selectExpr(
+            "column_name", "stack(2, 'earliest', string(earliest), 'latest', string(latest)) AS (statistic, label)"
+        ),
+        profile.most_frequent(counts_of("categorical", "text", "identifier"), places).selectExpr(
             "column_name", "'frequent_value' AS statistic", "place", "column_value AS label", "n_rows AS value"
         ),
     ]
     if numeric := columns_of("numeric"):
         numbers = counts_of("numeric").withColumn("value", F.expr("try_cast(value AS double)"))
         numbers = numbers.withColumn("value", F.expr(finite("value")))
-        parts += [_as_statistics(profile.distribution(numbers, numeric)), _histogram(numbers, bins)]
+        spread = profile.distribution(numbers, numeric).unpivot("column_name", None, "statistic", "value")
+        parts += [spread.where("value IS NOT NULL"), _histogram(numbers, bins)]
     if with_associations:
         parts += _associations(rows, columns_of("categorical"), numeric)
-    kind_of = ", ".join(text_literal(text) for entry in kinds.items() for text in entry)
+    kind_of = f"map_from_arrays({text_array(kinds)}, {text_array(kinds.values())})"
     return union_all(parts).selectExpr(
         "column_name",
-        f"map({kind_of})[column_name] AS kind",
+        f"{kind_of}[column_name] AS kind",
         "statistic",
         "coalesce(place, 1) AS place",
         "label",
@@ -71,44 +90,26 @@ def profile_report(
     )
 
 
-def _kind(rows: DataFrame) -> str:
-    temporal = [name for name, sql_type in rows.dtypes if sql_type.startswith(("date", "timestamp"))]
+def _kind(rows: DataFrame, temporal: str) -> str:
+    whole = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
     return f"""
         CASE WHEN n_distinct = 0 THEN 'empty'
-             WHEN {_among(temporal)} THEN 'temporal'
-             WHEN {_among(profile.numeric_columns(rows))} AND n_distinct > {MAX_NUMERIC_CODES} THEN 'numeric'
-             WHEN n_distinct > greatest({MAX_NUMERIC_CODES}, (n_rows - n_null) / {MIN_ROWS_PER_CATEGORY})
-                THEN 'text'
-             ELSE 'categorical' END
+             WHEN {temporal} THEN 'temporal'
+             WHEN n_distinct <= {MAX_NUMERIC_CODES} THEN 'categorical'
+             WHEN {profile.among(whole)} AND min_length >= {MIN_IDENTIFIER_DIGITS} THEN 'identifier'
+             WHEN {profile.among(profile.numeric_columns(rows))} THEN 'numeric'
+             WHEN n_distinct * {MIN_ROWS_PER_CATEGORY} <= n_rows - n_null THEN 'categorical'
+             ELSE 'text' END
     """
 
 
-def _among(columns: Sequence[str]) -> str:
-    return f"column_name IN ({', '.join(map(text_literal, columns))})" if columns else "false"
-
-
-def _as_statistics(per_column: DataFrame) -> DataFrame:
-    return per_column.unpivot("column_name", None, "statistic", "value").where("value IS NOT NULL")
-
-
-def _entropy(counts: DataFrame) -> DataFrame:
-    entropy = "greatest(ln(sum(n_rows)) - sum(n_rows * ln(n_rows)) / sum(n_rows), 0)"
-    return _as_statistics(counts.groupBy("column_name").agg(*named(entropy=entropy)))
-
-
-def _lengths(counts: DataFrame) -> DataFrame:
-    lengths = named(
-        n_empty="sum(if(value = '', n_rows, 0))",
-        min_length="min(length(value))",
-        mean_length="sum(n_rows * length(value)) / sum(n_rows)",
-        max_length="max(length(value))",
-    )
-    return _as_statistics(counts.groupBy("column_name").agg(*lengths))
-
-
-def _time_range(counts: DataFrame) -> DataFrame:
-    ends = counts.groupBy("column_name").agg(*named(earliest="min(value)", latest="max(value)"))
-    return ends.unpivot("column_name", None, "statistic", "label")
+def _figures(overview: DataFrame) -> DataFrame:
+    """The overview's figures that suit each column's kind, one per row."""
+    figures = dict.fromkeys([*_COMMON_FIGURES, *(name for names in _FIGURES_BY_KIND.values() for name in names)])
+    by_kind = " ".join(f"WHEN {text_literal(kind)} THEN {text_array(names)}" for kind, names in _FIGURES_BY_KIND.items())
+    suited = f"concat({text_array(_COMMON_FIGURES)}, CASE kind {by_kind} ELSE array() END)"
+    listed = overview.unpivot(["column_name", "kind"], list(figures), "statistic", "value")
+    return listed.where(f"value IS NOT NULL AND array_contains({suited}, statistic)").drop("kind")
 
 
 def _histogram(numbers: DataFrame, bins: int) -> DataFrame:

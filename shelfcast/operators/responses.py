@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 
 from shelfcast.feeds import FEEDS, Feed
 from shelfcast.functions import json_text
-from shelfcast.functions.columns import compute_once, named, text_literal
+from shelfcast.functions.columns import compute_once, named, text_array
 from shelfcast.period import Period
 from shelfcast.runtime import spread
 
 IS_REJECTED = "status NOT IN ('ok', 'empty')"
 
+# Text columns take anything.
+_CHECKED_TYPES = sorted({sql_type for feed in FEEDS for sql_type in feed.types.values()} - {"string"})
+
 
 def check_responses(responses: DataFrame) -> DataFrame:
     """Add ``status``, ``reason``, ``n_records`` and, for ``feed_records`` to read, ``records``.
@@ -26,31 +29,24 @@ def check_responses(responses: DataFrame) -> DataFrame:
     complete JSON array of objects; ``missing_field``, if no record names some column; ``bad_value``, if a
     value does not fit its column; else ``ok``. Names match ignoring case, and the last of a name counts.
     """
-    objects = json_text.array_of_objects("_text")
-    types = sorted({sql_type for feed in FEEDS for sql_type in feed.types.values()})
-    fits = " ".join(f"WHEN '{sql_type}' THEN {json_text.fits('record[i]', sql_type)}" for sql_type in types)
     steps = {
-        "_columns": _per_feed(_column_list),
-        "_required": _per_feed(lambda feed: _text_array([] if feed.statement else feed.columns)),
+        "_columns": _per_feed(lambda feed: text_array(feed.columns)),
         "_text": f"if(_columns IS NULL, NULL, {json_text.with_long_fractions_quoted('body')})",
+        # Fields are reversed so that a search from the front finds the last of a name.
         "_objects": f"""
-            transform({objects}, object -> struct(
+            transform({json_text.array_of_objects("_text")}, object -> struct(
                 reverse(transform(map_keys(object), name -> lower(name))) AS names,
                 reverse(map_values(object)) AS texts))
         """,
         "_records": """
             transform(_objects, object -> transform(
-                _columns, wanted -> get(object.texts, int(array_position(object.names, wanted.name)) - 1)))
+                _columns, name -> get(object.texts, int(array_position(object.names, name)) - 1)))
         """,
-        "_missing": """
-            aggregate(_objects, _required,
+        "_missing": f"""
+            aggregate(_objects, {_per_feed(lambda feed: text_array([] if feed.statement else feed.columns))},
                 (unseen, object) -> if(size(unseen) = 0, unseen, array_except(unseen, object.names)))
         """,
-        "_misfits": f"""
-            array_distinct(flatten(transform(_records, record -> filter(
-                _columns, (wanted, i) -> record[i] IS NOT NULL AND NOT CASE wanted.type {fits} END
-            ).name)))
-        """,
+        "_misfits": f"concat({', '.join(map(_misfit_columns, _CHECKED_TYPES))})",
         "_status": """
             CASE WHEN _columns IS NULL THEN 'unknown_feed'
                  WHEN body IS NULL OR body = '' OR array_size(_objects) = 0 THEN 'empty'
@@ -98,57 +94,51 @@ def feed_records(checked: DataFrame, feed: Feed, *tags: str) -> DataFrame:
 
 def booked_within(settlement: DataFrame, period: Period) -> DataFrame:
     """The settlement lines whose ``rr_dt`` starts with a real day of ``period``."""
-    day = F.regexp_extract("rr_dt", r"^\d{4}-\d\d-\d\d", 0).try_cast("date")
+    day = "try_cast(regexp_extract(rr_dt, '^[0-9]{4}-[0-9]{2}-[0-9]{2}', 0) AS date)"
     return settlement.where(period.contains(day))
 
 
 def schema_drift(responses: DataFrame) -> DataFrame:
     """Which field names, spelt as sent, and which JSON types each feed sends, how often and since when."""
-    objects = json_text.array_of_objects("_text")
-    # Objects of one layout are counted together before their fields are listed, which few layouts need.
-    layouts = (
-        spread(responses, "response_id")
-        .selectExpr("*", f"{json_text.with_strings_marked('body')} AS _text")
-        .selectExpr("feed", "response_id", "fetched_at", f"explode({objects}) AS object")
-        .groupBy(
-            "feed",
-            "response_id",
-            "fetched_at",
-            *named(
-                names="map_keys(object)",
-                types=f"transform(map_values(object), text -> {json_text.json_type('text')})",
-            ),
-        )
-        .count()
+    fields = json_text.typed_fields(json_text.array_of_objects("_text"))
+    marked = spread(responses, "response_id").selectExpr("*", f"{json_text.with_strings_marked('body')} AS _text")
+    # Each response lists its fields once per record and once in all, so only the totals are shuffled.
+    listings = compute_once(marked, _fields=fields).selectExpr(
+        "feed", "fetched_at", "stack(2, true, _fields, false, array_distinct(_fields)) AS (per_record, listing)"
     )
-    per_response = (
-        layouts.selectExpr("*", "reverse(names) AS backwards", "posexplode(names) AS (position, name)")
-        .where("position = size(names) - array_position(backwards, name)")
-        .groupBy(
-            "feed", "response_id", "fetched_at", *named(field_name="substr(name, 2)", json_type="types[position]")
+    totals = (
+        listings.selectExpr("feed", "fetched_at", "per_record", "explode(listing) AS field")
+        .groupBy("feed", "field")
+        .agg(
+            *named(
+                n_records="count_if(per_record)",
+                n_responses="count_if(NOT per_record)",
+                first_seen="min(fetched_at)",
+                last_seen="max(fetched_at)",
+            )
         )
-        .agg(F.sum("count").alias("n_records"))
     )
-    agreed = _per_feed(lambda feed: _text_array(feed.columns))
-    return per_response.groupBy("feed", "field_name", "json_type").agg(
-        *named(
-            n_records="sum(n_records)",
-            n_responses="count(*)",
-            first_seen="min(fetched_at)",
-            last_seen="max(fetched_at)",
-            known=f"coalesce(array_contains({agreed}, lower(field_name)), false)",
-        )
+    json_type, field_name = (f"split(field, ' ', 2)[{part}]" for part in range(2))
+    agreed = _per_feed(lambda feed: text_array(feed.columns))
+    return totals.selectExpr(
+        "feed",
+        f"{field_name} AS field_name",
+        f"{json_type} AS json_type",
+        "* EXCEPT (feed, field)",
+        f"coalesce(array_contains({agreed}, lower({field_name})), false) AS known",
     )
 
 
-def _per_feed(constant: Callable[[Feed], str]) -> str:
-    return "CASE feed " + " ".join(f"WHEN '{feed.name}' THEN {constant(feed)}" for feed in FEEDS) + " END"
+def _misfit_columns(sql_type: str) -> str:
+    """SQL for the names of the feed's columns of one type for which some record has a value of another."""
 
+    def positions(feed: Feed) -> str:
+        found = (str(position) for position, its_type in enumerate(feed.types.values()) if its_type == sql_type)
+        return f"array({', '.join(found)})"
 
-def _column_list(feed: Feed) -> str:
-    columns = (f"struct('{name}' AS name, '{sql_type}' AS type)" for name, sql_type in feed.types.items())
-    return f"array({', '.join(columns)})"
+    misfit = f"record[i] IS NOT NULL AND NOT {json_text.fits('record[i]', sql_type)}"
+    return f"transform(filter({_per_feed(positions)}, i -> exists(_records, record -> {misfit})), i -> _columns[i])"
 
 
-def _text_array(texts: list[str]) -> str:
-    return f"cast(array({', '.join(map(text_literal, texts))}) AS array<string>)"
+def _per_feed(constant: Callable[[Feed], str]) -> str:
+    return "CASE feed " + " ".join(f"WHEN '{feed.name}' THEN {constant(feed)}" for feed in FEEDS) + " END"

@@ -14,7 +14,7 @@ from shelfcast.runtime import checkpoint
 
 # From the widest area to the narrowest: country, district, region.
 GEOGRAPHY = ["countryname", "oblastokrugname", "regionname"]
-_SALE_MONTH = "trunc(date(date), 'month') AS sale_month"
+_MONTH = "trunc(date(date), 'month')"
 
 
 def regional_rollup(sales: DataFrame) -> DataFrame:
@@ -22,7 +22,7 @@ def regional_rollup(sales: DataFrame) -> DataFrame:
     # Subtotals are taken from the regions' totals, so the lines themselves are not expanded once per level.
     regions = (
         sales.where("date IS NOT NULL")
-        .groupBy(F.expr(_SALE_MONTH), *GEOGRAPHY)
+        .groupBy(*named(sale_month=_MONTH), *GEOGRAPHY)
         .agg(
             *named(
                 sold=measures.UNITS_SOLD,
@@ -51,7 +51,7 @@ def top_articles(sales: DataFrame, places: int = 5) -> DataFrame:
     net_payout = f"{measures.value_sold('forpay')} - {measures.value_returned('forpay')}"
     articles = checkpoint(
         sales.where(all_filled("subject", "supplierarticle", "date"))
-        .groupBy("subject", F.expr(_SALE_MONTH), "supplierarticle")
+        .groupBy("subject", *named(sale_month=_MONTH), "supplierarticle")
         .agg(*named(net_units=measures.NET_UNITS, net_payout=net_payout))
     )
     # Spark keeps each task's first places before the shuffle. A windowed total would prevent that.
@@ -92,7 +92,7 @@ def reconcile_payouts(sales: DataFrame, settlement: DataFrame, month: date) -> D
         .groupBy("saleid")
         .agg(*named(latest="max(struct(lastchangedate, forpay, quantity, date, odid))"))
         .select("latest.*")
-        .where(F.trunc(F.to_date("date"), "month") == day_literal(month.replace(day=1)))
+        .where(f"{_MONTH} = {day_literal(month.replace(day=1))}")
         .selectExpr("odid", "coalesce(abs(quantity) * forpay, 0) AS expected")
     )
     paid = (

@@ -32,8 +32,8 @@ def pack(daily: DataFrame, key: str = "subject", period: Period | None = None) -
     daily = daily.where(all_filled(key, "day"))
     entries = named(_entries="sort_array(collect_list(struct(day, coalesce(sum_sales, 0) AS units)))")
     if period:
-        sparse = daily.where(period.contains(F.col("day"))).groupBy(key).agg(*entries)
-        span = F.struct(day_literal(period.first).alias("first_day"), day_literal(period.last).alias("last_day"))
+        sparse = daily.where(period.contains("day")).groupBy(key).agg(*entries)
+        span = F.struct(*named(first_day=day_literal(period.first), last_day=day_literal(period.last)))
     else:
         sparse = checkpoint(daily.groupBy(key).agg(*entries))
         ends = "min(_entries[0].day) AS first_day, max(element_at(_entries, -1).day) AS last_day"
@@ -64,7 +64,7 @@ def listed(series: DataFrame, subjects: Sequence[str]) -> DataFrame:
 
 def up_to(series: DataFrame, cutoff: date) -> DataFrame:
     """Packed series without their days after ``cutoff``."""
-    return _ending(series, f"least(last_day, DATE '{cutoff}')")
+    return _ending(series, f"least(last_day, {day_literal(cutoff)})")
 
 
 def without_last(series: DataFrame, days: int) -> DataFrame:

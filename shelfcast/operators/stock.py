@@ -36,15 +36,14 @@ def forward_filled(stock: DataFrame, period: Period) -> DataFrame:
 
     Snapshots are reduced to one a day first, and each is then stretched up to the next.
     """
-    first, last, taken = day_literal(period.first), day_literal(period.last), F.to_date("lastchangedate")
+    first, last = day_literal(period.first), day_literal(period.last)
     closings = (
-        stock.where(_USABLE)
-        .where(taken <= last)
-        .groupBy(*SHELF, F.greatest(taken, first).alias("since"))
+        stock.where(f"{_USABLE} AND date(lastchangedate) <= {last}")
+        .groupBy(*SHELF, *named(since=f"greatest(date(lastchangedate), {first})"))
         .agg(*named(closing="max(struct(lastchangedate, quantity))"))
     )
     following = F.lead("since").over(Window.partitionBy(*SHELF).orderBy("since"))
-    spans = closings.withColumn("until", F.coalesce(F.date_sub(following, 1), last))
+    spans = closings.withColumn("until", F.coalesce(F.date_sub(following, 1), F.expr(last)))
     return spans.selectExpr("*", "explode(sequence(since, until)) AS day").selectExpr(
         *SHELF, "day", "closing.quantity", "datediff(day, date(closing.lastchangedate)) AS age_days"
     )
@@ -108,7 +107,7 @@ def stock_cover(stock: DataFrame, forecasts: DataFrame, as_of: date) -> DataFram
     """Each forecast subject's stock at the end of ``as_of`` against its demand: run-out day and shortfall."""
     shelves = (
         stock.where(f"{_USABLE} AND subject IS NOT NULL")
-        .where(F.to_date("lastchangedate") <= day_literal(as_of))
+        .where(f"date(lastchangedate) <= {day_literal(as_of)}")
         .groupBy(*SHELF)
         .agg(*named(latest="max(struct(lastchangedate, quantity, subject))"))
     )

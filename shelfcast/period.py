@@ -5,9 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # The day from which a full fetch and the mart start unless told otherwise.
 HISTORY_START = date(2021, 1, 1)
 
@@ -23,18 +20,15 @@ class Period:
         if self.first > self.last:
             raise ValueError(f"The period starts on {self.first}, after its last day {self.last}")
 
-    @property
-    def n_days(self) -> int:
-        return (self.last - self.first).days + 1
-
-    def contains(self, day: Column) -> Column:
-        return day.between(day_literal(self.first), day_literal(self.last))
+    def contains(self, day: str) -> str:
+        """SQL that holds where the date expression ``day`` lies in the period."""
+        return f"({day} >= {day_literal(self.first)} AND {day} <= {day_literal(self.last)})"
 
-    def days(self) -> Column:
-        """An array of every day in the period."""
-        return F.sequence(day_literal(self.first), day_literal(self.last))
+    def days(self) -> str:
+        """SQL for an array of every day in the period."""
+        return f"sequence({day_literal(self.first)}, {day_literal(self.last)})"
 
 
-def day_literal(day: date) -> Column:
-    """A date constant that depends on neither the JVM's time zone nor its calendar."""
-    return F.expr(f"DATE '{day.isoformat()}'")
+def day_literal(day: date) -> str:
+    """``day`` as an SQL constant, which depends on neither the JVM's time zone nor its calendar."""
+    return f"DATE '{day.isoformat()}'"

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,13 +11,13 @@ from shelfcast.feeds import Feed
 from shelfcast.operators.history import Versioning, current_versions, superseding_versions
 from shelfcast.plans.ingest import LoadReport, load_feeds
 from shelfcast.runtime import run_all, stage
-from shelfcast.sources.stored import Load, StoredTable
+from shelfcast.sources.stored import StoredTable
 from shelfcast.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
 class CurrentState:
-    """The winning row per key of one feed, and apart from those the rows that have no key.
+    """The winning row per key of one feed, and apart from those the distinct rows that have no key.
 
     ``change_kind`` says how a key has fared since the last ``rebuild``: 'unchanged', 'updated' or 'inserted'.
     """
@@ -40,19 +39,19 @@ class CurrentState:
         """Start afresh from the feed's history."""
         history = self.warehouse.history(self.versioning.feed)
         winners = current_versions(history, self.versioning).withColumn("change_kind", F.lit("unchanged"))
-        self.keyless.replace(self._without_key(history))
+        self.keyless.replace(self._without_key(history).distinct())
         self.table.replace(winners)
 
-    def upsert(self, batch: DataFrame, load: Load | None = None) -> None:
-        """Insert new keys and update revised ones. Only the rows that change are written."""
-        changes = superseding_versions(batch, self.table.read(), self.versioning)
+    def upsert(self, batch: DataFrame) -> None:
+        """Insert new keys and update revised ones. Only what changes is written, so a repeat has no effect."""
+        table, keyless = self.table, self.keyless
         jobs = {
-            "current rows": partial(self.table.upsert, changes, load),
-            "rows without a key": partial(self.keyless.append, self._without_key(batch), load),
+            "current rows": lambda: table.upsert(superseding_versions(batch, table.read(), self.versioning)),
+            "rows without a key": lambda: keyless.append(self._without_key(batch).subtract(keyless.read())),
         }
         run_all(self.warehouse.spark, jobs)
 
-    def upsert_responses(self, responses: DataFrame, load_name: str | None = None) -> LoadReport:
+    def upsert_responses(self, responses: DataFrame) -> LoadReport:
         """Upsert the feed's records in ``responses``, one batch per job. The first run builds the table."""
         if not self.table.exists():
             self.rebuild()
@@ -60,8 +59,7 @@ class CurrentState:
         def store(_: Feed, records: DataFrame) -> str:
             records = stage(records)
             for (job,) in sorted(records.select("job").distinct().collect()):
-                load = Load(f"{load_name} {job}") if load_name else None
-                self.upsert(records.where(F.col("job") == job).drop("job"), load)
+                self.upsert(records.where(F.col("job") == job).drop("job"))
             return "upserted"
 
         own = responses.where(F.col("feed") == self.versioning.feed.name)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.feeds import EVENT_FEEDS, FEEDS, SALES, Feed
 from shelfcast.operators.explore import in_review_order
-from shelfcast.operators.labels import SHORT_LABEL_LENGTH, refused_labels, relabel
+from shelfcast.operators.labels import SHORT_LABEL_LENGTH, labels_of, refused_labels, relabel
 from shelfcast.runtime import attempt_all, run_all
 from shelfcast.sources.csv_table import CsvTable
 from shelfcast.sources.stored import MissingTableError, StoredTable
@@ -41,6 +41,20 @@ def read_backup(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     return table.read()
 
 
+def restore(warehouse: Warehouse, folder: str, feeds: Sequence[Feed] = EVENT_FEEDS) -> dict[str, BaseException]:
+    """Make each backed-up history the stored one. Returns the failures, which stop no other table."""
+
+    def write(feed: Feed) -> None:
+        warehouse.history_table(feed).replace(read_backup(warehouse.spark, folder, feed))
+
+    return attempt_all(warehouse.spark, {feed.table: partial(write, feed) for feed in feeds})
+
+
+def feed_labels(dictionary: DataFrame) -> dict[str, str]:
+    """The labels that ``dictionary`` has for the columns of the five raw tables."""
+    return labels_of(dictionary, {column for feed in FEEDS for column in feed.columns})
+
+
 def publish_labelled(
     warehouse: Warehouse, labels: Mapping[str, str], max_length: int | None = SHORT_LABEL_LENGTH
 ) -> dict[Feed, DataFrame]:

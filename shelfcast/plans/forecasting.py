@@ -59,7 +59,7 @@ def train(
         warehouse.models.save(models, run_date, load)
         models = warehouse.models.load(run_date)
     else:
-        models = checkpoint(models.withColumn("calc_date", day_literal(run_date)))
+        models = checkpoint(models.withColumn("calc_date", F.expr(day_literal(run_date))))
     unfitted = models.where("status IN ('failed', 'no_data')")
     _log_failures("model", unfitted.selectExpr("subject", "coalesce(error, 'no data')"))
     return models

@@ -33,6 +33,13 @@ class LoadReport:
     records: Counter[str]
     failures: dict[str, BaseException]
 
+    def __str__(self) -> str:
+        return "\n".join(
+            f"{feed}: {action}; {self.records[feed]} records from {self.used[feed]} responses, "
+            f"{self.rejected[feed]} responses rejected"
+            for feed, action in self.actions.items()
+        )
+
     def raise_failures(self) -> None:
         raise_failures(self.failures)
 

@@ -6,54 +6,20 @@ import logging
 from dataclasses import asdict
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from shelfcast.feeds import ARTICLE_SIZE, EVENT_FEEDS, PRODUCT, SUPPLIES, Feed, Histories
 from shelfcast.functions.columns import join_null_safe, named, union_all
-from shelfcast.operators.mart import CELL, CLASSIC, MartRules, daily_mart, mart_rows
+from shelfcast.operators.mart import CELL, CLASSIC, MartRules, cells_of, daily_mart
 from shelfcast.operators.products import product_dimension
 from shelfcast.period import Period, day_literal
 from shelfcast.runtime import stage
-from shelfcast.sources.stored import STORED_DAY, Load, StoredTable, Version, stored_on
+from shelfcast.sources.stored import STORED_DAY, Load, stored_on
 from shelfcast.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-class _Snapshot:
-    """The stored histories, held at the versions they had when it was taken."""
-
-    def __init__(self, warehouse: Warehouse, numbers: dict[str, int] | None = None) -> None:
-        self.warehouse = warehouse
-        self.tables: dict[Feed, StoredTable] = {feed: warehouse.history_table(feed) for feed in EVENT_FEEDS}
-        self.versions: dict[Feed, Version] = {
-            feed: table.version(numbers[feed.name] if numbers else None) for feed, table in self.tables.items()
-        }
-
-    def numbers(self) -> dict[str, int]:
-        return {feed.name: version.number for feed, version in self.versions.items()}
-
-    def read(self, feed: Feed, where: Column | None = None) -> DataFrame:
-        """A feed's rows; ``where`` tests ``STORED_DAY``."""
-        if self.versions[feed].number:
-            return self.tables[feed].read(where, self.versions[feed])
-        seeded = self.warehouse.history(feed)
-        if where is None:
-            return seeded
-        return seeded.withColumn(STORED_DAY, F.to_date(feed.event_time)).where(where).drop(STORED_DAY)
-
-    def histories(self) -> Histories:
-        return Histories(*map(self.read, EVENT_FEEDS))
-
-    def appended_since(self, earlier: _Snapshot) -> Histories | None:
-        """The rows that ``earlier`` lacks, or None if a history was rewritten in between."""
-        added = [
-            table.appended_between(earlier.versions[feed], self.versions[feed]) for feed, table in self.tables.items()
-        ]
-        return None if any(rows is None for rows in added) else Histories(*added)
-
-
 def build_mart(
     warehouse: Warehouse, period: Period, rules: MartRules = CLASSIC, *, store: bool = True, load: Load | None = None
 ) -> DataFrame:
@@ -85,47 +51,81 @@ def refresh_mart(warehouse: Warehouse, period: Period, rules: MartRules = CLASSI
         log.info("The stored mart cannot be patched; building it anew")
         return build_mart(warehouse, period, rules)
 
-    products_table = warehouse.table("mart_products")
+    # The products are kept from one refresh to the next, which spares a scan of the whole histories.
+    catalogue = warehouse.table("mart_products")
     if "products" in built:
-        known = products_table.read(version=products_table.version(built["products"]))
+        known = catalogue.read(version=catalogue.version(built["products"]))
     else:
         known = product_dimension(then.histories())
-    products_table.replace(_with_new_products(known, added))
-    products = products_table.read()
+    catalogue.replace(_with_new_products(known, added))
+    products = catalogue.read()
 
-    newly_covered = F.col(STORED_DAY) > day_literal(date.fromisoformat(built["last_day"]))
-    touched = [_cells(feed, rows.unionByName(now.read(feed, newly_covered))) for feed, rows in zip(EVENT_FEEDS, added)]
+    uncovered = now.histories(f"{STORED_DAY} > {day_literal(date.fromisoformat(built['last_day']))}")
     # A new description joins every cell of its article and size, also one that so far has only deliveries.
-    occupied = [mart.read().select(*CELL), *([_cells(SUPPLIES, now.read(SUPPLIES))] if rules.real_deliveries else [])]
-    redescribed = join_null_safe(union_all(occupied), products.where("is_new"), ARTICLE_SIZE, "left_semi")
-    stale = stage(union_all([*touched, redescribed]).where(period.contains(F.col("day"))).distinct())
-
-    product_days = join_null_safe(stale, products.drop("is_new"), ARTICLE_SIZE, "inner")
-    rows = mart_rows(product_days, _records_of(stale, now), period, rules)
-    mart.upsert(rows, cleared=stale, notes={**wanted, "products": products_table.version().number})
+    occupied = mart.read().select(*CELL)
+    if rules.real_deliveries:
+        occupied = occupied.unionByName(cells_of(now.read(SUPPLIES), SUPPLIES))
+    redescribed = join_null_safe(occupied, products.where("is_new"), ARTICLE_SIZE, "left_semi")
+    stale = stage(union_all([_cells(added), _cells(uncovered), redescribed]).where(period.contains("day")).distinct())
+
+    rows = daily_mart(_records_of(stale, now), period, rules, products.drop("is_new"))
+    mart.upsert(rows, cleared=stale, notes={**wanted, "products": catalogue.version().number})
     return mart.read()
 
 
+class _Snapshot:
+    """The stored histories, held at the given version numbers or else at those they have now."""
+
+    def __init__(self, warehouse: Warehouse, numbers: dict[str, int] | None = None) -> None:
+        self.warehouse = warehouse
+        self.tables = {feed: warehouse.history_table(feed) for feed in EVENT_FEEDS}
+        self.versions = {
+            feed: table.version(numbers[feed.name] if numbers else None) for feed, table in self.tables.items()
+        }
+
+    def read(self, feed: Feed, where: str = "true") -> DataFrame:
+        """A feed's rows; ``where`` tests ``STORED_DAY``."""
+        if self.versions[feed].number:
+            return self.tables[feed].read(where, self.versions[feed])
+        seeded = self.warehouse.seed_history(feed).selectExpr("*", f"date({feed.event_time}) AS {STORED_DAY}")
+        return seeded.where(where).drop(STORED_DAY)
+
+    def histories(self, where: str = "true") -> Histories:
+        return Histories(*(self.read(feed, where) for feed in EVENT_FEEDS))
+
+    def appended_since(self, earlier: _Snapshot) -> Histories | None:
+        """The rows that ``earlier`` lacks, or None if a history changed in any other way."""
+        added = [
+            table.appended_between(earlier.versions[feed], self.versions[feed]) for feed, table in self.tables.items()
+        ]
+        return None if any(rows is None for rows in added) else Histories(*added)
+
+
 def _notes(snapshot: _Snapshot, period: Period, rules: MartRules) -> dict:
+    """What a mart is computed from, in the form that is stored with it."""
     return {
         "basis": {"first_day": period.first.isoformat(), **asdict(rules)},
         "last_day": period.last.isoformat(),
-        "histories": snapshot.numbers(),
+        "histories": {feed.name: version.number for feed, version in snapshot.versions.items()},
     }
 
 
 def _with_new_products(known: DataFrame, added: Histories) -> DataFrame:
     """All products, with ``is_new`` true for those that only the added records describe."""
-    both = [known.withColumn("is_new", F.lit(False)), product_dimension(added).withColumn("is_new", F.lit(True))]
+    both = [known.selectExpr(*PRODUCT, "false AS is_new"), product_dimension(added).selectExpr("*", "true AS is_new")]
     return union_all(both).groupBy(*PRODUCT).agg(*named(is_new="bool_and(is_new)"))
 
 
-def _cells(feed: Feed, records: DataFrame) -> DataFrame:
-    return records.select(*ARTICLE_SIZE, F.to_date(feed.event_time).alias("day"))
+def _cells(records: Histories) -> DataFrame:
+    return union_all(map(cells_of, records, EVENT_FEEDS))
 
 
 def _records_of(cells: DataFrame, snapshot: _Snapshot) -> Histories:
     """The stored records of the given cells. Days on which no cell lies are skipped by the scan."""
     on_those_days = stored_on([day for (day,) in cells.select("day").distinct().collect()])
-    dated = (snapshot.read(feed, on_those_days).withColumn("day", F.to_date(feed.event_time)) for feed in EVENT_FEEDS)
-    return Histories(*(join_null_safe(records, cells, CELL, "left_semi").drop("day") for records in dated))
+
+    def records(feed: Feed) -> DataFrame:
+        dated = snapshot.read(feed, on_those_days).selectExpr("*", f"date({feed.event_time}) AS day")
+        return join_null_safe(dated, cells, CELL, "left_semi").drop("day")
+
+    return Histories(*map(records, EVENT_FEEDS))

@@ -4,3 +4,24 @@ The raw tables are only read. A query that stores something does so in a tempora
 ``spark.checkpoint.dir``; the jobs in ``shelfcast.plans`` and ``shelfcast.streaming`` keep their results.
 Beside each module, ``<module>_sql`` states its results in plain DuckDB SQL, which the tests compare against.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfcast.queries import explore, exports, forecasting, ingest, mart, products, profiling, revenue, stock, streams
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def by_name() -> dict[str, Query]:
+    """Every ready-made query under its function's name."""
+    return {
+        name: function
+        for module in (ingest, exports, products, mart, forecasting, explore, profiling, stock, revenue, streams)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -15,8 +15,8 @@ from shelfcast.functions.order_search import Airline
 from shelfcast.operators import dashboards, forecasts, models, series
 from shelfcast.operators.forecasts import FORECAST_VALUES
 from shelfcast.period import Period
-from shelfcast.plans import forecasting
-from shelfcast.queries.defaults import DASHBOARD_SUBJECTS, FEATURED_SUBJECT, PERIOD, TRAINING_DATE
+from shelfcast.plans import forecasting, refresh
+from shelfcast.queries.defaults import DASHBOARD_SUBJECTS, FEATURED_SUBJECT, FETCH_DATE, PERIOD, TRAINING_DATE
 from shelfcast.queries.mart import subject_history, training_series
 from shelfcast.runtime import stage
 from shelfcast.sources.inputs import Inputs
@@ -43,6 +43,12 @@ MONTHLY_RUNS = (
 )
 
 
+def full_refresh(spark: SparkSession, data_dir: str, run_date: date = FETCH_DATE) -> DataFrame:
+    """Run the whole chain from landed responses to stored forecasts, and sum up each subject's way through it."""
+    inputs = Inputs(spark, data_dir)
+    return refresh.full_refresh(Warehouse.temporary(inputs), inputs.responses(), run_date)
+
+
 def train_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a seasonal ARIMA model per subject by stepwise search, save the set, and describe it."""
     saved = _trained(spark, data_dir).models.load()
@@ -99,6 +105,11 @@ def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.accuracy(forecast_backtest(spark, data_dir))
 
 
+def season_comparison(spark: SparkSession, data_dir: str, seasons: Sequence[int] = (7, 12)) -> DataFrame:
+    """Each subject's held-out error under a weekly and a 12-day season, to choose which one to train with."""
+    return forecasts.compare_seasons(_packed_series(spark, data_dir), seasons)
+
+
 def forecast_fixed_order(spark: SparkSession, data_dir: str, cutoff: date = PERIOD.last) -> DataFrame:
     """A quick 30-day forecast for every subject, from the seasonal model without coefficients."""
     return forecasts.forecast(models.baseline_models(series.up_to(_packed_series(spark, data_dir), cutoff)))
@@ -112,6 +123,11 @@ def forecast_wide_table(
     return forecasting.store_wide_forecasts(warehouse, forecast_fixed_order(spark, data_dir), subjects)
 
 
+def subject_forecast(spark: SparkSession, data_dir: str, subject: str = FEATURED_SUBJECT) -> DataFrame:
+    """One subject's baseline forecast and bounds, read by name from the stored wide table."""
+    return dashboards.forecast_from_wide(forecast_wide_table(spark, data_dir), subject)
+
+
 def dashboard_history_forecast(
     spark: SparkSession, data_dir: str, subject: str = FEATURED_SUBJECT, trained_to: date = date(2022, 1, 21)
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.feeds import FEEDS, ORDERS, SALES, SETTLEMENT, STOCK, SUPPLIES, Feed
 from shelfcast.operators import history, responses
+from shelfcast.operators.conform import parse_dates
 from shelfcast.period import Period
 from shelfcast.plans import ingest
 from shelfcast.plans.current import CurrentState
@@ -56,6 +57,12 @@ def read_settlement_feed(spark: SparkSession, data_dir: str, period: Period = SE
     return responses.booked_within(_landed_records(spark, data_dir, SETTLEMENT), period)
 
 
+def settlement_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each settlement line was ordered, sold and booked, as timestamps instead of the report's text."""
+    times = ["order_dt", "sale_dt", "rr_dt"]
+    return parse_dates(Inputs(spark, data_dir).history(SETTLEMENT), also=times).select("rrd_id", "rid", *times)
+
+
 def backfill_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a full re-fetch of the five feeds and report what happened to each table."""
     inputs = Inputs(spark, data_dir)

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.feeds import ORDERS, SALES, SETTLEMENT
-from shelfcast.operators import orders, revenue
+from shelfcast.operators import orders, pricing, revenue
 from shelfcast.queries.defaults import PERIOD
 from shelfcast.sources.inputs import Inputs
 
@@ -18,6 +18,11 @@ def order_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.order_outcomes(inputs.history(ORDERS), inputs.history(SALES))
 
 
+def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each barcode's daily units respond to the price paid."""
+    return pricing.price_elasticity(Inputs(spark, data_dir).history(SALES))
+
+
 def regional_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly units, returns and revenue by country, district and region, with subtotals."""
     return revenue.regional_rollup(Inputs(spark, data_dir).history(SALES))

@@ -18,6 +18,10 @@ from shelfcast.sources.files import Folder
 log = logging.getLogger(__name__)
 
 
+class JobsFailedError(RuntimeError):
+    """Some of several independent jobs failed. The others have run to their end."""
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Sizing is left to ``spark-submit`` and the cluster's defaults."""
     builder = SparkSession.builder.appName("shelfcast").config(
@@ -109,4 +113,4 @@ def run_all(spark: SparkSession, jobs: Mapping[str, Callable[[], object]]) -> No
 
 def raise_failures(failures: Mapping[str, BaseException]) -> None:
     if failures:
-        raise RuntimeError(f"Failed: {', '.join(failures)}") from next(iter(failures.values()))
+        raise JobsFailedError(f"Failed: {', '.join(failures)}") from next(iter(failures.values()))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfcast.sources.stored import StoredTable
@@ -26,7 +26,11 @@ class CsvTable(StoredTable):
         rows.write.options(**_DIALECT).csv(path)
 
     def _scan(self, schema: StructType, paths: list[str]) -> DataFrame:
-        # Spark reads any text equal to nullValue as null, quoted or not, so it gets one that no text equals.
-        options = {**_DIALECT, "nullValue": uuid.uuid4().hex, "multiLine": True}
-        reader = self.spark.read.schema(schema).options(**options, mode="FAILFAST", enforceSchema=False)
-        return reader.csv(paths)
+        return read_csv(self.spark, schema, paths)
+
+
+def read_csv(spark: SparkSession, schema: StructType | str, paths: list[str]) -> DataFrame:
+    """Read CSV files as a ``CsvTable`` writes them. A wrong header or an unreadable value is an error."""
+    # Spark reads any text equal to nullValue as null, quoted or not, so it gets one that no text equals.
+    options = {**_DIALECT, "nullValue": uuid.uuid4().hex, "multiLine": True}
+    return spark.read.schema(schema).options(**options, mode="FAILFAST", enforceSchema=False).csv(paths)

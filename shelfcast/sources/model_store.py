@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import union_all
 from shelfcast.period import day_literal
@@ -39,12 +38,12 @@ class ModelStore:
     def load(self, calc_date: date | None = None) -> DataFrame:
         """The set of that date, or the latest, with a ``calc_date`` column."""
         calc_date = calc_date or self.latest_date()
-        return self.table(calc_date).read().withColumn("calc_date", day_literal(calc_date))
+        return self.table(calc_date).read().selectExpr("*", f"{day_literal(calc_date)} AS calc_date")
 
     def load_all(self) -> DataFrame:
         """All sets, with ``is_latest`` true on the rows of the latest."""
-        is_latest = F.col("calc_date") == day_literal(self.latest_date())
-        return union_all(map(self.load, self._dates())).withColumn("is_latest", is_latest)
+        is_latest = f"calc_date = {day_literal(self.latest_date())} AS is_latest"
+        return union_all(map(self.load, self._dates())).selectExpr("*", is_latest)
 
     def _dates(self) -> Iterator[date]:
         for name in reversed(Folder(self.spark, self.path).names()):

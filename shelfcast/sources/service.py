@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.feeds import BACKFILL_JOB, DAILY_JOB, FEEDS, ORDERS, RESPONSE_SCHEMA, SALES
-from shelfcast.period import HISTORY_START
+from shelfcast.functions.columns import text_array
+from shelfcast.period import HISTORY_START, day_literal
 from shelfcast.runtime import ship_with_tasks
 
 # Called as service(feed, date_from, flag, attempt=n, **options); returns the body, or None.
@@ -34,15 +35,15 @@ _ANSWERS_PER_BATCH = 32
 def plan_requests(spark: SparkSession, job: str, run_date: date, first_day: date = HISTORY_START) -> DataFrame:
     """One request per feed: from yesterday for the daily job, from ``first_day`` for a backfill."""
     date_from = run_date - timedelta(days=1) if job == DAILY_JOB else first_day
-    feeds = ", ".join(f"'{feed.name}'" for feed in FEEDS)
-    requests = spark.range(0, len(FEEDS), 1, len(FEEDS)).selectExpr(f"array({feeds})[int(id)] AS feed")
+    feeds = text_array(feed.name for feed in FEEDS)
+    requests = spark.range(len(FEEDS), numPartitions=len(FEEDS)).selectExpr(f"{feeds}[int(id)] AS feed")
     return requests.selectExpr(
-        f"xxhash64(feed, '{job}', DATE '{run_date}') AS request_id",
+        f"xxhash64(feed, '{job}', {day_literal(run_date)}) AS request_id",
         "feed",
         f"'{job}' AS job",
-        f"DATE '{date_from}' AS date_from",
+        f"{day_literal(date_from)} AS date_from",
         f"if(feed IN {SLOW_FEEDS}, {MODE_FLAGS[job]}, NULL) AS flag",
-        f"struct(DATE '{run_date}' AS date_to) AS options",
+        f"struct({day_literal(run_date)} AS date_to) AS options",
     )
 
 

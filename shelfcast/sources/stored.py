@@ -1,4 +1,4 @@
-"""Tables that change all at once or not at all.
+"""Parquet tables that change all at once or not at all.
 
 Spark's own overwrite empties a folder before it writes, so a stop loses the table and a job cannot replace
 what it reads. Here Spark writes each change to a new subfolder, and a small version file, published last,
@@ -15,11 +15,12 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, IntegerType, StructField, StructType
 
 from shelfcast.functions.columns import join_null_safe, quoted, union_all
+from shelfcast.period import day_literal
 from shelfcast.sources.files import Folder
 
 # The day by which a dated table's files are sorted. Parquet skips pages by dates, not by local timestamps.
@@ -44,12 +45,17 @@ class Load:
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. Number 0 is a table that was never written."""
+    """One state of a table. Number 0 is a table that was never written.
+
+    The rows are those of ``folders``, except where a later folder among ``patches`` has the same ``keys``.
+    ``loads`` holds each writer's last load, and ``notes`` whatever the job wants to remember with the rows.
+    """
 
     number: int = 0
     schema: dict | None = None
     folders: list[str] = field(default_factory=list)
     patches: list[str] = field(default_factory=list)
+    keys: list[str] = field(default_factory=list)
     loads: dict[str, int] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
 
@@ -95,22 +101,23 @@ class StoredTable:
     def holds(self, load: Load | None) -> bool:
         return self.version().holds(load)
 
-    def read(self, where: Column | None = None, version: Version | None = None) -> DataFrame:
+    def read(self, where: str | None = None, version: Version | None = None) -> DataFrame:
         """The table's rows. ``where`` may test ``STORED_DAY``, which lets the scan skip other days."""
         version = version or self.version()
         rows = self._rows(version, version.folders)
         if version.patches:
             patches = self._rows(version, version.patches, _PATCH_FIELDS)
-            newest = F.max("_patch").over(Window.partitionBy(*self.keys))
+            newest = F.max("_patch").over(Window.partitionBy(*version.keys))
             patched = patches.withColumn("_newest", newest).where("_live AND _patch = _newest")
-            untouched = join_null_safe(rows, patches.select(*self.keys), self.keys, "left_anti")
+            untouched = join_null_safe(rows, patches.select(*version.keys), version.keys, "left_anti")
             rows = untouched.unionByName(patched.drop("_patch", "_live", "_newest"))
         return (rows if where is None else rows.where(where)).drop(STORED_DAY)
 
     def appended_between(self, earlier: Version, later: Version) -> DataFrame | None:
         """The rows added from one version to another, or None if the table changed in any other way."""
         kept = len(earlier.folders)
-        if later.folders[:kept] != earlier.folders or later.patches != earlier.patches:
+        created = later.number and not earlier.number
+        if created or later.folders[:kept] != earlier.folders or later.patches != earlier.patches:
             return None
         return self._rows(later, later.folders[kept:]).drop(STORED_DAY)
 
@@ -122,6 +129,7 @@ class StoredTable:
             self._publish(current, load, schema=schema, folders=folders, patches=[], notes=notes or {})
 
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
+        """Add ``rows`` without touching the stored ones."""
         if self.keys:
             raise ValueError(f"{self.path} has keys; use upsert")
         current = self.version()
@@ -150,14 +158,17 @@ class StoredTable:
             if cleared is not None:
                 patch = union_all([patch, cleared.select(*self.keys, F.lit(False).alias("_live"))])
             folder = self._write(patch.withColumn("_patch", F.lit(current.number)), current)
-            self._publish(current, load, patches=[*current.patches, folder], notes=notes or current.notes)
-            if len(current.patches) >= MAX_PATCHES:
+            patches = [*current.patches, folder]
+            self._publish(current, load, patches=patches, keys=self.keys, notes=notes or current.notes)
+            if len(patches) > MAX_PATCHES:
                 self.compact()
 
     def compact(self) -> None:
         """Rewrite the table's appends and patches as one folder."""
         current = self.version()
-        self._publish(current, None, folders=[self._write(self.read(version=current), current)], patches=[])
+        if len(current.folders) + len(current.patches) > 1:
+            rows = self.read(version=current).hint("rebalance")
+            self._publish(current, None, folders=[self._write(rows, current)], patches=[])
 
     def unused_folders(self) -> list[str]:
         """Subfolders left by earlier versions and stopped writes, for the storage's retention job."""
@@ -203,13 +214,13 @@ class StoredTable:
         rows.write.parquet(path)
 
 
-def stored_on(days: Collection[date | None]) -> Column:
+def stored_on(days: Collection[date | None]) -> str:
     """A filter for ``StoredTable.read`` that keeps the given days; None stands for undated rows."""
-    listed = ", ".join(f"DATE '{day}'" for day in days if day)
+    listed = ", ".join(day_literal(day) for day in days if day)
     tests = [f"{STORED_DAY} IN ({listed})"] if listed else []
     if None in days:
         tests.append(f"{STORED_DAY} IS NULL")
-    return F.expr(" OR ".join(tests) or "false")
+    return " OR ".join(tests) or "false"
 
 
 def _version_file(number: int) -> str:

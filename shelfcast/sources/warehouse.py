@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.feeds import ARTICLE_SIZE, EVENT_FEEDS, RESPONSE_SCHEMA, Feed, Histories
 from shelfcast.runtime import scratch_folder
-from shelfcast.sources.csv_table import CsvTable
+from shelfcast.sources.csv_table import CsvTable, read_csv
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.model_store import ModelStore
-from shelfcast.sources.stored import StoredTable
+from shelfcast.sources.stored import StoredTable, Version
 
 # Streamed records are stored with the response that brought them.
 TAGS = {"response_id": "bigint", "date_from": "date"}
+SERIES_SCHEMA = "subject string, day date, sum_sales bigint"
 
 
 @dataclass(frozen=True)
@@ -53,7 +54,11 @@ class Warehouse:
 
     def history(self, feed: Feed) -> DataFrame:
         table = self.history_table(feed)
-        return self.seed.history(feed) if not table.exists() and self._seed_has(feed) else table.read()
+        return table.read() if table.exists() else self.seed_history(feed)
+
+    def seed_history(self, feed: Feed) -> DataFrame:
+        """The rows that a history has before anything is stored here."""
+        return self.seed.history(feed) if self._seed_has(feed) else self.history_table(feed).read(version=Version())
 
     def histories(self) -> Histories:
         return Histories(*map(self.history, EVENT_FEEDS))
@@ -95,4 +100,10 @@ class Warehouse:
 
 def series_table(spark: SparkSession, path: str) -> CsvTable:
     """Daily training series as CSV, in a warehouse or anywhere else."""
-    return CsvTable(spark, path, "subject string, day date, sum_sales bigint")
+    return CsvTable(spark, path, SERIES_SCHEMA)
+
+
+def read_series(spark: SparkSession, path: str) -> DataFrame:
+    """The daily series that were saved at ``path``, or those in plain CSV files with the same header."""
+    table = series_table(spark, path)
+    return table.read() if table.exists() else read_csv(spark, SERIES_SCHEMA, [path])

@@ -13,12 +13,12 @@ from shelfcast.operators import daily, monitoring
 from shelfcast.operators.history import unseen_rows
 from shelfcast.operators.orders import PURCHASE_WINDOW_DAYS, match_purchases, order_events
 from shelfcast.operators.stock import SHELF, current_stock
-from shelfcast.period import day_literal
+from shelfcast.period import Period, day_literal
 from shelfcast.plans.ingest import append_daily
-from shelfcast.runtime import cached
-from shelfcast.sources.stored import STORED_DAY, Load, stored_on
+from shelfcast.runtime import checkpoint
+from shelfcast.sources.stored import STORED_DAY, Load, StoredTable, stored_on
 from shelfcast.sources.warehouse import Warehouse
-from shelfcast.streaming.runner import Store, run_available
+from shelfcast.streaming.runner import run_available
 
 
 def ingest_responses(warehouse: Warehouse, responses: DataFrame) -> None:
@@ -49,12 +49,16 @@ def merge_sales(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
 
 def total_subject_days(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
     """Keep ``subject_day_totals``: lines, units, returns and payout per subject and day."""
-    return _keep_updated(warehouse, "subject_day_totals", daily.subject_totals(sales), ["subject", "day"])
+    totals = daily.subject_totals(sales)
+    table = warehouse.table("subject_day_totals", totals.schema.toDDL(), keys=["subject", "day"])
+    return _keep_updated(table, totals, _progress(warehouse, "subject_day_totals"))
 
 
 def track_stock(warehouse: Warehouse, stock: DataFrame) -> DataFrame:
     """Keep ``current_stock``: the latest snapshot of every barcode and warehouse."""
-    return _keep_updated(warehouse, "current_stock", current_stock(stock), SHELF)
+    latest = current_stock(stock)
+    table = warehouse.table("current_stock", latest.schema.toDDL(), keys=SHELF)
+    return _keep_updated(table, latest, _progress(warehouse, "current_stock"))
 
 
 def monitor_forecasts(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
@@ -64,15 +68,13 @@ def monitor_forecasts(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
     """
     version = warehouse.forecasts.version()
     forecasts = warehouse.forecasts.read(version=version)
-    verdicts = warehouse.table("forecast_verdicts", keys=monitoring.FORECAST_DAY)
-    verdicts.replace(monitoring.verdicts(forecasts, actuals=None), Load("forecasts", version.number))
-
-    def store(actuals: DataFrame, load: Load) -> None:
-        verdicts.upsert(monitoring.verdicts(forecasts, actuals), load)
-
-    actuals = monitoring.units_on_forecast_days(sales, forecasts)
-    run_available(actuals, _progress(warehouse, f"forecast_verdicts_{version.number}"), _with_state(store))
-    return verdicts.read()
+    table = warehouse.table("forecast_verdicts", keys=monitoring.FORECAST_DAY)
+    table.replace(monitoring.opening_verdicts(forecasts), Load("forecasts", version.number))
+    first, last = forecasts.selectExpr("min(day)", "max(day)").first()
+    if not first:
+        return table.read()
+    verdicts = monitoring.verdicts(forecasts, sales, Period(first, last))
+    return _keep_updated(table, verdicts, _progress(warehouse, f"forecast_verdicts_{version.number}"))
 
 
 def match_orders(warehouse: Warehouse, orders: DataFrame, sales: DataFrame) -> DataFrame:
@@ -87,32 +89,29 @@ def match_orders(warehouse: Warehouse, orders: DataFrame, sales: DataFrame) -> D
     matches = warehouse.table("order_matches", schema, keys=["odid", "ordered_at"])
 
     def store(batch: DataFrame, load: Load) -> None:
-        earliest = batch.selectExpr("date(min(at))").first()[0]
+        (earliest,) = batch.selectExpr("date(min(at))").first()
         if earliest:
-            events.append(batch.distinct(), load)
-            recent = events.read(F.col(STORED_DAY) >= F.date_sub(day_literal(earliest), PURCHASE_WINDOW_DAYS))
-            mentioned = recent.join(batch.select("odid").distinct(), "odid", "left_semi")
-            matches.upsert(match_purchases(mentioned.distinct()), load)
+            recent = events.read(f"{STORED_DAY} >= {day_literal(earliest)} - {PURCHASE_WINDOW_DAYS}")
+            related = recent.join(batch.select("odid").distinct(), "odid", "left_semi")
+            matches.upsert(match_purchases(checkpoint(batch.unionByName(related).distinct())), load)
+            events.append(batch, load)
 
     run_available(arrivals, _progress(warehouse, "order_matches"), store)
     return matches.read()
 
 
-def _keep_updated(warehouse: Warehouse, name: str, aggregated: DataFrame, keys: list[str]) -> DataFrame:
-    table = warehouse.table(name, aggregated.schema.toDDL(), keys=keys)
-    run_available(aggregated, _progress(warehouse, name), _with_state(table.upsert))
-    return table.read()
-
-
-def _with_state(store: Store) -> Store:
-    """Spark saves a batch's state only if all its rows are read, also when the table holds the batch already."""
+def _keep_updated(table: StoredTable, aggregated: DataFrame, progress: str) -> DataFrame:
+    """Upsert the rows of a streaming aggregation as they change, and return the table."""
 
-    def read_and_store(batch: DataFrame, load: Load) -> None:
-        with cached(batch):
-            if batch.count():
-                store(batch, load)
+    def store(changed: DataFrame, load: Load) -> None:
+        if table.holds(load):
+            # Spark saves a batch's state only once all its rows have been read.
+            changed.write.format("noop").mode("append").save()
+        else:
+            table.upsert(changed, load)
 
-    return read_and_store
+    run_available(aggregated, progress, store)
+    return table.read()
 
 
 def _progress(warehouse: Warehouse, name: str) -> str:

@@ -9,6 +9,7 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
+from shelfcast.period import day_literal
 from shelfcast.runtime import run_all, scratch_folder
 from shelfcast.streaming.runner import landed
 
@@ -23,7 +24,7 @@ def replay(job: Callable[..., Result], tables: Sequence[DataFrame], arrival: str
     """
     spark = tables[0].sparkSession
     folders = {scratch_folder(spark): rows for rows in tables}
-    early = f"(date({arrival}) < DATE '{restart_on}') IS TRUE"
+    early = f"(date({arrival}) < {day_literal(restart_on)}) IS TRUE"
     for due in (early, f"NOT ({early})"):
         deliveries = {
             folder: partial(rows.where(due).write.parquet, folder, mode="append") for folder, rows in folders.items()
