@@ -67,7 +67,8 @@ def fits(text: str, sql_type: str) -> str:
             return f"({text} IN ('true', 'false'))"
         case "int" | "bigint":
             plain = f"string(try_cast({text} AS {sql_type})) <=> {text}"
-            return f"({plain} OR {number} AND {in_range} AND {_exact(text)} % 1 = 0)"
+            whole = f"{_exact(text)} % 1 = 0 AND try_cast({text} AS double) % 1 = 0"
+            return f"({plain} OR {number} AND {in_range} AND {whole})"
         case "decimal":
             return f"({number} AND {in_range})"
         case "double":

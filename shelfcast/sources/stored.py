@@ -125,6 +125,7 @@ class StoredTable:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
         current = self.version()
         if not current.holds(load):
+            rows = self._conformed(rows, Version())
             folders, schema = [self._write(rows, current)], rows.schema.jsonValue()
             self._publish(current, load, schema=schema, folders=folders, patches=[], notes=notes or {})
 
@@ -183,12 +184,12 @@ class StoredTable:
             raise MissingTableError(f"Nothing has been stored at {self.path} yet")
         return StructType.fromJson(version.schema)
 
-    def _conformed(self, rows: DataFrame, current: Version) -> DataFrame:
+    def _conformed(self, rows: DataFrame, version: Version) -> DataFrame:
         """``rows`` with the table's columns and types, so that a bad batch fails before it is stored."""
-        if not current.number:
+        if not (self._declared or version.schema):
             return rows
-        schema = self._schema(current).toNullable()
-        return rows.selectExpr(*map(quoted, schema.names)).to(schema)
+        schema = self._schema(version).toNullable()
+        return rows if rows.schema.toNullable() == schema else rows.selectExpr(*map(quoted, schema.names)).to(schema)
 
     def _rows(self, version: Version, folders: list[str], extra: Sequence[StructField] = ()) -> DataFrame:
         day = [StructField(STORED_DAY, DateType())] if self._dated_by else []

@@ -12,17 +12,11 @@ from tests.support.tables import Tables, write_tables
 MADE_UP_TABLES = {"awkward": awkward_tables, "empty": dict}
 
 
-def pytest_addoption(parser):
-    parser.addoption(
-        "--tables",
-        default="sf0.01,awkward",
-        help="where to check the ready-made queries: 'awkward', 'empty' or folders in TEST_DATA_DIR, comma-separated",
-    )
-
-
 def pytest_generate_tests(metafunc):
+    """TEST_TABLES lists where the ready-made queries are checked: 'awkward', 'empty' or folders in TEST_DATA_DIR."""
     if "tables" in metafunc.fixturenames:
-        metafunc.parametrize("tables", metafunc.config.getoption("tables").split(","), indirect=True, scope="session")
+        names = os.environ.get("TEST_TABLES", "sf0.01,awkward").split(",")
+        metafunc.parametrize("tables", names, indirect=True, scope="session")
 
 
 @pytest.fixture(scope="session")

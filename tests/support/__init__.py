@@ -1 +1,5 @@
 """What the tests share: made-up rows, folders of tables, and comparisons."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support.compare")

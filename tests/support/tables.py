@@ -36,7 +36,8 @@ def arrow_table(schema: str, rows: list[dict]) -> pa.Table:
 
 
 def frame(spark: SparkSession, schema: Feed | str, rows: list[dict]) -> DataFrame:
-    return spark.createDataFrame(arrow_table(schema.schema if isinstance(schema, Feed) else schema, rows))
+    ddl = schema.schema if isinstance(schema, Feed) else schema
+    return spark.createDataFrame(arrow_table(ddl, rows), StructType.fromDDL(ddl))
 
 
 def histories(spark: SparkSession, **rows: list[dict]) -> Histories:
