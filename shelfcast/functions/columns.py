@@ -1,9 +1,11 @@
-"""Helpers for naming, matching and stacking columns."""
+"""Helpers for naming columns and writing their expressions as SQL text.
+
+One SQL string reaches the JVM in a single call, where the same tree of ``Column`` objects takes dozens.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,22 +50,3 @@ def compute_once(rows: DataFrame, **expressions: str) -> DataFrame:
     """
     fields = ", ".join(f"{sql} AS {quoted(name)}" for name, sql in expressions.items())
     return rows.selectExpr("*", f"inline(array(struct({fields})))")
-
-
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack frames by column name; a column that a frame lacks is null in its rows."""
-    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
-
-
-def side_by_side(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """The full outer join, null matching null, of frames that have one row per key. It takes one shuffle."""
-    stacked = union_all(frames)
-    values = {name: f"max({quoted(name)})" for name in stacked.columns if name not in keys}
-    return stacked.groupBy(*keys).agg(*named(values))
-
-
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An inner or left-sided join on ``keys`` in which null matches null. The keys appear once."""
-    aliases = {key: f"_right_{key}" for key in keys}
-    same = " AND ".join(f"{quoted(key)} <=> {quoted(alias)}" for key, alias in aliases.items())
-    return left.join(right.withColumnsRenamed(aliases), F.expr(same), how).drop(*aliases.values())

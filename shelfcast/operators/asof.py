@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.columns import all_filled, union_all
+from shelfcast.functions.columns import all_filled
+from shelfcast.functions.frames import union_all
 
 
 def asof_join(

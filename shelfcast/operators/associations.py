@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import finite, named, quoted, text_literal
-from shelfcast.runtime import checkpoint
+from shelfcast.runtime import checkpoint, spread
 
 
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's coefficient of each pair of numeric columns, over the rows in which both are finite."""
     pairs = list(combinations(sorted(columns), 2))
     cells = _stacked(
-        rows.select(*named({name: finite(name) for name in columns})),
+        spread(rows).select(*named({name: finite(name) for name in columns})),
         ["pair", "a", "b"],
         ((str(pair), quoted(a), quoted(b)) for pair, (a, b) in enumerate(pairs)),
     )
@@ -75,7 +75,7 @@ def correlation_ratios(rows: DataFrame, categories: Sequence[str], numbers: Sequ
     pair = ["category_column", "numeric_column"]
     values = {f"_x{position}": finite(name) for position, name in enumerate(numbers)}
     cells = _stacked(
-        rows.select(*map(quoted, categories), *named(values)),
+        spread(rows).select(*map(quoted, categories), *named(values)),
         ["category_column", "category", *values],
         ((text_literal(name), f"string({quoted(name)})", *values) for name in categories),
     )

@@ -1,15 +1,16 @@
 """Connected components by alternating large-star and small-star steps.
 
-See Kiveris et al., "Connected Components in MapReduce and Beyond", SoCC 2014. Each step is an aggregation
-and a join, so a node with very many neighbours is pre-aggregated and split like any skewed join key.
+See Kiveris et al., "Connected Components in MapReduce and Beyond", SoCC 2014. Edges always point from a
+``node`` to a lesser ``root``. Each step is an aggregation and a join, so a node with very many neighbours is
+pre-aggregated and split like any skewed join key.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import named
+from shelfcast.functions.frames import join_null_safe, with_group_totals
 from shelfcast.runtime import stage
 
 
@@ -27,20 +28,16 @@ def component_roots(links: DataFrame, left: str, right: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point every edge at the least neighbour of its root."""
-    onward = _least_neighbours(edges).withColumnRenamed("node", "root")
-    return edges.join(onward, "root", "left").selectExpr("node", "coalesce(lowest, root) AS root")
+    onward = edges.groupBy("node").agg(*named(lowest="min(root)")).withColumnRenamed("node", "root")
+    return join_null_safe(edges, onward, ["root"], "left").selectExpr("node", "coalesce(lowest, root) AS root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Keep a node's edge to its least neighbour, and hand that neighbour its other edges."""
-    with_lowest = edges.join(_least_neighbours(edges), "node")
+    with_lowest = with_group_totals(edges, ["node"], lowest="min(root)")
     return with_lowest.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root").distinct()
 
 
-def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("lowest"))
-
-
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node that has a root has no other edge."""
     ends = edges.selectExpr("stack(2, node, true, root, false) AS (node, has_root)")

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.arrays import sum_of_squares
-from shelfcast.functions.columns import compute_once, named, union_all
+from shelfcast.functions.columns import compute_once, named
+from shelfcast.functions.frames import union_all
 from shelfcast.functions.order_search import Search, Stepwise
 from shelfcast.operators.models import baseline_models, fit_models
 from shelfcast.operators.series import unpack, without_last

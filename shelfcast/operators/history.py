@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.feeds import ORDERS, SALES, Feed
-from shelfcast.functions.columns import named, union_all
+from shelfcast.functions.columns import named
+from shelfcast.functions.frames import join_null_safe, union_all
 
 
 @dataclass(frozen=True)
@@ -51,7 +52,7 @@ def unseen_rows(batch: DataFrame, history: DataFrame) -> DataFrame:
     # Doubles stay out of the hash: 0.0 and -0.0 are equal but need not hash alike.
     fingerprint = F.xxhash64(*(name for name, sql_type in batch.dtypes if sql_type != "double"))
     hashes = batch.select(fingerprint.alias("_hash")).distinct()
-    likely = history.withColumn("_hash", fingerprint).join(hashes, "_hash", "left_semi")
+    likely = join_null_safe(history.withColumn("_hash", fingerprint), hashes, ["_hash"], "left_semi")
     both = batch.withColumn("_stored", F.lit(False)).unionByName(
         likely.select(*batch.columns, F.lit(True).alias("_stored"))
     )

@@ -20,10 +20,12 @@ from shelfcast.feeds import (
     Feed,
     Histories,
 )
-from shelfcast.functions.columns import join_null_safe, named, side_by_side, union_all
+from shelfcast.functions.columns import named
+from shelfcast.functions.frames import join_null_safe, side_by_side, union_all
 from shelfcast.operators import daily
 from shelfcast.operators.products import product_dimension
 from shelfcast.period import Period
+from shelfcast.runtime import deal_out
 
 # A mart row depends only on the records of its cell and on the products of the cell's article and size.
 CELL = [*ARTICLE_SIZE, "day"]
@@ -190,7 +192,7 @@ def _match_cells(records: Histories, products: DataFrame, rules: MartRules) -> D
     if rules.real_deliveries:
         occupied.append(cells_of(records.supplies, SUPPLIES))
     # Products join while the rows are still narrow. The four wide joins then share one partitioning.
-    rows = union_all(occupied).distinct().join(products, ARTICLE_SIZE)
+    rows = deal_out(union_all(occupied).distinct().join(products, ARTICLE_SIZE), *CELL)
     description = [column for column in PRODUCT if column not in CELL]
     for totals in (
         daily.daily_supplies(records.supplies),

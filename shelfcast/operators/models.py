@@ -25,7 +25,7 @@ from shelfcast.functions import arma, batch_fit, order_search
 from shelfcast.functions.arrays import differences, sum_of_squares, total
 from shelfcast.functions.columns import compute_once, named
 from shelfcast.functions.order_search import Search, Stepwise
-from shelfcast.runtime import cores, ship_with_tasks
+from shelfcast.runtime import deal_out, ship_with_tasks
 
 _FIT_SCHEMA = """
     error string, p int, q int, sp int, sq int, aic double, sigma2 double, errors array<double>,
@@ -38,8 +38,7 @@ _FIT_SCHEMA = """
 def fit_models(series: DataFrame, key: str = "subject", search: Search = Stepwise()) -> DataFrame:
     """Fit each packed series. One that fails gets the status 'failed' and does not stop the others."""
     ship_with_tasks(arma.__name__, order_search.__name__, batch_fit.__name__)
-    # Fitting costs far more than the rows' bytes suggest, so the task count is not left to adaptive execution.
-    screened = _screened(series.repartition(cores(series), key), key, search.period)
+    screened = _screened(deal_out(series), key, search.period)
     fit_type = StructType.fromDDL(_FIT_SCHEMA)
     fitted = screened.mapInArrow(
         partial(batch_fit.fit_batches, search=search, fit_type=to_arrow_type(fit_type)),

@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from shelfcast.feeds import ARTICLE_SIZE, BARCODED_ITEM, PRODUCT, Histories
-from shelfcast.functions.columns import named, union_all
+from shelfcast.functions.columns import named
+from shelfcast.functions.frames import union_all, with_group_totals
 from shelfcast.functions.text import plain_form
 from shelfcast.operators.components import component_roots
 from shelfcast.period import Period
-from shelfcast.runtime import checkpoint, cores
+from shelfcast.runtime import checkpoint, deal_out
 
 
 def product_dimension(histories: Histories) -> DataFrame:
@@ -21,9 +22,7 @@ def product_dimension(histories: Histories) -> DataFrame:
 
 def product_calendar(products: DataFrame, period: Period) -> DataFrame:
     """One row per product and day of ``period``."""
-    # The rows multiply after the shuffle, so adaptive execution must not size it by the products' bytes.
-    dealt = products.repartition(cores(products), *products.columns)
-    return dealt.selectExpr("*", f"explode({period.days()}) AS day")
+    return deal_out(products).selectExpr("*", f"explode({period.days()}) AS day")
 
 
 def assortment(sales: DataFrame) -> DataFrame:
@@ -52,13 +51,9 @@ def spelling_variants(
     values = _described(histories, columns).unpivot([], list(columns), "column_name", "spelling")
     counts = values.where("spelling IS NOT NULL").groupBy("column_name", "spelling")
     spellings = checkpoint(counts.agg(*named(n_rows="count(*)")).withColumn("plain", plain_form("spelling")))
-    shared = (
-        spellings.groupBy("column_name", "plain")
-        .agg(*named(ways="count(*)", usual_spelling="min_by(spelling, struct(-n_rows, spelling))"))
-        .where("ways > 1")
-    )
-    variants = spellings.join(shared, ["column_name", "plain"])
-    return variants.select("column_name", "spelling", "n_rows", "usual_spelling")
+    usual = "min_by(spelling, struct(-n_rows, spelling))"
+    compared = with_group_totals(spellings, ["column_name", "plain"], ways="count(*)", usual_spelling=usual)
+    return compared.where("ways > 1").select("column_name", "spelling", "n_rows", "usual_spelling")
 
 
 def identity_groups(histories: Histories) -> DataFrame:
@@ -69,12 +64,11 @@ def identity_groups(histories: Histories) -> DataFrame:
     """
     items = union_all(rows.select(*BARCODED_ITEM) for rows in histories)
     items = checkpoint(items.where(" AND ".join(f"{name} != ''" for name in BARCODED_ITEM)).distinct())
-    hubs = items.groupBy(*ARTICLE_SIZE).agg(*named(hub="min(barcode)", barcodes="count(*)"))
-    roots = component_roots(items.join(hubs.where("barcodes > 1"), ARTICLE_SIZE), "barcode", "hub")
-    grouped = items.join(roots.withColumnRenamed("node", "barcode"), "barcode", "left")
+    links = with_group_totals(items, ARTICLE_SIZE, hub="min(barcode)", barcodes="count(*)").where("barcodes > 1")
+    roots = component_roots(links, "barcode", "hub").withColumnRenamed("node", "barcode")
+    grouped = items.join(roots, "barcode", "left")
     grouped = grouped.selectExpr(*BARCODED_ITEM, "coalesce(root, barcode) AS group_barcode")
-    sizes = grouped.groupBy("group_barcode").agg(*named(group_size="count(*)"))
-    return grouped.join(sizes, "group_barcode").select(*BARCODED_ITEM, "group_barcode", "group_size")
+    return with_group_totals(grouped, ["group_barcode"], group_size="count(*)")
 
 
 def _described(histories: Histories, columns: Sequence[str]) -> DataFrame:

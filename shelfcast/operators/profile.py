@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType, NumericType
 
-from shelfcast.functions.columns import finite, named, quoted, text_array, text_literal, union_all
-from shelfcast.runtime import checkpoint
+from shelfcast.functions.columns import finite, named, quoted, text_array, text_literal
+from shelfcast.functions.frames import union_all
+from shelfcast.runtime import checkpoint, spread
 
 QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
@@ -28,7 +29,7 @@ def numeric_columns(rows: DataFrame) -> list[str]:
 
 def value_counts(rows: DataFrame, values: dict[str, str]) -> DataFrame:
     """``column_name``, ``value`` and ``n_rows`` for named SQL expressions of one type; null is a value."""
-    cells = rows.select(*named(values)).unpivot([], list(map(quoted, values)), "column_name", "value")
+    cells = spread(rows).select(*named(values)).unpivot([], list(map(quoted, values)), "column_name", "value")
     return cells.groupBy("column_name", "value").agg(*named(n_rows="count(*)"))
 
 
@@ -150,7 +151,8 @@ def binned(counts: DataFrame, bins: int) -> DataFrame:
     ranges = filled.groupBy("column_name").agg(
         *named(low="min(value)", high="max(value)", last_bin=f"if(min(value) < max(value), {bins - 1}, 0)")
     )
-    placed = filled.join(ranges, "column_name").withColumn("bin_no", F.expr(bin_no))
+    # There is one range per column.
+    placed = filled.join(F.broadcast(ranges), "column_name").withColumn("bin_no", F.expr(bin_no))
     every_bin = ranges.selectExpr("*", "explode(sequence(0, last_bin)) AS bin_no")
 
     def edge(number: str) -> str:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from shelfcast.functions.columns import finite, named, text_array, text_literal, union_all
+from shelfcast.functions.columns import finite, named, text_array, text_literal
+from shelfcast.functions.frames import union_all
 from shelfcast.operators import associations, profile
 from shelfcast.runtime import checkpoint, stage
 

@@ -6,6 +6,7 @@ A response is parsed and judged inside its own row, so the work needs no shuffle
 from __future__ import annotations
 
 from collections.abc import Callable
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,19 +33,21 @@ def check_responses(responses: DataFrame) -> DataFrame:
     steps = {
         "_columns": _per_feed(lambda feed: text_array(feed.columns)),
         "_text": f"if(_columns IS NULL, NULL, {json_text.with_long_fractions_quoted('body')})",
-        # Fields are reversed so that a search from the front finds the last of a name.
-        "_objects": f"""
-            transform({json_text.array_of_objects("_text")}, object -> struct(
-                reverse(transform(map_keys(object), name -> lower(name))) AS names,
-                reverse(map_values(object)) AS texts))
+        "_objects": json_text.array_of_objects("_text"),
+        # Records mostly share the first one's names, whose places are then looked up only once.
+        "_first_names": "map_keys(get(_objects, 0))",
+        "_first_places": _places("_first_names"),
+        "_places": f"""
+            transform(_objects, object ->
+                if(map_keys(object) = _first_names, _first_places, {_places("map_keys(object)")}))
         """,
         "_records": """
-            transform(_objects, object -> transform(
-                _columns, name -> get(object.texts, int(array_position(object.names, name)) - 1)))
+            zip_with(_objects, _places, (object, places) ->
+                transform(places, place -> if(place = 0, NULL, element_at(map_values(object), -place))))
         """,
         "_missing": f"""
-            aggregate(_objects, {_per_feed(lambda feed: text_array([] if feed.statement else feed.columns))},
-                (unseen, object) -> if(size(unseen) = 0, unseen, array_except(unseen, object.names)))
+            filter({_per_feed(lambda feed: text_array([] if feed.statement else feed.columns))},
+                (name, i) -> forall(_places, places -> places[i] = 0))
         """,
         "_misfits": f"concat({', '.join(map(_misfit_columns, _CHECKED_TYPES))})",
         "_status": """
@@ -56,7 +59,7 @@ def check_responses(responses: DataFrame) -> DataFrame:
                  ELSE 'ok' END
         """,
     }
-    checked = spread(responses, "response_id")
+    checked = spread(responses)
     for name, sql in steps.items():
         checked = checked.selectExpr("*", f"{sql} AS {name}")
     return compute_once(
@@ -101,7 +104,7 @@ def booked_within(settlement: DataFrame, period: Period) -> DataFrame:
 def schema_drift(responses: DataFrame) -> DataFrame:
     """Which field names, spelt as sent, and which JSON types each feed sends, how often and since when."""
     fields = json_text.typed_fields(json_text.array_of_objects("_text"))
-    marked = spread(responses, "response_id").selectExpr("*", f"{json_text.with_strings_marked('body')} AS _text")
+    marked = spread(responses).selectExpr("*", f"{json_text.with_strings_marked('body')} AS _text")
     # Each response lists its fields once per record and once in all, so only the totals are shuffled.
     listings = compute_once(marked, _fields=fields).selectExpr(
         "feed", "fetched_at", "stack(2, true, _fields, false, array_distinct(_fields)) AS (per_record, listing)"
@@ -125,10 +128,21 @@ def schema_drift(responses: DataFrame) -> DataFrame:
         f"{field_name} AS field_name",
         f"{json_type} AS json_type",
         "* EXCEPT (feed, field)",
-        f"coalesce(array_contains({agreed}, lower({field_name})), false) AS known",
+        f"coalesce(array_contains({agreed}, {_lower_case(field_name)}), false) AS known",
     )
 
 
+def _places(names: str) -> str:
+    """SQL for where each of the feed's columns last stands among ``names``, counted from the end; 0 if nowhere."""
+    backwards = f"reverse(transform({names}, name -> {_lower_case('name')}))"
+    return f"transform(array({backwards}), sent -> transform(_columns, name -> int(array_position(sent, name))))[0]"
+
+
+def _lower_case(name: str) -> str:
+    """Agreed names are ASCII. ``lower`` would spend seconds in every JVM on loading its Unicode tables."""
+    return f"translate({name}, '{ascii_uppercase}', '{ascii_lowercase}')"
+
+
 def _misfit_columns(sql_type: str) -> str:
     """SQL for the names of the feed's columns of one type for which some record has a value of another."""
 

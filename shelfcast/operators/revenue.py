@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions import measures
-from shelfcast.functions.columns import all_filled, named, union_all
+from shelfcast.functions.columns import all_filled, named
+from shelfcast.functions.frames import union_all
 from shelfcast.period import day_literal
 from shelfcast.runtime import checkpoint
 

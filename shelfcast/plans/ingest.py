@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.feeds import BACKFILL_JOB, DAILY_JOB, FEEDS, Feed
 from shelfcast.functions import measures
-from shelfcast.functions.columns import named, union_all
+from shelfcast.functions.columns import named
+from shelfcast.functions.frames import union_all
 from shelfcast.operators.history import merge_distinct
 from shelfcast.operators.responses import IS_REJECTED, check_responses, feed_records, rejected
 from shelfcast.runtime import attempt_all, cached, raise_failures, stage

@@ -9,7 +9,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from shelfcast.feeds import ARTICLE_SIZE, EVENT_FEEDS, PRODUCT, SUPPLIES, Feed, Histories
-from shelfcast.functions.columns import join_null_safe, named, union_all
+from shelfcast.functions.columns import named
+from shelfcast.functions.frames import join_null_safe, union_all
 from shelfcast.operators.mart import CELL, CLASSIC, MartRules, cells_of, daily_mart
 from shelfcast.operators.products import product_dimension
 from shelfcast.period import Period, day_literal

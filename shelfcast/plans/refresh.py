@@ -7,7 +7,8 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.columns import named, union_all
+from shelfcast.functions.columns import named
+from shelfcast.functions.frames import union_all
 from shelfcast.functions.order_search import Search, Stepwise
 from shelfcast.operators.forecasts import HORIZON_DAYS
 from shelfcast.operators.mart import CLASSIC, MartRules, subject_days

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.feeds import FEEDS, ORDERS, SALES, STOCK, Feed
 from shelfcast.functions import measures
-from shelfcast.functions.columns import named, union_all
+from shelfcast.functions.columns import named
+from shelfcast.functions.frames import union_all
 from shelfcast.queries.forecasting import forecast_fixed_order
 from shelfcast.runtime import scratch_folder
 from shelfcast.sources.inputs import Inputs

@@ -43,7 +43,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not folder:
-        if not context.master.startswith("local"):
+        if not _on_one_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="shelfcast-")
     if not in_use:
@@ -80,14 +80,25 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def cores(rows: DataFrame) -> int:
-    return rows.sparkSession.sparkContext.defaultParallelism
+def task_count(spark: SparkSession) -> int:
+    """How many tasks keep the session busy. A cluster may still be growing, so its shuffle setting counts too."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if _on_one_machine(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Deal a scan out by ``key`` if it has too few splits to occupy the cluster; a large one stays put."""
-    tasks = cores(scan)
-    return scan.repartition(tasks, key) if 2 * scan.rdd.getNumPartitions() <= tasks else scan
+def deal_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows over many tasks, by ``keys`` or else evenly, ahead of a step that costs more than their bytes suggest.
+
+    Adaptive execution goes by bytes alone and would hand them all to a few tasks.
+    """
+    return rows.repartition(task_count(rows.sparkSession), *keys)
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal out a scan of a few small files, which may have one row group each. A large one is not shuffled."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    small = scan.rdd.getNumPartitions() <= cores and 2 * len(scan.inputFiles()) <= cores
+    return scan.repartition(cores) if small else scan
 
 
 def ship_with_tasks(*module_names: str) -> None:
@@ -114,3 +125,7 @@ def run_all(spark: SparkSession, jobs: Mapping[str, Callable[[], object]]) -> No
 def raise_failures(failures: Mapping[str, BaseException]) -> None:
     if failures:
         raise JobsFailedError(f"Failed: {', '.join(failures)}") from next(iter(failures.values()))
+
+
+def _on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

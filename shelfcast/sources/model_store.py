@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.functions.columns import union_all
+from shelfcast.functions.frames import union_all
 from shelfcast.period import day_literal
 from shelfcast.sources.files import Folder
 from shelfcast.sources.stored import Load, MissingTableError, StoredTable

@@ -15,11 +15,12 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, IntegerType, StructField, StructType
 
-from shelfcast.functions.columns import join_null_safe, quoted, union_all
+from shelfcast.functions.columns import named, quoted
+from shelfcast.functions.frames import join_null_safe, union_all
 from shelfcast.period import day_literal
 from shelfcast.sources.files import Folder
 
@@ -106,11 +107,7 @@ class StoredTable:
         version = version or self.version()
         rows = self._rows(version, version.folders)
         if version.patches:
-            patches = self._rows(version, version.patches, _PATCH_FIELDS)
-            newest = F.max("_patch").over(Window.partitionBy(*version.keys))
-            patched = patches.withColumn("_newest", newest).where("_live AND _patch = _newest")
-            untouched = join_null_safe(rows, patches.select(*version.keys), version.keys, "left_anti")
-            rows = untouched.unionByName(patched.drop("_patch", "_live", "_newest"))
+            rows = _patched(rows, self._rows(version, version.patches, _PATCH_FIELDS), version.keys)
         return (rows if where is None else rows.where(where)).drop(STORED_DAY)
 
     def appended_between(self, earlier: Version, later: Version) -> DataFrame | None:
@@ -165,10 +162,14 @@ class StoredTable:
                 self.compact()
 
     def compact(self) -> None:
-        """Rewrite the table's appends and patches as one folder."""
+        """Rewrite appends and patches as one folder of well-sized files. A dated table's each hold few days."""
         current = self.version()
-        if len(current.folders) + len(current.patches) > 1:
-            rows = self.read(version=current).hint("rebalance")
+        if current.number:
+            rows = self.read(version=current)
+            if self._dated_by:
+                rows = rows.withColumn(STORED_DAY, F.to_date(self._dated_by)).hint("rebalance", STORED_DAY)
+            else:
+                rows = rows.hint("rebalance")
             self._publish(current, None, folders=[self._write(rows, current)], patches=[])
 
     def unused_folders(self) -> list[str]:
@@ -224,5 +225,12 @@ def stored_on(days: Collection[date | None]) -> str:
     return " OR ".join(tests) or "false"
 
 
+def _patched(rows: DataFrame, patches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each key, the rows of the newest patch that mentions it, or else its ``rows``."""
+    newest = patches.groupBy(*keys).agg(*named(_newest="max(_patch)"))
+    candidates = union_all([rows, patches.where("_live").drop("_live")])
+    return join_null_safe(candidates, newest, keys, "left").where("_patch <=> _newest").drop("_patch", "_newest")
+
+
 def _version_file(number: int) -> str:
     return f"{number:010d}.json"

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.feeds import SALES
+from shelfcast.functions.frames import join_null_safe
 from shelfcast.operators import daily, monitoring
 from shelfcast.operators.history import unseen_rows
 from shelfcast.operators.orders import PURCHASE_WINDOW_DAYS, match_purchases, order_events
@@ -92,7 +93,7 @@ def match_orders(warehouse: Warehouse, orders: DataFrame, sales: DataFrame) -> D
         (earliest,) = batch.selectExpr("date(min(at))").first()
         if earliest:
             recent = events.read(f"{STORED_DAY} >= {day_literal(earliest)} - {PURCHASE_WINDOW_DAYS}")
-            related = recent.join(batch.select("odid").distinct(), "odid", "left_semi")
+            related = join_null_safe(recent, batch.select("odid").distinct(), ["odid"], "left_semi")
             matches.upsert(match_purchases(checkpoint(batch.unionByName(related).distinct())), load)
             events.append(batch, load)
 

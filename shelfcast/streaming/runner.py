@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.runtime import task_count
 from shelfcast.sources.stored import Load
 
 Store = Callable[[DataFrame, Load], None]
@@ -38,7 +39,8 @@ def run_available(stream: DataFrame, progress: str, store: Store) -> None:
         store(batch, Load(f"stream {stream_id}", number))
 
     writer = stream.writeStream.outputMode("update").foreachBatch(store_batch)
-    with _defaults(stream.sparkSession, _STATE_SETTINGS):
+    spark = stream.sparkSession
+    with _defaults(spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(task_count(spark))}):
         query = writer.option("checkpointLocation", progress).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
