@@ -8,11 +8,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from shelfcast.functions import arma
-from shelfcast.functions.order_search import Search, best_order
+from shelfcast.functions.order_search import Search, Trial, best_trial
 
 # The days of all series that are fitted together. This bounds a task's memory, however many series it gets.
-DAYS_PER_BATCH = 60_000
+DAYS_PER_BATCH = 40_000
 
 
 def fit_batches(
@@ -52,25 +51,37 @@ def _fit_together(changes: np.ndarray, search: Search) -> list[dict]:
     if not np.isfinite(changes).all():
         raise ValueError("the series has missing values")
     started = time.perf_counter()
-    params, all_trials = search.choose(changes)
-    all_errors = arma.one_step_errors(changes, params, search.period)
-    on_values, on_errors = arma.lag_weights(params, search.period)
+    with np.errstate(all="ignore"):
+        all_trials = search.trials(changes)
     # Series advance together, so each is charged by the number of orders tried for it.
     seconds_per_trial = (time.perf_counter() - started) / sum(map(len, all_trials))
     return [
         {
-            **dict(zip(("p", "q", "sp", "sq"), best_order(trials))),
-            "aic": trials[best_order(trials)],
-            "sigma2": np.mean(errors**2),
-            "errors": errors,
-            "value_weights": _non_zero_lags(value_weights),
-            "error_weights": _non_zero_lags(error_weights),
-            "trials": [(*order, aic) for order, aic in trials.items()],
+            **_described(best_trial(trials), series, search.exact),
+            "trials": [(*trial.model.order, trial.aic) for trial in trials],
             "fit_seconds": seconds_per_trial * len(trials),
         }
-        for trials, errors, value_weights, error_weights in zip(all_trials, all_errors, on_values, on_errors)
+        for series, trials in zip(changes, all_trials)
     ]
 
 
+def _described(winner: Trial, series: np.ndarray, exact: bool) -> dict:
+    model, changes, params = winner.model, series[None], winner.params[None]
+    if exact:
+        errors, misses = model.likeliest_errors(changes, params)[0], model.prediction_errors(changes, params)
+    else:
+        errors = misses = model.conditional_errors(changes, params)
+    (on_values,), (on_errors,) = model.lag_weights(params)
+    return {
+        **dict(zip(("p", "q", "sp", "sq"), model.order)),
+        "aic": winner.aic,
+        "sigma2": np.square(errors).sum() / len(series),
+        "prediction_errors": misses[0],
+        "latest_errors": errors[0, ::-1][: len(on_errors)],
+        "value_weights": _non_zero_lags(on_values),
+        "error_weights": _non_zero_lags(on_errors),
+    }
+
+
 def _non_zero_lags(weights: np.ndarray) -> list[tuple[int, float]]:
     return [(position + 1, weights[position]) for position in np.flatnonzero(weights)]

@@ -2,52 +2,71 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import product
+from typing import ClassVar, NamedTuple
 
 import numpy as np
 
-from shelfcast.functions import arma
+from shelfcast.functions.arma import Arma, Order, least_squares
 
-# p, q, seasonal p, seasonal q
-Order = tuple[int, int, int, int]
-# The AIC of every order tried for a series, in the order of trying; None for a rejected fit.
-Trials = dict[Order, float | None]
+
+class Trial(NamedTuple):
+    """One order fitted to one series. ``aic`` is None if the fit was rejected."""
+
+    model: Arma
+    params: np.ndarray
+    aic: float | None
 
 
 @dataclass(frozen=True)
 class Stepwise:
-    """From all orders 0, move to the best model that differs by 1 in one order, while the AIC falls."""
+    """From all orders 0, move to the best model that differs by 1 in one order, while the AIC falls.
+
+    ``exact`` fits by maximum likelihood, which estimates the errors before the first day. Without it they are
+    taken as 0, which is quicker but makes a model of steady sales chase its last few days.
+    """
 
     max_order: int = 5
     period: int = 12
-
-    def choose(self, changes: np.ndarray) -> tuple[np.ndarray, list[Trials]]:
-        params = np.zeros((len(changes), 4, self.max_order))
-        trials: list[Trials] = [{} for _ in changes]
-        pending = [(row, (0, 0, 0, 0)) for row in range(len(changes))]
-        while pending:
-            rows, orders = map(np.array, zip(*pending))
-            fitted, loss = arma.fit(changes[rows], orders, params[rows], self.period)
-            for (row, order), candidate, mean_square in zip(pending, fitted, loss):
-                trials[row][order] = _aic(mean_square, order, changes.shape[1])
-                if best_order(trials[row]) == order:
-                    params[row] = candidate
-            pending = [(row, order) for row in np.unique(rows) for order in self._untried(trials[row])]
-        return params, trials
-
-    def _untried(self, trials: Trials) -> Iterator[Order]:
-        best = best_order(trials)
+    exact: bool = True
+
+    def trials(self, changes: np.ndarray) -> list[list[Trial]]:
+        """Every series' trials in order. The series that want the same order next are fitted together."""
+        trials = [[trial] for trial in self._fit((0, 0, 0, 0), changes, np.zeros((len(changes), 0)))]
+        while wanted := self._next_orders(trials):
+            for order, starts in sorted(wanted.items()):
+                fitted = self._fit(order, changes[list(starts)], np.array(list(starts.values())))
+                for row, trial in zip(starts, fitted):
+                    trials[row].append(trial)
+        return trials
+
+    def _fit(self, order: Order, changes: np.ndarray, start: np.ndarray) -> list[Trial]:
+        model = Arma(order, self.period)
+        residuals = model.likelihood_residuals if self.exact else model.conditional_errors
+        return _scored(model, *least_squares(residuals, changes, start), days=changes.shape[1])
+
+    def _next_orders(self, trials: list[list[Trial]]) -> dict[Order, dict[int, np.ndarray]]:
+        """The untried neighbours of each series' best model, with the params to start them from."""
+        wanted = defaultdict(dict)
+        for row, own in enumerate(trials):
+            best, tried = best_trial(own), {trial.model.order for trial in own}
+            for order in set(self._neighbours(best.model.order)) - tried:
+                parts = zip(best.model.split(best.params), order)
+                wanted[order][row] = np.concatenate([[*part, 0.0][:size] for part, size in parts])
+        return wanted
+
+    def _neighbours(self, order: Order) -> Iterator[Order]:
         for part, step in product(range(4), (1, -1)):
-            order = (*best[:part], best[part] + step, *best[part + 1 :])
-            if 0 <= order[part] <= self.max_order and order not in trials:
-                yield order
+            if 0 <= order[part] + step <= self.max_order:
+                yield (*order[:part], order[part] + step, *order[part + 1 :])
 
 
 @dataclass(frozen=True)
 class Airline:
-    """The model with one ordinary and one seasonal moving-average coefficient, at its lowest mean square.
+    """The model with one ordinary and one seasonal moving-average coefficient, by conditional least squares.
 
     Sparse series can have several local minima, so the fit starts from the best few points of a grid.
     """
@@ -55,27 +74,30 @@ class Airline:
     period: int = 12
     grid: tuple[float, ...] = (-0.99, -0.9, -0.7, -0.4, 0.0, 0.4, 0.7, 0.9, 0.99)
     starts: int = 3
-
-    def choose(self, changes: np.ndarray) -> tuple[np.ndarray, list[Trials]]:
-        order, (rows, days) = (0, 1, 0, 1), changes.shape
-        points = np.array([[[0], [theta], [0], [seasonal]] for theta, seasonal in product(self.grid, repeat=2)])
-        errors = (arma.one_step_errors(changes, np.tile(point, (rows, 1, 1)), self.period) for point in points)
-        promising = np.argsort([(each**2).mean(axis=1) for each in errors], axis=0, kind="stable")[: self.starts]
-        orders = np.tile(order, (promising.size, 1))
-        fitted, loss = arma.fit(np.tile(changes, (self.starts, 1)), orders, points[promising.ravel()], self.period)
+    exact: ClassVar[bool] = False
+
+    def trials(self, changes: np.ndarray) -> list[list[Trial]]:
+        model, (rows, days) = Arma((0, 1, 0, 1), self.period), changes.shape
+        points = np.array(list(product(self.grid, repeat=2)))
+        squares = [np.square(model.conditional_errors(changes, point[None])).sum(axis=1) for point in points]
+        promising = np.argsort(squares, axis=0, kind="stable")[: self.starts].ravel()
+        params, loss = least_squares(model.conditional_errors, np.tile(changes, (self.starts, 1)), points[promising])
         best = loss.reshape(self.starts, rows).argmin(axis=0) * rows + np.arange(rows)
-        return fitted[best], [{order: _aic(mean_square, order, days)} for mean_square in loss[best]]
+        return [[trial] for trial in _scored(model, params[best], loss[best], days)]
 
 
 Search = Stepwise | Airline
 
 
-def best_order(trials: Trials) -> Order:
-    """The order with the least AIC; the earliest of equals."""
-    return min(trials, key=lambda order: np.inf if trials[order] is None else trials[order])
+def best_trial(trials: list[Trial]) -> Trial:
+    """The trial with the least AIC; the earliest of equals."""
+    return min(trials, key=lambda trial: np.inf if trial.aic is None else trial.aic)
+
 
+def _scored(model: Arma, params: np.ndarray, loss: np.ndarray, days: int) -> list[Trial]:
+    def aic(squares: float) -> float | None:
+        if sum(model.order) >= days or not 0 < squares < np.inf:
+            return None
+        return float(days * (np.log(2 * np.pi * squares / days) + 1) + 2 * (sum(model.order) + 1))
 
-def _aic(mean_square: float, order: Order, days: int) -> float | None:
-    if sum(order) >= days or not 0 < mean_square < np.inf:
-        return None
-    return float(days * (np.log(2 * np.pi * mean_square) + 1) + 2 * (sum(order) + 1))
+    return [Trial(model, own, aic(squares)) for own, squares in zip(params, loss)]

@@ -34,9 +34,8 @@ def forecast_paths(models: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Model rows with the arrays ``points`` and ``variances``, or with the ``error`` that prevents them."""
     if horizon < 1:
         raise ValueError(f"The horizon must be at least 1 day, not {horizon}")
-    usable = compute_once(models.where("status IN ('ok', 'failed')"), latest_errors="reverse(errors)")
     projected = compute_once(
-        usable,
+        models.where("status IN ('ok', 'failed')"),
         points=_continuation("reverse(cast(units AS array<double>))", "latest_errors", horizon),
         # How much of a single unforeseen unit is left on each later day. Their squares add up to the variance.
         echoes=f"array_prepend({_continuation('array(1D)', 'array(1D)', horizon)}, 1D)",
@@ -44,11 +43,11 @@ def forecast_paths(models: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
     spread = f"sigma2 * {sum_of_squares('slice(echoes, 1, step)')}"
     paths = compute_once(projected, variances=f"transform(sequence(1, {horizon}), step -> {spread})")
     sound = """
-        max_train_date IS NOT NULL AND sigma2 >= 0 AND errors IS NOT NULL
+        max_train_date IS NOT NULL AND sigma2 >= 0 AND latest_errors IS NOT NULL
         AND forall(concat(points, variances), value -> abs(value) < double('Infinity'))
     """
     error = f"coalesce(error, if({sound}, NULL, 'the model gives no finite forecast'))"
-    return paths.withColumn("error", F.expr(error)).drop("units", "errors", "latest_errors", "trials", "echoes")
+    return paths.withColumn("error", F.expr(error)).drop("units", "prediction_errors", "latest_errors", "trials", "echoes")
 
 
 def forecast_days(paths: DataFrame, *kept: str, level: float = 0.95, clip: bool = True) -> DataFrame:
@@ -70,7 +69,7 @@ def forecast_days(paths: DataFrame, *kept: str, level: float = 0.95, clip: bool
 def fitted_values(models: DataFrame, key: str = "subject") -> DataFrame:
     """Each training day's units beside the model's prediction from earlier days; the first days have none."""
     days = models.where("status = 'ok'").selectExpr("*", "posexplode(units) AS (position, actual)")
-    error = "get(errors, position - (size(units) - size(errors)))"
+    error = "get(prediction_errors, position - (size(units) - size(prediction_errors)))"
     return days.selectExpr(key, "min_train_date + position AS day", "actual", f"actual - {error} AS fitted")
 
 

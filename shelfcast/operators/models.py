@@ -5,8 +5,10 @@ A model row is plain data and all that a forecast needs:
 - ``min_train_date``, ``max_train_date``, ``n_days`` and ``units``: the series it was trained on;
 - ``status``: 'ok', 'no_data', 'too_short', 'constant' or 'failed', the last with an ``error``;
 - ``baseline_mse``: the mean square of the differenced series, which a model without coefficients leaves;
-- ``p``, ``q``, ``sp``, ``sq``, ``aic``, the one-step ``errors`` and their mean square ``sigma2``;
+- ``p``, ``q``, ``sp``, ``sq``, ``aic``, and ``sigma2``, the fitted variance of a day's error;
+- ``prediction_errors``: by how much it missed each day of the differenced series, knowing only the earlier ones;
 - ``value_weights`` and ``error_weights``: how much each earlier value and error adds to the next day;
+- ``latest_errors``, newest first: the errors that the first forecast days still feel;
 - ``trials``, the orders tried, and ``fit_seconds``.
 
 Spark differences and screens the series and deals them out; tasks fit them in batches.
@@ -28,7 +30,8 @@ from shelfcast.functions.order_search import Search, Stepwise
 from shelfcast.runtime import deal_out, ship_with_tasks
 
 _FIT_SCHEMA = """
-    error string, p int, q int, sp int, sq int, aic double, sigma2 double, errors array<double>,
+    error string, p int, q int, sp int, sq int, aic double, sigma2 double,
+    prediction_errors array<double>, latest_errors array<double>,
     value_weights array<struct<lag: int, weight: double>>,
     error_weights array<struct<lag: int, weight: double>>,
     trials array<struct<p: int, q: int, sp: int, sq: int, aic: double>>, fit_seconds double
@@ -55,9 +58,9 @@ def baseline_models(series: DataFrame, key: str = "subject", period: int = Stepw
     )
     known = {
         **dict.fromkeys(["p", "q", "sp", "sq", "fit_seconds"], "0"),
-        **dict.fromkeys(["error_weights", "trials"], "array()"),
+        **dict.fromkeys(["latest_errors", "error_weights", "trials"], "array()"),
         "sigma2": "baseline_mse",
-        "errors": "changes",
+        "prediction_errors": "changes",
         "value_weights": f"array({weights})",
     }
     fit = {
@@ -71,7 +74,7 @@ def baseline_models(series: DataFrame, key: str = "subject", period: int = Stepw
 def model_overview(models: DataFrame) -> DataFrame:
     """Model rows without their arrays: ``units`` becomes the series' total and ``trials`` a count."""
     figures = {"units": F.expr(total("units", zero="0L")), "trials": F.expr("coalesce(array_size(trials), 0)")}
-    return models.withColumns(figures).drop("errors", "value_weights", "error_weights")
+    return models.withColumns(figures).drop("prediction_errors", "latest_errors", "value_weights", "error_weights")
 
 
 def search_trace(models: DataFrame, key: str = "subject") -> DataFrame:

@@ -24,8 +24,8 @@ from shelfcast.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 ARTICLE = "supplierarticle"
-# Articles sell too little to support more than one coefficient of each kind.
-ARTICLE_SEARCH = Stepwise(max_order=1)
+# Articles are many, and sell too little to gain from higher orders or from the exact likelihood.
+ARTICLE_SEARCH = Stepwise(max_order=1, exact=False)
 
 _FAILURES_IN_LOG = 20
 

@@ -26,6 +26,10 @@ def spark(tmp_path_factory):
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "6g",
+            # These three only save time on tiny inputs: no optimising compiler, no call sites, no plan texts.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.shuffle.partitions": "4",
             # A zone with summer time, which must not move any of the feeds' clock times.
             "spark.sql.session.timeZone": "America/New_York",

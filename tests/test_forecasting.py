@@ -64,7 +64,7 @@ def test_known_coefficients_are_recovered_and_forecast_as_the_textbook_recursion
     units = simulated(1, 3000)
     models = fit_models(packed(spark, {"cups": units}), search=Airline())
     ((theta, seasonal, sigma2, errors),) = rows_of(
-        models.selectExpr(error_weight(1), error_weight(12), "sigma2", "errors").toDF(*"abcd")
+        models.selectExpr(error_weight(1), error_weight(12), "sigma2", "prediction_errors").toDF(*"abcd")
     )
     assert (theta, seasonal, sigma2) == pytest.approx((-0.6, -0.5, 100**2), rel=0.08)
 
@@ -80,6 +80,13 @@ def test_known_coefficients_are_recovered_and_forecast_as_the_textbook_recursion
     assert np.allclose(days.confint_upper - days.forecast, Z_95 * np.sqrt(sigma2 * np.cumsum(np.square(echoes))))
 
 
+def test_steady_sales_are_not_forecast_to_vanish_after_one_thin_week(spark):
+    random = np.random.default_rng(8)
+    units = {f"subject {number}": random.poisson([10] * 400 + [3] * 7).tolist() for number in range(8)}
+    ((mean,),) = rows_of(forecast(fit_models(packed(spark, units))).selectExpr("avg(forecast)"))
+    assert 7 < mean < 10
+
+
 def test_the_search_finds_an_autoregressive_term(spark):
     (model,) = fit_models(packed(spark, {"cups": simulated(2, 2000, ar=0.7, theta=0)})).collect()
     assert model.p >= 1 and model.sq >= 1
@@ -106,10 +113,10 @@ def test_a_model_does_not_depend_on_the_series_fitted_beside_it(spark):
 def test_every_series_gets_a_status_and_a_failure_stops_no_other(spark):
     @dataclass(frozen=True)
     class Fragile(Stepwise):
-        def choose(self, changes):
+        def trials(self, changes):
             if (changes == 666).any():
                 raise ArithmeticError("made to fail")
-            return Stepwise.choose(self, changes)
+            return Stepwise.trials(self, changes)
 
     units = {"short": [1] * 13, "flat": list(range(40)), "shortest": [0] * 13 + [2], "cursed": [0] * 13 + [666]}
     units |= {f"fine {number}": [0] * 13 + [1] for number in range(20)}

@@ -109,11 +109,16 @@ def test_timeline_has_the_series_its_fit_and_the_unclipped_forecast(tables, quer
     assert_sound_forecasts(ahead, "subject", dict(zip(facts.subject, facts.max_train_date)), clipped=False)
     assert past.forecast.isna().all() and ahead[["actual", "fitted"]].isna().all(axis=None)
     variances = tables.result(forecasting.train_models).to_pandas().set_index("subject").sigma2
+    shares = []
     for series in facts.itertuples():
         days = past[past.subject == series.subject]
         assert list(days.actual) == list(series.sold)
         assert list(days.fitted.isna()) == [position < 13 for position in range(series.n_days)]
-        assert ((days.actual - days.fitted) ** 2).mean() == pytest.approx(variances[series.subject])
+        # Early predictions have little to go on, so they miss by more than the model's own variance.
+        mean_square = ((days.actual - days.fitted) ** 2).mean()
+        assert mean_square >= variances[series.subject] * (1 - 1e-9)
+        shares.append(mean_square / series.baseline_mse)
+    assert not shares or 0.1 <= np.median(shares) <= 0.7
 
 
 @checks(forecasting.forecast_backtest)
