@@ -219,9 +219,10 @@ def _train(spark: SparkSession, args: Namespace) -> DataFrame:
         daily = of_subjects(subject_days(warehouse.mart.read()), args.subjects)
     if not args.train:
         return daily
-    return model_overview(
-        forecasting.train(warehouse, daily, args.run_date, subjects=args.subjects, search=_search(args), save=args.store)
+    models = forecasting.train(
+        warehouse, daily, args.run_date, subjects=args.subjects, search=_search(args), save=args.store
     )
+    return model_overview(models)
 
 
 @_command("forecast", *_WAREHOUSE, "--horizon", "--model-set", "--store", "--wide")

@@ -87,7 +87,8 @@ def correlation_ratios(rows: DataFrame, categories: Sequence[str], numbers: Sequ
         (("category_column", text_literal(name), x) for name, x in zip(numbers, values)),
     )
     groups = checkpoint(groups.select(*pair, "moments.*").where("n > 0"))
-    overall = groups.groupBy(*pair).agg(*named(overall_mean="sum(n * mean) / sum(n)"))
+    # There is one overall mean per pair of columns.
+    overall = F.broadcast(groups.groupBy(*pair).agg(*named(overall_mean="sum(n * mean) / sum(n)")))
     between = "sum(n * pow(mean - overall_mean, 2))"
     found = (
         groups.join(overall, pair)

@@ -29,5 +29,6 @@ def parse_dates(rows: DataFrame, also: Collection[str] = ()) -> DataFrame:
 
     The written clock time is kept, whatever zone follows it. Text that is no date gives null.
     """
-    dated = [name for name, sql_type in rows.dtypes if sql_type == "string" and ("date" in name.lower() or name in also)]
+    texts = [name for name, sql_type in rows.dtypes if sql_type == "string"]
+    dated = [name for name in texts if "date" in name.lower() or name in also]
     return rows.withColumns({name: F.col(quoted(name)).try_cast("timestamp_ntz") for name in dated})

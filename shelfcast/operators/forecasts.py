@@ -47,7 +47,8 @@ def forecast_paths(models: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
         AND forall(concat(points, variances), value -> abs(value) < double('Infinity'))
     """
     error = f"coalesce(error, if({sound}, NULL, 'the model gives no finite forecast'))"
-    return paths.withColumn("error", F.expr(error)).drop("units", "prediction_errors", "latest_errors", "trials", "echoes")
+    checked = paths.withColumn("error", F.expr(error))
+    return checked.drop("units", "prediction_errors", "latest_errors", "trials", "echoes")
 
 
 def forecast_days(paths: DataFrame, *kept: str, level: float = 0.95, clip: bool = True) -> DataFrame:

@@ -101,10 +101,8 @@ def table_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def change_delays(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Distinct rows per feed and number of days from event to last change, with the share no later than that."""
-    delays = union_all(
-        rows.distinct().select(F.lit(name).alias("feed"), *named(delay_days="datediff(date(lastchangedate), date(date))"))
-        for name, rows in feeds.items()
-    )
+    delay = F.datediff(F.to_date("lastchangedate"), F.to_date("date")).alias("delay_days")
+    delays = union_all(rows.distinct().select(F.lit(name).alias("feed"), delay) for name, rows in feeds.items())
     counts = delays.groupBy("feed", "delay_days").agg(*named(n_rows="count(*)"))
     dated, feed = F.sum(F.expr("if(delay_days IS NULL, NULL, n_rows)")), Window.partitionBy("feed")
     return counts.withColumn("share_within", dated.over(feed.orderBy("delay_days")) / dated.over(feed))

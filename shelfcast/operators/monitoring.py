@@ -17,15 +17,15 @@ def verdicts(forecasts: DataFrame, sales: DataFrame, period: Period) -> DataFram
     Works on batches and on streams of sales, whose state is one total per subject and day of the period.
     """
     actuals = daily_units(sales.where(period.contains("date(date)")), "subject")
-    return _judged(actuals.join(forecasts, FORECAST_DAY))
+    return _with_verdict(actuals.join(forecasts, FORECAST_DAY))
 
 
 def opening_verdicts(forecasts: DataFrame) -> DataFrame:
     """The verdict on every forecast day while nothing has been sold on it."""
-    return _judged(forecasts.selectExpr("*", "0L AS sum_sales"))
+    return _with_verdict(forecasts.selectExpr("*", "0L AS sum_sales"))
 
 
-def _judged(days: DataFrame) -> DataFrame:
+def _with_verdict(days: DataFrame) -> DataFrame:
     # An upper bound may be negative, but selling nothing is never too much.
     verdict = """
         CASE WHEN sum_sales < confint_lower THEN 'below'

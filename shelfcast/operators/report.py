@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from shelfcast.functions.columns import finite, named, text_array, text_literal
+from shelfcast.functions.columns import finite, text_array
 from shelfcast.functions.frames import union_all
 from shelfcast.operators import associations, profile
 from shelfcast.runtime import checkpoint, stage
@@ -107,7 +107,7 @@ def _kind(rows: DataFrame, temporal: str) -> str:
 def _figures(overview: DataFrame) -> DataFrame:
     """The overview's figures that suit each column's kind, one per row."""
     figures = dict.fromkeys([*_COMMON_FIGURES, *(name for names in _FIGURES_BY_KIND.values() for name in names)])
-    by_kind = " ".join(f"WHEN {text_literal(kind)} THEN {text_array(names)}" for kind, names in _FIGURES_BY_KIND.items())
+    by_kind = " ".join(f"WHEN '{kind}' THEN {text_array(names)}" for kind, names in _FIGURES_BY_KIND.items())
     suited = f"concat({text_array(_COMMON_FIGURES)}, CASE kind {by_kind} ELSE array() END)"
     listed = overview.unpivot(["column_name", "kind"], list(figures), "statistic", "value")
     return listed.where(f"value IS NOT NULL AND array_contains({suited}, statistic)").drop("kind")

@@ -1,6 +1,6 @@
 """From the service's raw answers to typed records.
 
-A response is parsed and judged inside its own row, so the work needs no shuffle and stays in the JVM.
+A response is parsed and checked inside its own row, so the work needs no shuffle and stays in the JVM.
 """
 
 from __future__ import annotations

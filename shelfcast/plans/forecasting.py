@@ -27,7 +27,7 @@ ARTICLE = "supplierarticle"
 # Articles are many, and sell too little to gain from higher orders or from the exact likelihood.
 ARTICLE_SEARCH = Stepwise(max_order=1, exact=False)
 
-_FAILURES_IN_LOG = 20
+_LINES_IN_LOG = 20
 
 
 def save_series(
@@ -60,8 +60,7 @@ def train(
         models = warehouse.models.load(run_date)
     else:
         models = checkpoint(models.withColumn("calc_date", F.expr(day_literal(run_date))))
-    unfitted = models.where("status IN ('failed', 'no_data')")
-    _log_failures("model", unfitted.selectExpr("subject", "coalesce(error, 'no data')"))
+    _log_fits(models)
     return models
 
 
@@ -109,16 +108,22 @@ def forecast_articles(
     return table.read()
 
 
+def _log_fits(models: DataFrame) -> None:
+    """Log the subjects that got no model and then the slowest fits. The model set has all of them."""
+    by_concern = models.orderBy(F.col("error").isNull(), F.desc_nulls_first("fit_seconds"), "subject")
+    fits = by_concern.selectExpr("subject", "coalesce(error, status)", "fit_seconds")
+    for subject, outcome, seconds in fits.take(_LINES_IN_LOG):
+        if seconds is None:
+            log.warning("No model for %r: %s", subject, outcome)
+        else:
+            log.info("Fitted %r in %.2f s", subject, seconds)
+
+
 def _set_failures_aside(paths: DataFrame, key: str, table: StoredTable | None) -> None:
+    """Log the first series that have no forecast, and make all of them the rows of ``table``."""
     failures = paths.where("error IS NOT NULL").select(key, "error")
-    any_failed = _log_failures("forecast", failures)
-    if table and (any_failed or table.exists()):
+    first = failures.orderBy(key).take(_LINES_IN_LOG)
+    for name, error in first:
+        log.warning("No forecast for %r: %s", name, error)
+    if table and (first or table.exists()):
         table.replace(failures)
-
-
-def _log_failures(missing: str, failures: DataFrame) -> bool:
-    """Log the first few pairs of series and reason; tell whether there were any."""
-    first = failures.orderBy(failures.columns[0]).take(_FAILURES_IN_LOG)
-    for name, reason in first:
-        log.warning("No %s for %r: %s", missing, name, reason)
-    return bool(first)

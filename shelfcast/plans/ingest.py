@@ -46,7 +46,7 @@ class LoadReport:
 
 
 def validate(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
-    """Judge every response, store the rejected ones with their bodies, and return all verdicts."""
+    """Check every response, store the rejected ones with their bodies, and return all verdicts."""
     verdicts = stage(_checked(responses).drop("records"))
     warehouse.rejected_responses.upsert(rejected(verdicts))
     return verdicts.drop("body")

@@ -61,13 +61,10 @@ def refresh_mart(warehouse: Warehouse, period: Period, rules: MartRules = CLASSI
     catalogue.replace(_with_new_products(known, added))
     products = catalogue.read()
 
-    uncovered = now.histories(f"{STORED_DAY} > {day_literal(date.fromisoformat(built['last_day']))}")
-    # A new description joins every cell of its article and size, also one that so far has only deliveries.
-    occupied = mart.read().select(*CELL)
-    if rules.real_deliveries:
-        occupied = occupied.unionByName(cells_of(now.read(SUPPLIES), SUPPLIES))
-    redescribed = join_null_safe(occupied, products.where("is_new"), ARTICLE_SIZE, "left_semi")
-    stale = stage(union_all([_cells(added), _cells(uncovered), redescribed]).where(period.contains("day")).distinct())
+    touched = [_cells(added), _cells_of_products(products.where("is_new"), mart.read(), now, rules)]
+    if (built_to := date.fromisoformat(built["last_day"])) < period.last:
+        touched.append(_cells(now.histories(f"{STORED_DAY} > {day_literal(built_to)}")))
+    stale = stage(union_all(touched).where(period.contains("day")).distinct())
 
     rows = daily_mart(_records_of(stale, now), period, rules, products.drop("is_new"))
     mart.upsert(rows, cleared=stale, notes={**wanted, "products": catalogue.version().number})
@@ -121,6 +118,14 @@ def _cells(records: Histories) -> DataFrame:
     return union_all(map(cells_of, records, EVENT_FEEDS))
 
 
+def _cells_of_products(products: DataFrame, mart: DataFrame, snapshot: _Snapshot, rules: MartRules) -> DataFrame:
+    """The cells that new products join: all of their article and size, also those that so far have only deliveries."""
+    occupied = mart.select(*CELL)
+    if rules.real_deliveries:
+        occupied = occupied.unionByName(cells_of(snapshot.read(SUPPLIES), SUPPLIES))
+    return join_null_safe(occupied, products, ARTICLE_SIZE, "left_semi")
+
+
 def _records_of(cells: DataFrame, snapshot: _Snapshot) -> Histories:
     """The stored records of the given cells. Days on which no cell lies are skipped by the scan."""
     on_those_days = stored_on([day for (day,) in cells.select("day").distinct().collect()])

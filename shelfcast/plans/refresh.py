@@ -40,7 +40,7 @@ def full_refresh(
     Without ``train``, the latest saved models forecast. Without ``store``, ``warehouse`` is only read.
     Returns one summary row per subject.
     """
-    run = Load(f"refresh {run_name or (str(run_date), str(first_day), rules, search, horizon, train)}")
+    run = Load("full refresh", run_name or f"{run_date} from {first_day}, {rules}, {search}, {horizon=}, {train=}")
     results = warehouse if store else Warehouse.temporary(warehouse)
     if not results.mart.holds(run):
         backfill(results, responses, run).raise_failures()

@@ -13,7 +13,7 @@ from shelfcast.queries.products_sql import calendar
 def _series_facts(daily: str, key: str = "subject") -> str:
     return f"""
         SELECT {key}, min(day) AS min_train_date, max(day) AS max_train_date, count(*) AS n_days,
-               sum(y)::BIGINT AS units, avg(w * w) AS baseline_mse,
+               sum(y)::BIGINT AS units, avg(w ^ 2) AS baseline_mse,
                CASE WHEN n_days < 14 THEN 'too_short' WHEN baseline_mse = 0 THEN 'constant' ELSE 'ok' END AS status,
                list(y ORDER BY day) AS sold
         FROM (

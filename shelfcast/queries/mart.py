@@ -103,5 +103,5 @@ def series_head(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
 
 
 def series_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The autocorrelation of each subject's daily changes by lag, to judge which season suits it."""
+    """The autocorrelation of each subject's daily changes by lag, to see which season suits it."""
     return series.autocorrelation(series.pack(subject_history(spark, data_dir)))

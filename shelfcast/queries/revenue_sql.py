@@ -6,7 +6,7 @@ WITH placed AS (
     FROM order_history WHERE odid IS NOT NULL GROUP BY odid
 ),
 sold AS (SELECT odid, min(date)::DATE AS sale_day FROM sale_history WHERE saleid[1] IN ('S', 's') GROUP BY odid),
-judged AS (
+followed AS (
     SELECT subject, day, sale_day,
            CASE WHEN odid IN (SELECT odid FROM sale_history WHERE saleid[1] IN ('R', 'r')) THEN 'returned'
                 WHEN sold.odid IS NOT NULL THEN 'kept' WHEN flagged THEN 'cancelled' ELSE 'pending' END AS outcome
@@ -16,7 +16,7 @@ SELECT subject, date_trunc('month', day)::DATE AS order_month, count(*) AS n_ord
        count(*) FILTER (outcome = 'returned') AS n_returned, count(*) FILTER (outcome = 'kept') AS n_kept,
        count(*) FILTER (outcome = 'cancelled') AS n_cancelled, count(*) FILTER (outcome = 'pending') AS n_pending,
        n_kept / n_orders AS buyout_rate, avg(sale_day - day) AS avg_days_to_sale
-FROM judged GROUP BY subject, order_month
+FROM followed GROUP BY subject, order_month
 """
 
 PRICE_ELASTICITIES = """

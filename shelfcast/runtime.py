@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 import sys
 import tempfile
-import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -47,7 +46,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not _on_one_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="shelfcast-")
+        folder = Folder(spark, f"file:{tempfile.gettempdir()}").make_temporary().path
     if not in_use:
         context.setCheckpointDir(folder)
     return folder
@@ -55,8 +54,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder under the shared one. It lasts until the application ends."""
-    folder = Folder(spark, shared_folder(spark)).make_temporary(f"shelfcast-{uuid.uuid4().hex}")
-    return folder.path
+    return Folder(spark, shared_folder(spark)).make_temporary().path
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

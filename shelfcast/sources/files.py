@@ -44,11 +44,10 @@ class Folder:
         if self._system.exists(target) or not self._system.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
-    def make_temporary(self, name: str) -> Folder:
-        """Create a subfolder that is removed when the application ends."""
+    def make_temporary(self) -> Folder:
+        """Create a subfolder under a new name. It is removed when the application ends."""
+        name = f"shelfcast-{uuid.uuid4().hex}"
         entry = self._entry(name)
-        if self._system.exists(entry):
-            raise FileExistsError(f"{self.path}/{name} exists already")
         self._system.mkdirs(entry)
         self._system.deleteOnExit(entry)
         return Folder(self._spark, f"{self.path}/{name}")

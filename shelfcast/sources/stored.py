@@ -38,10 +38,13 @@ class MissingTableError(LookupError):
 
 @dataclass(frozen=True)
 class Load:
-    """Names a change, so that repeating it after a stop has no effect. A writer's numbers only rise."""
+    """Names a change, so that repeating it after a stop has no effect.
+
+    A table remembers each writer's last ``mark``: a run's name, or a batch number, which covers the lower ones too.
+    """
 
     writer: str
-    number: int = 0
+    mark: int | str = 0
 
 
 @dataclass(frozen=True)
@@ -57,11 +60,14 @@ class Version:
     folders: list[str] = field(default_factory=list)
     patches: list[str] = field(default_factory=list)
     keys: list[str] = field(default_factory=list)
-    loads: dict[str, int] = field(default_factory=dict)
+    loads: dict[str, int | str] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
 
     def holds(self, load: Load | None) -> bool:
-        return load is not None and self.loads.get(load.writer, -1) >= load.number
+        if load is None or load.writer not in self.loads:
+            return False
+        last = self.loads[load.writer]
+        return last >= load.mark if isinstance(load.mark, int) else last == load.mark
 
 
 class StoredTable:
@@ -205,7 +211,7 @@ class StoredTable:
         return folder
 
     def _publish(self, current: Version, load: Load | None, **changes: object) -> None:
-        loads = {**current.loads, load.writer: load.number} if load else current.loads
+        loads = {**current.loads, load.writer: load.mark} if load else current.loads
         version = dataclasses.replace(current, number=current.number + 1, loads=loads, **changes)
         self._versions.publish_text(_version_file(version.number), json.dumps(dataclasses.asdict(version)))
 

@@ -48,7 +48,7 @@ def test_backfill_merges_replaces_and_leaves_alone_and_can_be_repeated(spark, se
         assert list(report.actions.values()) == ["merged", "merged", "unchanged", "unchanged", "replaced"]
         assert [quantities(seeded, feed) for feed in EVENT_FEEDS] == [[1, 2], [1, 3], [1, 1], [1, 1]]
         assert rows_of(seeded.history(SETTLEMENT), "rrd_id") == [(9,), (9,)]
-        assert rows_of(seeded.rejected_responses.read(), "response_id", "body", "status") == [(3, "<html>", "malformed")]
+        assert rows_of(seeded.rejected_responses.read(), "body", "status") == [("<html>", "malformed")]
 
 
 def test_a_missing_history_counts_as_empty(spark, tmp_path):

@@ -18,7 +18,7 @@ from shelfcast.queries.mart_sql import SUBJECT_DAYS, TRAINING_SERIES
 from tests.support.compare import assert_same
 
 ORDERS = ["p", "q", "sp", "sq"]
-# Fewer units than this in 30 days are too noisy to judge a forecast by.
+# Fewer units than this in 30 days are too noisy to check a forecast against.
 ENOUGH_UNITS = 500
 
 

@@ -125,6 +125,15 @@ def test_a_dominant_value_is_found_among_far_more_values_than_the_sketch_holds(s
     assert value == "common" and count == pytest.approx(2000, abs=250)
 
 
+def test_distinct_estimates_depend_on_neither_repeats_nor_order_nor_partitions(spark):
+    columns = ["string(id % 2) AS subject", "string(id) AS gnumber", "id % 7000 AS odid", "'' AS barcode"]
+    sales = spark.range(100_000, numPartitions=1).selectExpr(*columns)
+    variants = [sales, sales.sortWithinPartitions(F.rand(1)), sales.union(sales).repartition(5)]
+    first, *others = (rows_of(sketches.distinct_counts(rows).drop("n_rows")) for rows in variants)
+    assert others == [first, first]
+    assert first[0] == ("all", None, pytest.approx(100_000, rel=0.03), pytest.approx(7000, rel=0.03), 1)
+
+
 def test_the_profile_works_out_each_columns_kind_and_statistics(spark):
     rows = spark.range(600).selectExpr(
         "id * 1.5 AS `net. price`",

@@ -42,3 +42,4 @@ def test_without_training_the_latest_saved_models_forecast(warehouse, refresh):
     refresh()
     assert rows_of(refresh(train=False, horizon=3), "forecast_days") == [(3,)]
     assert warehouse.models.table(RUN_DATE).version().number == 1
+    assert rows_of(refresh(), "forecast_days") == [(30,)]

@@ -150,7 +150,7 @@ def test_a_long_body_is_read_to_its_end(spark):
 
 
 def test_settlement_lines_need_a_real_day_in_the_period(spark):
-    booked = ["2022-01-01", "2022-02-15T23:00:00Z", "2022-01-05 or so", "2022-01-32", "2022-1-5", "2022-02-16", "", None]
+    booked = ["2022-01-01", "2022-02-15T23:00:00Z", "2022-01-05?", "2022-01-32", "2022-1-5", "2022-02-16", "", None]
     lines = frame(spark, SETTLEMENT, [{"rr_dt": text} for text in booked])
     kept = booked_within(lines, Period(date(2022, 1, 1), date(2022, 2, 15)))
     assert {text for (text,) in rows_of(kept, "rr_dt")} == set(booked[:3])

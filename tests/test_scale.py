@@ -46,7 +46,7 @@ def test_a_group_with_a_third_of_the_rows_is_split_over_tasks(at_scale):
 def test_steps_that_outweigh_their_input_get_every_core(spark):
     session, cores = spark.newSession(), spark.sparkContext.defaultParallelism
     session.conf.set("spark.sql.shuffle.partitions", cores)
-    sales = session.range(100).selectExpr("string(id) AS supplierarticle", "DATE '2021-01-20' AS date", "1L AS quantity")
+    sales = session.sql("SELECT string(id) AS supplierarticle, DATE '2021-01-20' date, 1L quantity FROM range(100)")
     assert article_models(sales, Period(date(2021, 1, 1), date(2021, 1, 31))).rdd.getNumPartitions() == cores
 
 

@@ -51,7 +51,7 @@ def test_a_failed_or_stopped_write_leaves_the_table_whole(warehouse, pairs):
 def test_a_named_load_is_taken_once(warehouse, pairs):
     table = warehouse.table("log")
     for load in (Load("nightly", 0), Load("nightly", 1), Load("nightly", 1), Load("nightly", 0), Load("by hand")):
-        table.append(pairs((load.writer, load.number)), load)
+        table.append(pairs((load.writer, load.mark)), load)
     assert rows_of(table.read()) == [("by hand", 0), ("nightly", 0), ("nightly", 1)]
 
 

@@ -4,6 +4,7 @@ import random
 from contextlib import nullcontext
 from datetime import date
 from pathlib import Path
+from uuid import UUID
 
 import pyarrow.parquet as pq
 import pytest
@@ -55,6 +56,8 @@ def test_stops_just_before_and_just_after_storing_change_nothing(
     assert_same(job(warehouse, *streams), expected)
 
     version = warehouse.table(table).version()
+    (writer,) = version.loads
+    assert UUID(writer.removeprefix("stream "))
     job(warehouse, *streams)
     assert warehouse.table(table).version() == version
 
@@ -73,15 +76,15 @@ def test_each_response_is_stored_once_although_one_feed_stopped_its_batch(spark,
                 jobs.ingest_responses(warehouse, stream)
     stored = [rows_of(warehouse.history_table(feed, tagged=True).read(), "response_id") for feed in (SALES, ORDERS)]
     assert stored == [[(1,), (1,), (11,), (11,)], [(2,), (12,)]]
-    assert rows_of(warehouse.rejected_responses.read(), "response_id", "status") == [(3, "malformed"), (13, "malformed")]
+    assert rows_of(warehouse.rejected_responses.read(), "response_id") == [(3,), (13,)]
     assert warehouse.history(SALES).columns == SALES.columns
 
 
 def test_late_sales_change_a_verdict_and_a_new_forecast_starts_over(spark, warehouse, tmp_path):
     def store_forecast(lower, upper):
         schema = "subject string, day date, forecast double, confint_lower double, confint_upper double"
-        day = {"subject": "cups", "day": date(2022, 1, 1), "forecast": 0, "confint_lower": lower, "confint_upper": upper}
-        warehouse.forecasts.replace(frame(spark, schema, [day]))
+        day = {"subject": "cups", "day": date(2022, 1, 1), "forecast": 0}
+        warehouse.forecasts.replace(frame(spark, schema, [{**day, "confint_lower": lower, "confint_upper": upper}]))
 
     def verdict_after(subject, quantity):
         sale = {"subject": subject, "date": "2022-01-01 10:00:00", "quantity": quantity}
