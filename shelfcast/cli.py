@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast import queries
@@ -115,7 +116,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("shelfcast").setLevel(logging.INFO)
     try:
         result = args.run(build_session(), args)
-    except (JobsFailedError, MissingTableError, ValueError) as error:
+    except (AnalysisException, JobsFailedError, MissingTableError, ValueError) as error:
         log.error("%s", error)
         return 1
     if result is not None and args.output:

@@ -42,6 +42,11 @@ def finite(name: str) -> str:
     return f"if(abs({value}) < double('Infinity'), {value}, NULL)"
 
 
+def let(name: str, value: str, body: str) -> str:
+    """SQL for ``body`` with ``name`` standing for ``value``, which is evaluated once even if a loop uses it."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def compute_once(rows: DataFrame, **expressions: str) -> DataFrame:
     """Add costly columns so that each is evaluated once per row, whatever filters follow.
 

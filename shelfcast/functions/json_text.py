@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from shelfcast.functions.columns import text_literal
+from shelfcast.functions.columns import let, text_literal
 
 # The exponent's length is bounded because a cast would spell out all its zeros.
 _NUMBER = r"^-?\d+(\.\d+)?([eE][+-]?0*\d{1,4})?\z"
 _TIMESTAMP = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?Z?\z"
 # The end of a field name, then a fraction with more digits than a double holds.
 _LONG_FRACTION = r'"(?<=\w")(\s*:\s*)(?=[-\d.]{17})(-?(?:0|[1-9]\d*)\.\d+(?:[eE][+-]?\d+)?)'
+# Every such fraction has eight digits on one side of its point, which is much quicker to rule out.
+_MANY_DIGITS = r"\.(?:\d{8}|(?<=\d{8}\.))"
 _STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
@@ -21,20 +23,18 @@ def array_of_objects(body: str) -> str:
     """
     closing = f"string(xxhash64({body}))"
     document = f"""concat('[', {body}, ',[{{"end":"', {closing}, '"}}]]')"""
-    return f"""
-        transform(
-            array(from_json({document}, 'array<array<map<string,string>>>', {_STRICT})),
-            parts -> CASE
-                WHEN size(parts) = 2 AND get(parts[1], 0)['end'] = {closing}
-                    AND forall(parts[0], object -> object IS NOT NULL)
-                THEN parts[0] END
-        )[0]
-    """
+    complete = f"size(parts) = 2 AND get(parts[1], 0)['end'] = {closing}"
+    return let(
+        "parts",
+        f"from_json({document}, 'array<array<map<string,string>>>', {_STRICT})",
+        f"if({complete} AND forall(parts[0], object -> object IS NOT NULL), parts[0], NULL)",
+    )
 
 
 def with_long_fractions_quoted(body: str) -> str:
     """Spark reads a JSON fraction through a double; quoting the long ones keeps all their digits."""
-    return f"""regexp_replace({body}, {text_literal(_LONG_FRACTION)}, '"$1"$2"')"""
+    quoted = f"""regexp_replace({body}, {text_literal(_LONG_FRACTION)}, '"$1"$2"')"""
+    return f"if({body} RLIKE {text_literal(_MANY_DIGITS)}, {quoted}, {body})"
 
 
 def with_strings_marked(body: str) -> str:

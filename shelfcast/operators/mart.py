@@ -191,8 +191,9 @@ def _match_cells(records: Histories, products: DataFrame, rules: MartRules) -> D
         occupied.append(cells_of(records.orders, ORDERS))
     if rules.real_deliveries:
         occupied.append(cells_of(records.supplies, SUPPLIES))
-    # Products join while the rows are still narrow. The four wide joins then share one partitioning.
-    rows = deal_out(union_all(occupied).distinct().join(products, ARTICLE_SIZE), *CELL)
+    # Products join while the rows are still narrow. The four wide joins then share one partitioning. Its keys are
+    # in another order than the distinct's, or Spark would keep that one, sized for the narrow rows.
+    rows = deal_out(union_all(occupied).distinct().join(products, ARTICLE_SIZE), "day", *ARTICLE_SIZE)
     description = [column for column in PRODUCT if column not in CELL]
     for totals in (
         daily.daily_supplies(records.supplies),

@@ -93,10 +93,12 @@ def profile_report(rows: DataFrame, *, places: int = 10, bins: int = 10, with_as
 
 def _kind(rows: DataFrame, temporal: str) -> str:
     whole = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
+    named_id = [name for name in whole if name.lower().split("_")[-1] == "id"]
     return f"""
         CASE WHEN n_distinct = 0 THEN 'empty'
              WHEN {temporal} THEN 'temporal'
              WHEN n_distinct <= {MAX_NUMERIC_CODES} THEN 'categorical'
+             WHEN {profile.among(named_id)} THEN 'identifier'
              WHEN {profile.among(whole)} AND min_length >= {MIN_IDENTIFIER_DIGITS} THEN 'identifier'
              WHEN {profile.among(profile.numeric_columns(rows))} THEN 'numeric'
              WHEN n_distinct * {MIN_ROWS_PER_CATEGORY} <= n_rows - n_null THEN 'categorical'

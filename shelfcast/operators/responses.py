@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.feeds import FEEDS, Feed
 from shelfcast.functions import json_text
-from shelfcast.functions.columns import compute_once, named, text_array
+from shelfcast.functions.columns import compute_once, let, named, text_array
 from shelfcast.period import Period
 from shelfcast.runtime import spread
 
@@ -34,13 +34,7 @@ def check_responses(responses: DataFrame) -> DataFrame:
         "_columns": _per_feed(lambda feed: text_array(feed.columns)),
         "_text": f"if(_columns IS NULL, NULL, {json_text.with_long_fractions_quoted('body')})",
         "_objects": json_text.array_of_objects("_text"),
-        # Records mostly share the first one's names, whose places are then looked up only once.
-        "_first_names": "map_keys(get(_objects, 0))",
-        "_first_places": _places("_first_names"),
-        "_places": f"""
-            transform(_objects, object ->
-                if(map_keys(object) = _first_names, _first_places, {_places("map_keys(object)")}))
-        """,
+        "_places": _places("_objects"),
         "_records": """
             zip_with(_objects, _places, (object, places) ->
                 transform(places, place -> if(place = 0, NULL, element_at(map_values(object), -place))))
@@ -132,10 +126,18 @@ def schema_drift(responses: DataFrame) -> DataFrame:
     )
 
 
-def _places(names: str) -> str:
-    """SQL for where each of the feed's columns last stands among ``names``, counted from the end; 0 if nowhere."""
-    backwards = f"reverse(transform({names}, name -> {_lower_case('name')}))"
-    return f"transform(array({backwards}), sent -> transform(_columns, name -> int(array_position(sent, name))))[0]"
+def _places(objects: str) -> str:
+    """SQL for where each of the feed's columns last stands in each object, counted from the end; 0 if nowhere.
+
+    Objects mostly share the first one's names, whose places are looked up only once.
+    """
+
+    def among(names: str) -> str:
+        backwards = f"reverse(transform({names}, name -> {_lower_case('name')}))"
+        return let("sent", backwards, "transform(_columns, name -> int(array_position(sent, name)))")
+
+    first, own = f"map_keys(get({objects}, 0))", "map_keys(object)"
+    return let("usual", among(first), f"transform({objects}, object -> if({own} = {first}, usual, {among(own)}))")
 
 
 def _lower_case(name: str) -> str:

@@ -54,10 +54,8 @@ def refresh_mart(warehouse: Warehouse, period: Period, rules: MartRules = CLASSI
 
     # The products are kept from one refresh to the next, which spares a scan of the whole histories.
     catalogue = warehouse.table("mart_products")
-    if "products" in built:
-        known = catalogue.read(version=catalogue.version(built["products"]))
-    else:
-        known = product_dimension(then.histories())
+    in_step = built.get("products") == catalogue.version().number
+    known = catalogue.read() if in_step else product_dimension(then.histories())
     catalogue.replace(_with_new_products(known, added))
     products = catalogue.read()
 

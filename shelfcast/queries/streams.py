@@ -12,6 +12,7 @@ from shelfcast.feeds import FEEDS, ORDERS, SALES, STOCK, Feed
 from shelfcast.functions import measures
 from shelfcast.functions.columns import named
 from shelfcast.functions.frames import union_all
+from shelfcast.operators.stock import SHELF
 from shelfcast.queries.forecasting import forecast_fixed_order
 from shelfcast.runtime import scratch_folder
 from shelfcast.sources.inputs import Inputs
@@ -23,6 +24,8 @@ from shelfcast.streaming.replay import replay
 RESPONSES_RESTART = date(2022, 2, 12)
 HISTORY_RESTART = date(2022, 1, 15)
 
+_ARRIVAL = "lastchangedate"
+
 
 def daily_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the daily responses into empty tables, each exactly once; total what they hold per request day."""
@@ -42,37 +45,44 @@ def daily_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_merge_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the sales into an empty history that stays free of exact repeats."""
-    return _replayed(jobs.merge_sales, _empty_warehouse(spark), data_dir, SALES)
+    return _replayed(jobs.merge_sales, _empty_warehouse(spark), Inputs(spark, data_dir).history(SALES))
 
 
 def stream_subject_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily units, returns and payout per subject, kept up to date as sales stream in."""
-    return _replayed(jobs.total_subject_days, _empty_warehouse(spark), data_dir, SALES)
+    sales = _arriving(spark, data_dir, SALES, "subject", "date", "quantity", "forpay")
+    return _replayed(jobs.total_subject_days, _empty_warehouse(spark), sales)
 
 
 def stream_latest_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current stock of every barcode and warehouse, as snapshots stream in out of order."""
-    return _replayed(jobs.track_stock, _empty_warehouse(spark), data_dir, STOCK)
+    stock = _arriving(spark, data_dir, STOCK, *SHELF, "quantity", "quantityfull", "price")
+    return _replayed(jobs.track_stock, _empty_warehouse(spark), stock)
 
 
 def stream_order_sale_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which streamed orders were bought within 30 days, and how long that took."""
-    return _replayed(jobs.match_orders, _empty_warehouse(spark), data_dir, ORDERS, SALES)
+    orders = _arriving(spark, data_dir, ORDERS, "odid", "date")
+    sales = _arriving(spark, data_dir, SALES, "odid", "date", "saleid")
+    return _replayed(jobs.match_orders, _empty_warehouse(spark), orders, sales)
 
 
-def stream_forecast_monitor(
-    spark: SparkSession, data_dir: str, trained_to: date = date(2021, 12, 31)
-) -> DataFrame:
+def stream_forecast_monitor(spark: SparkSession, data_dir: str, trained_to: date = date(2021, 12, 31)) -> DataFrame:
     """Store a baseline forecast, then flag the days on which streamed sales fall outside its bounds."""
     warehouse = _empty_warehouse(spark)
     warehouse.forecasts.replace(forecast_fixed_order(spark, data_dir, trained_to))
-    return _replayed(jobs.monitor_forecasts, warehouse, data_dir, SALES)
+    sales = _arriving(spark, data_dir, SALES, "subject", "date", "quantity")
+    return _replayed(jobs.monitor_forecasts, warehouse, sales)
 
 
 def _empty_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_folder(spark))
 
 
-def _replayed(job: Callable[..., DataFrame], warehouse: Warehouse, data_dir: str, *feeds: Feed) -> DataFrame:
-    tables = [Inputs(warehouse.spark, data_dir).history(feed) for feed in feeds]
-    return replay(partial(job, warehouse), tables, "lastchangedate", HISTORY_RESTART)
+def _arriving(spark: SparkSession, data_dir: str, feed: Feed, *columns: str) -> DataFrame:
+    """A history's arrival times and the columns that a job reads; the others need not be landed."""
+    return Inputs(spark, data_dir).history(feed).select(_ARRIVAL, *columns)
+
+
+def _replayed(job: Callable[..., DataFrame], warehouse: Warehouse, *tables: DataFrame) -> DataFrame:
+    return replay(partial(job, warehouse), tables, _ARRIVAL, HISTORY_RESTART)

@@ -17,12 +17,12 @@ class Folder:
         self._location = self._new_path(self.path)
         self._system = self._location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
-    def exists(self) -> bool:
-        return self._system.exists(self._location)
+    def has(self, name: str) -> bool:
+        return self._system.exists(self._entry(name))
 
     def names(self) -> list[str]:
         """The folder's entries in ascending order; none if it does not exist."""
-        if not self.exists():
+        if not self._system.exists(self._location):
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._location))
 
@@ -41,7 +41,7 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._system.exists(target) or not self._system.rename(draft, target):
+        if self.has(name) or not self._system.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
     def make_temporary(self) -> Folder:

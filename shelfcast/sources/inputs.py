@@ -18,7 +18,7 @@ class Inputs:
     folder: str
 
     def has_history(self, feed: Feed) -> bool:
-        return Folder(self.spark, self._path(feed.table)).exists()
+        return Folder(self.spark, self.folder).has(f"{feed.table}.parquet")
 
     def history(self, feed: Feed) -> DataFrame:
         return self.spark.read.schema(feed.schema).parquet(self._path(feed.table))

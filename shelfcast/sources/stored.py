@@ -11,6 +11,7 @@ from __future__ import annotations
 import dataclasses
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
 from datetime import date
@@ -95,15 +96,11 @@ class StoredTable:
 
     def version(self, number: int | None = None) -> Version:
         """The version with this number, or the current one."""
-        if number is None:
-            published = [name for name in self._versions.names() if not name.startswith(".")]
-            number = int(published[-1].removesuffix(".json")) if published else 0
-        if number == 0:
-            return Version()
-        return Version(**json.loads(self._versions.read_text(_version_file(number))))
+        number = self._last_number() if number is None else number
+        return Version(**json.loads(self._versions.read_text(_version_file(number)))) if number else Version()
 
     def exists(self) -> bool:
-        return self.version().number > 0
+        return self._published(1)
 
     def holds(self, load: Load | None) -> bool:
         return self.version().holds(load)
@@ -179,11 +176,21 @@ class StoredTable:
             self._publish(current, None, folders=[self._write(rows, current)], patches=[])
 
     def unused_folders(self) -> list[str]:
-        """Subfolders left by earlier versions and stopped writes, for the storage's retention job."""
+        """Subfolders left by earlier versions and stopped writes. They can go while no job uses the table."""
         current = self.version()
         used = {*current.folders, *current.patches, "_versions"}
         return [f"{self.path}/{name}" for name in Folder(self.spark, self.path).names() if name not in used]
 
+    def _published(self, number: int) -> bool:
+        return self._versions.has(_version_file(number))
+
+    def _last_number(self) -> int:
+        """Numbers have no gaps, so a few probes find the last among the thousands that a stream leaves."""
+        beyond = 1
+        while self._published(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=lambda number: not self._published(number))
+
     def _schema(self, version: Version) -> StructType:
         if self._declared:
             return self._declared

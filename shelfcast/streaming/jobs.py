@@ -41,8 +41,11 @@ def merge_sales(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
     history = warehouse.history_table(SALES)
 
     def store(batch: DataFrame, load: Load) -> None:
-        days = [day for (day,) in batch.select(F.to_date(SALES.event_time)).distinct().collect()]
-        history.append(unseen_rows(batch, history.read(stored_on(days))), load)
+        if history.exists():
+            days = [day for (day,) in batch.select(F.to_date(SALES.event_time)).distinct().collect()]
+            history.append(unseen_rows(batch, history.read(stored_on(days))), load)
+        else:
+            history.append(batch.distinct(), load)
 
     run_available(sales, _progress(warehouse, SALES.table), store)
     return history.read()

@@ -141,13 +141,14 @@ def test_the_profile_works_out_each_columns_kind_and_statistics(spark):
         "id % 3 AS code",
         "concat('region ', id % 30) AS region",
         "concat('remark ', id) AS remark",
-        "9000000000 + id AS line_id",
+        "9000000000 + id AS parcel",
+        "id AS line_id",
         "DATE '2021-01-01' + int(id) AS day",
         "string(NULL) AS unused",
     )
     report = profile_report(rows, with_associations=True).toPandas().set_index(["column_name", "statistic", "place"])
     kinds = report.kind.groupby("column_name").first()[rows.columns]
-    assert list(kinds) == [*["numeric"] * 2, *["categorical"] * 2, "text", "identifier", "temporal", "empty"]
+    assert list(kinds) == [*["numeric"] * 2, *["categorical"] * 2, "text", *["identifier"] * 2, "temporal", "empty"]
     assert report.value["units", "p50", 1] == 300.5
     assert report.value["remark", "max_length", 1] == 10
     assert report.label["day", "earliest", 1] == "2021-01-01 00:00:00"

@@ -1,21 +1,22 @@
 """What keeps the jobs working on large and lopsided data, checked on the plans that Spark really runs."""
 
 import re
-from datetime import date
 
 import pytest
 
 from shelfcast.feeds import SALES
 from shelfcast.functions.frames import with_group_totals
+from shelfcast.operators.mart import daily_mart
 from shelfcast.operators.responses import check_responses, feed_records
-from shelfcast.period import Period
 from shelfcast.plans.forecasting import article_models
 from shelfcast.queries import explore, mart, products, profiling, revenue, stock
+from shelfcast.queries.defaults import PERIOD
+from shelfcast.sources.inputs import Inputs
 from tests.support.awkward import awkward_tables
 from tests.support.tables import write_tables
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture
 def at_scale(spark):
     """A session to which nothing seems small enough to broadcast, and a few kilobytes seem a large partition."""
     session = spark.newSession()
@@ -43,11 +44,19 @@ def test_a_group_with_a_third_of_the_rows_is_split_over_tasks(at_scale):
     assert hot.task.nunique() >= 4
 
 
-def test_steps_that_outweigh_their_input_get_every_core(spark):
+def test_steps_that_outweigh_their_input_get_every_core(spark, data_dir):
     session, cores = spark.newSession(), spark.sparkContext.defaultParallelism
     session.conf.set("spark.sql.shuffle.partitions", cores)
-    sales = session.sql("SELECT string(id) AS supplierarticle, DATE '2021-01-20' date, 1L quantity FROM range(100)")
-    assert article_models(sales, Period(date(2021, 1, 1), date(2021, 1, 31))).rdd.getNumPartitions() == cores
+    histories = Inputs(session, data_dir).histories()
+    calendar = products.product_calendar(session, data_dir)
+    for rows in (article_models(histories.sales, PERIOD), daily_mart(histories, PERIOD), calendar):
+        assert rows.rdd.getNumPartitions() == cores
+
+
+def test_the_marts_wide_rows_are_never_shuffled(at_scale, data_dir):
+    at_scale.conf.set("spark.sql.shuffle.partitions", at_scale.sparkContext.defaultParallelism)
+    plan = plan_of(daily_mart(Inputs(at_scale, data_dir).histories(), PERIOD))
+    assert plan.partition("Exchange")[0].count("SortMergeJoin") == 4
 
 
 def test_many_responses_are_parsed_once_without_a_shuffle_or_python(spark):
