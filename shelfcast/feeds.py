@@ -46,6 +46,11 @@ class Feed:
     def columns(self) -> list[str]:
         return list(self.types)
 
+    @property
+    def times(self) -> list[str]:
+        """The columns that tell when a record happened and when the service last changed it."""
+        return list(dict.fromkeys([self.event_time, "lastchangedate"])) if self.event_time else []
+
 
 # Column names and order are those in which the service sends its records.
 SALES = Feed(

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection
 from dataclasses import asdict
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -13,9 +14,9 @@ from shelfcast.functions.columns import named
 from shelfcast.functions.frames import join_null_safe, union_all
 from shelfcast.operators.mart import CELL, CLASSIC, MartRules, cells_of, daily_mart
 from shelfcast.operators.products import product_dimension
-from shelfcast.period import Period, day_literal
+from shelfcast.period import Period
 from shelfcast.runtime import stage
-from shelfcast.sources.stored import STORED_DAY, Load, stored_on
+from shelfcast.sources.stored import Load, stored_day, stored_on
 from shelfcast.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -60,8 +61,8 @@ def refresh_mart(warehouse: Warehouse, period: Period, rules: MartRules = CLASSI
     products = catalogue.read()
 
     touched = [_cells(added), _cells_of_products(products.where("is_new"), mart.read(), now, rules)]
-    if (built_to := date.fromisoformat(built["last_day"])) < period.last:
-        touched.append(_cells(now.histories(f"{STORED_DAY} > {day_literal(built_to)}")))
+    if new_days := (period.last - date.fromisoformat(built["last_day"])).days:
+        touched.append(_cells(now.histories([period.last - timedelta(days=back) for back in range(new_days)])))
     stale = stage(union_all(touched).where(period.contains("day")).distinct())
 
     rows = daily_mart(_records_of(stale, now), period, rules, products.drop("is_new"))
@@ -79,15 +80,16 @@ class _Snapshot:
             feed: table.version(numbers[feed.name] if numbers else None) for feed, table in self.tables.items()
         }
 
-    def read(self, feed: Feed, where: str = "true") -> DataFrame:
-        """A feed's rows; ``where`` tests ``STORED_DAY``."""
+    def read(self, feed: Feed, days: Collection[date] | None = None) -> DataFrame:
+        """A feed's rows: all, or those that happened on ``days``."""
+        where, day = "true" if days is None else stored_on(feed.event_time, days), stored_day(feed.event_time)
         if self.versions[feed].number:
             return self.tables[feed].read(where, self.versions[feed])
-        seeded = self.warehouse.seed_history(feed).selectExpr("*", f"date({feed.event_time}) AS {STORED_DAY}")
-        return seeded.where(where).drop(STORED_DAY)
+        seeded = self.warehouse.seed_history(feed)
+        return seeded.selectExpr("*", f"date({feed.event_time}) AS {day}").where(where).drop(day)
 
-    def histories(self, where: str = "true") -> Histories:
-        return Histories(*(self.read(feed, where) for feed in EVENT_FEEDS))
+    def histories(self, days: Collection[date] | None = None) -> Histories:
+        return Histories(*(self.read(feed, days) for feed in EVENT_FEEDS))
 
     def appended_since(self, earlier: _Snapshot) -> Histories | None:
         """The rows that ``earlier`` lacks, or None if a history changed in any other way."""
@@ -126,10 +128,10 @@ def _cells_of_products(products: DataFrame, mart: DataFrame, snapshot: _Snapshot
 
 def _records_of(cells: DataFrame, snapshot: _Snapshot) -> Histories:
     """The stored records of the given cells. Days on which no cell lies are skipped by the scan."""
-    on_those_days = stored_on([day for (day,) in cells.select("day").distinct().collect()])
+    days = [day for (day,) in cells.select("day").distinct().collect()]
 
     def records(feed: Feed) -> DataFrame:
-        dated = snapshot.read(feed, on_those_days).selectExpr("*", f"date({feed.event_time}) AS day")
+        dated = snapshot.read(feed, days).selectExpr("*", f"date({feed.event_time}) AS day")
         return join_null_safe(dated, cells, CELL, "left_semi").drop("day")
 
     return Histories(*map(records, EVENT_FEEDS))

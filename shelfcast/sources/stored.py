@@ -25,8 +25,6 @@ from shelfcast.functions.frames import join_null_safe, union_all
 from shelfcast.period import day_literal
 from shelfcast.sources.files import Folder
 
-# The day by which a dated table's files are sorted. Parquet skips pages by dates, not by local timestamps.
-STORED_DAY = "_day"
 # Reads slow down with every patch, so an upsert that exceeds this many folds them into the table.
 MAX_PATCHES = 16
 
@@ -75,7 +73,8 @@ class StoredTable:
     """A Parquet table under ``path``.
 
     With a declared ``schema``, a table that was never written reads as empty. ``keys`` identify the rows
-    that an upsert replaces. ``dated_by`` names the column whose day is stored as ``STORED_DAY``.
+    that an upsert replaces. Parquet skips data by dates but not by local timestamps, so the days of the timestamps
+    in ``dated_by`` are stored too, as their ``stored_day``. Files are sorted by the first.
     """
 
     def __init__(
@@ -85,13 +84,13 @@ class StoredTable:
         schema: str | None = None,
         *,
         keys: Sequence[str] = (),
-        dated_by: str | None = None,
+        dated_by: Sequence[str] = (),
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self._declared = StructType.fromDDL(schema) if schema else None
-        self._dated_by = dated_by
+        self._days = {stored_day(column): f"date({column})" for column in dated_by}
         self._versions = Folder(spark, f"{self.path}/_versions")
 
     def version(self, number: int | None = None) -> Version:
@@ -106,12 +105,12 @@ class StoredTable:
         return self.version().holds(load)
 
     def read(self, where: str | None = None, version: Version | None = None) -> DataFrame:
-        """The table's rows. ``where`` may test ``STORED_DAY``, which lets the scan skip other days."""
+        """The table's rows. ``where`` may test a ``stored_day``, which lets the scan skip other days."""
         version = version or self.version()
         rows = self._rows(version, version.folders)
         if version.patches:
             rows = _patched(rows, self._rows(version, version.patches, _PATCH_FIELDS), version.keys)
-        return (rows if where is None else rows.where(where)).drop(STORED_DAY)
+        return (rows if where is None else rows.where(where)).drop(*self._days)
 
     def appended_between(self, earlier: Version, later: Version) -> DataFrame | None:
         """The rows added from one version to another, or None if the table changed in any other way."""
@@ -119,7 +118,7 @@ class StoredTable:
         created = later.number and not earlier.number
         if created or later.folders[:kept] != earlier.folders or later.patches != earlier.patches:
             return None
-        return self._rows(later, later.folders[kept:]).drop(STORED_DAY)
+        return self._rows(later, later.folders[kept:]).drop(*self._days)
 
     def replace(self, rows: DataFrame, load: Load | None = None, notes: dict | None = None) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
@@ -168,12 +167,8 @@ class StoredTable:
         """Rewrite appends and patches as one folder of well-sized files. A dated table's each hold few days."""
         current = self.version()
         if current.number:
-            rows = self.read(version=current)
-            if self._dated_by:
-                rows = rows.withColumn(STORED_DAY, F.to_date(self._dated_by)).hint("rebalance", STORED_DAY)
-            else:
-                rows = rows.hint("rebalance")
-            self._publish(current, None, folders=[self._write(rows, current)], patches=[])
+            folder = self._write(self.read(version=current), current, rebalanced=True)
+            self._publish(current, None, folders=[folder], patches=[])
 
     def unused_folders(self) -> list[str]:
         """Subfolders left by earlier versions and stopped writes. They can go while no job uses the table."""
@@ -206,13 +201,18 @@ class StoredTable:
         return rows if rows.schema.toNullable() == schema else rows.selectExpr(*map(quoted, schema.names)).to(schema)
 
     def _rows(self, version: Version, folders: list[str], extra: Sequence[StructField] = ()) -> DataFrame:
-        day = [StructField(STORED_DAY, DateType())] if self._dated_by else []
-        schema = StructType([*self._schema(version), *day, *extra])
+        days = [StructField(name, DateType()) for name in self._days]
+        schema = StructType([*self._schema(version), *days, *extra])
         return self._scan(schema, [f"{self.path}/{folder}" for folder in folders])
 
-    def _write(self, rows: DataFrame, current: Version) -> str:
-        if self._dated_by:
-            rows = rows.withColumn(STORED_DAY, F.to_date(self._dated_by)).sortWithinPartitions(STORED_DAY)
+    def _write(self, rows: DataFrame, current: Version, *, rebalanced: bool = False) -> str:
+        order = list(self._days)[:1]
+        if order:
+            rows = rows.select("*", *named(self._days))
+        if rebalanced:
+            rows = rows.hint("rebalance", *order)
+        if order:
+            rows = rows.sortWithinPartitions(*order)
         folder = f"v{current.number + 1:06d}-{uuid.uuid4().hex[:8]}"
         self._save(rows, f"{self.path}/{folder}")
         return folder
@@ -229,13 +229,18 @@ class StoredTable:
         rows.write.parquet(path)
 
 
-def stored_on(days: Collection[date | None]) -> str:
-    """A filter for ``StoredTable.read`` that keeps the given days; None stands for undated rows."""
+def stored_day(column: str) -> str:
+    """The name under which a table that is dated by ``column`` stores its day."""
+    return f"_{column}_day"
+
+
+def stored_on(column: str, days: Collection[date | None]) -> str:
+    """A filter for ``StoredTable.read`` that keeps the given days of ``column``; None stands for undated rows."""
     listed = ", ".join(day_literal(day) for day in days if day)
-    tests = [f"{STORED_DAY} IN ({listed})"] if listed else []
+    tests = [f"{stored_day(column)} IN ({listed})"] if listed else []
     if None in days:
-        tests.append(f"{STORED_DAY} IS NULL")
-    return " OR ".join(tests) or "false"
+        tests.append(f"{stored_day(column)} IS NULL")
+    return f"({' OR '.join(tests) or 'false'})"
 
 
 def _patched(rows: DataFrame, patches: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -40,14 +40,14 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def table(
-        self, name: str, schema: str | None = None, *, keys: Sequence[str] = (), dated_by: str | None = None
+        self, name: str, schema: str | None = None, *, keys: Sequence[str] = (), dated_by: Sequence[str] = ()
     ) -> StoredTable:
         return StoredTable(self.spark, self.path(name), schema, keys=keys, dated_by=dated_by)
 
     def history_table(self, feed: Feed, *, tagged: bool = False) -> StoredTable:
         """A feed's stored history. ``tagged`` shows the ``TAGS`` too, null on rows that a batch job wrote."""
         tags = "".join(f"{name} {sql_type}, " for name, sql_type in TAGS.items()) if tagged else ""
-        return self.table(feed.table, tags + feed.schema, dated_by=feed.event_time)
+        return self.table(feed.table, tags + feed.schema, dated_by=feed.times)
 
     def has_history(self, feed: Feed) -> bool:
         return self.history_table(feed).exists() or self._seed_has(feed)

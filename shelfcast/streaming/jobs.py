@@ -5,8 +5,9 @@ Results depend neither on how the input is cut into batches, nor on its order, n
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfcast.feeds import SALES
 from shelfcast.functions.frames import join_null_safe
@@ -17,7 +18,7 @@ from shelfcast.operators.stock import SHELF, current_stock
 from shelfcast.period import Period, day_literal
 from shelfcast.plans.ingest import append_daily
 from shelfcast.runtime import checkpoint
-from shelfcast.sources.stored import STORED_DAY, Load, StoredTable, stored_on
+from shelfcast.sources.stored import Load, StoredTable, stored_day, stored_on
 from shelfcast.sources.warehouse import Warehouse
 from shelfcast.streaming.runner import run_available
 
@@ -35,15 +36,14 @@ def merge_sales(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
     """Add only unseen rows to the sales history, however late a repeat arrives.
 
     The history itself is the memory: streaming state would be a second copy of it. Equal rows share their
-    day, so a batch is compared only with the stored days that it touches.
+    days of sale and of last change, so a batch is compared only with the rows stored under its own days.
     """
     warehouse.import_history(SALES)
     history = warehouse.history_table(SALES)
 
     def store(batch: DataFrame, load: Load) -> None:
         if history.exists():
-            days = [day for (day,) in batch.select(F.to_date(SALES.event_time)).distinct().collect()]
-            history.append(unseen_rows(batch, history.read(stored_on(days))), load)
+            history.append(unseen_rows(batch, history.read(_on_days_of(batch, SALES.times))), load)
         else:
             history.append(batch.distinct(), load)
 
@@ -88,14 +88,14 @@ def match_orders(warehouse: Warehouse, orders: DataFrame, sales: DataFrame) -> D
     it mentions, from one purchase window before its earliest event on.
     """
     arrivals = order_events(orders, sales)
-    events = warehouse.table("order_events", arrivals.schema.toDDL(), dated_by="at")
+    events = warehouse.table("order_events", arrivals.schema.toDDL(), dated_by=["at"])
     schema = "odid bigint, ordered_at timestamp_ntz, sold_at timestamp_ntz, wait_seconds bigint"
     matches = warehouse.table("order_matches", schema, keys=["odid", "ordered_at"])
 
     def store(batch: DataFrame, load: Load) -> None:
         (earliest,) = batch.selectExpr("date(min(at))").first()
         if earliest:
-            recent = events.read(f"{STORED_DAY} >= {day_literal(earliest)} - {PURCHASE_WINDOW_DAYS}")
+            recent = events.read(f"{stored_day('at')} >= {day_literal(earliest)} - {PURCHASE_WINDOW_DAYS}")
             related = join_null_safe(recent, batch.select("odid").distinct(), ["odid"], "left_semi")
             matches.upsert(match_purchases(checkpoint(batch.unionByName(related).distinct())), load)
             events.append(batch, load)
@@ -118,5 +118,12 @@ def _keep_updated(table: StoredTable, aggregated: DataFrame, progress: str) -> D
     return table.read()
 
 
+def _on_days_of(batch: DataFrame, columns: Sequence[str]) -> str:
+    """A filter for the stored rows whose day, in each of ``columns``, occurs in ``batch``."""
+    # A set skips nulls, but not structs that hold them.
+    found = batch.selectExpr(*(f"collect_set(struct(date({name}) AS day)).day AS {name}" for name in columns)).first()
+    return " AND ".join(stored_on(name, found[name]) for name in columns)
+
+
 def _progress(warehouse: Warehouse, name: str) -> str:
     return warehouse.path(f"_progress/{name}")

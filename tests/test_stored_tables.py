@@ -92,12 +92,15 @@ def test_appends_can_be_told_from_other_changes(warehouse, pairs):
     assert table.appended_between(first, table.version()) is None
 
 
-def test_a_dated_table_filters_days_in_the_file_scan(spark, warehouse):
+@pytest.mark.parametrize("column", SALES.times)
+def test_a_dated_table_skips_the_files_of_other_days(spark, warehouse, column):
     table = warehouse.history_table(SALES)
-    table.replace(frame(spark, SALES, [{"date": "2021-03-01 23:59:59"}, {"date": "2021-03-02"}, {"date": None}]))
-    wanted = table.read(stored_on([date(2021, 3, 1), None]))
-    assert wanted.columns == SALES.columns and wanted.count() == 2
-    assert "PushedFilters: [Or(EqualTo(_day" in wanted._jdf.queryExecution().executedPlan().toString()
+    for time, count in [("2021-03-01 23:59:59", 1), ("2021-03-02", 500), (None, 2)]:
+        table.append(frame(spark, SALES, [{column: time}] * count))
+    wanted = table.read(stored_on(column, [date(2021, 3, 1), None]))
+    assert wanted.columns == SALES.columns and len(wanted.collect()) == 3
+    scan = wanted._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.longMetric("numOutputRows").value() == 3
 
 
 def test_a_second_writer_cannot_publish_over_the_first(spark, tmp_path):
