@@ -17,7 +17,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def side_by_side(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """The full outer join of frames that have one row per key, in one shuffle."""
+    """One row per key of any frame, with the values that each has for it: a full outer join in one shuffle."""
     stacked = union_all(frames)
     values = {name: f"max({quoted(name)})" for name in stacked.columns if name not in keys}
     return stacked.groupBy(*keys).agg(*named(values))

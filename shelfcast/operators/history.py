@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.feeds import ORDERS, SALES, Feed
 from shelfcast.functions.columns import named
-from shelfcast.functions.frames import join_null_safe, union_all
+from shelfcast.functions.frames import join_null_safe, side_by_side, union_all
 
 
 @dataclass(frozen=True)
@@ -53,10 +53,8 @@ def unseen_rows(batch: DataFrame, history: DataFrame) -> DataFrame:
     fingerprint = F.xxhash64(*(name for name, sql_type in batch.dtypes if sql_type != "double"))
     hashes = batch.select(fingerprint.alias("_hash")).distinct()
     likely = join_null_safe(history.withColumn("_hash", fingerprint), hashes, ["_hash"], "left_semi")
-    both = batch.withColumn("_stored", F.lit(False)).unionByName(
-        likely.select(*batch.columns, F.lit(True).alias("_stored"))
-    )
-    return both.groupBy(*batch.columns).agg(*named(_stored="max(_stored)")).where("NOT _stored").drop("_stored")
+    stored = likely.selectExpr(*batch.columns, "true AS _stored")
+    return side_by_side([batch, stored], batch.columns).where("_stored IS NULL").drop("_stored")
 
 
 def current_versions(rows: DataFrame, versioning: Versioning) -> DataFrame:

@@ -32,11 +32,10 @@ STOCK_AT_ORDER_TIME = """
 SELECT odid, date AS ordered_at, line.barcode, line.warehousename,
        lastchangedate AS snapshot_at, quantity AS stock_quantity, price AS stock_price
 FROM (SELECT DISTINCT odid, date, barcode, warehousename FROM order_history) AS line
-LEFT JOIN stock_history AS shelf
-    ON shelf.barcode = line.barcode AND shelf.warehousename = line.warehousename AND lastchangedate <= date
-QUALIFY 1 = row_number() OVER (
-    PARTITION BY odid, date, line.barcode, line.warehousename
-    ORDER BY lastchangedate DESC, quantity DESC NULLS LAST, price DESC NULLS LAST)
+ASOF LEFT JOIN (
+    SELECT DISTINCT ON (barcode, warehousename, lastchangedate) * FROM stock_history
+    ORDER BY quantity DESC NULLS LAST, price DESC NULLS LAST
+) AS shelf ON shelf.barcode = line.barcode AND shelf.warehousename = line.warehousename AND date >= lastchangedate
 """
 
 DELIVERY_SELL_THROUGH = """

@@ -33,12 +33,11 @@ QUALIFY 1 = row_number() OVER (
 """
 
 ORDERS_WITH_FIRST_SALE = """
-SELECT placed.odid, ordered_at, min(date) AS sold_at,
+SELECT placed.odid, ordered_at, if(date <= ordered_at + INTERVAL 30 DAY, date, NULL) AS sold_at,
        (epoch_us(sold_at) - epoch_us(ordered_at)) // 1000000 AS wait_seconds
 FROM (SELECT DISTINCT odid, date AS ordered_at FROM order_history WHERE odid IS NOT NULL AND date IS NOT NULL) AS placed
-LEFT JOIN (FROM sale_history WHERE saleid[1] IN ('S', 's')) AS sold
-    ON sold.odid = placed.odid AND date BETWEEN ordered_at AND ordered_at + INTERVAL 30 DAY
-GROUP BY placed.odid, ordered_at
+ASOF LEFT JOIN (FROM sale_history WHERE saleid[1] IN ('S', 's')) AS sold
+    ON sold.odid = placed.odid AND ordered_at <= date
 """
 
 FORECAST_VERDICTS = f"""

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from shelfcast.feeds import SALES
-from shelfcast.functions.frames import join_null_safe
+from shelfcast.functions.frames import join_null_safe, side_by_side
 from shelfcast.operators import daily, monitoring
 from shelfcast.operators.history import unseen_rows
 from shelfcast.operators.orders import PURCHASE_WINDOW_DAYS, match_purchases, order_events
@@ -97,8 +97,9 @@ def match_orders(warehouse: Warehouse, orders: DataFrame, sales: DataFrame) -> D
         if earliest:
             recent = events.read(f"{stored_day('at')} >= {day_literal(earliest)} - {PURCHASE_WINDOW_DAYS}")
             related = join_null_safe(recent, batch.select("odid").distinct(), ["odid"], "left_semi")
-            matches.upsert(match_purchases(checkpoint(batch.unionByName(related).distinct())), load)
-            events.append(batch, load)
+            known = checkpoint(side_by_side([batch, related.selectExpr("*", "true AS logged")], batch.columns))
+            matches.upsert(match_purchases(known), load)
+            events.append(known.where("logged IS NULL").drop("logged"), load)
 
     run_available(arrivals, _progress(warehouse, "order_matches"), store)
     return matches.read()
