@@ -45,16 +45,17 @@ def merge_distinct(history: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def unseen_rows(batch: DataFrame, history: DataFrame) -> DataFrame:
-    """The distinct rows of ``batch`` that ``history`` lacks; nulls equal nulls.
+    """The distinct rows of ``batch`` that ``history`` lacks. Unlike ``subtract``, it drops copies before shuffling."""
+    stored = history.selectExpr(*batch.columns, "true AS _stored")
+    return side_by_side([batch, stored], batch.columns).where("_stored IS NULL").drop("_stored")
 
-    A hash first narrows the history to likely repeats, so only those are shuffled and compared in full.
-    """
+
+def likely_repeats(batch: DataFrame, history: DataFrame) -> DataFrame:
+    """The rows of ``history`` that hash like one of ``batch``: all that a small batch need be compared with."""
     # Doubles stay out of the hash: 0.0 and -0.0 are equal but need not hash alike.
     fingerprint = F.xxhash64(*(name for name, sql_type in batch.dtypes if sql_type != "double"))
     hashes = batch.select(fingerprint.alias("_hash")).distinct()
-    likely = join_null_safe(history.withColumn("_hash", fingerprint), hashes, ["_hash"], "left_semi")
-    stored = likely.selectExpr(*batch.columns, "true AS _stored")
-    return side_by_side([batch, stored], batch.columns).where("_stored IS NULL").drop("_stored")
+    return join_null_safe(history.withColumn("_hash", fingerprint), hashes, ["_hash"], "left_semi").drop("_hash")
 
 
 def current_versions(rows: DataFrame, versioning: Versioning) -> DataFrame:

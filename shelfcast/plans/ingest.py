@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 import logging
-from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.feeds import BACKFILL_JOB, DAILY_JOB, FEEDS, Feed
-from shelfcast.functions import measures
-from shelfcast.functions.columns import named
+from shelfcast.functions.columns import named, text_literal
 from shelfcast.functions.frames import union_all
-from shelfcast.operators.history import merge_distinct
+from shelfcast.functions.measures import money_total
+from shelfcast.operators.history import merge_distinct, unseen_rows
 from shelfcast.operators.responses import IS_REJECTED, check_responses, feed_records, rejected
 from shelfcast.runtime import attempt_all, cached, raise_failures, stage
 from shelfcast.sources.stored import Load
@@ -23,22 +23,30 @@ from shelfcast.sources.warehouse import TAGS, Warehouse
 
 log = logging.getLogger(__name__)
 
+# The note on a history whose last change was a merge.
+_FREE_OF_REPEATS = {"free_of_repeats": True}
+
+
+class Tally(NamedTuple):
+    """A feed's sound and rejected responses, and the records in the sound ones."""
+
+    used: int = 0
+    rejected: int = 0
+    records: int = 0
+
 
 @dataclass(frozen=True)
 class LoadReport:
     """What a load found, what it did and what went wrong, by feed name."""
 
+    tallies: dict[str, Tally]
     actions: dict[str, str]
-    used: Counter[str]
-    rejected: Counter[str]
-    records: Counter[str]
     failures: dict[str, BaseException]
 
     def __str__(self) -> str:
         return "\n".join(
-            f"{feed}: {action}; {self.records[feed]} records from {self.used[feed]} responses, "
-            f"{self.rejected[feed]} responses rejected"
-            for feed, action in self.actions.items()
+            f"{feed}: {self.actions[feed]}; {records} records from {used} responses, {refused} responses rejected"
+            for feed, (used, refused, records) in self.tallies.items()
         )
 
     def raise_failures(self) -> None:
@@ -55,13 +63,20 @@ def validate(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
 def backfill(warehouse: Warehouse, responses: DataFrame, load: Load | None = None) -> LoadReport:
     """Load a full re-fetch: merge each event feed into its history and replace the settlement table.
 
+    A history is rewritten only if it may hold repeats; after an earlier merge it just gains its unseen rows.
     Running it again stores the same rows; with the same ``load`` it skips the feeds that are done.
     """
 
     def store(feed: Feed, batch: DataFrame) -> str:
-        rows = batch if feed.statement else merge_distinct(warehouse.history(feed), batch)
-        warehouse.history_table(feed).replace(rows, load)
-        return "replaced" if feed.statement else "merged"
+        table = warehouse.history_table(feed)
+        if feed.statement:
+            table.replace(batch, load)
+            return "replaced"
+        if table.version().notes == _FREE_OF_REPEATS:
+            table.append(unseen_rows(batch, table.read()), load, _FREE_OF_REPEATS)
+        else:
+            table.replace(merge_distinct(warehouse.history(feed), batch), load, _FREE_OF_REPEATS)
+        return "merged"
 
     return load_feeds(warehouse, responses.where(F.col("job") == BACKFILL_JOB), store)
 
@@ -97,31 +112,19 @@ def load_feeds(
     and reported as ``if_empty``. One that fails is reported as 'failed' and does not stop the rest.
     """
     with cached(_checked(responses)) as checked:
-        tallies = (
-            checked.groupBy(*named(feed="if(status = 'unknown_feed', 'unknown', feed)"))
-            .agg(
-                *named(
-                    used="count_if(status = 'ok')",
-                    rejected=f"count_if({IS_REJECTED})",
-                    records="sum(if(status = 'ok', n_records, 0))",
-                )
-            )
-            .collect()
-        )
-        used, refused, records = (
-            Counter({tally.feed: tally[figure] for tally in tallies}) for figure in ("used", "rejected", "records")
-        )
-        actions = {feed.name: "failed" if records[feed.name] else if_empty for feed in FEEDS}
+        found = _tallies(checked)
+        tallies = {feed.name: found.get(feed.name, Tally()) for feed in FEEDS}
+        actions = {name: "failed" if tally.records else if_empty for name, tally in tallies.items()}
 
         def store_feed(feed: Feed) -> None:
             actions[feed.name] = store(feed, feed_records(checked, feed, *tags))
 
-        jobs = {feed.name: partial(store_feed, feed) for feed in FEEDS if records[feed.name]}
-        if refused.total():
+        jobs = {feed.name: partial(store_feed, feed) for feed in FEEDS if tallies[feed.name].records}
+        if refused := sum(tally.rejected for tally in found.values()):
             table = warehouse.rejected_responses
-            log.warning("%d responses were rejected; %s has them with their reasons", refused.total(), table.path)
+            log.warning("%d responses were rejected; %s has them with their reasons", refused, table.path)
             jobs["rejected responses"] = partial(table.upsert, rejected(checked))
-        return LoadReport(actions, used, refused, records, attempt_all(warehouse.spark, jobs))
+        return LoadReport(tallies, actions, attempt_all(warehouse.spark, jobs))
 
 
 def audited(warehouse: Warehouse, job: Callable[[], LoadReport]) -> DataFrame:
@@ -133,28 +136,36 @@ def audited(warehouse: Warehouse, job: Callable[[], LoadReport]) -> DataFrame:
     report = job()
 
     def describe(feed: Feed) -> DataFrame:
-        failed = feed.name in report.failures
+        tally = report.tallies[feed.name]
+        findings = named(
+            feed=text_literal(feed.name),
+            action=text_literal(report.actions[feed.name]),
+            responses_used=f"{tally.used}L",
+            rejected=f"{tally.rejected}L",
+            batch_rows=f"{tally.records}L",
+        )
+        if feed.name in report.failures:
+            return warehouse.spark.range(1).select(*findings)
         before = earlier[feed].selectExpr("1 AS before")
         after = warehouse.history(feed).selectExpr("1 AS after", f"{feed.amount} AS amount")
-        totals = {
-            "rows_before": "count(before)",
-            "rows_after": "count(after)",
-            "amount_after": measures.money_total("amount"),
-        }
-        return union_all([before, after]).where(F.lit(not failed)).select(
-            *named(
-                feed=f"'{feed.name}'",
-                action=f"'{report.actions[feed.name]}'",
-                responses_used=f"{report.used[feed.name]}L",
-                rejected=f"{report.rejected[feed.name]}L",
-                batch_rows=f"{report.records[feed.name]}L",
-                **{name: f"if({failed}, NULL, {sql})" for name, sql in totals.items()},
-            )
-        )
+        totals = named(rows_before="count(before)", rows_after="count(after)", amount_after=money_total("amount"))
+        return union_all([before, after]).select(*findings, *totals)
 
     return union_all(map(describe, FEEDS))
 
 
+def _tallies(checked: DataFrame) -> dict[str | None, Tally]:
+    """A tally per known feed that has responses, and one under None for all other feeds."""
+    by_feed = checked.groupBy(*named(feed="if(status = 'unknown_feed', NULL, feed)")).agg(
+        *named(
+            used="count_if(status = 'ok')",
+            rejected=f"count_if({IS_REJECTED})",
+            records="sum(if(status = 'ok', n_records, 0))",
+        )
+    )
+    return {feed: Tally(*figures) for feed, *figures in by_feed.collect()}
+
+
 def _checked(responses: DataFrame) -> DataFrame:
     """Checked responses in which only the rejected ones keep their bodies."""
     return check_responses(responses).withColumn("body", F.expr(f"if({IS_REJECTED}, body, NULL)"))

@@ -35,7 +35,9 @@ def build_mart(
     return mart.read()
 
 
-def refresh_mart(warehouse: Warehouse, period: Period, rules: MartRules = CLASSIC) -> DataFrame:
+def refresh_mart(
+    warehouse: Warehouse, period: Period, rules: MartRules = CLASSIC, *, load: Load | None = None
+) -> DataFrame:
     """Make the stored mart equal a fresh build, recomputing only the cells that new records or days bear on.
 
     The mart notes which versions of the histories it reflects, in the same step that stores its rows, so a
@@ -51,7 +53,7 @@ def refresh_mart(warehouse: Warehouse, period: Period, rules: MartRules = CLASSI
     added = now.appended_since(then) if then else None
     if added is None:
         log.info("The stored mart cannot be patched; building it anew")
-        return build_mart(warehouse, period, rules)
+        return build_mart(warehouse, period, rules, load=load)
 
     # The products are kept from one refresh to the next, which spares a scan of the whole histories.
     catalogue = warehouse.table("mart_products")
@@ -66,7 +68,7 @@ def refresh_mart(warehouse: Warehouse, period: Period, rules: MartRules = CLASSI
     stale = stage(union_all(touched).where(period.contains("day")).distinct())
 
     rows = daily_mart(_records_of(stale, now), period, rules, products.drop("is_new"))
-    mart.upsert(rows, cleared=stale, notes={**wanted, "products": catalogue.version().number})
+    mart.upsert(rows, load, cleared=stale, notes={**wanted, "products": catalogue.version().number})
     return mart.read()
 
 

@@ -15,7 +15,7 @@ from shelfcast.operators.mart import CLASSIC, MartRules, subject_days
 from shelfcast.period import HISTORY_START, Period
 from shelfcast.plans import forecasting
 from shelfcast.plans.ingest import backfill
-from shelfcast.plans.mart import build_mart
+from shelfcast.plans.mart import refresh_mart
 from shelfcast.sources.stored import Load
 from shelfcast.sources.warehouse import Warehouse
 
@@ -33,7 +33,7 @@ def full_refresh(
     train: bool = True,
     run_name: str | None = None,
 ) -> DataFrame:
-    """Backfill, then rebuild mart, series, models and forecasts up to the day before ``run_date``.
+    """Backfill, then bring mart, series, models and forecasts up to the day before ``run_date``.
 
     Each stage stores the run's name with its result, so starting a stopped run again resumes after its last
     stored stage. The name defaults to the run date and settings; give another to redo a finished day.
@@ -44,7 +44,7 @@ def full_refresh(
     results = warehouse if store else Warehouse.temporary(warehouse)
     if not results.mart.holds(run):
         backfill(results, responses, run).raise_failures()
-        build_mart(results, Period(first_day, run_date - timedelta(days=1)), rules, load=run)
+        refresh_mart(results, Period(first_day, run_date - timedelta(days=1)), rules, load=run)
     if not results.series.holds(run):
         forecasting.save_series(subject_days(results.mart.read()), results.series, load=run)
     if train and not results.models.table(run_date).holds(run):

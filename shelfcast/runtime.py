@@ -8,6 +8,7 @@ import tempfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from urllib.parse import urlparse
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -47,7 +48,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not _on_one_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         folder = Folder(spark, f"file:{tempfile.gettempdir()}").make_temporary().path
-    if not in_use:
+    if not in_use or f"{urlparse(folder).path.rstrip('/')}/" not in f"{in_use}/":
         context.setCheckpointDir(folder)
     return folder
 

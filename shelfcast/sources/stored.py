@@ -51,7 +51,7 @@ class Version:
     """One state of a table. Number 0 is a table that was never written.
 
     The rows are those of ``folders``, except where a later folder among ``patches`` has the same ``keys``.
-    ``loads`` holds each writer's last load, and ``notes`` whatever the job wants to remember with the rows.
+    ``loads`` holds each writer's last load, and ``notes`` what the last change had to say about the rows.
     """
 
     number: int = 0
@@ -128,14 +128,15 @@ class StoredTable:
             folders, schema = [self._write(rows, current)], rows.schema.jsonValue()
             self._publish(current, load, schema=schema, folders=folders, patches=[], notes=notes or {})
 
-    def append(self, rows: DataFrame, load: Load | None = None) -> None:
+    def append(self, rows: DataFrame, load: Load | None = None, notes: dict | None = None) -> None:
         """Add ``rows`` without touching the stored ones."""
         if self.keys:
             raise ValueError(f"{self.path} has keys; use upsert")
         current = self.version()
         if not current.holds(load):
             folders = [*current.folders, self._write(self._conformed(rows, current), current)]
-            self._publish(current, load, schema=current.schema or rows.schema.jsonValue(), folders=folders)
+            schema = current.schema or rows.schema.jsonValue()
+            self._publish(current, load, schema=schema, folders=folders, notes=notes or {})
 
     def upsert(
         self,
@@ -159,7 +160,7 @@ class StoredTable:
                 patch = union_all([patch, cleared.select(*self.keys, F.lit(False).alias("_live"))])
             folder = self._write(patch.withColumn("_patch", F.lit(current.number)), current)
             patches = [*current.patches, folder]
-            self._publish(current, load, patches=patches, keys=self.keys, notes=notes or current.notes)
+            self._publish(current, load, patches=patches, keys=self.keys, notes=notes or {})
             if len(patches) > MAX_PATCHES:
                 self.compact()
 

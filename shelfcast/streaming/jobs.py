@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from shelfcast.feeds import SALES
 from shelfcast.functions.frames import join_null_safe, side_by_side
 from shelfcast.operators import daily, monitoring
-from shelfcast.operators.history import unseen_rows
+from shelfcast.operators.history import likely_repeats, unseen_rows
 from shelfcast.operators.orders import PURCHASE_WINDOW_DAYS, match_purchases, order_events
 from shelfcast.operators.stock import SHELF, current_stock
 from shelfcast.period import Period, day_literal
@@ -43,7 +43,8 @@ def merge_sales(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
 
     def store(batch: DataFrame, load: Load) -> None:
         if history.exists():
-            history.append(unseen_rows(batch, history.read(_on_days_of(batch, SALES.times))), load)
+            rivals = likely_repeats(batch, history.read(_on_days_of(batch, SALES.times)))
+            history.append(unseen_rows(batch, rivals), load)
         else:
             history.append(batch.distinct(), load)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
@@ -13,12 +14,13 @@ from shelfcast.sources.stored import Load
 Store = Callable[[DataFrame, Load], None]
 
 # No row is too late, so state never expires. RocksDB keeps it off the heap and checkpoints only its changes.
-_STATE_SETTINGS = {
+_STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_starting = threading.Lock()
 
 
 def landed(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
@@ -39,8 +41,7 @@ def run_available(stream: DataFrame, progress: str, store: Store) -> None:
         store(batch, Load(f"stream {stream_id}", number))
 
     writer = stream.writeStream.outputMode("update").foreachBatch(store_batch)
-    spark = stream.sparkSession
-    with _defaults(spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(task_count(spark))}):
+    with _state_settings(stream.sparkSession):
         query = writer.option("checkpointLocation", progress).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
@@ -49,13 +50,23 @@ def run_available(stream: DataFrame, progress: str, store: Store) -> None:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A stream copies them when it starts."""
-    applied = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in applied:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in applied:
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Settings for a stream to copy as it starts. A state store that the session has chosen is kept."""
+    with _starting:
+        settings = {name: spark.conf.get(name, value) for name, value in _STATE_STORE.items()}
+        # Every partition opens a store of its own, and adaptive execution cannot merge them.
+        settings["spark.sql.shuffle.partitions"] = str(task_count(spark))
+        former = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            _apply(spark, settings)
+            yield
+        finally:
+            _apply(spark, former)
+
+
+def _apply(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
+    for name, value in settings.items():
+        if value is None:
             spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)

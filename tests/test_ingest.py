@@ -51,6 +51,18 @@ def test_backfill_merges_replaces_and_leaves_alone_and_can_be_repeated(spark, se
         assert rows_of(seeded.rejected_responses.read(), "body", "status") == [("<html>", "malformed")]
 
 
+def test_a_merged_history_only_gains_rows_until_an_append_may_have_added_repeats(spark, seeded):
+    def merge(*sold):
+        answer = body(SALES, *({"quantity": quantity} for quantity in sold))
+        backfill(seeded, responses(spark, ("sales", "backfill", answer))).raise_failures()
+        return quantities(seeded, SALES), len(seeded.history_table(SALES).version().folders)
+
+    assert merge(2, None) == ([None, 1, 2], 1)
+    assert merge(2, 3, 3, None) == ([None, 1, 2, 3], 2)
+    append_daily(seeded, responses(spark, ("sales", "daily", body(SALES, {"quantity": 1}))))
+    assert merge(4) == ([None, 1, 2, 3, 4], 1)
+
+
 def test_a_missing_history_counts_as_empty(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"), Inputs(spark, str(tmp_path / "nowhere")))
     backfill(warehouse, fetched(spark, "backfill")).raise_failures()

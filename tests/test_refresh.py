@@ -1,4 +1,4 @@
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
@@ -17,10 +17,14 @@ RUN_DATE = date(2021, 2, 1)
 
 @pytest.fixture
 def refresh(spark, warehouse):
-    product = {"supplierarticle": "A", "techsize": "0", "subject": "cups"}
-    sold = [{**product, "date": f"2021-01-{day:02}T10:00:00", "quantity": 1 + day * day % 5} for day in range(1, 32)]
-    landed = responses(spark, ("sales", "backfill", body(SALES, *sold)))
-    return lambda **switches: full_refresh(warehouse, landed, RUN_DATE, search=Stepwise(max_order=1), **switches)
+    def run(days=31, **switches):
+        product = {"supplierarticle": "A", "techsize": "0", "subject": "cups"}
+        sold = [{**product, "date": f"2021-01-{n:02}T10:00:00", "quantity": 1 + n * n % 5} for n in range(1, days + 1)]
+        landed = responses(spark, ("sales", "backfill", body(SALES, *sold)))
+        run_date = date(2021, 1, days) + timedelta(days=1)
+        return full_refresh(warehouse, landed, run_date, search=Stepwise(max_order=1), **switches)
+
+    return run
 
 
 def test_a_run_that_is_stopped_at_every_stage_resumes_and_repeats_none(warehouse, refresh):
@@ -43,3 +47,10 @@ def test_without_training_the_latest_saved_models_forecast(warehouse, refresh):
     assert rows_of(refresh(train=False, horizon=3), "forecast_days") == [(3,)]
     assert warehouse.models.table(RUN_DATE).version().number == 1
     assert rows_of(refresh(), "forecast_days") == [(30,)]
+
+
+def test_the_next_days_run_patches_the_mart_and_equals_a_first_run(warehouse, refresh):
+    expected = refresh(store=False).toArrow()
+    refresh(days=30)
+    assert_same(refresh(), expected)
+    assert len(warehouse.mart.version().patches) == 1

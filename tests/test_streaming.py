@@ -55,11 +55,11 @@ def test_stops_just_before_and_just_after_storing_change_nothing(
     expected = in_one_batch(*(frame(spark, feed, rows[feed]) for feed in feeds)).toArrow()
     assert_same(job(warehouse, *streams), expected)
 
-    version = warehouse.table(table).version()
+    version, settings = warehouse.table(table).version(), spark.conf.getAll
     (writer,) = version.loads
     assert UUID(writer.removeprefix("stream "))
     job(warehouse, *streams)
-    assert warehouse.table(table).version() == version
+    assert warehouse.table(table).version() == version and spark.conf.getAll == settings
 
 
 def test_each_response_is_stored_once_although_one_feed_stopped_its_batch(spark, warehouse, tmp_path):
