@@ -41,14 +41,15 @@ def refresh_mart(
     """Make the stored mart equal a fresh build, recomputing only the cells that new records or days bear on.
 
     The mart notes which versions of the histories it reflects, in the same step that stores its rows, so a
-    stopped or repeated refresh never counts a batch twice. If a history was rewritten since, or the rules or
-    the first day differ, the mart is built anew.
+    stopped or repeated refresh never counts a batch twice. If the rules or the first day differ, or a history
+    was rewritten since or is still read from the seed, which has no versions, the mart is built anew.
     """
     mart, now = warehouse.mart, _Snapshot(warehouse)
     built, wanted = mart.version().notes, _notes(now, period, rules)
-    if all(built.get(name) == value for name, value in wanted.items()):
+    seeded = any(now.is_seeded(feed) for feed in EVENT_FEEDS if feed != SUPPLIES or rules.real_deliveries)
+    extendable = not seeded and built.get("basis") == wanted["basis"] and built["last_day"] <= wanted["last_day"]
+    if extendable and all(built[name] == value for name, value in wanted.items()):
         return mart.read()
-    extendable = built.get("basis") == wanted["basis"] and built["last_day"] <= wanted["last_day"]
     then = _Snapshot(warehouse, built["histories"]) if extendable else None
     added = now.appended_since(then) if then else None
     if added is None:
@@ -82,6 +83,9 @@ class _Snapshot:
             feed: table.version(numbers[feed.name] if numbers else None) for feed, table in self.tables.items()
         }
 
+    def is_seeded(self, feed: Feed) -> bool:
+        return not self.versions[feed].number and self.warehouse.has_history(feed)
+
     def read(self, feed: Feed, days: Collection[date] | None = None) -> DataFrame:
         """A feed's rows: all, or those that happened on ``days``."""
         where, day = "true" if days is None else stored_on(feed.event_time, days), stored_day(feed.event_time)
