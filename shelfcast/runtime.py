@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import sys
 import tempfile
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -17,6 +18,8 @@ from shelfcast.sources.files import Folder
 
 log = logging.getLogger(__name__)
 
+_SHUFFLE_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class JobsFailedError(RuntimeError):
     """Some of several independent jobs failed. The others have run to their end."""
@@ -66,9 +69,23 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def stage(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: later plans can prune columns and know the real size."""
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a job of several large steps a ``stage`` whose tables last only until the block ends.
+
+    Within the block, a step's shuffle files go as soon as its result is written, so the job needs the disk of its
+    largest step, not of all steps together. Results that must outlive the block go through the plain ``stage``.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEAN_UP)
+    spark.conf.set(_SHUFFLE_CLEAN_UP, "true")
+    try:
+        with Folder(spark, shared_folder(spark)).temporary() as folder:
+            yield lambda rows: _written(rows, folder.path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEAN_UP, before)
 
 
 @contextmanager
@@ -128,5 +145,11 @@ def raise_failures(failures: Mapping[str, BaseException]) -> None:
         raise JobsFailedError(f"Failed: {', '.join(failures)}") from next(iter(failures.values()))
 
 
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    path = f"{folder}/{uuid.uuid4().hex}"
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _on_one_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"

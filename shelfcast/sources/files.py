@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +19,11 @@ class Folder:
         self._location = self._new_path(self.path)
         self._system = self._location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme and host, as a program that lacks the session's Hadoop settings needs it."""
+        return self._system.makeQualified(self._location).toUri().toASCIIString()
+
     def has(self, name: str) -> bool:
         return self._system.exists(self._entry(name))
 
@@ -52,5 +59,14 @@ class Folder:
         self._system.deleteOnExit(entry)
         return Folder(self._spark, f"{self.path}/{name}")
 
+    @contextmanager
+    def temporary(self) -> Iterator[Folder]:
+        """Create a subfolder under a new name, and remove it when the block ends."""
+        made = self.make_temporary()
+        try:
+            yield made
+        finally:
+            self._system.delete(made._location, True)
+
     def _entry(self, name: str):
         return self._new_path(self._location, name)
