@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import decontamination, packing, token_counts, token_files
+from shelfcast.llm import (
+    decontamination,
+    extraction,
+    licences,
+    line_dedup,
+    near_dedup,
+    packing,
+    quality,
+    token_counts,
+    token_files,
+    toxicity,
+)
 from shelfcast.llm.corpus import Corpus
 from shelfcast.llm.encoding import tokenizer_path
 from shelfcast.runtime import scratch_folder
@@ -15,6 +26,10 @@ WORD_VOCABULARY, WORD_END_ID = "word_bpe_49k.json", 2
 BYTE_VOCABULARY, BYTE_END_ID = "byte_bpe_50k.json", 0
 CONTEXT_TOKENS = 2048
 
+TOXIC_SCORE = 0.3
+# A quarter of the documents, whose labels no model sees, so that its accuracy can be measured on them.
+HELD_OUT = "nvl(crc32(string(doc_id)) % 4 = 2, false)"
+
 
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token files, read them back, and give each document's place, length and checksum."""
@@ -49,3 +64,43 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         "sha2(array_join(sort_array(cast(item_ids AS array<string>)), ','), 256) AS items_sha256",
         "contaminated",
     )
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence that each document states, its kind, and the sentences that say so."""
+    scanned = licences.scan_licences(Corpus(spark, data_dir).documents())
+    return scanned.select("doc_id", "licence", "licence_kind", "licences", "sentence_ids")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's base measures, whether it is kept, and the probability that it is good."""
+    measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    assessed = quality.assess_quality(Corpus(spark, data_dir).documents())
+    return assessed.select("doc_id", *measures, "base_failed", "kept", "quality")
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that the corpus has earlier, exactly or nearly, and how many went."""
+    return line_dedup.cut_repeated_lines(Corpus(spark, data_dir).documents())
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, at 85% similarity of three-word shingles, and whether it is the first."""
+    likeness = near_dedup.Likeness(shingle_words=3, min_percent=85)
+    return near_dedup.near_duplicate_groups(Corpus(spark, data_dir).documents(), likeness)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article in each web page, and its length in characters."""
+    extracted = extraction.extract_main_text(Corpus(spark, data_dir).pages())
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a grammar whose lexicon is learned from the labels that are not held out."""
+    corpus = Corpus(spark, data_dir)
+    docs = corpus.documents()
+    model = toxicity.ToxicityModel.fit(docs, corpus.labels().where(f"NOT {HELD_OUT}"))
+    return model.score(docs).selectExpr(
+        "doc_id", f"{HELD_OUT} AS held_out", "score", f"int(score >= {TOXIC_SCORE}D) AS predicted", "n_clauses"
+    )
