@@ -8,23 +8,24 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from shelfcast.llm.batches import binary_array, bounds_of, bytes_of, ranges
+from shelfcast.llm.batches import binary_array, bounds_of, bytes_of
 from shelfcast.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 ID_TYPE = np.dtype("<u4")
 
-# A worker's memory for the ids of words that it has seen, and what Python adds to each entry.
-_MEMORY_BYTES = 160 << 20
-_ENTRY_BYTES = 120
+# A worker's memory for the words that it has seen and their ids. When that is full, it starts afresh.
+_MEMORY_BYTES = 64 << 20
 _WORDS_PER_CALL = 256
 
-# Every way in which a space can meet its neighbours; see ``Encoder``.
-_PROBE = " One  two\n three \n\nit's 's of the 12 345 6. a-b , (é) ́x 語 語\tof the  New York ... ! end  "
+# Every way in which a cut can meet its neighbours; see ``Encoder``.
+_MARKS = ".,;:!?)\n"
+_PROBE = " One  two\n three \n\nit's 's of the 12 345 6. a-b , (é) \u0301x 語 語\tof the  New York, e.g... a! b?\nc\n\n "
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -33,11 +34,12 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 def load_tokenizer(definition: bytes) -> Tokenizer:
-    """A tokenizer that neither truncates nor pads, and keeps to the task's one core."""
+    """A tokenizer that neither truncates, pads nor trims offsets, and keeps to the task's one core."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_buffer(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    tokenizer.post_processor = None
     return tokenizer
 
 
@@ -59,59 +61,78 @@ def per_worker(spark: SparkSession, path: str, build: Callable[[bytes], object])
 class Encoder:
     """Gives the ids that a ``tokenizers`` vocabulary gives whole texts, with no special tokens added.
 
-    Most tokenizers always start a new token at a space that follows a visible character. With such a one, texts are
-    cut there and only words not seen before go through it, about a tenth of ordinary prose. A tokenizer that encodes
-    a probe text differently when it is cut gets whole texts.
+    Most tokenizers always start a new token at a space after a visible character, and at punctuation after a letter.
+    With such a one, texts are cut there and only *words* not seen before go through it, some 5% of ordinary prose.
+    A tokenizer that encodes a probe text differently when it is cut gets whole texts.
     """
 
     def __init__(self, definition: bytes) -> None:
         self.tokenizer = load_tokenizer(definition)
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
-        strips_spaces = any(token.rstrip or " " in token.content for token in self.added_tokens())
-        probed, _ = self._encode_cut(pa.array([_PROBE]), at_spaces=True)
-        whole = self.tokenizer.encode(_PROBE, add_special_tokens=False).ids
-        self._at_spaces = not strips_spaces and probed.tolist() == whole
-
-    def added_tokens(self) -> list:
-        return list(self.tokenizer.get_added_tokens_decoder().values())
+        self.added_tokens = list(self.tokenizer.get_added_tokens_decoder().values())
+        self._known: list[pa.RecordBatch] = []
+        self._cutting = not any(token.rstrip or set(token.content) & {" ", *_MARKS} for token in self.added_tokens)
+        self._cutting &= self.encode(pa.array([_PROBE]))[0].tolist() == self.tokenizer.encode(_PROBE).ids
+        self._known.clear()
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, each followed by ``end_id`` if given, and each text's bounds in them."""
-        ids, bounds = self._encode_cut(texts, self._at_spaces)
+        data, text_bounds = bytes_of(texts)
+        is_cut = self._cuts(data)
+        is_cut[text_bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        words = binary_array(data, cuts).dictionary_encode()
+        id_bytes, word_bounds = bytes_of(self._look_up(words.dictionary).take(words.indices))
+        ids, bounds = id_bytes.view(ID_TYPE), word_bounds[np.searchsorted(cuts, text_bounds)] // ID_TYPE.itemsize
         if end_id is None:
             return ids, bounds
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
-    def _encode_cut(self, texts: pa.Array, at_spaces: bool) -> tuple[np.ndarray, np.ndarray]:
-        data, text_bounds = bytes_of(texts)
+    def _cuts(self, data: np.ndarray) -> np.ndarray:
+        """Whether UTF-8 text may be cut before each byte, and after the last."""
         is_cut = np.zeros(len(data) + 1, np.bool_)
-        if at_spaces:
-            # Printable ASCII and the two-byte characters from U+00C0 on are never white space.
-            visible = ((data[1:-1] > 0x20) & (data[1:-1] < 0x7F)) | ((data[:-2] >= 0xC3) & (data[:-2] <= 0xDF))
-            is_cut[2:-1] = visible & (data[2:] == 0x20)
-        is_cut[text_bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        words = binary_array(data, cuts).dictionary_encode()
-        distinct_ids, distinct_bounds = bytes_of(self._look_up(words.dictionary.to_numpy(False).tolist()))
-        distinct_bounds //= ID_TYPE.itemsize
-        codes = words.indices.to_numpy()
-        lengths = np.diff(distinct_bounds)[codes]
-        ids = distinct_ids.view(ID_TYPE)[ranges(distinct_bounds[codes], lengths)]
-        return ids, bounds_of(lengths)[np.searchsorted(cuts, text_bounds)]
-
-    def _look_up(self, words: list[bytes]) -> pa.Array:
-        if self._known_bytes > _MEMORY_BYTES:
-            self._known, self._known_bytes = {}, 0
-        unseen = [word for word in words if word not in self._known]
-        for first in range(0, len(unseen), _WORDS_PER_CALL):
-            self._learn(unseen[first : first + _WORDS_PER_CALL])
-        return pa.array(list(map(self._known.get, words)), pa.large_binary())
-
-    def _learn(self, words: list[bytes]) -> None:
-        decoded = [word.decode(errors="replace") for word in words]
-        encoding = self.tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        bounds = (np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize).tolist()
-        self._known.update((word, ids[first:stop]) for word, first, stop in zip(words, bounds, bounds[1:]))
-        self._known_bytes += _ENTRY_BYTES * len(words) + sum(map(len, words)) + len(ids)
+        if self._cutting:
+            second_last, last, following = data[:-2], data[1:-1], data[2:]
+            after_letter = (last | 0x20) - np.uint8(ord("a")) < 26
+            is_cut[2:-1] = _ends_visibly(second_last, last) & (following == ord(" "))
+            for mark in _MARKS:
+                is_cut[2:-1] |= after_letter & (following == ord(mark))
+        return is_cut
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, as bytes."""
+        if sum(batch.nbytes for batch in self._known) > _MEMORY_BYTES:
+            self._known.clear()
+        known = pa.Table.from_batches(self._known, pa.schema({"word": words.type, "ids": words.type}))
+        found = pc.index_in(known["word"], words)
+        places, ids = [found.drop_null().to_numpy()], known["ids"].filter(found.is_valid()).chunks
+        unseen = np.delete(np.arange(len(words)), places[0])
+        if len(unseen):
+            chain = self._chainable(words.take(unseen))
+            places.append(np.concatenate([unseen[chain], unseen[~chain]]))
+            new = words.take(places[-1])
+            ids.append(self._tokenize(new, np.count_nonzero(chain)))
+            self._known.append(pa.record_batch({"word": new, "ids": ids[-1]}))
+        return pa.chunked_array(ids, words.type).combine_chunks().take(np.argsort(np.concatenate(places)))
+
+    def _chainable(self, words: pa.Array) -> np.ndarray:
+        """Which words start with a space and end visibly, so that any text made of them is cut between them."""
+        data, bounds = bytes_of(words)
+        ends = _ends_visibly(data.take(bounds[1:] - 2, mode="clip"), data[bounds[1:] - 1])
+        return self._cutting & (data[bounds[:-1]] == ord(" ")) & ends
+
+    def _tokenize(self, words: pa.Array, chainable: int) -> pa.Array:
+        """The ids of each word. The first ``chainable`` go in as running text, which takes half the time."""
+        texts, ids, counts = [word.decode(errors="replace") for word in words.to_numpy(False)], [], []
+        for first in range(0, len(texts), _WORDS_PER_CALL):
+            group, chained = texts[first : first + _WORDS_PER_CALL], max(chainable - first, 0)
+            inputs = ["".join(group[:chained]), *group[chained:]]
+            encoding = self.tokenizer.encode(inputs, is_pretokenized=True)
+            starts = bounds_of(list(map(len, inputs)))[encoding.word_ids] + [start for start, _ in encoding.offsets]
+            ids.append(np.array(encoding.ids, ID_TYPE))
+            counts.append(np.diff(np.searchsorted(starts, bounds_of(list(map(len, group))))))
+        return binary_array(np.concatenate(ids), bounds_of(np.concatenate(counts)))
+
+
+def _ends_visibly(second_last: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Printable ASCII and the two-byte characters from U+00C0 on are never white space."""
+    return ((last > 0x20) & (last < 0x7F)) | ((second_last >= 0xC3) & (second_last <= 0xDF))

@@ -71,7 +71,7 @@ class JsonVocabulary:
 
     def __init__(self, definition: bytes) -> None:
         self._encoder = Encoder(definition)
-        special = [len(token.content) for token in self._encoder.added_tokens()]
+        special = [len(token.content) for token in self._encoder.added_tokens]
         self.unsafe_chars = _UNSAFE_CHARS + max(special, default=0)
 
     def count_whole(self, texts: pa.Array) -> np.ndarray:
