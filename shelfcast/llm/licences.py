@@ -155,20 +155,17 @@ def scan_licences(
     legal = f"filter(split(text, {text_literal(_SENTENCE_END)}), sentence -> sentence RLIKE {keywords})"
     normalised = f"transform({legal}, sentence -> {_normalised('sentence')})"
     ids = f"flatten(transform({normalised}, sentence -> {_identifiers('sentence', sentences)}))"
-    rows = compute_once(docs.selectExpr("struct(*) AS row", "text"), ids=f"if(text RLIKE {keywords}, {ids}, array())")
-    rows = compute_once(rows, matched=f"if(size(ids) > 0, {_matched('ids', rules)}, array())")
+    rows = compute_once(docs, _sentence_ids=f"if(text RLIKE {keywords}, {ids}, array())")
+    rows = compute_once(rows, _rule_numbers=f"if(size(_sentence_ids) > 0, {_matched('_sentence_ids', rules)}, array())")
 
     names, kinds = text_array(rule.name for rule in rules), text_array(rule.kind for rule in rules)
     results = {
-        "sentence_ids": "ids",
-        "licences": f"array_distinct(transform(matched, number -> {names}[number]))",
-        "licence": f"{names}[get(matched, 0)]",
-        "licence_kind": f"nvl({kinds}[get(matched, 0)], if(size(ids) > 0, '{UNKNOWN}', 'none'))",
+        "sentence_ids": "_sentence_ids",
+        "licences": f"array_distinct(transform(_rule_numbers, number -> {names}[number]))",
+        "licence": f"{names}[get(_rule_numbers, 0)]",
+        "licence_kind": f"nvl({kinds}[get(_rule_numbers, 0)], if(size(_sentence_ids) > 0, '{UNKNOWN}', 'none'))",
     }
-    row = F.col("row")
-    for name, sql in results.items():
-        row = row.withField(name, F.expr(sql))
-    return rows.select(row.alias("row")).select("row.*")
+    return rows.withColumns({name: F.expr(sql) for name, sql in results.items()}).drop("_sentence_ids", "_rule_numbers")
 
 
 def _normalised(sentence: str) -> str:
