@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -31,19 +31,27 @@ MAX_TERMS = 5_000
 _WORD_CHARACTERS = r"\p{L}\p{M}\p{N}"
 _WORD_BYTES = byte_class(rb"[0-9a-z\x80-\xFF]")
 _CLAUSE_END_BYTES = byte_class(rb"[.!?;\n]")
-_STEM_LENGTHS = range(4, 10)
-# A toxic document is explained once it has this many insults, so no term earns more than that from one document.
-_ENOUGH_INSULTS = 3
-_MIN_PRECISION, _MIN_DOCUMENTS = 0.75, 2
+_STEM_LENGTHS = range(3, 10)
+# A toxic document is explained once it has this many insults, of which one term may supply this many.
+_ENOUGH_INSULTS, _MAX_USES = 6, 4
+# An insult has harmless uses too. Its odds of standing in a toxic document must be this many times a word's usual odds.
+_MIN_ODDS_RATIO = 7
+_MIN_DOCUMENTS = 3
+# Training texts are copies if this many of their words' least hashes agree.
+_COPY_HASHES = 4
 # Made-up documents that hold the curve where labels are few: their evidence, how many are toxic, and how many there are.
 _PRIOR_COUNTS = [(0.0, 0.1, 10), (1.0, 0.5, 2), (3.0, 4.5, 5)]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Learned insults with their strengths, where a final * stands for any ending, and the logistic curve."""
+    """Learned insults with their strengths, where a final * stands for any ending, and the logistic curve.
+
+    ``background`` is the evidence per word that harmless uses give clean documents. A long one needs that much more.
+    """
 
     insults: Mapping[str, float] = field(default_factory=dict)
+    background: float = 0.0
     intercept: float = -4.5
     slope: float = 4.9
 
@@ -54,19 +62,21 @@ class ToxicityModel:
         """Learn from the texts of at most ``max_docs`` of the ``labels`` (``doc_id``, ``toxic``), drawn by hash.
 
         The lexicon is chosen among the ``max_terms`` likeliest terms. Labels without an id or a verdict are ignored.
-        Copies of a text count once, as toxic if any label says so.
+        Copies of a text with one label count once, and so do most near copies, lest their words look like insults.
         """
-        verdicts = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(*named(toxic="max(int(toxic))"))
-        drawn = verdicts.orderBy(F.xxhash64("doc_id")).limit(max_docs)
+        verdicts = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
+        drawn = verdicts.agg(*named(toxic="int(bool_or(boolean(toxic)))")).orderBy(F.xxhash64("doc_id")).limit(max_docs)
         labelled = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
         with staging(docs.sparkSession) as keep:
-            examples = labelled.groupBy(F.xxhash64("text").alias("example"))
-            examples = keep(examples.agg(*named(text="min(text)", toxic="max(toxic)")))
+            least_hashes = F.slice(F.sort_array(F.array_distinct(F.transform(_words(), F.crc32))), 1, _COPY_HASHES)
+            examples = labelled.groupBy(F.xxhash64(least_hashes, "toxic").alias("example"), "toxic")
+            examples = keep(examples.agg(*named(text="min(text)")))
             model = cls(_learn_insults(keep(_word_counts(examples)), max_terms))
-            scored = examples.select("toxic", F.round(F.log1p(model._evidence()["evidence"]), 2).alias("level"))
-            counts = scored.groupBy("level").agg(F.sum("toxic"), F.count("*")).collect()
-        intercept, slope = _logistic_fit([*sorted(counts), *((math.log1p(at), *rest) for at, *rest in _PRIOR_COUNTS)])
-        return replace(model, intercept=intercept, slope=slope)
+            found = examples.select("toxic", model._evidence().alias("found")).select("toxic", "found.*").collect()
+        clean = [row for row in found if not row.toxic]
+        background = math.fsum(row.evidence for row in clean) / (1 + sum(row.n_words for row in clean))
+        counts = sorted((row.evidence / (1 + background * row.n_words), row.toxic, 1) for row in found)
+        return cls(model.insults, background, *_logistic_fit(counts + _PRIOR_COUNTS))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score`` (from 0 to 1), ``evidence`` and ``n_clauses`` (those matched), replacing columns so named.
@@ -74,12 +84,13 @@ class ToxicityModel:
         Only the whole ``text`` counts, row by row. A null or empty one has no evidence, and so the lowest score.
         """
         found = self._evidence()
-        score = 1 / (1 + F.exp(-(self.intercept + self.slope * F.log1p(found["evidence"]))))
+        excess = found["evidence"] / (1 + self.background * found["n_words"])
+        score = 1 / (1 + F.exp(-(self.intercept + self.slope * F.log1p(excess))))
         return docs.withColumns({"score": score, "evidence": found["evidence"], "n_clauses": found["n_clauses"]})
 
     def _evidence(self) -> Column:
         grammar, insults = clause_scorer(), dict(self.insults)
-        result = "struct<evidence: double, n_clauses: long>"
+        result = "struct<evidence: double, n_clauses: long, n_words: long>"
         return map_texts("text", lambda texts: _weigh_clauses(texts, insults, grammar), result)
 
 
@@ -95,8 +106,9 @@ def _weigh_clauses(texts: pa.Array, insults: Mapping[str, float], grammar: Score
     spelled = (words.codes[bounds[clause] : bounds[clause + 1]] for clause in clauses)
     weights = np.array([grammar.total_weight(classes[codes].tolist(), strengths[codes].tolist()) for codes in spelled])
     owners = words.texts_at(bounds[clauses])
-    totals = [np.bincount(owners, weights, len(texts)).astype(float), np.bincount(owners[weights > 0], None, len(texts))]
-    return pa.StructArray.from_arrays(totals, ["evidence", "n_clauses"])
+    evidence, matched = np.bincount(owners, weights, len(texts)), np.bincount(owners[weights > 0], None, len(texts))
+    fields = {"evidence": evidence.astype(float), "n_clauses": matched, "n_words": words.counts()}
+    return pa.StructArray.from_arrays(fields.values(), list(fields))
 
 
 def _classify(vocabulary: pa.Array, insults: Mapping[str, float]) -> tuple[np.ndarray, np.ndarray]:
@@ -114,10 +126,13 @@ def _classify(vocabulary: pa.Array, insults: Mapping[str, float]) -> tuple[np.nd
     return classes[found], strengths[found]
 
 
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower("text"), F.lit(f"[{_WORD_CHARACTERS}]+"), 0)
+
+
 def _word_counts(examples: DataFrame) -> DataFrame:
-    words = F.regexp_extract_all(F.lower("text"), F.lit(f"[{_WORD_CHARACTERS}]+"), 0)
-    spelled = examples.select("example", "toxic", F.explode(words).alias("word"))
-    return spelled.groupBy("example", "toxic", "word").agg(*named(uses=f"least(count(*), {_ENOUGH_INSULTS})"))
+    spelled = examples.select("example", "toxic", F.explode(_words()).alias("word"))
+    return spelled.groupBy("example", "toxic", "word").agg(*named(uses=f"least(count(*), {_MAX_USES})"))
 
 
 def _learn_insults(word_counts: DataFrame, max_terms: int) -> dict[str, float]:
@@ -130,10 +145,11 @@ def _learn_insults(word_counts: DataFrame, max_terms: int) -> dict[str, float]:
     terms = F.expr(f"explode(array(word, {stems}))")
     by_term = totals.withColumn("term", terms).dropna().groupBy("term")
     by_term = by_term.agg(*named(toxic="sum(toxic)", clean="sum(clean)"))
-    likely = by_term.where(f"toxic > {_ENOUGH_INSULTS} AND toxic >= {_MIN_PRECISION} * (toxic + clean)")
-    likely = likely.orderBy(F.expr("clean - toxic"), "term").limit(max_terms).select("term", "clean")
+    margin = f"toxic - {_MIN_ODDS_RATIO * toxic_uses / clean_uses}D * clean"
+    likely = by_term.where(f"toxic > {_MAX_USES} AND {margin} >= 0")
+    likely = likely.orderBy(F.expr(margin).desc(), "term").limit(max_terms).select("term", "clean")
     uses = word_counts.where("toxic = 1").withColumn("term", terms).join(F.broadcast(likely), "term")
-    uses = uses.groupBy("term", "clean", "example").agg(*named(uses=f"least(sum(uses), {_ENOUGH_INSULTS})"))
+    uses = uses.groupBy("term", "clean", "example").agg(*named(uses=f"least(sum(uses), {_MAX_USES})"))
     return _cover(uses.toArrow(), toxic_uses / (toxic_uses + clean_uses), math.log(n_words))
 
 
@@ -142,34 +158,44 @@ def _cover(uses: pa.Table, toxic_share: float, min_surprise: float) -> dict[str,
 
     So a harmless word that happens to stand in a few toxic documents earns nothing. A term's surprise is the
     log-likelihood ratio of its uses against chance; picking stops when chance could have given one word as much.
+    Among equals, a whole word goes before a stem, and a long stem before a short one.
     """
     terms, term = np.unique(uses["term"].to_numpy(), return_inverse=True)
     examples, example = np.unique(uses["example"].to_numpy(), return_inverse=True)
     count, clean = uses["uses"].to_numpy(), np.zeros(len(terms))
     clean[term] = uses["clean"].to_numpy()
     toxic, unexplained, picked = np.bincount(term, count), np.full(len(examples), _ENOUGH_INSULTS), {}
+    narrowness = [len(spelling) if spelling.endswith("*") else math.inf for spelling in terms]
     while len(picked) < len(terms):
         earned = np.minimum(count, unexplained[example])
         gain = np.bincount(term, earned)
         precision = (gain + toxic_share) / (gain + clean + 1)
         surprise = gain * np.log(precision / toxic_share) + clean * np.log((1 - precision) / (1 - toxic_share))
-        surprise[(precision < _MIN_PRECISION) | (np.bincount(term, earned > 0) < _MIN_DOCUMENTS)] = -np.inf
-        best = surprise.argmax()
+        surprise[gain * (1 - toxic_share) < _MIN_ODDS_RATIO * toxic_share * clean] = -np.inf
+        surprise[np.bincount(term, earned > 0) < _MIN_DOCUMENTS] = -np.inf
+        best = np.lexsort([narrowness, surprise])[-1]
         if surprise[best] < min_surprise:
             break
         picked[terms[best]] = float(toxic[best] / (toxic[best] + clean[best] + 1))
         unexplained[example[term == best]] -= earned[term == best]
-        count = np.where(term == best, 0, count)
+        taken = np.bincount(example, count * (term == best)).astype(int)
+        overlapping = np.array([_covers(terms[best], other) or _covers(other, terms[best]) for other in terms])
+        count = np.maximum(count - taken[example] * overlapping[term], 0)
     return picked
 
 
+def _covers(term: str, other: str) -> bool:
+    return other.startswith(term[:-1]) if term.endswith("*") else other == term
+
+
 def _logistic_fit(counts: list[tuple[float, float, float]]) -> tuple[float, float]:
-    """Intercept and slope by Newton's method, from rows of level, toxic documents and documents. The slope is positive."""
-    levels, toxic, total = np.array(counts, float).T
-    inputs, curve = np.stack([np.ones_like(levels), levels], axis=1), np.zeros(2)
+    """Intercept and positive slope on log(1 + evidence), by Newton's method, from rows like ``_PRIOR_COUNTS``."""
+    evidence, toxic, total = np.array(counts, float).T
+    inputs, curve = np.stack([np.ones_like(evidence), np.log1p(evidence)], axis=1), np.zeros(2)
     while True:
         expected = 1 / (1 + np.exp(-inputs @ curve))
-        step = np.linalg.solve(inputs.T * (total * expected * (1 - expected)) @ inputs, (toxic - total * expected) @ inputs)
+        curvature = inputs.T * (total * expected * (1 - expected)) @ inputs
+        step = np.linalg.solve(curvature, (toxic - total * expected) @ inputs)
         curve += step / max(1, np.abs(inputs @ step).max())
         if np.abs(step).max() < 1e-8:
             return float(curve[0]), max(float(curve[1]), 0.1)
