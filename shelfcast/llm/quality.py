@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import compute_once, let, named, text_literal
+from shelfcast.llm.identity import ROW_KEY, keyed
 from shelfcast.runtime import stage
 
 MIN_WORDS = 50
@@ -110,24 +111,22 @@ class LabelModel:
 
 def assess_quality(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """For each row: ``doc_id``, the columns of ``measure``, ``quality`` and ``kept``. Other columns are ignored."""
-    measured = stage(measure(docs).select("row.doc_id", "*").drop("row"))
-    return LabelModel.fit(measured, rules).judge(measured)
+    return _assessed(docs, rules).drop(*ROW_KEY)
 
 
 def drop_low_quality(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """The rows that ``assess_quality`` keeps, with their columns unchanged. Reads them twice and shuffles none."""
-    measured = measure(docs)
-    return LabelModel.fit(measured, rules).judge(measured).where("kept").select("row.*")
+    """The rows that ``assess_quality`` keeps, with their columns unchanged."""
+    return keyed(docs).join(_assessed(docs, rules).where("kept"), ROW_KEY, "semi").select("row.*")
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    """Counts over each whole ``text``, whether it fails a base rule, and the row itself as the struct ``row``.
+    """Each row's ``doc_id`` and ``ROW_KEY``, counts over its whole ``text``, and whether it fails a base rule.
 
     A word is a run of anything but ASCII white space, and only lines with a word count. ``n_dup_lines`` equal an earlier
     line, and ``n_repeat_words`` lie in a run of three words that the text has twice or more. A null text has no words,
     and so fails. Rows are measured one by one, and a repeated row counts each time.
     """
-    rows = docs.selectExpr("struct(*) AS row", "nvl(text, '') AS text")
+    rows = keyed(docs).selectExpr("row.doc_id", *ROW_KEY, "nvl(row.text, '') AS text")
     word = r"[^\x20\x09-\x0D]"
     parts = {
         "words": f"regexp_extract_all(text, {text_literal(word + '+')}, 0)",
@@ -148,7 +147,12 @@ def measure(docs: DataFrame) -> DataFrame:
     }
     counted = compute_once(compute_once(rows, **parts), **{name: f"bigint({sql})" for name, sql in counts.items()})
     failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words"
-    return counted.select(*counts, *named(base_failed=failed), "row")
+    return counted.select("doc_id", *ROW_KEY, *counts, *named(base_failed=failed))
+
+
+def _assessed(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    measured = stage(measure(docs))
+    return LabelModel.fit(measured, rules).judge(measured)
 
 
 def _repeated_words() -> str:
