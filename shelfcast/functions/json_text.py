@@ -4,13 +4,10 @@ from __future__ import annotations
 
 from shelfcast.functions.columns import let, text_literal
 
-# The exponent's length is bounded because a cast would spell out all its zeros.
-_NUMBER = r"^-?\d+(\.\d+)?([eE][+-]?0*\d{1,4})?\z"
+_NUMBER = r"^-?(\d+)(?:\.(\d+))?(?:[eE]([+-]?\d+))?\z"
 _TIMESTAMP = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?Z?\z"
-# The end of a field name, then a fraction with more digits than a double holds.
-_LONG_FRACTION = r'"(?<=\w")(\s*:\s*)(?=[-\d.]{17})(-?(?:0|[1-9]\d*)\.\d+(?:[eE][+-]?\d+)?)'
-# Every such fraction has eight digits on one side of its point, which is much quicker to rule out.
-_MANY_DIGITS = r"\.(?:\d{8}|(?<=\d{8}\.))"
+# The end of a field name, then a bare number that is not written as a plain integer.
+_INEXACT_NUMBER = r'"(?<=\w")(\s*:\s*)(-?(?:0|[1-9]\d*+)(?:\.\d+(?:[eE][+-]?\d+)?|[eE][+-]?\d+)|-0\b)'
 _STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
@@ -31,10 +28,9 @@ def array_of_objects(body: str) -> str:
     )
 
 
-def with_long_fractions_quoted(body: str) -> str:
-    """Spark reads a JSON fraction through a double; quoting the long ones keeps all their digits."""
-    quoted = f"""regexp_replace({body}, {text_literal(_LONG_FRACTION)}, '"$1"$2"')"""
-    return f"if({body} RLIKE {text_literal(_MANY_DIGITS)}, {quoted}, {body})"
+def with_fractions_quoted(body: str) -> str:
+    """Spark reads a JSON number with a point or an exponent through a double; quoting it keeps its text as sent."""
+    return f"""regexp_replace({body}, {text_literal(_INEXACT_NUMBER)}, '"$1"$2"')"""
 
 
 def with_strings_marked(body: str) -> str:
@@ -67,8 +63,7 @@ def fits(text: str, sql_type: str) -> str:
             return f"({text} IN ('true', 'false'))"
         case "int" | "bigint":
             plain = f"string(try_cast({text} AS {sql_type})) <=> {text}"
-            whole = f"{_exact(text)} % 1 = 0 AND try_cast({text} AS double) % 1 = 0"
-            return f"({plain} OR {number} AND {in_range} AND {whole})"
+            return f"({plain} OR {number} AND {in_range} AND {_is_whole(text)})"
         case "decimal":
             return f"({number} AND {in_range})"
         case "double":
@@ -82,9 +77,22 @@ def typed(text: str, sql_type: str) -> str:
     """A fitting ``text`` as ``sql_type``. Money is rounded half up, and a timestamp's Z shifts nothing."""
     direct = f"try_cast({text} AS {sql_type})"
     if sql_type in ("int", "bigint"):
-        return f"coalesce({direct}, try_cast({_exact(text)} AS {sql_type}))"
-    return direct
+        return f"coalesce({direct}, try_cast({_decimal(text, 'decimal(38,0)')} AS {sql_type}))"
+    return _decimal(text, sql_type) if sql_type.startswith("decimal") else direct
 
 
-def _exact(text: str) -> str:
-    return f"try_cast({text} AS decimal(38,19))"
+def _decimal(text: str, sql_type: str) -> str:
+    """A cast would spell out every zero of a huge exponent, so numbers beyond a double's range are settled first."""
+    within_reach = f"""
+        CASE WHEN NOT (contains({text}, 'e') OR contains({text}, 'E')) THEN {text}
+             WHEN try_cast({text} AS double) = 0 THEN '0'
+             WHEN abs(try_cast({text} AS double)) < double('Infinity') THEN {text} END
+    """
+    return f"try_cast({within_reach} AS {sql_type})"
+
+
+def _is_whole(number: str) -> str:
+    """Whether no digit but 0 stands behind the point once the exponent has moved it."""
+    whole, fraction, exponent = (f"regexp_extract({number}, {text_literal(_NUMBER)}, {part})" for part in (1, 2, 3))
+    point = f"length({whole}) + nvl(try_cast({exponent} AS double), 0)"
+    return f"length(trim(TRAILING '0' FROM {whole} || {fraction})) <= greatest({point}, 0)"

@@ -1,6 +1,7 @@
 """From the service's raw answers to typed records.
 
-A response is parsed and checked inside its own row, so the work needs no shuffle and stays in the JVM.
+A response is parsed and checked inside its own row, in the JVM. That costs far more than moving its body, and landing
+files differ widely in size, so responses are always dealt out evenly first.
 """
 
 from __future__ import annotations
@@ -15,9 +16,11 @@ from shelfcast.feeds import FEEDS, Feed
 from shelfcast.functions import json_text
 from shelfcast.functions.columns import compute_once, let, named, text_array
 from shelfcast.period import Period
-from shelfcast.runtime import spread
+from shelfcast.runtime import deal_out
 
 IS_REJECTED = "status NOT IN ('ok', 'empty')"
+MUST_REPEAT = "result IN ('failed', 'rejected')"
+BOOKING_DAY = "try_cast(regexp_extract(rr_dt, '^[0-9]{4}-[0-9]{2}-[0-9]{2}', 0) AS date)"
 
 # Text columns take anything.
 _CHECKED_TYPES = sorted({sql_type for feed in FEEDS for sql_type in feed.types.values()} - {"string"})
@@ -32,7 +35,7 @@ def check_responses(responses: DataFrame) -> DataFrame:
     """
     steps = {
         "_columns": _per_feed(lambda feed: text_array(feed.columns)),
-        "_text": f"if(_columns IS NULL, NULL, {json_text.with_long_fractions_quoted('body')})",
+        "_text": f"if(_columns IS NULL, NULL, {json_text.with_fractions_quoted('body')})",
         "_objects": json_text.array_of_objects("_text"),
         "_places": _places("_objects"),
         "_records": """
@@ -53,7 +56,7 @@ def check_responses(responses: DataFrame) -> DataFrame:
                  ELSE 'ok' END
         """,
     }
-    checked = spread(responses)
+    checked = deal_out(responses)
     for name, sql in steps.items():
         checked = checked.selectExpr("*", f"{sql} AS {name}")
     return compute_once(
@@ -76,6 +79,37 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.where(IS_REJECTED).drop("records")
 
 
+def with_results(answers: DataFrame) -> DataFrame:
+    """Check requests' last answers, and add each ``result`` with its ``reason``.
+
+    The result is 'failed' if there is an ``error`` or no body, 'delivered' if the body is sound, 'quiet' if it holds
+    no records, and else 'rejected'.
+    """
+    result = """
+        CASE WHEN body IS NULL OR error IS NOT NULL THEN 'failed' WHEN status = 'ok' THEN 'delivered'
+             WHEN status = 'empty' THEN 'quiet' ELSE 'rejected' END
+    """
+    reason = "nvl(error, if(body IS NULL, 'the call ended without an answer', reason))"
+    return check_responses(answers).withColumns({"result": F.expr(result), "reason": F.expr(reason)})
+
+
+def outage_report(results: DataFrame) -> DataFrame:
+    """Count the requests ``with_results`` per job, feed and first day, and tell an outage from a quiet day.
+
+    The ``verdict`` is 'outage' if every request must be made again, 'partial' if some must, 'quiet' if none brought
+    records, and else 'complete'.
+    """
+    verdict = f"""
+        CASE WHEN bool_and({MUST_REPEAT}) THEN 'outage' WHEN bool_or({MUST_REPEAT}) THEN 'partial'
+             WHEN bool_and(result = 'quiet') THEN 'quiet' ELSE 'complete' END
+    """
+    return results.groupBy("job", "feed", "date_from").agg(
+        *named(requests="count(*)", calls="sum(attempt)"),
+        *named({f"n_{name}": f"count_if(result = '{name}')" for name in ("delivered", "quiet", "failed", "rejected")}),
+        *named(records="sum(if(result = 'delivered', n_records, 0))", verdict=verdict),
+    )
+
+
 def feed_records(checked: DataFrame, feed: Feed, *tags: str) -> DataFrame:
     """One typed row per record of the feed's ok responses, repeats included.
 
@@ -91,14 +125,13 @@ def feed_records(checked: DataFrame, feed: Feed, *tags: str) -> DataFrame:
 
 def booked_within(settlement: DataFrame, period: Period) -> DataFrame:
     """The settlement lines whose ``rr_dt`` starts with a real day of ``period``."""
-    day = "try_cast(regexp_extract(rr_dt, '^[0-9]{4}-[0-9]{2}-[0-9]{2}', 0) AS date)"
-    return settlement.where(period.contains(day))
+    return settlement.where(period.contains(BOOKING_DAY))
 
 
 def schema_drift(responses: DataFrame) -> DataFrame:
     """Which field names, spelt as sent, and which JSON types each feed sends, how often and since when."""
     fields = json_text.typed_fields(json_text.array_of_objects("_text"))
-    marked = spread(responses).selectExpr("*", f"{json_text.with_strings_marked('body')} AS _text")
+    marked = deal_out(responses).selectExpr("*", f"{json_text.with_strings_marked('body')} AS _text")
     # Each response lists its fields once per record and once in all, so only the totals are shuffled.
     listings = compute_once(marked, _fields=fields).selectExpr(
         "feed", "fetched_at", "stack(2, true, _fields, false, array_distinct(_fields)) AS (per_record, listing)"

@@ -79,13 +79,24 @@ def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     Within the block, a step's shuffle files go as soon as its result is written, so the job needs the disk of its
     largest step, not of all steps together. Results that must outlive the block go through the plain ``stage``.
     """
-    before = spark.conf.get(_SHUFFLE_CLEAN_UP)
-    spark.conf.set(_SHUFFLE_CLEAN_UP, "true")
+    with configured(spark, {_SHUFFLE_CLEAN_UP: "true"}), Folder(spark, shared_folder(spark)).temporary() as folder:
+        yield lambda rows: _written(rows, folder.path)
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Give the session these settings until the block ends."""
+    former = {name: spark.conf.get(name, None) for name in settings}
     try:
-        with Folder(spark, shared_folder(spark)).temporary() as folder:
-            yield lambda rows: _written(rows, folder.path)
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEAN_UP, before)
+        for name, value in former.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 @contextmanager
@@ -112,13 +123,6 @@ def deal_out(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal out a scan of a few small files, which may have one row group each. A large one is not shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    small = scan.rdd.getNumPartitions() <= cores and 2 * len(scan.inputFiles()) <= cores
-    return scan.repartition(cores) if small else scan
-
-
 def ship_with_tasks(*module_names: str) -> None:
     """Send these modules' code along with the tasks that use it, so executors need nothing installed."""
     for name in module_names:

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.runtime import task_count
+from shelfcast.runtime import configured, task_count
 from shelfcast.sources.stored import Load
 
 Store = Callable[[DataFrame, Load], None]
@@ -56,17 +56,5 @@ def _state_settings(spark: SparkSession) -> Iterator[None]:
         settings = {name: spark.conf.get(name, value) for name, value in _STATE_STORE.items()}
         # Every partition opens a store of its own, and adaptive execution cannot merge them.
         settings["spark.sql.shuffle.partitions"] = str(task_count(spark))
-        former = {name: spark.conf.get(name, None) for name in settings}
-        try:
-            _apply(spark, settings)
+        with configured(spark, settings):
             yield
-        finally:
-            _apply(spark, former)
-
-
-def _apply(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
-    for name, value in settings.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)

@@ -50,6 +50,9 @@ STATUSES = {
             "[{'rid': 1}]",
             "[{rid: 1}]",
             '[{"rid": 01}]',
+            '[{"rid": 01.5}]',
+            '[{"rid": 1.5.2}]',
+            '[{"rid": 1.}]',
             '[{"other": NaN}]',
             '[{"other": "raw\ttab"}]',
             '[{"other": "\\q"}]',
@@ -68,6 +71,14 @@ VALUES = [
     ("quantity", "9223372036854775808", REJECTED),
     ("quantity", "2.5", REJECTED),
     ("quantity", "1e-30", REJECTED),
+    ("quantity", "1e-400", REJECTED),
+    ("quantity", "1.00000000000000000000000001", REJECTED),
+    ("quantity", "9007199254740993e0", 9007199254740993),
+    ("quantity", "1200e-2", 12),
+    ("quantity", "1250e-2", REJECTED),
+    ("quantity", "0.0e-999999999", 0),
+    ("quantity", "1e999999999", REJECTED),
+    ("quantity", "-0", 0),
     ("quantity", '""', REJECTED),
     ("quantity", '" 1"', REJECTED),
     ("quantity", "true", REJECTED),
@@ -76,6 +87,8 @@ VALUES = [
     ("forpay", "1.005", Decimal("1.01")),
     ("forpay", '"-2.675"', Decimal("-2.68")),
     ("forpay", "1.5E+2", Decimal("150.00")),
+    ("forpay", "123456789012345678e-2", Decimal("1234567890123456.78")),
+    ("forpay", "1e-999999999", Decimal("0.00")),
     ("forpay", "1e-9", Decimal("0.00")),
     ("forpay", "1.00499999999999999999", Decimal("1.00")),
     ("forpay", "9999999999999999.99", Decimal("9999999999999999.99")),
@@ -101,6 +114,9 @@ VALUES = [
     ("date", '"2021-01-01T10:00:00\\n"', REJECTED),
     ("date", '"2021-01-01"', REJECTED),
     ("barcode", '"007"', "007"),
+    ("techsize", "42.50", "42.50"),
+    ("techsize", "1E2", "1E2"),
+    ("barcode", "2900000000001.0", "2900000000001.0"),
     ("barcode", "2900000000001", "2900000000001"),
     ("barcode", '" \\u0401\\"\\\\\\ud83c\\udf75"', ' Ё"\\\U0001f375'),
     ("barcode", '"a\\": 1.23456789012345678"', 'a": 1.23456789012345678'),

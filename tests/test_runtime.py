@@ -1,9 +1,10 @@
 from pathlib import Path
 from unittest.mock import MagicMock
+from urllib.parse import urlparse
 
 import pytest
 
-from shelfcast.runtime import JobsFailedError, checkpoint, run_all, shared_folder, stage
+from shelfcast.runtime import JobsFailedError, checkpoint, run_all, shared_folder, stage, staging
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
@@ -14,9 +15,19 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert set(shared.glob("*/rdd-*")) - earlier and kept.count() == 3
 
 
-def test_a_cluster_must_name_a_shared_folder():
+def test_the_steps_of_a_job_are_removed_when_it_ends_and_its_result_stays(spark):
+    settings = spark.conf.getAll
+    with staging(spark) as keep:
+        step = keep(spark.range(3))
+        result = stage(step.distinct())
+    assert not any(Path(urlparse(name).path).exists() for name in step.inputFiles())
+    assert result.count() == 3 and spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_a_shared_folder(master):
     on_cluster = MagicMock()
-    on_cluster.sparkContext.master = "yarn"
+    on_cluster.sparkContext.master = master
     on_cluster.sparkContext.getCheckpointDir.return_value = on_cluster.conf.get.return_value = None
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(on_cluster)
