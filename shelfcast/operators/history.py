@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.feeds import ORDERS, SALES, Feed
 from shelfcast.functions.columns import named
-from shelfcast.functions.frames import join_null_safe, side_by_side, union_all
+from shelfcast.functions.frames import join_null_safe, union_all
+from shelfcast.period import Period
 
 
 @dataclass(frozen=True)
@@ -44,10 +46,15 @@ def merge_distinct(history: DataFrame, batch: DataFrame) -> DataFrame:
     return history.unionByName(batch).distinct()
 
 
-def unseen_rows(batch: DataFrame, history: DataFrame) -> DataFrame:
-    """The distinct rows of ``batch`` that ``history`` lacks. Unlike ``subtract``, it drops copies before shuffling."""
-    stored = history.selectExpr(*batch.columns, "true AS _stored")
-    return side_by_side([batch, stored], batch.columns).where("_stored IS NULL").drop("_stored")
+def unseen_rows(batch: DataFrame, history: DataFrame, tags: Sequence[str] = ()) -> DataFrame:
+    """The distinct rows of ``batch`` that ``history`` lacks. Unlike ``subtract``, it drops copies before shuffling.
+
+    The columns in ``tags`` are not compared. Of equal rows, the tags of the one with the least first tag stay.
+    """
+    compared = [name for name in batch.columns if name not in tags]
+    both = union_all([batch, history.selectExpr(*compared, "true AS _stored")]).groupBy(*compared)
+    distinct = both.agg(*named({tag: f"min_by({tag}, {tags[0]})" for tag in tags}, _stored="max(_stored)"))
+    return distinct.where("_stored IS NULL").drop("_stored")
 
 
 def likely_repeats(batch: DataFrame, history: DataFrame) -> DataFrame:
@@ -105,3 +112,28 @@ def change_delays(feeds: Mapping[str, DataFrame]) -> DataFrame:
     counts = delays.groupBy("feed", "delay_days").agg(*named(n_rows="count(*)"))
     dated, feed = F.sum(F.expr("if(delay_days IS NULL, NULL, n_rows)")), Window.partitionBy("feed")
     return counts.withColumn("share_within", dated.over(feed.orderBy("delay_days")) / dated.over(feed))
+
+
+def load_gaps(feeds: Mapping[str, DataFrame], period: Period, usual_days: int = 28) -> DataFrame:
+    """Each feed's rows and distinct rows per day of last change, against the median of the ``usual_days`` before.
+
+    ``status`` is 'missing' for no rows where some are usual, 'thin' for under half the usual distinct rows, 'doubled'
+    where rows are stored twice or more on average, and else 'normal'. Every day of ``period`` gets a row.
+    """
+    watched = Period(period.first - timedelta(days=usual_days), period.last)
+
+    def copies(name: str, rows: DataFrame) -> DataFrame:
+        distinct = rows.where(watched.contains("date(lastchangedate)")).groupBy(*rows.columns)
+        dated = distinct.agg(*named(copies="count(*)")).selectExpr("date(lastchangedate) AS day", "copies")
+        calendar = rows.sparkSession.sql(f"SELECT explode({watched.days()}) AS day")
+        return union_all([dated, calendar]).withColumn("feed", F.lit(name))
+
+    days = union_all(copies(name, rows) for name, rows in feeds.items()).groupBy("feed", "day")
+    days = days.agg(*named(n_rows="coalesce(sum(copies), 0)", n_distinct="count(copies)"))
+    before = Window.partitionBy("feed").orderBy("day").rowsBetween(-usual_days, -1)
+    status = """
+        CASE WHEN n_rows = 0 AND usual > 0 THEN 'missing' WHEN 2 * n_distinct < usual THEN 'thin'
+             WHEN n_rows > 0 AND n_rows >= 2 * n_distinct THEN 'doubled' ELSE 'normal' END
+    """
+    compared = days.withColumn("usual", F.percentile("n_distinct", 0.5).over(before)).where(period.contains("day"))
+    return compared.withColumn("status", F.expr(status))

@@ -28,7 +28,8 @@ class CurrentState:
     @property
     def table(self) -> StoredTable:
         feed, key = self.versioning.feed, self.versioning.key
-        return self.warehouse.table(f"current_{feed.name}", f"{feed.schema}, change_kind string", keys=[key])
+        schema = f"{feed.schema}, change_kind string"
+        return self.warehouse.table(f"current_{feed.name}", schema, keys=[key], dated_by=[feed.event_time])
 
     @property
     def keyless(self) -> StoredTable:

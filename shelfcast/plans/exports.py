@@ -13,14 +13,14 @@ from shelfcast.operators.explore import in_review_order
 from shelfcast.operators.labels import SHORT_LABEL_LENGTH, labels_of, refused_labels, relabel
 from shelfcast.runtime import attempt_all, run_all
 from shelfcast.sources.csv_table import CsvTable
-from shelfcast.sources.stored import MissingTableError, StoredTable
+from shelfcast.sources.stored import MissingTableError
 from shelfcast.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
 def back_up(warehouse: Warehouse, folder: str, feeds: Sequence[Feed] = EVENT_FEEDS) -> dict[str, BaseException]:
-    """Write each history as CSV to ``raw_<table>`` under ``folder``, superseding an earlier backup.
+    """Write each history as CSV files directly into ``raw_<table>`` under ``folder``, in place of an earlier backup.
 
     A table that fails keeps its earlier backup and does not stop the others. Returns the failures.
     """
@@ -35,10 +35,7 @@ def back_up(warehouse: Warehouse, folder: str, feeds: Sequence[Feed] = EVENT_FEE
 
 def read_backup(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     """A history exactly as it was backed up."""
-    table = _backup_table(spark, folder, feed)
-    if not table.exists():
-        raise MissingTableError(f"There is no backup at {table.path}")
-    return table.read()
+    return _backup_table(spark, folder, feed).read()
 
 
 def restore(warehouse: Warehouse, folder: str, feeds: Sequence[Feed] = EVENT_FEEDS) -> dict[str, BaseException]:
@@ -77,5 +74,5 @@ def export_sorted_sales(warehouse: Warehouse) -> DataFrame:
     return table.read()
 
 
-def _backup_table(spark: SparkSession, folder: str, feed: Feed) -> StoredTable:
+def _backup_table(spark: SparkSession, folder: str, feed: Feed) -> CsvTable:
     return CsvTable(spark, f"{folder}/raw_{feed.table}", feed.schema)

@@ -15,16 +15,16 @@ from shelfcast.feeds import BACKFILL_JOB, DAILY_JOB, FEEDS, Feed
 from shelfcast.functions.columns import named, text_literal
 from shelfcast.functions.frames import union_all
 from shelfcast.functions.measures import money_total
-from shelfcast.operators.history import merge_distinct, unseen_rows
+from shelfcast.operators.history import likely_repeats, merge_distinct, unseen_rows
 from shelfcast.operators.responses import IS_REJECTED, check_responses, feed_records, rejected
 from shelfcast.runtime import attempt_all, cached, raise_failures, stage
-from shelfcast.sources.stored import Load
+from shelfcast.sources.stored import Load, on_days_of, stored_in
 from shelfcast.sources.warehouse import TAGS, Warehouse
 
 log = logging.getLogger(__name__)
 
-# The note on a history whose last change was a merge.
-_FREE_OF_REPEATS = {"free_of_repeats": True}
+# A history's note of its last merge: the files of that version and earlier ones hold no repeats.
+_MERGED_AT = "merged_at"
 
 
 class Tally(NamedTuple):
@@ -63,24 +63,39 @@ def validate(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
 def backfill(warehouse: Warehouse, responses: DataFrame, load: Load | None = None) -> LoadReport:
     """Load a full re-fetch: merge each event feed into its history and replace the settlement table.
 
-    A history is rewritten only if it may hold repeats; after an earlier merge it just gains its unseen rows.
     Running it again stores the same rows; with the same ``load`` it skips the feeds that are done.
     """
 
     def store(feed: Feed, batch: DataFrame) -> str:
-        table = warehouse.history_table(feed)
         if feed.statement:
-            table.replace(batch, load)
+            warehouse.history_table(feed).replace(batch, load)
             return "replaced"
-        if table.version().notes == _FREE_OF_REPEATS:
-            table.append(unseen_rows(batch, table.read()), load, _FREE_OF_REPEATS)
-        else:
-            table.replace(merge_distinct(warehouse.history(feed), batch), load, _FREE_OF_REPEATS)
+        merge(warehouse, feed, batch, load)
         return "merged"
 
     return load_feeds(warehouse, responses.where(F.col("job") == BACKFILL_JOB), store)
 
 
+def merge(warehouse: Warehouse, feed: Feed, batch: DataFrame, load: Load | None = None) -> None:
+    """Make a history the distinct rows of itself and ``batch``. A streamed row keeps its tags.
+
+    Only the months that were written since the last merge can hold repeats, and only they are rewritten. The others
+    just gain their unseen rows, for which only the stored rows of the batch's days that hash like one of its rows
+    are compared in full.
+    """
+    table = warehouse.history_table(feed, tagged=True)
+    version = table.version()
+    notes = {_MERGED_AT: version.number + 1}
+    if not version.number:
+        warehouse.history_table(feed).replace(merge_distinct(warehouse.seed_history(feed), batch), load, notes)
+    elif not version.holds(load):
+        changed = table.months_written_after(version.notes.get(_MERGED_AT, 0))
+        in_changed = stored_in(feed.event_time, changed)
+        rivals = likely_repeats(batch, table.read(f"NOT {in_changed} AND {on_days_of(batch, feed.times)}"))
+        rows = unseen_rows(union_all([table.read(in_changed), batch]), rivals, list(TAGS))
+        table.append(rows, load, notes, restating=changed)
+
+
 def append_daily(
     warehouse: Warehouse, responses: DataFrame, load: Load | None = None, *, tagged: bool = False
 ) -> LoadReport:

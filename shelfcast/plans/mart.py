@@ -1,4 +1,4 @@
-"""Building the stored mart, and bringing it up to date after appends."""
+"""Building the stored mart, and bringing it up to date after appends and merges."""
 
 from __future__ import annotations
 
@@ -16,7 +16,7 @@ from shelfcast.operators.mart import CELL, CLASSIC, MartRules, cells_of, daily_m
 from shelfcast.operators.products import product_dimension
 from shelfcast.period import Period
 from shelfcast.runtime import stage
-from shelfcast.sources.stored import Load, stored_day, stored_on
+from shelfcast.sources.stored import Load, month_of, stored_day, stored_month, stored_on
 from shelfcast.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -42,7 +42,7 @@ def refresh_mart(
 
     The mart notes which versions of the histories it reflects, in the same step that stores its rows, so a
     stopped or repeated refresh never counts a batch twice. If the rules or the first day differ, or a history
-    was rewritten since or is still read from the seed, which has no versions, the mart is built anew.
+    was replaced since or is still read from the seed, which has no versions, the mart is built anew.
     """
     mart, now = warehouse.mart, _Snapshot(warehouse)
     built, wanted = mart.version().notes, _notes(now, period, rules)
@@ -50,16 +50,16 @@ def refresh_mart(
     extendable = not seeded and built.get("basis") == wanted["basis"] and built["last_day"] <= wanted["last_day"]
     if extendable and all(built[name] == value for name, value in wanted.items()):
         return mart.read()
-    then = _Snapshot(warehouse, built["histories"]) if extendable else None
-    added = now.appended_since(then) if then else None
-    if added is None:
+    split = now.split_at(_Snapshot(warehouse, built["histories"])) if extendable else None
+    if split is None:
         log.info("The stored mart cannot be patched; building it anew")
         return build_mart(warehouse, period, rules, load=load)
+    unchanged, added = split
 
     # The products are kept from one refresh to the next, which spares a scan of the whole histories.
     catalogue = warehouse.table("mart_products")
     in_step = built.get("products") == catalogue.version().number
-    known = catalogue.read() if in_step else product_dimension(then.histories())
+    known = catalogue.read() if in_step else product_dimension(unchanged)
     catalogue.replace(_with_new_products(known, added))
     products = catalogue.read()
 
@@ -88,21 +88,20 @@ class _Snapshot:
 
     def read(self, feed: Feed, days: Collection[date] | None = None) -> DataFrame:
         """A feed's rows: all, or those that happened on ``days``."""
-        where, day = "true" if days is None else stored_on(feed.event_time, days), stored_day(feed.event_time)
+        column = feed.event_time
+        where = "true" if days is None else stored_on(column, days)
         if self.versions[feed].number:
             return self.tables[feed].read(where, self.versions[feed])
-        seeded = self.warehouse.seed_history(feed)
-        return seeded.selectExpr("*", f"date({feed.event_time}) AS {day}").where(where).drop(day)
+        dating = {stored_day(column): f"date({column})", stored_month(column): month_of(column)}
+        return self.warehouse.seed_history(feed).select("*", *named(dating)).where(where).drop(*dating)
 
     def histories(self, days: Collection[date] | None = None) -> Histories:
         return Histories(*(self.read(feed, days) for feed in EVENT_FEEDS))
 
-    def appended_since(self, earlier: _Snapshot) -> Histories | None:
-        """The rows that ``earlier`` lacks, or None if a history changed in any other way."""
-        added = [
-            table.appended_between(earlier.versions[feed], self.versions[feed]) for feed, table in self.tables.items()
-        ]
-        return None if any(rows is None for rows in added) else Histories(*added)
+    def split_at(self, earlier: _Snapshot) -> tuple[Histories, Histories] | None:
+        """The rows that lie as they did in ``earlier`` and those written since; None if a history was replaced."""
+        parts = [table.split_at(earlier.versions[feed], self.versions[feed]) for feed, table in self.tables.items()]
+        return None if None in parts else tuple(Histories(*side) for side in zip(*parts))
 
 
 def _notes(snapshot: _Snapshot, period: Period, rules: MartRules) -> dict:

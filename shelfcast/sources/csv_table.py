@@ -1,4 +1,4 @@
-"""Stored tables in standard CSV that read back without loss."""
+"""Tables in standard CSV that read back without loss."""
 
 from __future__ import annotations
 
@@ -7,7 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shelfcast.sources.stored import StoredTable
+from shelfcast.functions.columns import quoted
+from shelfcast.sources.plain import PlainTable
 
 _DIALECT = {
     "header": True,
@@ -17,16 +18,23 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
+# Values may hold line breaks, so a reader cannot split a file. Files are kept small instead.
+_ROWS_PER_FILE = 500_000
 
 
-class CsvTable(StoredTable):
-    """A stored table of CSV files with headers. Null is an empty field and empty text is ``""``."""
+class CsvTable(PlainTable):
+    """A folder of CSV files with headers. Null is an empty field and empty text is ``""``."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+        super().__init__(spark, path)
+        self._schema = StructType.fromDDL(schema)
 
     def _save(self, rows: DataFrame, path: str) -> None:
-        rows.write.options(**_DIALECT).csv(path)
+        writer = rows.selectExpr(*map(quoted, self._schema.names)).write
+        writer.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(path)
 
-    def _scan(self, schema: StructType, paths: list[str]) -> DataFrame:
-        return read_csv(self.spark, schema, paths)
+    def _scan(self) -> DataFrame:
+        return read_csv(self.spark, self._schema, [self.path])
 
 
 def read_csv(spark: SparkSession, schema: StructType | str, paths: list[str]) -> DataFrame:

@@ -24,12 +24,26 @@ class Folder:
         """The path with its scheme and host, as a program that lacks the session's Hadoop settings needs it."""
         return self._system.makeQualified(self._location).toUri().toASCIIString()
 
+    @property
+    def name(self) -> str:
+        return self._system.makeQualified(self._location).getName()
+
+    @property
+    def parent(self) -> Folder:
+        return Folder(self._spark, self._system.makeQualified(self._location).getParent().toString())
+
+    def child(self, name: str) -> Folder:
+        return Folder(self._spark, f"{self.path}/{name}")
+
+    def exists(self) -> bool:
+        return self._system.exists(self._location)
+
     def has(self, name: str) -> bool:
         return self._system.exists(self._entry(name))
 
     def names(self) -> list[str]:
         """The folder's entries in ascending order; none if it does not exist."""
-        if not self._system.exists(self._location):
+        if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._location))
 
@@ -51,13 +65,19 @@ class Folder:
         if self.has(name) or not self._system.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
+    def move_to(self, target: Folder) -> None:
+        """Rename the folder. A name that is taken is an error."""
+        self._system.mkdirs(target.parent._location)
+        if target.exists() or not self._system.rename(self._location, target._location):
+            raise OSError(f"{self.path} could not be moved to {target.path}")
+
     def make_temporary(self) -> Folder:
         """Create a subfolder under a new name. It is removed when the application ends."""
         name = f"shelfcast-{uuid.uuid4().hex}"
         entry = self._entry(name)
         self._system.mkdirs(entry)
         self._system.deleteOnExit(entry)
-        return Folder(self._spark, f"{self.path}/{name}")
+        return self.child(name)
 
     @contextmanager
     def temporary(self) -> Iterator[Folder]:

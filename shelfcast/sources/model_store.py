@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.functions.frames import union_all
 from shelfcast.period import day_literal
 from shelfcast.sources.files import Folder
-from shelfcast.sources.stored import Load, MissingTableError, StoredTable
+from shelfcast.sources.plain import PlainTable
+from shelfcast.sources.stored import Load, MissingTableError
 
 _SET_NAME = re.compile(r"calc_date=(\d{4}-\d\d-\d\d)")
 
@@ -22,11 +23,11 @@ class ModelStore:
     spark: SparkSession
     path: str
 
-    def table(self, calc_date: date) -> StoredTable:
-        return StoredTable(self.spark, f"{self.path}/calc_date={calc_date}")
+    def table(self, calc_date: date) -> PlainTable:
+        return PlainTable(self.spark, f"{self.path}/calc_date={calc_date}")
 
     def save(self, models: DataFrame, calc_date: date, load: Load | None = None) -> None:
-        """Make ``models`` the whole set of that date. Sets of other dates stay as they are."""
+        """Make ``models`` the whole set of that date, after which no earlier set of that date can be loaded."""
         self.table(calc_date).replace(models, load)
 
     def latest_date(self) -> date:

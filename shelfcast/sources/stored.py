@@ -1,8 +1,8 @@
-"""Parquet tables that change all at once or not at all.
+"""Parquet tables, partitioned by month, that change all at once or not at all.
 
 Spark's own overwrite empties a folder before it writes, so a stop loses the table and a job cannot replace
-what it reads. Here Spark writes each change to a new subfolder, and a small version file, published last,
-names the subfolders that make up the table. Nothing is deleted, so a reader keeps the version it opened.
+what it reads. Here Spark writes each change as new partitions, ``_write=<version>/<month>``, and a small version
+file, published last, names those that make up the table. Nothing is deleted, so a reader keeps the version it opened.
 A table takes one writer at a time.
 """
 
@@ -12,7 +12,8 @@ import dataclasses
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Collection, Sequence
+from collections import Counter
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -25,7 +26,7 @@ from shelfcast.functions.frames import join_null_safe, union_all
 from shelfcast.period import day_literal
 from shelfcast.sources.files import Folder
 
-# Reads slow down with every patch, so an upsert that exceeds this many folds them into the table.
+# Reads slow down with every patch, so an upsert that exceeds this many folds them into the months that they touch.
 MAX_PATCHES = 16
 
 _PATCH_FIELDS = [StructField("_patch", IntegerType()), StructField("_live", BooleanType())]
@@ -51,10 +52,12 @@ class Version:
     """One state of a table. Number 0 is a table that was never written.
 
     The rows are those of ``folders``, except where a later folder among ``patches`` has the same ``keys``.
-    ``loads`` holds each writer's last load, and ``notes`` what the last change had to say about the rows.
+    ``loads`` holds each writer's last load, and ``notes`` what changes have said about the rows since the version
+    ``origin``, which replaced them all.
     """
 
     number: int = 0
+    origin: int = 0
     schema: dict | None = None
     folders: list[str] = field(default_factory=list)
     patches: list[str] = field(default_factory=list)
@@ -74,7 +77,7 @@ class StoredTable:
 
     With a declared ``schema``, a table that was never written reads as empty. ``keys`` identify the rows
     that an upsert replaces. Parquet skips data by dates but not by local timestamps, so the days of the timestamps
-    in ``dated_by`` are stored too, as their ``stored_day``. Files are sorted by the first.
+    in ``dated_by`` are stored too, as their ``stored_day``. The first sorts the files, and its month partitions them.
     """
 
     def __init__(
@@ -91,6 +94,8 @@ class StoredTable:
         self.keys = list(keys)
         self._declared = StructType.fromDDL(schema) if schema else None
         self._days = {stored_day(column): f"date({column})" for column in dated_by}
+        self._months = {stored_month(column): month_of(column) for column in dated_by}
+        self._partition = list(self._months)[:1]
         self._versions = Folder(spark, f"{self.path}/_versions")
 
     def version(self, number: int | None = None) -> Version:
@@ -105,38 +110,47 @@ class StoredTable:
         return self.version().holds(load)
 
     def read(self, where: str | None = None, version: Version | None = None) -> DataFrame:
-        """The table's rows. ``where`` may test a ``stored_day``, which lets the scan skip other days."""
+        """The table's rows. ``where`` may test a ``stored_month`` or ``stored_day``, so that the scan skips others."""
         version = version or self.version()
         rows = self._rows(version, version.folders)
         if version.patches:
             rows = _patched(rows, self._rows(version, version.patches, _PATCH_FIELDS), version.keys)
-        return (rows if where is None else rows.where(where)).drop(*self._days)
+        return (rows if where is None else rows.where(where)).drop(*self._days, *self._months)
 
-    def appended_between(self, earlier: Version, later: Version) -> DataFrame | None:
-        """The rows added from one version to another, or None if the table changed in any other way."""
-        kept = len(earlier.folders)
+    def split_at(self, earlier: Version, later: Version) -> tuple[DataFrame, DataFrame] | None:
+        """The rows of ``later`` in files that ``earlier`` had too, and those written since.
+
+        None if the table was replaced or upserted in between, as only that can take a distinct row out of it.
+        """
         created = later.number and not earlier.number
-        if created or later.folders[:kept] != earlier.folders or later.patches != earlier.patches:
+        if created or later.origin != earlier.origin or later.keys:
             return None
-        return self._rows(later, later.folders[kept:]).drop(*self._days)
+        kept, written = set(later.folders) & set(earlier.folders), set(later.folders) - set(earlier.folders)
+        return tuple(self.read(version=dataclasses.replace(later, folders=sorted(part))) for part in (kept, written))
+
+    def months_written_after(self, number: int) -> set[int]:
+        """The months that have files from a later version than this one."""
+        return {_month_in(folder) for folder in self.version().folders if _number_in(folder) > number}
 
     def replace(self, rows: DataFrame, load: Load | None = None, notes: dict | None = None) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
         current = self.version()
         if not current.holds(load):
             rows = self._conformed(rows, Version())
-            folders, schema = [self._write(rows, current)], rows.schema.jsonValue()
-            self._publish(current, load, schema=schema, folders=folders, patches=[], notes=notes or {})
+            fresh = {"origin": current.number + 1, "schema": rows.schema.jsonValue(), "notes": notes or {}}
+            self._publish(current, load, folders=self._write(rows, current), patches=[], **fresh)
 
-    def append(self, rows: DataFrame, load: Load | None = None, notes: dict | None = None) -> None:
-        """Add ``rows`` without touching the stored ones."""
+    def append(
+        self, rows: DataFrame, load: Load | None = None, notes: dict | None = None, restating: Collection[int] = ()
+    ) -> None:
+        """Add ``rows``. They replace the months in ``restating``, and must hold each distinct row of those."""
         if self.keys:
             raise ValueError(f"{self.path} has keys; use upsert")
         current = self.version()
         if not current.holds(load):
-            folders = [*current.folders, self._write(self._conformed(rows, current), current)]
+            folders = [*_outside(current.folders, restating), *self._write(self._conformed(rows, current), current)]
             schema = current.schema or rows.schema.jsonValue()
-            self._publish(current, load, schema=schema, folders=folders, notes=notes or {})
+            self._publish(current, load, schema=schema, folders=folders, notes=current.notes | (notes or {}))
 
     def upsert(
         self,
@@ -158,24 +172,35 @@ class StoredTable:
             patch = self._conformed(rows, current).withColumn("_live", F.lit(True))
             if cleared is not None:
                 patch = union_all([patch, cleared.select(*self.keys, F.lit(False).alias("_live"))])
-            folder = self._write(patch.withColumn("_patch", F.lit(current.number)), current)
-            patches = [*current.patches, folder]
-            self._publish(current, load, patches=patches, keys=self.keys, notes=notes or {})
-            if len(patches) > MAX_PATCHES:
+            patches = [*current.patches, *self._write(patch.withColumn("_patch", F.lit(current.number)), current)]
+            self._publish(current, load, patches=patches, keys=self.keys, notes=current.notes | (notes or {}))
+            if len(set(map(_number_in, patches))) > MAX_PATCHES:
                 self.compact()
 
     def compact(self) -> None:
-        """Rewrite appends and patches as one folder of well-sized files. A dated table's each hold few days."""
+        """Rewrite the months that patches touch or that several writes have added to. No other month is read whole."""
         current = self.version()
-        if current.number:
-            folder = self._write(self.read(version=current), current, rebalanced=True)
-            self._publish(current, None, folders=[folder], patches=[])
+        months = {month for month, writes in Counter(map(_month_in, current.folders)).items() if writes > 1}
+        if current.patches:
+            patched = join_null_safe(
+                self._rows(current, current.folders), self._rows(current, current.patches), current.keys, "left_semi"
+            )
+            months |= {month for (month,) in patched.selectExpr(*self._partition or ["0"]).distinct().collect()}
+            months |= set(map(_month_in, current.patches))
+        if months:
+            rows = self.read(_among(*self._partition or ["0"], map(str, months)), current)
+            folders = [*_outside(current.folders, months), *self._write(rows, current, rebalanced=True)]
+            self._publish(current, None, folders=folders, patches=[])
 
     def unused_folders(self) -> list[str]:
         """Subfolders left by earlier versions and stopped writes. They can go while no job uses the table."""
-        current = self.version()
-        used = {*current.folders, *current.patches, "_versions"}
-        return [f"{self.path}/{name}" for name in Folder(self.spark, self.path).names() if name not in used]
+        current, unused = self.version(), []
+        used = {*current.folders, *current.patches}
+        for write in Folder(self.spark, self.path).names():
+            if write != "_versions" and write not in used:
+                parts = self._partitions_in(write)
+                unused += [write] if used.isdisjoint(parts) else [part for part in parts if part not in used]
+        return [f"{self.path}/{name}" for name in unused]
 
     def _published(self, number: int) -> bool:
         return self._versions.has(_version_file(number))
@@ -203,45 +228,85 @@ class StoredTable:
 
     def _rows(self, version: Version, folders: list[str], extra: Sequence[StructField] = ()) -> DataFrame:
         days = [StructField(name, DateType()) for name in self._days]
-        schema = StructType([*self._schema(version), *days, *extra])
-        return self._scan(schema, [f"{self.path}/{folder}" for folder in folders])
-
-    def _write(self, rows: DataFrame, current: Version, *, rebalanced: bool = False) -> str:
-        order = list(self._days)[:1]
+        partition = [StructField(name, IntegerType()) for name in self._partition]
+        schema = StructType([*self._schema(version), *days, *extra, *partition])
+        reader = self.spark.read.schema(schema).options(**{"basePath": self.path} if folders else {})
+        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).drop("_write")
+        return rows.select("*", *named(self._months)[1:])
+
+    def _write(self, rows: DataFrame, current: Version, *, rebalanced: bool = False) -> list[str]:
+        """Write ``rows`` for the next version, and return their folders."""
+        write = f"_write={current.number + 1:06d}_{uuid.uuid4().hex[:8]}"
+        order = [*self._partition, *list(self._days)[:1]]
         if order:
-            rows = rows.select("*", *named(self._days))
+            rows = rows.select("*", *named(self._days), *named(self._months)[:1])
         if rebalanced:
             rows = rows.hint("rebalance", *order)
-        if order:
-            rows = rows.sortWithinPartitions(*order)
-        folder = f"v{current.number + 1:06d}-{uuid.uuid4().hex[:8]}"
-        self._save(rows, f"{self.path}/{folder}")
-        return folder
+        if not order:
+            rows.write.parquet(f"{self.path}/{write}")
+            return [write]
+        rows.sortWithinPartitions(*order).write.parquet(f"{self.path}/{write}", partitionBy=self._partition)
+        return self._partitions_in(write)
+
+    def _partitions_in(self, write: str) -> list[str]:
+        return [f"{write}/{name}" for name in Folder(self.spark, f"{self.path}/{write}").names() if "=" in name]
 
     def _publish(self, current: Version, load: Load | None, **changes: object) -> None:
         loads = {**current.loads, load.writer: load.mark} if load else current.loads
         version = dataclasses.replace(current, number=current.number + 1, loads=loads, **changes)
         self._versions.publish_text(_version_file(version.number), json.dumps(dataclasses.asdict(version)))
 
-    def _scan(self, schema: StructType, paths: list[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def _save(self, rows: DataFrame, path: str) -> None:
-        rows.write.parquet(path)
-
 
 def stored_day(column: str) -> str:
     """The name under which a table that is dated by ``column`` stores its day."""
     return f"_{column}_day"
 
 
+def stored_month(column: str) -> str:
+    """The name under which a table that is dated by ``column`` shows its ``month_of``."""
+    return f"_{column}_month"
+
+
+def month_of(column: str) -> str:
+    """SQL for a month as a number, such as 202103. Undated rows have month 0."""
+    return f"nvl(year({column}) * 100 + month({column}), 0)"
+
+
+def stored_in(column: str, months: Collection[int]) -> str:
+    """A filter for ``StoredTable.read`` that keeps the given months of ``column``."""
+    return _among(stored_month(column), map(str, months))
+
+
 def stored_on(column: str, days: Collection[date | None]) -> str:
     """A filter for ``StoredTable.read`` that keeps the given days of ``column``; None stands for undated rows."""
-    listed = ", ".join(day_literal(day) for day in days if day)
-    tests = [f"{stored_day(column)} IN ({listed})"] if listed else []
-    if None in days:
-        tests.append(f"{stored_day(column)} IS NULL")
-    return f"({' OR '.join(tests) or 'false'})"
+    dated = _among(stored_day(column), (day_literal(day) for day in days if day))
+    undated = f"{stored_day(column)} IS NULL" if None in days else "false"
+    months = {day.year * 100 + day.month if day else 0 for day in days}
+    return f"({stored_in(column, months)} AND ({dated} OR {undated}))"
+
+
+def on_days_of(batch: DataFrame, columns: Sequence[str]) -> str:
+    """A filter for ``StoredTable.read`` that keeps the rows whose day, in each of ``columns``, occurs in ``batch``."""
+    # A set skips nulls, but not structs that hold them.
+    found = batch.selectExpr(*(f"collect_set(struct(date({name}) AS day)).day AS {name}" for name in columns)).first()
+    return " AND ".join(stored_on(name, found[name]) for name in columns)
+
+
+def _among(value: str, constants: Iterable[str]) -> str:
+    listed = ", ".join(constants)
+    return f"({value} IN ({listed}))" if listed else "false"
+
+
+def _number_in(folder: str) -> int:
+    return int(folder.removeprefix("_write=").partition("_")[0])
+
+
+def _month_in(folder: str) -> int:
+    return int(folder.partition("/")[2].partition("=")[2] or 0)
+
+
+def _outside(folders: Iterable[str], months: Collection[int]) -> list[str]:
+    return [folder for folder in folders if _month_in(folder) not in months]
 
 
 def _patched(rows: DataFrame, patches: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -72,11 +72,11 @@ class Warehouse:
     @property
     def rejected_responses(self) -> StoredTable:
         schema = f"{RESPONSE_SCHEMA}, status string, reason string, n_records bigint"
-        return self.table("rejected_responses", schema, keys=["response_id"])
+        return self.table("rejected_responses", schema, keys=["response_id"], dated_by=["fetched_at"])
 
     @property
     def mart(self) -> StoredTable:
-        return self.table("daily_mart", keys=[*ARTICLE_SIZE, "day"])
+        return self.table("daily_mart", keys=[*ARTICLE_SIZE, "day"], dated_by=["day"])
 
     @property
     def series(self) -> CsvTable:
@@ -105,5 +105,4 @@ def series_table(spark: SparkSession, path: str) -> CsvTable:
 
 def read_series(spark: SparkSession, path: str) -> DataFrame:
     """The daily series that were saved at ``path``, or those in plain CSV files with the same header."""
-    table = series_table(spark, path)
-    return table.read() if table.exists() else read_csv(spark, SERIES_SCHEMA, [path])
+    return read_csv(spark, SERIES_SCHEMA, [path])

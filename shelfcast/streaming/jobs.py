@@ -5,8 +5,6 @@ Results depend neither on how the input is cut into batches, nor on its order, n
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from shelfcast.feeds import SALES
@@ -18,7 +16,7 @@ from shelfcast.operators.stock import SHELF, current_stock
 from shelfcast.period import Period, day_literal
 from shelfcast.plans.ingest import append_daily
 from shelfcast.runtime import checkpoint
-from shelfcast.sources.stored import Load, StoredTable, stored_day, stored_on
+from shelfcast.sources.stored import Load, StoredTable, on_days_of, stored_day
 from shelfcast.sources.warehouse import Warehouse
 from shelfcast.streaming.runner import run_available
 
@@ -43,7 +41,7 @@ def merge_sales(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
 
     def store(batch: DataFrame, load: Load) -> None:
         if history.exists():
-            rivals = likely_repeats(batch, history.read(_on_days_of(batch, SALES.times)))
+            rivals = likely_repeats(batch, history.read(on_days_of(batch, SALES.times)))
             history.append(unseen_rows(batch, rivals), load)
         else:
             history.append(batch.distinct(), load)
@@ -55,14 +53,14 @@ def merge_sales(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
 def total_subject_days(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
     """Keep ``subject_day_totals``: lines, units, returns and payout per subject and day."""
     totals = daily.subject_totals(sales)
-    table = warehouse.table("subject_day_totals", totals.schema.toDDL(), keys=["subject", "day"])
+    table = warehouse.table("subject_day_totals", totals.schema.toDDL(), keys=["subject", "day"], dated_by=["day"])
     return _keep_updated(table, totals, _progress(warehouse, "subject_day_totals"))
 
 
 def track_stock(warehouse: Warehouse, stock: DataFrame) -> DataFrame:
     """Keep ``current_stock``: the latest snapshot of every barcode and warehouse."""
     latest = current_stock(stock)
-    table = warehouse.table("current_stock", latest.schema.toDDL(), keys=SHELF)
+    table = warehouse.table("current_stock", latest.schema.toDDL(), keys=SHELF, dated_by=["lastchangedate"])
     return _keep_updated(table, latest, _progress(warehouse, "current_stock"))
 
 
@@ -73,7 +71,7 @@ def monitor_forecasts(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
     """
     version = warehouse.forecasts.version()
     forecasts = warehouse.forecasts.read(version=version)
-    table = warehouse.table("forecast_verdicts", keys=monitoring.FORECAST_DAY)
+    table = warehouse.table("forecast_verdicts", keys=monitoring.FORECAST_DAY, dated_by=["day"])
     table.replace(monitoring.opening_verdicts(forecasts), Load("forecasts", version.number))
     first, last = forecasts.selectExpr("min(day)", "max(day)").first()
     if not first:
@@ -91,7 +89,7 @@ def match_orders(warehouse: Warehouse, orders: DataFrame, sales: DataFrame) -> D
     arrivals = order_events(orders, sales)
     events = warehouse.table("order_events", arrivals.schema.toDDL(), dated_by=["at"])
     schema = "odid bigint, ordered_at timestamp_ntz, sold_at timestamp_ntz, wait_seconds bigint"
-    matches = warehouse.table("order_matches", schema, keys=["odid", "ordered_at"])
+    matches = warehouse.table("order_matches", schema, keys=["odid", "ordered_at"], dated_by=["ordered_at"])
 
     def store(batch: DataFrame, load: Load) -> None:
         (earliest,) = batch.selectExpr("date(min(at))").first()
@@ -120,12 +118,5 @@ def _keep_updated(table: StoredTable, aggregated: DataFrame, progress: str) -> D
     return table.read()
 
 
-def _on_days_of(batch: DataFrame, columns: Sequence[str]) -> str:
-    """A filter for the stored rows whose day, in each of ``columns``, occurs in ``batch``."""
-    # A set skips nulls, but not structs that hold them.
-    found = batch.selectExpr(*(f"collect_set(struct(date({name}) AS day)).day AS {name}" for name in columns)).first()
-    return " AND ".join(stored_on(name, found[name]) for name in columns)
-
-
 def _progress(warehouse: Warehouse, name: str) -> str:
     return warehouse.path(f"_progress/{name}")

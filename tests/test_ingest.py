@@ -1,8 +1,10 @@
 """Loading made-up responses, some of them deliberately corrupted, into a warehouse."""
 
 import logging
+from datetime import date
 from pathlib import Path
 
+import duckdb
 import pytest
 
 from shelfcast.feeds import EVENT_FEEDS, ORDERS, SALES, SETTLEMENT, STOCK, SUPPLIES
@@ -12,7 +14,7 @@ from shelfcast.plans.current import CurrentState
 from shelfcast.plans.ingest import append_daily, audited, backfill, validate
 from shelfcast.runtime import JobsFailedError
 from shelfcast.sources.inputs import Inputs
-from shelfcast.sources.stored import Load
+from shelfcast.sources.stored import Load, stored_on
 from shelfcast.sources.warehouse import Warehouse
 from tests.support.compare import assert_same, rows_of
 from tests.support.faults import stopping_at
@@ -63,6 +65,24 @@ def test_a_merged_history_only_gains_rows_until_an_append_may_have_added_repeats
     assert merge(4) == ([None, 1, 2, 3, 4], 1)
 
 
+def test_a_merge_rewrites_only_the_months_appended_to_and_keeps_their_tags(spark, warehouse):
+    def landed(job, *months):
+        records = ({"date": f"2021-{month:02}-05T10:00:00", "quantity": month} for month in months)
+        return responses(spark, ("sales", job, body(SALES, *records)), first_id=7)
+
+    table = warehouse.history_table(SALES, tagged=True)
+    backfill(warehouse, landed("backfill", 1, 2, 3)).raise_failures()
+    january, february, _ = table.version().folders
+    append_daily(warehouse, landed("daily", 3, 3, 4), tagged=True).raise_failures()
+    backfill(warehouse, landed("backfill", 1, 2, 3, 4, 5)).raise_failures()
+    assert table.version().folders[:2] == [january, february] and len(table.version().folders) == 5
+    assert rows_of(table.read(), "quantity", "response_id") == [(1, None), (2, None), (3, 7), (4, 7), (5, None)]
+
+    one_day = table.read(stored_on("date", [date(2021, 3, 5)]))
+    assert len(one_day.collect()) == 1
+    assert one_day._jdf.queryExecution().executedPlan().collectLeaves().head().longMetric("numFiles").value() == 1
+
+
 def test_a_missing_history_counts_as_empty(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"), Inputs(spark, str(tmp_path / "nowhere")))
     backfill(warehouse, fetched(spark, "backfill")).raise_failures()
@@ -132,6 +152,10 @@ def test_a_backup_supersedes_the_last_and_a_failing_table_stops_no_other(spark,
     seeded.history_table(ORDERS).replace(frame(spark, ORDERS, [{"quantity": 5}]))
     Path(seeded.seed.folder, "sale_history.parquet").write_text("not Parquet")
     assert list(exports.back_up(seeded, folder)) == [SALES.table]
+    for feed, expected in [(SALES, [1, 1]), (ORDERS, [5]), (STOCK, [1, 1])]:
+        for files in ("*.csv", "**/*.csv"):
+            plain = duckdb.sql(f"SELECT quantity FROM read_csv('{folder}/raw_{feed.table}/{files}', header = true)")
+            assert [quantity for (quantity,) in plain.fetchall()] == expected
 
     restored = Warehouse(spark, str(tmp_path / "restored"))
     assert exports.restore(restored, folder) == {}

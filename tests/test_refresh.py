@@ -36,8 +36,9 @@ def test_a_run_that_is_stopped_at_every_stage_resumes_and_repeats_none(warehouse
         with stopping_at(table), pytest.raises((StoppedError, JobsFailedError)):
             refresh()
     assert_same(refresh(), expected)
-    stages = [warehouse.history_table(SALES), warehouse.mart, warehouse.series, warehouse.models.table(RUN_DATE)]
-    assert [table.version().number for table in [*stages, warehouse.forecasts]] == [1] * 5
+    versioned = [warehouse.history_table(SALES), warehouse.mart, warehouse.forecasts]
+    assert [table.version().number for table in versioned] == [1] * 3
+    assert not list(Path(warehouse.root).rglob("_superseded"))
 
 
 def test_without_training_the_latest_saved_models_forecast(warehouse, refresh):
@@ -45,7 +46,7 @@ def test_without_training_the_latest_saved_models_forecast(warehouse, refresh):
         refresh(train=False)
     refresh()
     assert rows_of(refresh(train=False, horizon=3), "forecast_days") == [(3,)]
-    assert warehouse.models.table(RUN_DATE).version().number == 1
+    assert not warehouse.models.table(RUN_DATE).unused_folders()
     assert rows_of(refresh(), "forecast_days") == [(30,)]
 
 
@@ -53,4 +54,4 @@ def test_the_next_days_run_patches_the_mart_and_equals_a_first_run(warehouse, re
     expected = refresh(store=False).toArrow()
     refresh(days=30)
     assert_same(refresh(), expected)
-    assert len(warehouse.mart.version().patches) == 1
+    assert warehouse.mart.version().origin == len(warehouse.mart.version().patches) == 1

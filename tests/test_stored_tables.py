@@ -82,14 +82,31 @@ def test_upserts_replace_and_clear_whole_keys_before_and_after_compaction(wareho
     assert rows_of(table.read()) == [*expected, ("d", 9)]
 
 
-def test_appends_can_be_told_from_other_changes(warehouse, pairs):
+def test_many_upserts_never_rewrite_a_month_that_they_do_not_touch(spark, warehouse):
+    table = warehouse.table("totals", "key int, day date", keys=["key"], dated_by=["day"])
+    table.upsert(spark.range(4).selectExpr("int(id) AS key", "add_months(DATE '2021-01-15', int(id)) AS day"))
+    january, _, _, april = table.version().folders
+    for day in range(1, 21):
+        table.upsert(spark.sql(f"SELECT 1 AS key, DATE '2021-03-{day}' AS day"))
+    assert {january, april} < set(table.version().folders) and len(table.version().patches) == 3
+    days = rows_of(table.read().selectExpr("key", "month(day)", "day(day)"))
+    assert days == [(0, 1, 15), (1, 3, 20), (2, 3, 15), (3, 4, 15)]
+    assert {name.rpartition("/")[2] for name in table.unused_folders() if "month" in name} == {
+        "_day_month=202102",
+        "_day_month=202103",
+    }
+
+
+def test_what_was_written_since_a_version_is_known_unless_the_table_was_replaced(warehouse, pairs):
     table = warehouse.table("log")
     table.append(pairs(("a", 1)))
     first = table.version()
     table.append(pairs(("b", 2)))
-    assert rows_of(table.appended_between(first, table.version())) == [("b", 2)]
+    assert list(map(rows_of, table.split_at(first, table.version()))) == [[("a", 1)], [("b", 2)]]
     table.compact()
-    assert table.appended_between(first, table.version()) is None
+    assert list(map(rows_of, table.split_at(first, table.version()))) == [[], [("a", 1), ("b", 2)]]
+    table.replace(pairs(("b", 2)))
+    assert table.split_at(first, table.version()) is None
 
 
 @pytest.mark.parametrize("column", SALES.times)
@@ -117,11 +134,18 @@ def test_csv_gives_back_every_value(spark, tmp_path):
     rows = awkward_tables()[SALES.table] + [{"brand": text, "gnumber": text} for text in texts]
     rows += [{"date": "0001-01-01", "lastchangedate": "9999-12-31 23:59:59.999999", "spp": 0.1 + 0.2}]
     sales = frame(spark, SALES, rows).selectExpr("brand", "* EXCEPT (brand)")
-    table = CsvTable(spark, str(tmp_path))
+    table = CsvTable(spark, str(tmp_path / "sales"), sales.schema.toDDL())
     table.replace(sales)
     assert_same(table.read(), sales)
 
 
+def test_a_folder_of_other_files_is_never_moved_for_a_plain_table(spark, tmp_path, pairs):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(ValueError, match="other files"):
+        CsvTable(spark, str(tmp_path), SCHEMA).replace(pairs(("a", 1)))
+    assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
+
+
 def test_series_can_be_read_from_a_plain_csv_file_with_the_right_header(spark, tmp_path):
     path = Path(tmp_path, "series.csv")
     path.write_text("subject,day,sum_sales\nrugs,2021-01-01,3\n")
