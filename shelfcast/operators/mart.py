@@ -2,30 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.feeds import (
-    ARTICLE_SIZE,
-    BARCODED_ITEM,
-    EVENT_FEEDS,
-    ORDERS,
-    PRODUCT,
-    SALES,
-    STOCK,
-    SUPPLIES,
-    Feed,
-    Histories,
-)
+from shelfcast.feeds import ARTICLE_SIZE, BARCODED_ITEM, ORDERS, PRODUCT, SALES, STOCK, Feed, Histories
 from shelfcast.functions.columns import named
 from shelfcast.functions.frames import join_null_safe, side_by_side, union_all
+from shelfcast.functions.measures import UNITS_SOLD
 from shelfcast.operators import daily
-from shelfcast.operators.products import product_dimension
 from shelfcast.period import Period
-from shelfcast.runtime import deal_out
+from shelfcast.runtime import deal_out, stage, task_count
 
 # A mart row depends only on the records of its cell and on the products of the cell's article and size.
 CELL = [*ARTICLE_SIZE, "day"]
@@ -40,6 +30,16 @@ MEASURES = [
     *daily.STOCK_MEANS,
 ]
 _LEFT_NULL = {*daily.SALES_MEANS, "sum_q_supplies"}
+_PER_PRODUCT = {
+    SALES: {**daily.SALES_MEANS, **daily.SALES_UNITS, **daily.SALES_VALUES},
+    ORDERS: {"sum_q_purchased": UNITS_SOLD},
+    STOCK: daily.STOCK_PARTS,
+}
+
+# A cell's rows grow with the fifth power of its products, so a lane takes only about this many of those.
+_PRODUCTS_PER_LANE = 2
+# Lanes are hashed to tasks, and with this many to a task, more would reach hardly any other.
+_LANES_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -66,15 +66,18 @@ def daily_mart(
 ) -> DataFrame:
     """One row per product, active day of ``period`` and combination of the daily totals that match them.
 
-    Products are paired only with days that have records, never with the whole calendar, and every feed is
-    totalled before it is matched, so a best seller arrives there as one row a day. Pass ``products`` when
+    Each history is scanned once and totalled before it is matched, so a best seller arrives there as one row a day.
+    Products are paired only with days that have records, never with the whole calendar. Pass ``products`` when
     ``histories`` holds only some cells' records and so does not describe them all.
     """
-    products = product_dimension(histories) if products is None else products
-    if not rules.real_deliveries:
-        histories = histories._replace(supplies=histories.stock)
-    records = _within(histories, period)
-    rows = _match_whole_keys(records, products) if rules.whole_key else _match_cells(records, products, rules)
+    totals = _Totals.of(histories, period)
+    if rules.real_deliveries:
+        supplies = stage(daily.daily_supplies(histories.supplies).where(period.contains("day")))
+    else:
+        supplies = totals.stock.selectExpr(*BARCODED_ITEM, "day", "sum_quantity_storage AS sum_q_supplies")
+    days = Histories(totals.sales, totals.orders, totals.stock, supplies)
+    products = totals.products if products is None else products
+    rows = _match_whole_keys(days, products) if rules.whole_key else _match_cells(days, products, rules)
 
     # Money is only ever non-zero together with units, so it needs no test of its own.
     activity = [*daily.SALES_UNITS, "sum_q_supplies", *daily.STOCK_SUMS]
@@ -103,13 +106,14 @@ def classic_subject_days(histories: Histories, period: Period) -> DataFrame:
     which sales, stock and supply are all idle. Counting the combinations gives the same figures as listing
     them, at a cost that stays linear however many barcodes share an article and size.
     """
+    totals = _Totals.of(histories, period, [*daily.SALES_UNITS, "avg_forpay", "sum_q_purchased", *daily.STOCK_SUMS])
     counted = union_all(
         [
-            daily.daily_sales(histories.sales).selectExpr(
+            totals.sales.selectExpr(
                 *CELL, "1 AS sales", f"{_idle(daily.SALES_UNITS)} AS idle_sales", "sum_sales", "avg_forpay"
             ),
-            daily.daily_orders(histories.orders).selectExpr(*CELL, "1 AS orders"),
-            daily.daily_stock(histories.stock).selectExpr(
+            totals.orders.selectExpr(*CELL, "1 AS orders"),
+            totals.stock.selectExpr(
                 *CELL,
                 "1 AS stocks",
                 f"{_idle(daily.STOCK_SUMS)} AS idle_stocks",
@@ -120,8 +124,7 @@ def classic_subject_days(histories: Histories, period: Period) -> DataFrame:
     # A side without totals joins as one idle row of nulls.
     counters = ["sales", "orders", "stocks", "idle_sales", "idle_stocks", "idle_supplies"]
     cells = (
-        counted.where(period.contains("day"))
-        .groupBy(*CELL)
+        counted.groupBy(*CELL)
         .agg(
             *named({counter: f"coalesce(sum({counter}), 1)" for counter in counters}),
             *named(units="coalesce(sum(sum_sales), 0)", payouts="sum(avg_forpay)", paid="count(avg_forpay)"),
@@ -133,7 +136,7 @@ def classic_subject_days(histories: Histories, period: Period) -> DataFrame:
         )
         .where("active_rows > 0")
     )
-    products = product_dimension(histories).groupBy(*ARTICLE_SIZE, "subject").agg(*named(products="count(*)"))
+    products = totals.products.groupBy(*ARTICLE_SIZE, "subject").agg(*named(products="count(*)"))
     return (
         cells.join(products, ARTICLE_SIZE)
         .groupBy("subject", "day")
@@ -179,37 +182,68 @@ def compare_by_day(before: DataFrame, after: DataFrame) -> DataFrame:
     return both.groupBy("day").agg(*named({figure: f"coalesce(sum({figure}), 0)" for figure in figures}))
 
 
-def _within(histories: Histories, period: Period) -> Histories:
-    dated = zip(histories, EVENT_FEEDS)
-    return Histories(*(rows.where(period.contains(f"date({feed.event_time})")) for rows, feed in dated))
+class _Totals(NamedTuple):
+    """Every product ever described, and the daily totals of a period: stock per barcoded item, the rest per product."""
+
+    products: DataFrame
+    sales: DataFrame
+    orders: DataFrame
+    stock: DataFrame
+
+    @classmethod
+    def of(cls, histories: Histories, period: Period, only: Collection[str] | None = None) -> _Totals:
+        """From one scan of each history, with all measures or ``only`` some. Other days' records add just products."""
+
+        def chosen(measures: dict[str, str]) -> dict[str, str]:
+            return {name: sql for name, sql in measures.items() if only is None or name in only}
 
+        def totalled(rows: DataFrame, feed: Feed) -> DataFrame:
+            day = f"date({feed.event_time})"
+            by_day = rows.groupBy(*PRODUCT, *named(day=f"if({period.contains(day)}, {day}, NULL)"))
+            return by_day.agg(*named(chosen(_PER_PRODUCT[feed]))).withColumn("feed", F.lit(feed.name))
 
-def _match_cells(records: Histories, products: DataFrame, rules: MartRules) -> DataFrame:
-    """Give each product every combination of the daily totals in the cells of its article and size."""
-    occupied = [cells_of(records.sales, SALES), cells_of(records.stock, STOCK)]
+        totals = stage(union_all(map(totalled, histories, _PER_PRODUCT)))
+        sales, orders, stock = (
+            totals.where(f"feed = '{feed.name}' AND day IS NOT NULL").select(*PRODUCT, "day", *chosen(measures))
+            for feed, measures in _PER_PRODUCT.items()
+        )
+        stock = stock.groupBy(*BARCODED_ITEM, "day").agg(*named(chosen(daily.STOCK_FROM_PARTS)))
+        return cls(totals.select(*PRODUCT).distinct(), sales, orders, stock)
+
+
+def _match_cells(days: Histories, products: DataFrame, rules: MartRules) -> DataFrame:
+    """Give each product every combination of the daily totals in the cells of its article and size.
+
+    The products of an article and size that has many are dealt into lanes, and each lane gets the cell's totals.
+    """
+    occupied = [days.sales, days.stock]
     if rules.order_only_days:
-        occupied.append(cells_of(records.orders, ORDERS))
+        occupied.append(days.orders)
     if rules.real_deliveries:
-        occupied.append(cells_of(records.supplies, SUPPLIES))
-    # Products join while the rows are still narrow. The four wide joins then share one partitioning. Its keys are
-    # in another order than the distinct's, or Spark would keep that one, sized for the narrow rows.
-    rows = deal_out(union_all(occupied).distinct().join(products, ARTICLE_SIZE), "day", *ARTICLE_SIZE)
+        occupied.append(days.supplies)
+    cells = union_all(totals.select(*CELL) for totals in occupied).distinct()
+    most_lanes = _LANES_PER_TASK * task_count(products.sparkSession)
+    count = f"int(least(ceil(count(*) / {_PRODUCTS_PER_LANE}), {most_lanes}))"
+    lanes = products.groupBy(*ARTICLE_SIZE).agg(*named(lanes=count)).where("lanes > 1")
+
+    def in_lanes(rows: DataFrame, lane: str) -> DataFrame:
+        return rows.join(lanes, ARTICLE_SIZE, "left").withColumn("lane", F.expr(lane)).drop("lanes")
+
+    # Products join while the rows are still narrow. The four wide joins then share one partitioning.
+    laned = in_lanes(products, f"pmod(hash({', '.join(PRODUCT)}), nvl(lanes, 1))")
+    rows = deal_out(cells.join(laned, ARTICLE_SIZE), *CELL, "lane")
     description = [column for column in PRODUCT if column not in CELL]
-    for totals in (
-        daily.daily_supplies(records.supplies),
-        daily.daily_orders(records.orders),
-        daily.daily_stock(records.stock),
-        daily.daily_sales(records.sales),
-    ):
-        rows = rows.join(totals.drop(*description), CELL, "left")
+    for totals in (days.supplies, days.orders, days.stock, days.sales):
+        for_each_lane = in_lanes(totals.drop(*description), "explode(sequence(0, nvl(lanes, 1) - 1))")
+        rows = rows.join(for_each_lane, [*CELL, "lane"], "left")
     return rows
 
 
-def _match_whole_keys(records: Histories, products: DataFrame) -> DataFrame:
+def _match_whole_keys(days: Histories, products: DataFrame) -> DataFrame:
     """Give each product its own sales and orders, and the stock and deliveries of its barcoded item."""
-    per_item = [daily.daily_stock(records.stock), daily.daily_supplies(records.supplies)]
-    held = join_null_safe(side_by_side(per_item, [*BARCODED_ITEM, "day"]), products, BARCODED_ITEM, "inner")
-    return side_by_side([daily.daily_sales(records.sales), daily.daily_orders(records.orders), held], [*PRODUCT, "day"])
+    per_item = side_by_side([days.stock, days.supplies], [*BARCODED_ITEM, "day"])
+    held = join_null_safe(per_item, products, BARCODED_ITEM, "inner")
+    return side_by_side([days.sales, days.orders, held], [*PRODUCT, "day"])
 
 
 def _any_non_zero(columns: Iterable[str]) -> str:

@@ -1,19 +1,23 @@
 """What keeps the jobs working on large and lopsided data, checked on the plans that Spark really runs."""
 
 import re
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast.feeds import SALES
 from shelfcast.functions.frames import with_group_totals
-from shelfcast.operators.mart import daily_mart
+from shelfcast.operators.mart import classic_subject_days, daily_mart
 from shelfcast.operators.responses import check_responses, feed_records
+from shelfcast.operators.sketches import dominant_values
 from shelfcast.plans.forecasting import article_models
 from shelfcast.queries import explore, mart, products, profiling, revenue, stock
 from shelfcast.queries.defaults import PERIOD
+from shelfcast.runtime import stage
 from shelfcast.sources.inputs import Inputs
 from tests.support.awkward import awkward_tables
-from tests.support.tables import write_tables
+from tests.support.tables import histories, write_tables
 
 
 @pytest.fixture
@@ -47,9 +51,9 @@ def test_a_group_with_a_third_of_the_rows_is_split_over_tasks(at_scale):
 def test_steps_that_outweigh_their_input_get_every_core(spark, data_dir):
     session, cores = spark.newSession(), spark.sparkContext.defaultParallelism
     session.conf.set("spark.sql.shuffle.partitions", cores)
-    histories = Inputs(session, data_dir).histories()
+    records = Inputs(session, data_dir).histories()
     calendar = products.product_calendar(session, data_dir)
-    for rows in (article_models(histories.sales, PERIOD), daily_mart(histories, PERIOD), calendar):
+    for rows in (article_models(records.sales, PERIOD), daily_mart(records, PERIOD), calendar):
         assert rows.rdd.getNumPartitions() == cores
 
 
@@ -59,11 +63,39 @@ def test_the_marts_wide_rows_are_never_shuffled(at_scale, data_dir):
     assert plan.partition("Exchange")[0].count("SortMergeJoin") == 4
 
 
-def test_many_responses_are_parsed_once_without_a_shuffle_or_python(spark):
-    many = spark.range(999, numPartitions=999).selectExpr("string(id) AS feed", "string(id) AS body")
-    plan = plan_of(feed_records(check_responses(many), SALES))
-    assert plan.count("from_json(") == 1
-    assert not re.search("Exchange|Python|Arrow", plan)
+@pytest.mark.parametrize("operator", [daily_mart, classic_subject_days])
+def test_each_history_is_scanned_once(at_scale, data_dir, operator):
+    with patch("shelfcast.operators.mart.stage", wraps=stage) as staged:
+        result = operator(Inputs(at_scale, data_dir).histories(), PERIOD)
+    at_scale.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    plans = " ".join(plan_of(rows) for rows in [result, *(call.args[0] for call in staged.call_args_list)])
+    assert sorted(re.findall(r"(\w+)_history.parquet", plans)) == ["order", "sale", "stock"]
+
+
+def test_a_cell_with_many_barcodes_is_multiplied_out_in_several_tasks(spark):
+    cell = {"supplierarticle": "", "techsize": "0", "date": "2021-05-05", "lastchangedate": "2021-05-05", "quantity": 1}
+    lines = [{**cell, "barcode": str(number)} for number in range(15)]
+    rows = daily_mart(histories(spark, sales=lines, orders=lines, stock=lines), PERIOD)
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 15**5 and len(sizes) >= min(3, spark.sparkContext.defaultParallelism)
+
+
+@pytest.mark.parametrize("size", [1, 999])
+def test_responses_are_dealt_out_and_parsed_once_without_python_at_any_size(spark, size):
+    landed = spark.range(size, numPartitions=size).selectExpr("string(id) AS feed", "string(id) AS body")
+    plan = plan_of(feed_records(check_responses(landed), SALES))
+    assert plan.count("from_json(") == plan.count("Exchange") == 1
+    assert not re.search("Python|Arrow", plan)
+
+
+def test_frequent_values_are_merged_by_value_and_stay_within_their_bound(at_scale):
+    value = "CASE WHEN id % 100 = 0 THEN 'everywhere' WHEN id < 5000 THEN 'early' WHEN id % 250 = 1 THEN 'rare' END"
+    rows = at_scale.range(400_000, numPartitions=40).selectExpr(f"nvl({value}, string(id)) AS value")
+    with patch("shelfcast.operators.sketches.stage", wraps=stage) as staged:
+        frequent = dominant_values(rows, ["value"])
+    assert "SinglePartition" not in plan_of(frequent) + plan_of(staged.call_args.args[0])
+    found = {row.column_value: row.approx_rows for row in frequent.collect()}
+    assert found == pytest.approx({"everywhere": 4000, "early": 4950}, abs=1000)
 
 
 @pytest.mark.parametrize(
