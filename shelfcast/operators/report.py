@@ -1,4 +1,4 @@
-"""A profile of any flat table, with the statistics chosen by what each column turns out to hold."""
+"""A profile of any flat table, with every statistic that each column's type supports."""
 
 from __future__ import annotations
 
@@ -17,16 +17,12 @@ from shelfcast.runtime import checkpoint, stage
 MAX_NUMERIC_CODES = 10
 # Whole numbers that all have at least this many digits name things rather than count them.
 MIN_IDENTIFIER_DIGITS = 7
-# Text is categorical if each value fills at least this many rows on average.
-MIN_ROWS_PER_CATEGORY = 20
-
-# The figures that one pass over the value counts gives: for every column, and by the column's kind.
-_COMMON_FIGURES = ["n_rows", "n_null", "n_distinct", "null_share"]
-_FIGURES_BY_KIND = {
-    "categorical": ["n_empty", "entropy"],
-    "text": ["n_empty", "min_length", "mean_length", "max_length"],
-    "identifier": ["min_length", "max_length"],
-}
+# Text with at most this many distinct values is categorical.
+MAX_CATEGORIES = 200
+
+# The figures that one pass over the value counts gives: for every column, and for text.
+_COMMON_FIGURES = ["n_rows", "n_null", "n_distinct", "null_share", "entropy"]
+_TEXT_FIGURES = ["n_empty", "min_length", "mean_length", "max_length"]
 _FILLED = "FILTER (WHERE value IS NOT NULL)"
 _AGGREGATES = {
     "entropy": f"greatest(ln(sum(n_rows) {_FILLED}) - sum(n_rows * ln(n_rows)) {_FILLED} / sum(n_rows) {_FILLED}, 0)",
@@ -41,13 +37,9 @@ _AGGREGATES = {
 def profile_report(rows: DataFrame, *, places: int = 10, bins: int = 10, with_associations: bool = False) -> DataFrame:
     """One row per ``column_name``, ``statistic`` and ``place``, with its ``kind``, a ``label`` and a ``value``.
 
-    Every column gets its row, null and distinct counts. Beyond those, by kind:
-
-    - numeric: range, quantiles, moments and a histogram;
-    - categorical: entropy and the most frequent values;
-    - text and identifier: lengths and the most frequent values;
-    - temporal: the earliest and latest value;
-    - empty, which has only nulls: nothing.
+    Every column gets its row, null and distinct counts, its entropy and its most frequent values. By type, numbers also
+    get their range, quantiles, moments and a histogram, text its lengths, and times the earliest and latest value.
+    The kind (numeric, categorical, identifier, text, temporal or empty) is a label, and withholds none of these.
 
     The table is scanned once. ``with_associations`` adds three scans, which relate each numeric and categorical
     column to the others, strongest first.
@@ -61,25 +53,23 @@ def profile_report(rows: DataFrame, *, places: int = 10, bins: int = 10, with_as
     def columns_of(*wanted: str) -> list[str]:
         return [name for name in rows.columns if kinds[name] in wanted]
 
-    def counts_of(*wanted: str) -> DataFrame:
-        return counts.where(profile.among(columns_of(*wanted)))
-
     parts = [
-        _figures(overview),
+        _figures(overview, profile.text_columns(rows)),
         overview.where("kind = 'temporal'").selectExpr(
             "column_name", "stack(2, 'earliest', string(earliest), 'latest', string(latest)) AS (statistic, label)"
         ),
-        profile.most_frequent(counts_of("categorical", "text", "identifier"), places).selectExpr(
+        profile.most_frequent(counts, places).selectExpr(
             "column_name", "'frequent_value' AS statistic", "place", "column_value AS label", "n_rows AS value"
         ),
     ]
-    if numeric := columns_of("numeric"):
-        numbers = counts_of("numeric").withColumn("value", F.expr("try_cast(value AS double)"))
+    if numeric := profile.numeric_columns(rows):
+        numbers = counts.where(profile.among(numeric)).withColumn("value", F.expr("try_cast(value AS double)"))
         numbers = numbers.withColumn("value", F.expr(finite("value")))
         spread = profile.distribution(numbers, numeric).unpivot("column_name", None, "statistic", "value")
         parts += [spread.where("value IS NOT NULL"), _histogram(numbers, bins)]
     if with_associations:
-        parts += _associations(rows, columns_of("categorical"), numeric)
+        measures = [name for name in columns_of("numeric", "categorical") if name in numeric]
+        parts += _associations(rows, columns_of("categorical"), measures)
     kind_of = f"map_from_arrays({text_array(kinds)}, {text_array(kinds.values())})"
     return union_all(parts).selectExpr(
         "column_name",
@@ -101,18 +91,16 @@ def _kind(rows: DataFrame, temporal: str) -> str:
              WHEN {profile.among(named_id)} THEN 'identifier'
              WHEN {profile.among(whole)} AND min_length >= {MIN_IDENTIFIER_DIGITS} THEN 'identifier'
              WHEN {profile.among(profile.numeric_columns(rows))} THEN 'numeric'
-             WHEN n_distinct * {MIN_ROWS_PER_CATEGORY} <= n_rows - n_null THEN 'categorical'
+             WHEN n_distinct <= {MAX_CATEGORIES} THEN 'categorical'
              ELSE 'text' END
     """
 
 
-def _figures(overview: DataFrame) -> DataFrame:
-    """The overview's figures that suit each column's kind, one per row."""
-    figures = dict.fromkeys([*_COMMON_FIGURES, *(name for names in _FIGURES_BY_KIND.values() for name in names)])
-    by_kind = " ".join(f"WHEN '{kind}' THEN {text_array(names)}" for kind, names in _FIGURES_BY_KIND.items())
-    suited = f"concat({text_array(_COMMON_FIGURES)}, CASE kind {by_kind} ELSE array() END)"
-    listed = overview.unpivot(["column_name", "kind"], list(figures), "statistic", "value")
-    return listed.where(f"value IS NOT NULL AND array_contains({suited}, statistic)").drop("kind")
+def _figures(overview: DataFrame, text_columns: Sequence[str]) -> DataFrame:
+    """The overview's figures that suit each column's type, one per row."""
+    listed = overview.unpivot("column_name", [*_COMMON_FIGURES, *_TEXT_FIGURES], "statistic", "value")
+    suited = f"{profile.among(text_columns)} OR array_contains({text_array(_COMMON_FIGURES)}, statistic)"
+    return listed.where(f"value IS NOT NULL AND ({suited})")
 
 
 def _histogram(numbers: DataFrame, bins: int) -> DataFrame:
@@ -133,7 +121,7 @@ def _associations(rows: DataFrame, categorical: Sequence[str], numeric: Sequence
     if len(categorical) > 1:
         found["uncertainty"] = associations.uncertainty_coefficients(rows, categorical).drop("target_entropy")
     if numeric and categorical:
-        ratios = associations.correlation_ratios(rows, categorical, numeric)
+        ratios = associations.correlation_ratios(rows, categorical, numeric).where("numeric_column != category_column")
         found["correlation_ratio"] = ratios.select("numeric_column", "category_column", "ratio")
     place = "row_number() OVER (PARTITION BY column_name ORDER BY abs(value) DESC, label) AS place"
     return [

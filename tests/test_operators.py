@@ -154,4 +154,9 @@ def test_the_profile_works_out_each_columns_kind_and_statistics(spark):
     assert report.label["day", "earliest", 1] == "2021-01-01 00:00:00"
     assert report.label["units", "correlation", 1] == "net. price"
     assert report.value["code", "uncertainty", 1] == 1
-    assert ("line_id", "mean", 1) not in report.index and ("remark", "entropy", 1) not in report.index
+    assert (report.value["code", "mean", 1], report.value["line_id", "mean", 1]) == (1, 299.5)
+
+    def statistics(some):
+        return set(rows_of(profile_report(some), "column_name", "statistic"))
+
+    assert statistics(rows.where("line_id < 40")) == statistics(rows)
