@@ -13,9 +13,10 @@ from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast import queries
-from shelfcast.feeds import BACKFILL_JOB, DAILY_JOB, FEED_BY_NAME, ORDERS, RESPONSE_SCHEMA, SALES, STOCK
+from shelfcast.feeds import BACKFILL_JOB, DAILY_JOB, FEED_BY_NAME, ORDERS, RESPONSE_SCHEMA, SALES, SETTLEMENT, STOCK
 from shelfcast.functions.order_search import Stepwise
 from shelfcast.operators import dashboards
 from shelfcast.operators.forecasts import HORIZON_DAYS
@@ -24,9 +25,10 @@ from shelfcast.operators.labels import SHORT_LABEL_LENGTH
 from shelfcast.operators.mart import MartRules, subject_days
 from shelfcast.operators.models import model_overview
 from shelfcast.operators.report import profile_report
+from shelfcast.operators.responses import outage_report
 from shelfcast.operators.series import of_subjects
 from shelfcast.period import HISTORY_START, Period
-from shelfcast.plans import database, exports, forecasting, ingest
+from shelfcast.plans import database, exports, fetching, forecasting, ingest
 from shelfcast.plans.current import CurrentState
 from shelfcast.plans.mart import build_mart, refresh_mart
 from shelfcast.plans.refresh import full_refresh
@@ -80,13 +82,16 @@ _ARGUMENTS = {
     "--wide": {"nargs": "+", "metavar": "SUBJECT", "help": "give the wide table of these subjects too"},
     "--urls": {"required": True, "type": Path, "help": "a JSON file with a URL template per feed"},
     "--wait": {"type": float, "default": 1.0, "help": "seconds between calls; by default %(default)s"},
+    "--retries": {"type": int, "default": service.RETRIES, "help": "after an empty answer; by default %(default)s"},
+    "--request-days": {"type": int, "default": 7, "help": "per request, where the URL takes {date_to}; by default 7"},
+    "--page-limit": {"type": int, "default": service.PAGE_LIMIT, "help": "lines per page; by default %(default)s"},
     "--load-name": {"help": "a name for this load; repeating a named load adds nothing"},
     "--backup": {"required": True, "help": "the folder of CSV backups"},
     "--labels": {"required": True, "help": "a Parquet table or JSON file of field names and labels"},
     "--long-labels": {**_OFF, "help": f"also use labels of more than {SHORT_LABEL_LENGTH} characters"},
     "--database": {"required": True, "type": Path, "help": "a JSON file with kind, name, host, port, user, password"},
     "--table": {"help": "the database table; by default the stored table's name"},
-    "--split-on": {"help": "an integer column by which to read in parallel"},
+    "--split-on": {"help": "an integer column by which to read in parallel; by default the article number"},
     "--landing": {"required": True, "nargs": "+", "help": "where files land; for order-matches, orders then sales"},
     "--files-per-batch": {"type": int, "help": "by default all that have landed"},
     "--associations": {**_OFF, "help": "also relate the columns to each other"},
@@ -104,6 +109,7 @@ _ARGUMENTS = {
 }
 _WAREHOUSE = ("--warehouse", "--seed")
 _MART_RULES = ("--first-day", "--whole-key", "--real-deliveries", "--order-only-days")
+_SERVICE = ("--urls", "--responses", "--first-day", "--request-days", "--page-limit")
 _SEARCH = ("--season", "--max-order")
 
 _commands: dict[str, tuple[Command, Sequence[str]]] = {}
@@ -119,11 +125,16 @@ def main(argv: Sequence[str] | None = None) -> int:
     except (AnalysisException, JobsFailedError, MissingTableError, ValueError) as error:
         log.error("%s", error)
         return 1
-    if result is not None and args.output:
+    if result is not None:
+        _put_out(result, args)
+    return 0
+
+
+def _put_out(result: DataFrame, args: Namespace) -> None:
+    if args.output:
         result.write.parquet(args.output)
-    elif result is not None:
+    else:
         result.show(args.show, truncate=40)
-    return 0
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -145,12 +156,32 @@ def _command(name: str, *arguments: str) -> Callable[[Command], Command]:
     return register
 
 
-@_command("fetch", "job", "--urls", "--responses", "--run-date", "--first-day", "--wait")
+@_command("fetch", "job", *_SERVICE, "--run-date", "--wait", "--retries")
 def _fetch(spark: SparkSession, args: Namespace) -> None:
-    """Ask the marketplace's service for the five feeds and land its answers."""
-    requests = service.plan_requests(spark, args.job, args.run_date, args.first_day)
-    endpoint = service.UrlService(json.loads(args.urls.read_text()))
-    service.land(service.fetch(requests, endpoint, args.wait), args.responses)
+    """Ask the marketplace's service for the five feeds and land its answers. Fails if any request must be repeated."""
+    endpoint = _endpoint(args)
+    requests = service.plan_requests(
+        spark,
+        args.job,
+        args.run_date,
+        args.first_day,
+        ranged=endpoint.feeds_taking("date_to"),
+        days=args.request_days,
+        page_limit=args.page_limit if endpoint.feeds_taking("cursor") else None,
+    )
+    report = fetching.fetch_and_land(requests, endpoint, args.responses, args.wait, args.retries)
+    _put_out(outage_report(report.results).orderBy(F.expr("n_failed + n_rejected = 0"), "feed", "date_from"), args)
+    report.raise_failures()
+
+
+@_command("fetch-settlement", *_WAREHOUSE, *_SERVICE, "--last-day")
+def _fetch_settlement(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fetch a period's settlement report page by page, and replace the stored table once every page has arrived."""
+    endpoint, period = _endpoint(args), Period(args.first_day, args.last_day)
+    if any(SETTLEMENT.name not in endpoint.feeds_taking(name) for name in ("date_to", "cursor")):
+        raise ValueError("The settlement URL needs the placeholders {date_to} and {cursor}")
+    warehouse = _warehouse(spark, args)
+    return fetching.fetch_settlement(warehouse, endpoint, period, args.responses, args.page_limit, args.request_days)
 
 
 @_command("validate", *_WAREHOUSE, "--responses")
@@ -230,7 +261,11 @@ def _train(spark: SparkSession, args: Namespace) -> DataFrame:
 def _forecast(spark: SparkSession, args: Namespace) -> DataFrame:
     """Forecast from a saved model set and replace the stored forecasts."""
     warehouse = _warehouse(spark, args)
-    days = forecasting.make_forecasts(warehouse, warehouse.models.load(args.model_set), args.horizon, store=args.store)
+    models = warehouse.models.load(args.model_set)
+    days, failures = forecasting.make_forecasts(warehouse, models, args.horizon, store=args.store)
+    if not args.store:
+        for subject, error in failures.toLocalIterator():
+            print(f"No forecast for {subject!r}: {error}")
     if args.wide and args.store:
         return forecasting.store_wide_forecasts(warehouse, days, args.wide)
     return dashboards.wide_forecasts(days, args.wide) if args.wide else days
@@ -326,7 +361,7 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 
 @_command("compact", "feed", *_WAREHOUSE)
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite a history's appends as one folder, and print the folders that it no longer needs."""
+    """Rewrite the months of a history that several loads have added to, and print the folders no longer needed."""
     table = _warehouse(spark, args).history_table(FEED_BY_NAME[args.feed], tagged=True)
     table.compact()
     print(*table.unused_folders(), sep="\n")
@@ -342,6 +377,10 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, Inputs(spark, args.seed) if args.seed else None)
 
 
+def _endpoint(args: Namespace) -> service.UrlService:
+    return service.UrlService(json.loads(args.urls.read_text()))
+
+
 def _database(args: Namespace) -> Database:
     return Database(**json.loads(args.database.read_text()))
 

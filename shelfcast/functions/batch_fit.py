@@ -67,10 +67,8 @@ def _fit_together(changes: np.ndarray, search: Search) -> list[dict]:
 
 def _described(winner: Trial, series: np.ndarray, exact: bool) -> dict:
     model, changes, params = winner.model, series[None], winner.params[None]
-    if exact:
-        errors, misses = model.likeliest_errors(changes, params)[0], model.prediction_errors(changes, params)
-    else:
-        errors = misses = model.conditional_errors(changes, params)
+    errors = model.errors(changes, params, exact)
+    misses = model.prediction_errors(changes, params) if exact else errors
     (on_values,), (on_errors,) = model.lag_weights(params)
     return {
         **dict(zip(("p", "q", "sp", "sq"), model.order)),

@@ -10,11 +10,14 @@ from typing import ClassVar, NamedTuple
 
 import numpy as np
 
-from shelfcast.functions.arma import Arma, Order, least_squares
+from shelfcast.functions.arma import Arma, Fits, Order, least_squares
+
+# A change is a shock if it is more than this many times this quantile of its series' changes.
+_SHOCK_FACTOR, _SHOCK_QUANTILE = 3, 0.98
 
 
 class Trial(NamedTuple):
-    """One order fitted to one series. ``aic`` is None if the fit was rejected."""
+    """One order fitted to one series. ``aic`` is None if the fit was rejected, as one that did not converge is."""
 
     model: Arma
     params: np.ndarray
@@ -27,6 +30,10 @@ class Stepwise:
 
     ``exact`` fits by maximum likelihood, which estimates the errors before the first day. Without it they are
     taken as 0, which is quicker but makes a model of steady sales chase its last few days.
+
+    One shock, such as the start of a partly loaded week, can outweigh all other days of a dense series, and the model
+    would then repeat it every season. So shocks are cut down to size while coefficients are fitted and scored, and a
+    model that does worse on the real series than no model at all is rejected.
     """
 
     max_order: int = 5
@@ -46,7 +53,13 @@ class Stepwise:
     def _fit(self, order: Order, changes: np.ndarray, start: np.ndarray) -> list[Trial]:
         model = Arma(order, self.period)
         residuals = model.likelihood_residuals if self.exact else model.conditional_errors
-        return _scored(model, *least_squares(residuals, changes, start), days=changes.shape[1])
+        usual = np.quantile(np.abs(changes), _SHOCK_QUANTILE, axis=1, keepdims=True, method="higher")
+        limit = np.where(usual > 0, _SHOCK_FACTOR * usual, np.inf)
+        fits = least_squares(residuals, changes.clip(-limit, limit), start)
+        if any(order):
+            errors = model.errors(changes, fits.params, self.exact)
+            fits.loss[np.square(errors).sum(axis=1) > np.square(changes).sum(axis=1)] = np.inf
+        return _scored(model, fits, days=changes.shape[1])
 
     def _next_orders(self, trials: list[list[Trial]]) -> dict[Order, dict[int, np.ndarray]]:
         """The untried neighbours of each series' best model, with the params to start them from."""
@@ -81,9 +94,11 @@ class Airline:
         points = np.array(list(product(self.grid, repeat=2)))
         squares = [np.square(model.conditional_errors(changes, point[None])).sum(axis=1) for point in points]
         promising = np.argsort(squares, axis=0, kind="stable")[: self.starts].ravel()
-        params, loss = least_squares(model.conditional_errors, np.tile(changes, (self.starts, 1)), points[promising])
-        best = loss.reshape(self.starts, rows).argmin(axis=0) * rows + np.arange(rows)
-        return [[trial] for trial in _scored(model, params[best], loss[best], days)]
+        fits = least_squares(model.conditional_errors, np.tile(changes, (self.starts, 1)), points[promising])
+        best = fits.loss.reshape(self.starts, rows).argmin(axis=0) * rows + np.arange(rows)
+        if not fits.converged[best].all():
+            raise ArithmeticError("the fit did not converge")
+        return [[trial] for trial in _scored(model, Fits(*(values[best] for values in fits)), days)]
 
 
 Search = Stepwise | Airline
@@ -94,10 +109,10 @@ def best_trial(trials: list[Trial]) -> Trial:
     return min(trials, key=lambda trial: np.inf if trial.aic is None else trial.aic)
 
 
-def _scored(model: Arma, params: np.ndarray, loss: np.ndarray, days: int) -> list[Trial]:
+def _scored(model: Arma, fits: Fits, days: int) -> list[Trial]:
     def aic(squares: float) -> float | None:
         if sum(model.order) >= days or not 0 < squares < np.inf:
             return None
         return float(days * (np.log(2 * np.pi * squares / days) + 1) + 2 * (sum(model.order) + 1))
 
-    return [Trial(model, own, aic(squares)) for own, squares in zip(params, loss)]
+    return [Trial(model, own, aic(squares) if converged else None) for own, squares, converged in zip(*fits)]

@@ -85,8 +85,8 @@ def search_trace(models: DataFrame, key: str = "subject") -> DataFrame:
 
 
 def error_weight(lag: int) -> str:
-    """SQL for the weight that a model gives the error of ``lag`` days before."""
-    return f"coalesce(get(filter(error_weights, term -> term.lag = {lag}), 0).weight, 0)"
+    """SQL for the weight that a model gives the error of ``lag`` days before; null if there is no model."""
+    return total(f"filter(error_weights, term -> term.lag = {lag}).weight")
 
 
 def _screened(series: DataFrame, key: str, period: int) -> DataFrame:

@@ -48,6 +48,12 @@ def pack(daily: DataFrame, key: str = "subject", period: Period | None = None) -
     return compute_once(spanned, units=units).drop("_entries")
 
 
+def shared_span(daily: DataFrame, key: str = "subject") -> Period | None:
+    """The span that ``pack`` would give all the series, so that a few can be packed alone. None if there are none."""
+    first, last = daily.where(all_filled(key, "day")).selectExpr("min(day)", "max(day)").first()
+    return first and Period(first, last)
+
+
 def unpack(series: DataFrame, key: str = "subject") -> DataFrame:
     days = series.selectExpr(key, "first_day", "posexplode(units) AS (position, sum_sales)")
     return days.selectExpr(key, "first_day + position AS day", "sum_sales")

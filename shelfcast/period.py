@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 # The day from which a full fetch and the mart start unless told otherwise.
 HISTORY_START = date(2021, 1, 1)
@@ -24,6 +24,13 @@ class Period:
         """SQL that holds where the date expression ``day`` lies in the period."""
         return f"({day} >= {day_literal(self.first)} AND {day} <= {day_literal(self.last)})"
 
+    def cut(self, days: int) -> list[Period]:
+        """The period in consecutive parts of at most this many days."""
+        if days < 1:
+            raise ValueError(f"A part must last at least 1 day, not {days}")
+        firsts = (self.first + timedelta(offset) for offset in range(0, (self.last - self.first).days + 1, days))
+        return [Period(first, min(first + timedelta(days - 1), self.last)) for first in firsts]
+
     def days(self) -> str:
         """SQL for an array of every day in the period."""
         return f"sequence({day_literal(self.first)}, {day_literal(self.last)})"

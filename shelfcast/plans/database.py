@@ -13,7 +13,14 @@ from shelfcast.sources.warehouse import Warehouse
 def import_history(
     warehouse: Warehouse, feed: Feed, database: Database, table: str, split_on: str | None = None
 ) -> DataFrame:
-    """Make a database table the feed's stored history. ``split_on`` names an integer column to read it by."""
+    """Make a database table the feed's stored history.
+
+    It is read in parallel by ranges of the integer column ``split_on``, by default the marketplace's article number.
+    """
+    if split_on is None:
+        columns = database.read_table(warehouse.spark, table).dtypes
+        numbers = (name for name, sql_type in columns if sql_type.endswith("int"))
+        split_on = next((name for name in numbers if name.lower() in ("nmid", "nm_id")), None)
     history = warehouse.history_table(feed)
     history.replace(conform(database.read_table(warehouse.spark, table, split_on), feed))
     return history.read()

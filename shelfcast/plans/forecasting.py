@@ -5,11 +5,13 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.feeds import SALES
+from shelfcast.functions.columns import named
 from shelfcast.functions.order_search import Search, Stepwise
 from shelfcast.operators import daily, series
 from shelfcast.operators.dashboards import wide_forecasts
@@ -27,7 +29,15 @@ ARTICLE = "supplierarticle"
 # Articles are many, and sell too little to gain from higher orders or from the exact likelihood.
 ARTICLE_SEARCH = Stepwise(max_order=1, exact=False)
 
-_LINES_IN_LOG = 20
+# The log gives totals and this many examples. The whole lists are in the results.
+_EXAMPLES_IN_LOG = 5
+
+
+class Forecasts(NamedTuple):
+    """The forecast ``days``, and in ``failures`` every series that has none, with its ``error``."""
+
+    days: DataFrame
+    failures: DataFrame
 
 
 def save_series(
@@ -71,18 +81,18 @@ def make_forecasts(
     *,
     store: bool = True,
     load: Load | None = None,
-) -> DataFrame:
-    """Forecast from ``models``, by default the latest saved set, and if ``store``, replace the stored forecasts.
+) -> Forecasts:
+    """Forecast from ``models``, by default the latest saved set. A subject that cannot be forecast stops no other.
 
-    A subject that cannot be forecast is logged, kept in ``forecast_failures`` and skipped.
+    If ``store``, the results replace the stored ``forecasts`` and ``forecast_failures``.
     """
     paths = checkpoint(forecast_paths(warehouse.models.load() if models is None else models, horizon))
-    _set_failures_aside(paths, "subject", warehouse.table("forecast_failures") if store else None)
+    failures = _set_failures_aside(paths, "subject", warehouse.table("forecast_failures") if store else None)
     days = forecast_days(paths, "subject")
-    if not store:
-        return days
-    warehouse.forecasts.replace(days, load)
-    return warehouse.forecasts.read()
+    if store:
+        warehouse.forecasts.replace(days, load)
+        days = warehouse.forecasts.read()
+    return Forecasts(days, failures)
 
 
 def store_wide_forecasts(warehouse: Warehouse, forecasts: DataFrame, subjects: Sequence[str]) -> DataFrame:
@@ -109,21 +119,22 @@ def forecast_articles(
 
 
 def _log_fits(models: DataFrame) -> None:
-    """Log the subjects that got no model and then the slowest fits. The model set has all of them."""
-    by_concern = models.orderBy(F.col("error").isNull(), F.desc_nulls_first("fit_seconds"), "subject")
-    fits = by_concern.selectExpr("subject", "coalesce(error, status)", "fit_seconds")
-    for subject, outcome, seconds in fits.take(_LINES_IN_LOG):
-        if seconds is None:
-            log.warning("No model for %r: %s", subject, outcome)
+    """Log how many subjects have each status, and their fit time. The model set has each subject's own."""
+    figures = named(subjects="count(*)", seconds="sum(fit_seconds)", example="min(struct(subject, error))")
+    for status, subjects, seconds, example in sorted(models.groupBy("status").agg(*figures).collect()):
+        if status == "ok":
+            log.info("Fitted %d subjects in %.2f s", subjects, seconds)
         else:
-            log.info("Fitted %r in %.2f s", subject, seconds)
+            log.warning("No model for %d subjects, such as %r: %s", subjects, example.subject, example.error or status)
 
 
-def _set_failures_aside(paths: DataFrame, key: str, table: StoredTable | None) -> None:
-    """Log the first series that have no forecast, and make all of them the rows of ``table``."""
+def _set_failures_aside(paths: DataFrame, key: str, table: StoredTable | None) -> DataFrame:
+    """All series that have no forecast. Their number is logged, and they become the rows of ``table``."""
     failures = paths.where("error IS NOT NULL").select(key, "error")
-    first = failures.orderBy(key).take(_LINES_IN_LOG)
-    for name, error in first:
-        log.warning("No forecast for %r: %s", name, error)
-    if table and (first or table.exists()):
+    if total := failures.count():
+        log.warning("%d series have no forecast; the first of them follow", total)
+        for name, error in failures.orderBy(key).take(_EXAMPLES_IN_LOG):
+            log.warning("No forecast for %r: %s", name, error)
+    if table and (total or table.exists()):
         table.replace(failures)
+    return failures

@@ -87,7 +87,7 @@ def model_versions(spark: SparkSession, data_dir: str, runs: Sequence[TrainingRu
 
 def forecast_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the models, then load the latest set and store its 30-day forecasts with 95% bounds."""
-    return forecasting.make_forecasts(_trained(spark, data_dir))
+    return forecasting.make_forecasts(_trained(spark, data_dir)).days
 
 
 def forecast_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +125,7 @@ def forecast_wide_table(
 
 def subject_forecast(spark: SparkSession, data_dir: str, subject: str = FEATURED_SUBJECT) -> DataFrame:
     """One subject's baseline forecast and bounds, read by name from the stored wide table."""
-    return dashboards.forecast_from_wide(forecast_wide_table(spark, data_dir), subject)
+    return dashboards.forecast_from_wide(forecast_wide_table(spark, data_dir, [subject]), subject)
 
 
 def dashboard_history_forecast(
@@ -134,16 +134,16 @@ def dashboard_history_forecast(
     """One subject's daily units and mean payout beside a stored forecast that is older than the mart."""
     warehouse = Warehouse.temporary(Inputs(spark, data_dir))
     history = stage(subject_history(spark, data_dir))
-    known = series.up_to(series.of_subjects(series.pack(history), [subject]), trained_to)
-    stored = forecasting.make_forecasts(warehouse, models.fit_models(known))
+    own = series.pack(series.of_subjects(history, [subject]), period=series.shared_span(history))
+    stored = forecasting.make_forecasts(warehouse, models.fit_models(series.up_to(own, trained_to))).days
     return dashboards.history_with_forecast(history, stored, subject)
 
 
 def fit_article_models(spark: SparkSession, data_dir: str, period: Period = PERIOD) -> DataFrame:
-    """The two moving-average coefficients that fit each article's daily units best."""
+    """The two moving-average coefficients that fit each article's daily units best; null where the fit failed."""
     search = Airline()
     fitted = forecasting.article_models(Inputs(spark, data_dir).history(SALES), period, search)
-    return fitted.where("status = 'ok'").select(
+    return fitted.where("status IN ('ok', 'failed')").select(
         forecasting.ARTICLE,
         *named(
             units=total("units", zero="0L"),

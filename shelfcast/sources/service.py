@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import time
 import urllib.parse
 import urllib.request
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime, timedelta
+from decimal import Decimal
 from functools import partial
 
 import pyarrow as pa
@@ -15,50 +17,65 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfcast.feeds import BACKFILL_JOB, DAILY_JOB, FEEDS, ORDERS, RESPONSE_SCHEMA, SALES
-from shelfcast.functions.columns import text_array
-from shelfcast.period import HISTORY_START, day_literal
-from shelfcast.runtime import ship_with_tasks
+from shelfcast.feeds import BACKFILL_JOB, DAILY_JOB, FEEDS, ORDERS, RESPONSE_SCHEMA, SALES, SETTLEMENT
+from shelfcast.period import HISTORY_START, Period
+from shelfcast.runtime import ship_with_tasks, task_count
 
 # Called as service(feed, date_from, flag, attempt=n, **options); returns the body, or None.
 Service = Callable[..., str | None]
 
 # The service answers these feeds with an empty body while it is still preparing them. They take a mode flag.
 SLOW_FEEDS = (SALES.name, ORDERS.name)
-MAX_CALLS = 11
+RETRIES = 10
 MODE_FLAGS = {DAILY_JOB: 1, BACKFILL_JOB: 0}
 
-# Bodies can be megabytes long, so a task hands them on in small lots.
-_ANSWERS_PER_BATCH = 32
+# The settlement report comes in pages of this many lines, each from just after the last line number received.
+PAGE_LIMIT = 100_000
+_LINE_NUMBER = "rrd_id"
+
+_ANSWER = pa.schema({"attempt": "int32", "fetched_at": "timestamp[us]", "body": "string", "error": "string"})
+# Bodies can be megabytes long, so a task hands on its answers whenever it holds this many characters of them.
+_CHARS_PER_BATCH = 4 << 20
+
+
+def plan_requests(
+    spark: SparkSession,
+    job: str,
+    run_date: date,
+    first_day: date = HISTORY_START,
+    *,
+    ranged: Collection[str] = (),
+    days: int = 7,
+    page_limit: int | None = None,
+) -> DataFrame:
+    """The requests for all feeds up to ``run_date``: from yesterday for the daily job, else from ``first_day``.
+
+    The feeds in ``ranged``, for which the service takes an end date, get a request for every ``days`` days. The others
+    can only get one. With a ``page_limit``, settlement requests follow the service's cursor to their last page.
+    """
+    period = Period(run_date - timedelta(days=1) if job == DAILY_JOB else first_day, run_date)
+    parts = [(feed.name, part) for feed in FEEDS for part in (period.cut(days) if feed.name in ranged else [period])]
+    return _requests(spark, job, parts, page_limit)
 
 
-def plan_requests(spark: SparkSession, job: str, run_date: date, first_day: date = HISTORY_START) -> DataFrame:
-    """One request per feed: from yesterday for the daily job, from ``first_day`` for a backfill."""
-    date_from = run_date - timedelta(days=1) if job == DAILY_JOB else first_day
-    feeds = text_array(feed.name for feed in FEEDS)
-    requests = spark.range(len(FEEDS), numPartitions=len(FEEDS)).selectExpr(f"{feeds}[int(id)] AS feed")
-    return requests.selectExpr(
-        f"xxhash64(feed, '{job}', {day_literal(run_date)}) AS request_id",
-        "feed",
-        f"'{job}' AS job",
-        f"{day_literal(date_from)} AS date_from",
-        f"if(feed IN {SLOW_FEEDS}, {MODE_FLAGS[job]}, NULL) AS flag",
-        f"struct({day_literal(run_date)} AS date_to) AS options",
-    )
+def plan_settlement_requests(spark: SparkSession, period: Period, page_limit: int, days: int) -> DataFrame:
+    """Paged requests for the settlement report of ``period``, one for every ``days`` days."""
+    return _requests(spark, BACKFILL_JOB, [(SETTLEMENT.name, part) for part in period.cut(days)], page_limit)
 
 
-def fetch(requests: DataFrame, service: Service, wait_seconds: float = 1.0) -> DataFrame:
+def fetch(requests: DataFrame, service: Service, wait_seconds: float = 1.0, retries: int = RETRIES) -> DataFrame:
     """Add each request's last answer: its ``attempt``, ``fetched_at`` (UTC), ``body`` and ``error``.
 
-    Sales and orders are asked again while the body is empty, up to ``MAX_CALLS`` times; other feeds once.
-    A call that raises counts as an empty answer and stops nothing. Besides ``feed``, ``date_from`` and
-    ``flag``, a request may have a lower ``max_calls`` and a struct of ``options`` for the service.
+    Sales and orders are asked again while the body is empty, up to ``retries`` times; other feeds once. A call that
+    raises gives no body and stops nothing. Besides ``feed``, ``date_from`` and ``flag``, a request may have a lower
+    ``max_calls``, a struct of ``options`` for the service, and a ``page_limit``. With that, the service also gets a
+    ``cursor`` and a ``limit``, and the request gives a row per page, up to the first that is empty or unusable.
     Each partition of ``requests`` makes one call at a time, so its partitioning is the rate limit.
     """
     ship_with_tasks(__name__)
-    allowed = f"if(feed IN {SLOW_FEEDS}, {MAX_CALLS}, 1)"
+    allowed = f"if(feed IN {SLOW_FEEDS}, {retries + 1}, 1)"
     limit = f"least(max_calls, {allowed})" if "max_calls" in requests.columns else allowed
-    kept = requests.drop("options", "max_calls").schema
+    kept = requests.drop("options", "max_calls", "page_limit").schema
     answer = StructType.fromDDL("attempt int, fetched_at timestamp_ntz, body string, error string")
     return requests.withColumn("max_calls", F.expr(limit)).mapInArrow(
         partial(_answer_batches, kept=kept.names, service=service, wait_seconds=wait_seconds),
@@ -75,11 +92,14 @@ def land(answers: DataFrame, folder: str) -> None:
 
 @dataclass(frozen=True)
 class UrlService:
-    """A service behind one URL per feed, with placeholders such as ``{date_from}`` and ``{flag}``."""
+    """One URL per feed, with any of ``{date_from}``, ``{date_to}``, ``{flag}``, ``{cursor}`` and ``{limit}``."""
 
     urls: Mapping[str, str] = field(repr=False)
     timeout_seconds: float = 120
 
+    def feeds_taking(self, placeholder: str) -> list[str]:
+        return [feed for feed, url in self.urls.items() if f"{{{placeholder}}}" in url]
+
     def __call__(self, feed: str, date_from: date, flag: int | None, **options: object) -> str:
         values = {"date_from": date_from, "flag": flag, **options}
         url = self.urls[feed].format(**{name: urllib.parse.quote(str(value)) for name, value in values.items()})
@@ -87,18 +107,69 @@ class UrlService:
             return answer.read().decode()
 
 
+def _requests(spark: SparkSession, job: str, parts: Sequence[tuple[str, Period]], page_limit: int | None) -> DataFrame:
+    if page_limit is not None and page_limit < 1:
+        raise ValueError(f"A page must hold at least 1 line, not {page_limit}")
+    listed = [{"feed": feed, "date_from": part.first, "date_to": part.last} for feed, part in parts]
+    requests = spark.createDataFrame(pa.Table.from_pylist(listed)).repartition(min(len(parts), task_count(spark)))
+    return requests.selectExpr(
+        f"xxhash64(feed, '{job}', date_from, date_to) AS request_id",
+        "feed",
+        f"'{job}' AS job",
+        "date_from",
+        f"if(feed IN {SLOW_FEEDS}, {MODE_FLAGS[job]}, NULL) AS flag",
+        f"bigint(if(feed = '{SETTLEMENT.name}', {page_limit or 'NULL'}, NULL)) AS page_limit",
+        "struct(date_to) AS options",
+    )
+
+
 def _answer_batches(
     batches: Iterator[pa.RecordBatch], kept: list[str], service: Service, wait_seconds: float
 ) -> Iterator[pa.RecordBatch]:
-    types = {"attempt": pa.int32(), "fetched_at": pa.timestamp("us"), "body": pa.string(), "error": pa.string()}
     for batch in batches:
-        for start in range(0, batch.num_rows, _ANSWERS_PER_BATCH):
-            requests = batch.slice(start, _ANSWERS_PER_BATCH)
-            answers = [_last_answer(request, service, wait_seconds) for request in requests.to_pylist()]
-            answered = requests.select(kept)
-            for (name, arrow_type), values in zip(types.items(), zip(*answers)):
-                answered = answered.append_column(name, pa.array(values, arrow_type))
-            yield answered
+        lot, chars = [], 0
+        for row in range(batch.num_rows):
+            for answer in _answers(batch.slice(row, 1).to_pylist()[0], service, wait_seconds):
+                lot.append((row, *answer))
+                chars += len(answer[2] or "")
+                if chars >= _CHARS_PER_BATCH:
+                    yield _answered(batch.select(kept), lot)
+                    lot, chars = [], 0
+        if lot:
+            yield _answered(batch.select(kept), lot)
+
+
+def _answered(requests: pa.RecordBatch, lot: list[tuple]) -> pa.RecordBatch:
+    rows, *columns = zip(*lot)
+    answered = requests.take(list(rows))
+    for column, values in zip(_ANSWER, columns):
+        answered = answered.append_column(column, pa.array(values, column.type))
+    return answered
+
+
+def _answers(request: dict, service: Service, wait_seconds: float) -> Iterator[tuple]:
+    """The request's last answer, or that for each of its pages."""
+    if not request.get("page_limit"):
+        yield _last_answer(request, service, wait_seconds)
+        return
+    cursor = 0
+    while cursor is not None:
+        page = partial(service, cursor=cursor, limit=request["page_limit"])
+        attempt, fetched_at, body, error = _last_answer(request, page, wait_seconds)
+        try:
+            cursor = _next_cursor(body, cursor)
+        except (ArithmeticError, AttributeError, LookupError, TypeError, ValueError) as failure:
+            cursor, error = None, f"The page after line {cursor} leads to no next one: {failure!r}"
+        yield attempt, fetched_at, body, error
+
+
+def _next_cursor(body: str | None, cursor: int) -> int | None:
+    """The greatest line number on a page, or None if the page is empty."""
+    lines = json.loads(body or "[]", parse_float=Decimal)
+    numbers = [int(Decimal({name.lower(): value for name, value in line.items()}[_LINE_NUMBER])) for line in lines]
+    if numbers and max(numbers) <= cursor:
+        raise ValueError("the line numbers do not rise")
+    return max(numbers, default=None)
 
 
 def _last_answer(request: dict, service: Service, wait_seconds: float) -> tuple:

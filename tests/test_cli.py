@@ -6,7 +6,7 @@ import pytest
 
 from shelfcast import queries
 from shelfcast.cli import main
-from shelfcast.feeds import FEEDS, ORDERS, SALES
+from shelfcast.feeds import FEEDS, ORDERS, SALES, SETTLEMENT
 from shelfcast.sources.database import embedded_database
 from tests.support.compare import rows_of
 from tests.support.tables import body, write_tables
@@ -52,6 +52,24 @@ def test_from_fetch_to_dashboard(spark, warehouse, tmp_path, run, fetched, capsy
     assert rows_of(outlook.selectExpr("count(sum_sales)", "count(forecast)")) == [(30, 7)]
 
 
+def test_a_fetch_with_a_broken_url_lands_the_rest_and_fails(spark, tmp_path, fetched, capsys):
+    fetched("daily")
+    urls = json.loads((tmp_path / "urls.json").read_text()) | {"stock": (tmp_path / "nowhere").as_uri()}
+    (tmp_path / "urls.json").write_text(json.dumps(urls))
+    assert main(["fetch", "daily", "--urls", str(tmp_path / "urls.json"), "--responses", str(tmp_path / "again")]) == 1
+    assert "outage" in capsys.readouterr().out and spark.read.parquet(str(tmp_path / "again")).count() == 5
+
+
+def test_the_settlement_report_is_fetched_to_its_last_page(warehouse, tmp_path, run):
+    for cursor, page in {0: [{"rrd_id": 1}, {"rrd_id": 4}], 4: [{"rrd_id": 6}], 6: []}.items():
+        (tmp_path / f"2021-01-03-{cursor}-2").write_text(json.dumps(page))
+    (tmp_path / "urls.json").write_text(json.dumps({"settlement": tmp_path.as_uri() + "/{date_to}-{cursor}-{limit}"}))
+    places = "--urls", tmp_path / "urls.json", "--responses", tmp_path / "pages"
+    assert run("fetch-settlement", *places, "--last-day", "2021-01-03", "--page-limit", 2) == 0
+    assert run("fetch-settlement", *places, "--last-day", "2021-01-04", "--page-limit", 2) == 1
+    assert rows_of(warehouse.history(SETTLEMENT), "rrd_id") == [(1,), (4,), (6,)]
+
+
 def test_the_whole_chain_in_one_command(warehouse, run, fetched):
     assert run("refresh", "--responses", fetched("backfill"), "--run-date", "2021-02-01", "--season", 7) == 0
     assert run("forecast-articles", "--last-day", "2021-01-31") == 0

@@ -10,10 +10,11 @@ from shelfcast.operators import dashboards, series
 from shelfcast.operators.forecasts import FORECAST_VALUES, backtest, forecast
 from shelfcast.operators.models import baseline_models, error_weight, fit_models
 from shelfcast.plans import forecasting
+from shelfcast.queries.forecasting import fit_article_models
 from shelfcast.sources.stored import MissingTableError
 from tests.support.compare import assert_same, rows_of
 from tests.support.faults import StoppedError, stopping_at
-from tests.support.tables import frame
+from tests.support.tables import frame, write_tables
 
 FIRST_DAY = date(2021, 1, 1)
 RUN_DATE = date(2022, 2, 1)
@@ -140,13 +141,13 @@ def test_gaps_are_filled_over_the_span_that_all_subjects_share(spark):
 def test_saved_models_forecast_like_fresh_ones_whatever_the_row_order(spark, warehouse):
     daily = series.unpack(packed(spark, {"cups": simulated(3, 120), "bags": simulated(4, 120)}))
     fresh = forecasting.train(warehouse, daily, RUN_DATE, save=False)
-    expected = forecasting.make_forecasts(warehouse, fresh, horizon=5, store=False)
+    expected = forecasting.make_forecasts(warehouse, fresh, horizon=5, store=False).days
     with pytest.raises(MissingTableError, match="train one first"):
         forecasting.make_forecasts(warehouse)
     assert not warehouse.forecasts.exists()
 
     forecasting.train(warehouse, daily.orderBy(F.rand(1)), RUN_DATE)
-    assert_same(forecasting.make_forecasts(warehouse, horizon=5), expected)
+    assert_same(forecasting.make_forecasts(warehouse, horizon=5).days, expected)
 
 
 def test_the_latest_set_has_the_greatest_date_and_a_rerun_replaces_only_its_own(spark, warehouse):
@@ -164,18 +165,41 @@ def test_the_latest_set_has_the_greatest_date_and_a_rerun_replaces_only_its_own(
         ("second", True),
         ("third", False),
     ]
+    for reader in (spark.read, spark.read.option("recursiveFileLookup", True)):
+        assert rows_of(reader.parquet(warehouse.models.path), "subject") == [("rerun",), ("second",), ("third",)]
 
 
 def test_a_subject_that_cannot_be_forecast_is_reported_and_skipped(spark, warehouse, caplog):
     models = baseline_models(packed(spark, {"cups": simulated(5, 30), "spoilt": simulated(6, 30)}))
     spoilt = models.withColumn("sigma2", F.expr("if(subject = 'spoilt', double('NaN'), sigma2)"))
-    assert rows_of(forecasting.make_forecasts(warehouse, spoilt, horizon=1), "subject") == [("cups",)]
+    assert rows_of(forecasting.make_forecasts(warehouse, spoilt, horizon=1).days, "subject") == [("cups",)]
     assert rows_of(warehouse.table("forecast_failures").read(), "subject") == [("spoilt",)]
     assert "No forecast for 'spoilt'" in caplog.text
     forecasting.make_forecasts(warehouse, models, horizon=1)
     assert warehouse.table("forecast_failures").read().isEmpty()
 
 
+def test_every_failure_reaches_the_caller_also_when_nothing_is_stored(spark, warehouse, caplog):
+    models = baseline_models(packed(spark, {f"subject {number}": [1] * 20 for number in range(50)}))
+    days, failures = forecasting.make_forecasts(warehouse, models.withColumn("sigma2", F.lit(-1.0)), store=False)
+    assert (days.count(), failures.count()) == (0, 50) and "50 series have no forecast" in caplog.text
+
+
+def test_an_article_whose_fit_fails_is_listed_without_coefficients(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("shelfcast.functions.arma.MAX_STEPS", 0)
+    write_tables(tmp_path, {"sale_history": [{"supplierarticle": "A", "date": "2021-06-01", "quantity": 3}]})
+    assert rows_of(fit_article_models(spark, str(tmp_path)), "units", "theta", "mse") == [(3, None, None)]
+
+
+def test_dense_series_with_a_thin_last_week_are_forecast_between_that_week_and_the_month(spark):
+    draw = np.random.default_rng(2)
+    units = {str(level): draw.poisson([level] * 403 + [level / 3] * 7).tolist() for level in (50, 500, 50_000)}
+    totals = forecast(fit_models(packed(spark, units))).groupBy("subject").agg(F.sum("forecast"))
+    for subject, total in rows_of(totals):
+        month, week = sum(units[subject][-30:]), sum(units[subject][-7:])
+        assert min(month / 2, 2 * week) <= total <= 2 * month
+
+
 def test_odd_subject_names_survive_the_wide_table(spark, warehouse):
     names = ["acc. for `home`", "Чашки, 2 шт.", "${a}"]
     days = forecast(baseline_models(packed(spark, {name: simulated(7, 30) for name in names})))
