@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import all_filled, named
+from shelfcast.functions.frames import union_all
 from shelfcast.operators.asof import asof_join
 from shelfcast.period import Period, day_literal
+from shelfcast.runtime import stage
 
 # Stock is kept per barcode and warehouse.
 SHELF = ["barcode", "warehousename"]
@@ -120,3 +122,38 @@ def stock_cover(stock: DataFrame, forecasts: DataFrame, as_of: date) -> DataFram
         .agg(*named(demand="max_by(so_far, day)", runout_day="min(if(so_far > on_hand, day, NULL))"))
         .withColumn("shortfall", F.expr("greatest(demand - on_hand, 0)"))
     )
+
+
+def reconciliation(stock: DataFrame, supplies: DataFrame, sales: DataFrame) -> DataFrame:
+    """Between each two monthly counts of a shelf: units received and sold, and the change that those do not explain.
+
+    A month's count is its latest snapshot of ``quantityfull``. Movements are totalled into two turns a month, up to
+    its count and after it, before anything is ordered, so even a best seller's window has two rows per month.
+    """
+    turn = "2 * (year(at) * 12 + month(at)) AS turn"
+    snapshots = stock.selectExpr(*SHELF, "lastchangedate AS at", "quantityfull AS units").dropna().selectExpr("*", turn)
+    counts = stage(snapshots.groupBy(*SHELF, "turn").agg(*named(counted="max(struct(at, units))")))
+    accepted = supplies.where(f"status = 'accepted' AND incomeid IS NOT NULL AND {_USABLE}").groupBy(*SHELF, "incomeid")
+    deliveries = accepted.agg(*named(latest="max(struct(lastchangedate AS at, quantity AS received))"))
+    sold = sales.where(all_filled(*SHELF, "date", "quantity")).distinct()
+    sold = sold.selectExpr(*SHELF, "date AS at", "quantity AS sold")
+    movements = union_all([deliveries.select(*SHELF, "latest.*"), sold]).selectExpr("*", turn)
+    movements = movements.join(counts, [*SHELF, "turn"], "left")
+    movements = movements.selectExpr(*SHELF, "turn + if(at > counted.at, 1, 0) AS turn", "received", "sold")
+    turns = union_all([movements, counts]).groupBy(*SHELF, "turn")
+    figures = named(received="nvl(sum(received), 0)", net_sold="nvl(sum(sold), 0)")
+    turns = turns.agg(*named(closed_at="max(counted.at)", closing="max(counted.units)"), *figures)
+
+    in_order = Window.partitionBy(*SHELF).orderBy("turn")
+    so_far = turns.withColumns({name: F.sum(name).over(in_order) for name in ("received", "net_sold")})
+    spans = so_far.where("closed_at IS NOT NULL").select(
+        *SHELF,
+        F.trunc(F.to_date("closed_at"), "month").alias("month"),
+        F.lag("closed_at").over(in_order).alias("opened_at"),
+        "closed_at",
+        F.lag("closing").over(in_order).alias("opening"),
+        "closing",
+        *((F.col(name) - F.lag(name).over(in_order)).alias(name) for name in ("received", "net_sold")),
+    )
+    unexplained = F.expr("closing - opening - received + net_sold")
+    return spans.where("opened_at IS NOT NULL").withColumn("unexplained", unexplained)

@@ -7,13 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.feeds import FEEDS, ORDERS, SALES, SETTLEMENT, STOCK, SUPPLIES, Feed
+from shelfcast.feeds import EVENT_FEEDS, FEEDS, ORDERS, SALES, SETTLEMENT, STOCK, SUPPLIES, Feed
 from shelfcast.operators import history, responses
 from shelfcast.operators.conform import parse_dates
 from shelfcast.period import Period
 from shelfcast.plans import ingest
 from shelfcast.plans.current import CurrentState
-from shelfcast.queries.defaults import FETCH_DATE
+from shelfcast.queries.defaults import FETCH_DATE, FETCHED_PERIOD
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.warehouse import Warehouse
 
@@ -123,6 +123,12 @@ def late_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.change_delays({feed.name: inputs.history(feed) for feed in (SALES, ORDERS)})
 
 
+def load_gap_audit(spark: SparkSession, data_dir: str, period: Period = FETCHED_PERIOD) -> DataFrame:
+    """The days on which a history was not loaded, partly loaded or loaded twice, which would distort the forecasts."""
+    inputs = Inputs(spark, data_dir)
+    return history.load_gaps({feed.name: inputs.history(feed) for feed in EVENT_FEEDS}, period)
+
+
 def _landed_records(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     checked = responses.check_responses(_responses_of(Inputs(spark, data_dir), feed))
     return responses.feed_records(checked, feed, "response_id", "record_no")

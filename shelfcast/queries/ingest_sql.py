@@ -1,6 +1,6 @@
 """The results of the ingest queries, stated in DuckDB SQL over the raw tables."""
 
-from shelfcast.feeds import FEEDS, ORDERS, SALES, SETTLEMENT, STOCK, SUPPLIES, Feed
+from shelfcast.feeds import EVENT_FEEDS, FEEDS, ORDERS, SALES, SETTLEMENT, STOCK, SUPPLIES, Feed
 
 _AGREED_COLUMNS = " UNION ALL ".join(
     f"SELECT '{feed.name}' AS feed, column_name, column_type FROM (DESCRIBE {feed.table})" for feed in FEEDS
@@ -199,3 +199,26 @@ SELECT *, (
 ) AS share_within
 FROM delays AS own
 """
+
+_ROWS_PER_DAY = " UNION ALL ".join(
+    f"""
+    SELECT '{feed.name}' AS feed, day,
+           (SELECT count(*) FROM {feed.table} WHERE lastchangedate::DATE = day) AS n_rows,
+           (SELECT count(*) FROM (SELECT DISTINCT * FROM {feed.table}) WHERE lastchangedate::DATE = day) AS n_distinct
+    FROM (SELECT range::DATE AS day FROM range(DATE '2020-12-01', DATE '2022-02-15', INTERVAL 1 DAY))
+    """
+    for feed in EVENT_FEEDS
+)
+
+LOAD_GAPS = f"""
+WITH days AS MATERIALIZED ({_ROWS_PER_DAY})
+SELECT *, CASE WHEN n_rows = 0 AND usual > 0 THEN 'missing' WHEN n_distinct < usual / 2 THEN 'thin'
+               WHEN n_rows > 0 AND n_rows >= 2 * n_distinct THEN 'doubled' ELSE 'normal' END AS status
+FROM (
+    SELECT *, (
+        SELECT median(n_distinct) FROM days AS other
+        WHERE other.feed = own.feed AND other.day BETWEEN own.day - 28 AND own.day - 1
+    ) AS usual
+    FROM days AS own WHERE day >= DATE '2021-01-01'
+)
+"""

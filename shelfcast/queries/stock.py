@@ -38,3 +38,9 @@ def stock_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subject's stock against its baseline forecast: when it runs out and how much to send."""
     demand = forecast_fixed_order(spark, data_dir)
     return stock.stock_cover(Inputs(spark, data_dir).history(STOCK), demand, PERIOD.last)
+
+
+def stock_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in stock against deliveries and sales, to find goods lost or gained without a record."""
+    inputs = Inputs(spark, data_dir)
+    return stock.reconciliation(inputs.history(STOCK), inputs.history(SUPPLIES), inputs.history(SALES))

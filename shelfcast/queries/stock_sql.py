@@ -71,3 +71,38 @@ SELECT subject, on_hand, sum(forecast) AS demand, min(day) FILTER (needed > on_h
        greatest(demand - on_hand, 0) AS shortfall
 FROM days GROUP BY subject, on_hand
 """
+
+UNEXPLAINED_STOCK_CHANGES = """
+WITH counts AS (
+    SELECT barcode, warehousename, date_trunc('month', lastchangedate)::DATE AS month,
+           lastchangedate AS closed_at, quantityfull AS closing
+    FROM stock_history
+    WHERE barcode IS NOT NULL AND warehousename IS NOT NULL AND lastchangedate IS NOT NULL AND quantityfull IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY barcode, warehousename, month ORDER BY closed_at DESC, closing DESC) = 1
+),
+spans AS (
+    SELECT barcode, warehousename, month, lag(closed_at) OVER shelf AS opened_at, closed_at,
+           lag(closing) OVER shelf AS opening, closing
+    FROM counts WINDOW shelf AS (PARTITION BY barcode, warehousename ORDER BY month)
+    QUALIFY opened_at IS NOT NULL
+),
+deliveries AS (
+    FROM supply_history
+    WHERE status = 'accepted' AND incomeid IS NOT NULL AND lastchangedate IS NOT NULL AND quantity IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY barcode, warehousename, incomeid ORDER BY lastchangedate DESC, quantity DESC) = 1
+),
+moved AS (
+    SELECT *, (
+        SELECT coalesce(sum(quantity), 0)::BIGINT FROM deliveries AS own
+        WHERE own.barcode = spans.barcode AND own.warehousename = spans.warehousename
+          AND lastchangedate > opened_at AND lastchangedate <= closed_at
+    ) AS received, (
+        SELECT coalesce(sum(quantity), 0)::BIGINT FROM (SELECT DISTINCT * FROM sale_history) AS own
+        WHERE own.barcode = spans.barcode AND own.warehousename = spans.warehousename
+          AND own.date > opened_at AND own.date <= closed_at
+    ) AS net_sold
+    FROM spans
+)
+SELECT *, closing - opening - received + net_sold AS unexplained FROM moved
+"""

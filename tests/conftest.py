@@ -47,8 +47,10 @@ def tables(request, spark, tmp_path_factory):
     """A folder of raw tables. The queries of all selected tests start at once, as each leaves most cores idle."""
     if request.param in MADE_UP_TABLES:
         folder = write_tables(tmp_path_factory.mktemp(request.param), MADE_UP_TABLES[request.param]())
-    else:
+    elif "TEST_DATA_DIR" in os.environ:
         folder = Path(os.environ["TEST_DATA_DIR"], request.param)
+    else:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {request.param}, or TEST_TABLES to 'awkward'")
     with ThreadPoolExecutor(max_workers=4) as pool:
         opened = Tables(spark, folder, pool)
         for item in request.session.items:
