@@ -56,7 +56,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` table. Each result is written as Parquet to the shared folder and reread."""
+    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and reread."""
     docs = Corpus(spark, sf_dir).documents()
     *filters, last = (function for _, function in STAGES)
     with staging(spark) as keep:

@@ -62,7 +62,8 @@ def connected_nodes(nodes: DataFrame, fetch: Step, screen: Step, verify: Step, k
 
 def _in_shared_buckets(nodes: DataFrame, keep: Step) -> DataFrame:
     """A row for each node and each ``bucket`` that it shares with another, with the bucket's number of ``blocks``."""
-    nodes = nodes.withColumn("weight", F.expr(f"greatest(least(weight, {BLOCK_WEIGHT}), {BLOCK_WEIGHT // BLOCK_MEMBERS})"))
+    weight = f"greatest(least(weight, {BLOCK_WEIGHT}), {BLOCK_WEIGHT // BLOCK_MEMBERS})"
+    nodes = nodes.withColumn("weight", F.expr(weight))
     banded = nodes.selectExpr("node", "weight", "explode(buckets) AS bucket")
     sizes = banded.groupBy("bucket").agg(*named(size="count(*)", blocks=_blocks("sum(weight)")))
     shared = keep(sizes.where("size > 1").drop("size"))

@@ -1,9 +1,9 @@
 """Finding and removing benchmark passages in training text.
 
-Texts are normalised by lower-casing A-Z and taking runs of letters, digits and non-ASCII characters as words. A *window*
-is a run of ``width`` words of a benchmark item, or a whole item that has fewer. The windows' hashes are broadcast, each
-task slides over its documents' words, and every hash that matches is verified against the window's own words.
-The corpus is never shuffled.
+Texts are normalised by lower-casing A-Z and taking runs of letters, digits and non-ASCII characters as words.
+A *window* is a run of ``width`` words of a benchmark item, or a whole item that has fewer. The windows' hashes are
+broadcast, each task slides over its documents' words, and every hash that matches is verified against the window's
+own words. The corpus is never shuffled.
 """
 
 from __future__ import annotations

@@ -70,9 +70,8 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
     seeds = stage(seeds.select("host", map_texts("html", _outlines, "string").alias("seed")))
     votes = hosted.join(seeds, "host").mapInArrow(_count_votes, "host string, node long, key long, amount long")
     votes = votes.groupBy("host", "node", "key").agg(*named(amount="sum(amount)"))
-    votes = votes.groupBy("host").agg(
-        *named(voters=f"max(if(key = {_VOTERS}, amount, 0))", votes="sort_array(collect_list(array(node, key, amount)))")
-    )
+    voters = f"max(if(key = {_VOTERS}, amount, 0))"
+    votes = votes.groupBy("host").agg(*named(voters=voters, votes="sort_array(collect_list(array(node, key, amount)))"))
     template = f"filter(votes, vote -> vote[1] >= 0 AND vote[2] > {_TEMPLATE_SHARE} * voters)"
     varying = f"filter(votes, vote -> vote[1] = {_VARYING_CHARS})"
     wrapper = f"to_json(struct(seed, {template} AS template, {varying} AS varying))"

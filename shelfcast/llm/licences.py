@@ -101,7 +101,7 @@ SENTENCES = {
     "or-later": r"\d or later\b|\bany later version",
     "mit-grant": r"permission is hereby granted free of charge to any person obtaining a copy",
     "mit-notice": r"the above copyright notice and this permission notice (?:\w+ ){0,5}shall be included",
-    "isc-grant": r"permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee",
+    "isc-grant": r"permission to use copy modify and (?:or )?distribute this software for any purpose with or without",
     "bsd-grant": r"redistribution and use in source and binary forms with or without modification are permitted",
     "bsd-source": r"redistributions of source code must retain",
     "bsd-binary": r"redistributions in binary form must reproduce",

@@ -48,7 +48,7 @@ def cut_repeated_lines(docs: DataFrame, likeness: LineLikeness = LineLikeness())
 
 
 def drop_repeated_lines(docs: DataFrame, likeness: LineLikeness = LineLikeness()) -> DataFrame:
-    """``docs`` with the texts of ``cut_repeated_lines``, less the rows that lost every line. No other column changes."""
+    """``docs`` with the texts of ``cut_repeated_lines``, less the rows that lost every line. Other columns stay."""
     return _cut(docs, likeness).where("n_removed < n_lines OR n_lines = 0").select("row.*")
 
 

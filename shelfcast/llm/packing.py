@@ -3,7 +3,7 @@
 See Gupta and Ho, "A new heuristic algorithm for the one-dimensional bin-packing problem" (1999), and for the variant
 that opens each bin with the longest piece left, Fleszar and Hindi, "New heuristics for one-dimensional bin-packing"
 (2002). Pieces of one length are interchangeable, so the whole corpus is planned at once from its histogram of lengths,
-which has at most ``capacity`` rows at any size. Spark then numbers the pieces of each length and gives them their slots.
+which has at most ``capacity`` rows at any size. Spark then numbers the pieces of each length and gives each its slot.
 """
 
 from __future__ import annotations

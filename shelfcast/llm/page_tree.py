@@ -49,9 +49,10 @@ _MAX_TABLE_CELLS = 10_000
 
 
 class Node:
-    """A block element. ``parts`` holds its children and its own blocks of text, in page order."""
+    """A block element. ``parts`` holds its children and its own blocks of text, in page order.
 
-    __slots__ = ("tag", "label", "furniture", "in_article", "depth", "parts", "children", "keys", "link_chars", "pending")
+    ``label`` is its tag and name, ``keys`` are the hashes of its blocks, and ``pending`` is the block being parsed.
+    """
 
     def __init__(self, tag: str, label: str, parent: Node | None = None, furniture: bool = False) -> None:
         self.tag, self.label, self.furniture = tag, label, furniture
@@ -112,8 +113,10 @@ def parse(page: str) -> Node:
     for slash, tag, attributes, text in zip(pieces[2::5], pieces[3::5], pieces[4::5], pieces[5::5]):
         tag = (tag or "").lower()
         in_link = not slash if tag == "a" else in_link
-        if tag in ("br", "hr"):
-            node.pending.append(" ") if tag == "br" else node.end_block()
+        if tag == "br":
+            node.pending.append(" ")
+        elif tag == "hr":
+            node.end_block()
         elif slash:
             while is_open[tag] and close() != tag:
                 pass
@@ -151,7 +154,7 @@ def _open(tag: str, attributes: str, parent: Node) -> Node:
 
 
 def _describe(attributes: str) -> tuple[str, set[str], bool]:
-    """An element's name (its first class or its id, without digits), the words that describe it, and if it is hidden."""
+    """An element's name (its first class or id, without digits), the words that describe it, and if it is hidden."""
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
     names = re.sub(r"\d+", "", f"{values.get('class', '')} {values.get('id', '')} {values.get('role', '')}")
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")

@@ -122,9 +122,9 @@ def drop_low_quality(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFram
 def measure(docs: DataFrame) -> DataFrame:
     """Each row's ``doc_id`` and ``ROW_KEY``, counts over its whole ``text``, and whether it fails a base rule.
 
-    A word is a run of anything but ASCII white space, and only lines with a word count. ``n_dup_lines`` equal an earlier
-    line, and ``n_repeat_words`` lie in a run of three words that the text has twice or more. A null text has no words,
-    and so fails. Rows are measured one by one, and a repeated row counts each time.
+    A word is a run of anything but ASCII white space, and only lines with a word count. ``n_dup_lines`` equal an
+    earlier line, and ``n_repeat_words`` lie in a run of three words that the text has twice or more. A null text has
+    no words, and so fails. Rows are measured one by one, and a repeated row counts each time.
     """
     rows = keyed(docs).selectExpr("row.doc_id", *ROW_KEY, "nvl(row.text, '') AS text")
     word = r"[^\x20\x09-\x0D]"

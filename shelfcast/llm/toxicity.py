@@ -39,7 +39,7 @@ _MIN_ODDS_RATIO = 7
 _MIN_DOCUMENTS = 3
 # Training texts are copies if this many of their words' least hashes agree.
 _COPY_HASHES = 4
-# Made-up documents that hold the curve where labels are few: their evidence, how many are toxic, and how many there are.
+# Made-up documents that hold the curve where labels are few: their evidence, how many are toxic, and of how many.
 _PRIOR_COUNTS = [(0.0, 0.1, 10), (1.0, 0.5, 2), (3.0, 4.5, 5)]
 
 

@@ -42,7 +42,8 @@ def test_hits_equal_a_brute_force_search_also_when_the_benchmark_is_split(spark,
         words = draw.choices(["a", "B", "b", "é", "É", "7"], k=draw.randint(0, most))
         return "".join(word + draw.choice([" ", ", ", "\n", "_"]) for word in words)
 
-    items = [*((number, "a b 7 " + text(8)) for number in range(25)), (3, "É É"), (None, "7 7 7"), (40, None), (41, "?")]
+    items = [(number, "a b 7 " + text(8)) for number in range(25)]
+    items += [(3, "É É"), (None, "7 7 7"), (40, None), (41, "?")]
     texts = [*ODD_TEXTS, *(text(60) for _ in range(150))]
     found = find_contamination(documents(spark, texts), benchmark(spark, items * 2), 5, broadcast_bytes=broadcast_bytes)
     rows = found.collect()

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm import buckets
 from shelfcast.llm.line_dedup import LineLikeness, cut_repeated_lines, drop_repeated_lines
-from shelfcast.llm.near_dedup import Likeness, drop_near_duplicates, estimated_similarity, near_duplicate_groups, sketches
+from shelfcast.llm.near_dedup import (
+    Likeness,
+    drop_near_duplicates,
+    estimated_similarity,
+    near_duplicate_groups,
+    sketches,
+)
 from shelfcast.runtime import stage
 from tests.llm.support import ODD_TEXTS, documents, edited, least_reachable, prose, runs_python
 from tests.support.compare import rows_of

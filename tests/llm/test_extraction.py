@@ -19,7 +19,8 @@ ALONE = {
     "bare &amp; plain": "bare & plain",
     "<P>a\n  b&nbsp;<b>c</b>d<br>e<p>1 &lt; 2 < 3 &#x1F600;<hr>f": "a b cd e\n1 < 2 < 3 😀\nf",
     '<title>t</title><script>a="</p>"</script><style>p{}</style><!-- <p>x --><p title="a>b">kept': "kept",
-    "<article><header><h1>T</h1></header>a<ul><li>b<li>c</ul>d<table><tr><td>e<td>f</table></article>": "T\na\nb\nc\nd\ne\nf",
+    "<article><header><h1>T</h1></header>a<ul><li>b<li>c</ul>d</article>": "T\na\nb\nc\nd",
+    "<article><table><tr><td>a<td>b<tr><td>c</table>d</article>": "a\nb\nc\nd",
     "<header><h1>Site</h1></header><nav>n</nav><article>a</article><aside>s</aside><footer>f</footer>": "a",
     '<article><p>a <span class="ad">buy <span>it</span> now</span>b<form>f</form><div hidden>h</div></article>': "a b",
     '<article>a</article><section id="comments"><article>a much longer reply</article></section>': "a",
@@ -52,7 +53,7 @@ def test_a_page_without_a_wrapper_is_judged_by_its_markup(page, text):
 
 
 @settings(max_examples=500, deadline=None, database=None)
-@given(st.lists(st.sampled_from("< > </ <p> </p> <div </div> <nav> <li> <a <!-- = \" & <svg/> <button> <h1> x".split())))
+@given(st.lists(st.sampled_from("< > </ <p> </p> <div </div> <nav> <li> <a <!-- = \" & <svg/> <form> <h1> x".split())))
 def test_any_markup_gives_trimmed_blocks(parts):
     text = Wrapper(None).main_text(parse(" ".join(parts)))
     assert not text or all(block and block == " ".join(block.split()) for block in text.split("\n"))
@@ -69,7 +70,8 @@ def test_matching_keeps_order_and_prefers_equal_text():
 def test_only_the_hosts_other_pages_reveal_an_unmarked_template(spark):
     made = [unmarked_page(seed) for seed in range(1, 9)]
     rows = [(number, f"https://News.example.org:8080/{number}", page) for number, (page, _) in enumerate(made)]
-    assert rows_of(extract_main_text(pages(spark, rows)), "page_id", "text") == list(enumerate(text for _, text in made))
+    extracted = extract_main_text(pages(spark, rows))
+    assert rows_of(extracted, "page_id", "text") == list(enumerate(text for _, text in made))
     assert "Tell your friends" in Wrapper(None).main_text(parse(made[0][0]))
 
     later, text = unmarked_page(50)

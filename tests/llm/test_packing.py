@@ -10,7 +10,16 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm import queries
 from shelfcast.llm.packing import cut_pieces, place, plan_bins, sequences
-from tests.llm.support import BYTE_VOCABULARY, ODD_TEXTS, documents, given_folder, given_rows, library_ids, prose, unpacked
+from tests.llm.support import (
+    BYTE_VOCABULARY,
+    ODD_TEXTS,
+    documents,
+    given_folder,
+    given_rows,
+    library_ids,
+    prose,
+    unpacked,
+)
 from tests.support.compare import assert_same
 
 

@@ -44,8 +44,9 @@ def test_accuracies_are_recovered_without_labels_and_beat_both_vetoes_and_majori
         f"if(rand({seed}) < 0.2, 0, if(rand({seed + 100}) < {accuracy}, truth, -truth)) AS {name}"
         for seed, (name, accuracy) in zip(range(10, 100, 10), accuracies.items())
     ]
-    truths = spark.range(30_000, numPartitions=1).selectExpr("if(rand(1) < 0.7, 1, -1) AS truth", "false AS base_failed")
-    voted, rules = truths.selectExpr("*", *votes), [Rule(name, f"{name} < 0", f"{name} > 0") for name in accuracies]
+    truths = spark.range(30_000, numPartitions=1).selectExpr("if(rand(1) < 0.7, 1, -1) AS truth")
+    voted = truths.selectExpr("truth", "false AS base_failed", *votes)
+    rules = [Rule(name, f"{name} < 0", f"{name} > 0") for name in accuracies]
     model = LabelModel.fit(voted, rules)
     assert list(model.accuracies.values()) == pytest.approx(list(accuracies.values()), abs=0.02)
     assert model.good_share == pytest.approx(0.7, abs=0.02)

@@ -10,7 +10,8 @@ from tests.llm.support import given_folder
 from tests.support.compare import assert_same
 
 TABLES = ["documents", "pages", "labels", "benchmark"]
-QUERIES = [query for _, query in inspect.getmembers(queries, inspect.isfunction) if query.__module__ == queries.__name__]
+FUNCTIONS = dict(inspect.getmembers(queries, inspect.isfunction))
+QUERIES = [function for function in FUNCTIONS.values() if function.__module__ == queries.__name__]
 STATED = {
     queries.benchmark_overlap: queries_sql.BENCHMARK_OVERLAP,
     queries.near_duplicates: queries_sql.NEAR_DUPLICATE_GROUPS,

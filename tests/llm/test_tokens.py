@@ -70,7 +70,8 @@ def test_an_encoder_that_forgets_its_words_gives_the_same_ids(monkeypatch):
 
 
 @pytest.mark.parametrize(
-    "kind, path", [(JsonVocabulary, WORD_VOCABULARY), (JsonVocabulary, BYTE_VOCABULARY), (PieceVocabulary, PIECE_VOCABULARY)]
+    "kind, path",
+    [(JsonVocabulary, WORD_VOCABULARY), (JsonVocabulary, BYTE_VOCABULARY), (PieceVocabulary, PIECE_VOCABULARY)],
 )
 def test_spliced_counts_equal_whole_counts_wherever_the_cuts_fall(kind, path):
     vocabulary, draw = loaded(kind, path), random.Random(0)

@@ -12,7 +12,7 @@ from shelfcast.llm import queries
 from shelfcast.llm.toxicity import ToxicityModel
 from shelfcast.llm.transducers import Transducer
 from tests.llm.support import ODD_TEXTS, documents, given_folder, given_rows, prose
-from tests.support.compare import assert_same
+from tests.support.compare import assert_same, rows_of
 
 EVIDENCE = {
     "What an idiot.": 1,
@@ -33,8 +33,11 @@ EVIDENCE = {
 
 
 def test_composition_multiplies_along_paths_and_union_adds_them():
-    def machine(*arcs):
-        return Transducer([0], lambda _, symbol: [(0, out, weight) for on, out, weight in arcs if on == symbol], lambda _: 1)
+    def machine(*table):
+        def arcs(state, symbol):
+            return [(0, written, weight) for read, written, weight in table if read == symbol]
+
+        return Transducer([0], arcs, lambda _: 1)
 
     first, second = machine((0, 0, 2), (0, 1, 3)), machine((0, 0, 5), (1, 1, 7))
     assert first.compose(second).compile(2, marker=1).total_weight([0, 0], [1, 10]) == (10 + 21) * (10 + 210)
@@ -69,8 +72,9 @@ def test_a_stem_is_learned_and_the_bystanders_in_copied_documents_are_not(spark)
 @pytest.mark.parametrize("scale, least", [("sf0.01", 0.75), ("sf0.1", 0.95)])
 def test_held_out_documents_are_told_apart(spark, scale, least):
     folder = given_folder().with_name(scale)
-    predicted = dict(queries.toxicity_scores(spark, str(folder)).where("held_out").select("doc_id", "predicted").collect())
-    pairs = [(predicted[row["doc_id"]], row["toxic"]) for row in given_rows("labels", folder) if row["doc_id"] in predicted]
+    predicted = dict(rows_of(queries.toxicity_scores(spark, str(folder)).where("held_out"), "doc_id", "predicted"))
+    labels = [row for row in given_rows("labels", folder) if row["doc_id"] in predicted]
+    pairs = [(predicted[row["doc_id"]], row["toxic"]) for row in labels]
     caught = pairs.count((1, 1))
     assert caught / (caught + pairs.count((0, 1))) >= least and caught / (caught + pairs.count((1, 0))) >= least
 
