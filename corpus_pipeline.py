@@ -7,6 +7,8 @@ nulls, empty texts and repeated rows is what its operator's docstring says.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from shelfcast.llm import decontamination, line_dedup, near_dedup, packing, qual
 from shelfcast.llm.corpus import Corpus
 from shelfcast.llm.encoding import tokenizer_path
 from shelfcast.llm.queries import BYTE_END_ID, BYTE_VOCABULARY, CONTEXT_TOKENS
-from shelfcast.runtime import stage, staging
+from shelfcast.runtime import build_session, stage, staging
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +65,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for function in filters:
             docs = keep(function(spark, docs, sf_dir))
         return stage(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and pack a table of documents.")
+    parser.add_argument("data", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the training sequences, as Parquet")
+    args = parser.parse_args()
+    packing.sequences(run(build_session(), args.data)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

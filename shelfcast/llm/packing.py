@@ -55,6 +55,7 @@ def place(pieces: DataFrame, capacity: int, lanes: int = 1024) -> DataFrame:
     histogram = dict(pieces.groupBy("length").count().limit(capacity + 1).collect())
     if not histogram.keys() <= set(range(1, capacity + 1)):
         raise ValueError(f"Every piece needs a length from 1 to {capacity}")
+    # Each combination leaves some length with fewer pieces than it takes, so the capacity alone bounds their number.
     slots = pieces.sparkSession.createDataFrame(list(_slots(plan_bins(histogram, capacity))), _SLOTS)
     slots = slots.groupBy("length").agg(F.collect_list(F.struct(*slots.columns[1:])).alias("slots"))
 

@@ -32,7 +32,9 @@ _FURNITURE_WORDS = frozenset(
     pagination sidebar complementary related share sharing social footer contentinfo
     """.split()
 )
+# A header is the site's, unless it lies in an article or one of these words makes it the article's own.
 _HEADER_WORDS = frozenset(["header", "masthead"])
+_ARTICLE_WORDS = frozenset(["article", "entry", "post", "story"])
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -112,7 +114,8 @@ def parse(page: str) -> Node:
     root.pending.append(html.unescape(pieces[0]))
     for slash, tag, attributes, text in zip(pieces[2::5], pieces[3::5], pieces[4::5], pieces[5::5]):
         tag = (tag or "").lower()
-        in_link = not slash if tag == "a" else in_link
+        if tag == "a" or slash and tag in _BLOCKS:
+            in_link = not slash
         if tag == "br":
             node.pending.append(" ")
         elif tag == "hr":
@@ -140,7 +143,8 @@ def parse(page: str) -> Node:
 def _open(tag: str, attributes: str, parent: Node) -> Node:
     """The node that takes the element's text: a new one, or the parent's for a plain paragraph or inline element."""
     name, words, hidden = _describe(attributes) if attributes and tag != "a" else ("", set(), False)
-    is_header = (tag == "header" or not _HEADER_WORDS.isdisjoint(words)) and not parent.in_article
+    of_article = parent.in_article or not _ARTICLE_WORDS.isdisjoint(words)
+    is_header = not of_article and (tag == "header" or not _HEADER_WORDS.isdisjoint(words))
     furniture = hidden or is_header or tag in _FURNITURE or not _FURNITURE_WORDS.isdisjoint(words)
     if tag not in _BLOCKS:
         return Node(tag, tag, parent) if furniture else parent

@@ -26,6 +26,8 @@ ALONE = {
     '<article>a</article><section id="comments"><article>a much longer reply</article></section>': "a",
     '<form><div class="with-sidebar"><h1>T</h1><p>body</p><div class="sidebar">s</div></div></form>': "T\nbody",
     '<div><a href="/">Home</a> <a href="/b">More</a></div><div>The story.</div>': "The story.",
+    '<div class="header">Site</div><div><div class="post-header"><h1>T</h1></div><p>body</div>': "T\nbody",
+    '<div><a href="/">Never closed</div><div>The story.</div>': "The story.",
     "<div>" * 5000 + "deep": "deep",
     "<article></article><div>beside</div>": "",
 }
