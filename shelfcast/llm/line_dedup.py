@@ -57,7 +57,7 @@ def _cut(docs: DataFrame, likeness: LineLikeness) -> DataFrame:
     with staging(docs.sparkSession) as keep:
         roots = connected_nodes(
             keep(_signatures(lines, likeness)),
-            fetch=lambda wanted: _distinct(lines.join(wanted, "node", "semi")),
+            fetch=lambda wanted: _distinct(lines).join(wanted, "node"),
             screen=_screen,
             verify=lambda tiles: _verify(tiles, likeness),
             keep=keep,
@@ -87,7 +87,9 @@ def _signatures(lines: DataFrame, likeness: LineLikeness) -> DataFrame:
     """Each distinct line's buckets. Shingles are rows only inside one generated loop, and are never shuffled."""
     wide = _distinct(lines).selectExpr("node", f"{_wide('line')} AS wide")
     starts = wide.selectExpr("node", "wide", f"explode_outer({_starts('wide', likeness)}) AS start")
-    shingles = starts.selectExpr("node", f"shiftrightunsigned({_shingle('wide', 'start', likeness)}, 33) | 1 AS shingle")
+    # Each permutation multiplies by an odd number modulo 2^32. With 31 bits to a shingle, no product overflows.
+    hashed = f"shiftrightunsigned({_shingle('wide', 'start', likeness)}, 33) | 1"
+    shingles = starts.selectExpr("node", f"{hashed} AS shingle")
     draw = random.Random(0)
     buckets = []
     for band in range(likeness.bands):
@@ -126,9 +128,10 @@ def _first_occurrences(lines: DataFrame, roots: DataFrame) -> DataFrame:
     A second checksum keeps apart unlinked lines whose hashes collide, as some will among a trillion.
     """
     linked = roots.selectExpr("explode(array(node, root)) AS node", "root").distinct()
-    found = lines.select("node", F.crc32("line").alias("checksum"), *ROW_KEY, "place").join(linked, "node", "left")
-    component = named(component="nvl(root, node)", checksum="if(root IS NULL, checksum, 0)")
-    firsts = found.groupBy(*component).agg(F.min(F.struct(*ROW_KEY, "place")).alias("first"))
+    distinct = lines.groupBy("node", F.crc32("line")).agg(F.min(F.struct(*ROW_KEY, "place")).alias("first"))
+    found = distinct.select("node", "first").join(linked, "node", "left")
+    of_components = found.where("root IS NOT NULL").groupBy("root").agg(F.min("first").alias("first"))
+    firsts = found.where("root IS NULL").select("root", "first").union(of_components)
     return firsts.select("first.*").groupBy(*ROW_KEY).agg(F.collect_list("place").alias("places"))
 
 
