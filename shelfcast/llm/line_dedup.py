@@ -18,6 +18,9 @@ from shelfcast.llm.buckets import connected_nodes
 from shelfcast.llm.identity import ROW_KEY, keyed, numbered_repeats
 from shelfcast.runtime import stage, staging
 
+# How many of a hash's 64 bits a permutation may start at, leaving enough to rank the shingles of any line.
+_SHIFTS = 40
+
 
 @dataclass(frozen=True)
 class LineLikeness:
@@ -87,13 +90,12 @@ def _signatures(lines: DataFrame, likeness: LineLikeness) -> DataFrame:
     """Each distinct line's buckets. Shingles are rows only inside one generated loop, and are never shuffled."""
     wide = _distinct(lines).selectExpr("node", f"{_wide('line')} AS wide")
     starts = wide.selectExpr("node", "wide", f"explode_outer({_starts('wide', likeness)}) AS start")
-    # Each permutation multiplies by an odd number modulo 2^32. With 31 bits to a shingle, no product overflows.
-    hashed = f"shiftrightunsigned({_shingle('wide', 'start', likeness)}, 33) | 1"
-    shingles = starts.selectExpr("node", f"{hashed} AS shingle")
-    draw = random.Random(0)
-    buckets = []
+    shingles = starts.selectExpr("node", f"{_shingle('wide', 'start', likeness)} AS shingle")
+    # Each permutation ranks the hashes from a bit of its own on, under a random mask.
+    draw, buckets = random.Random(0), []
     for band in range(likeness.bands):
-        minima = (f"min(shingle * {draw.getrandbits(32) | 1} & {2**32 - 1})" for _ in range(likeness.band_rows))
+        shifts = ((band + row * _SHIFTS // likeness.band_rows) % _SHIFTS for row in range(likeness.band_rows))
+        minima = (f"min(shiftleft(shingle, {shift}) ^ {draw.getrandbits(64) - 2**63}L)" for shift in shifts)
         buckets.append(f"xxhash64({band}, {', '.join(minima)})")
     return shingles.groupBy("node").agg(*named(weight="count(*)", buckets=f"array({', '.join(buckets)})"))
 
