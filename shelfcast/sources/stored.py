@@ -189,8 +189,8 @@ class StoredTable:
             months |= set(map(_month_in, current.patches))
         if months:
             rows = self.read(_among(*self._partition or ["0"], map(str, months)), current)
-            folders = [*_outside(current.folders, months), *self._write(rows, current, rebalanced=True)]
-            self._publish(current, None, folders=folders, patches=[])
+            written = self._write(rows if self._partition else rows.hint("rebalance"), current)
+            self._publish(current, None, folders=[*_outside(current.folders, months), *written], patches=[])
 
     def unused_folders(self) -> list[str]:
         """Subfolders left by earlier versions and stopped writes. They can go while no job uses the table."""
@@ -234,18 +234,16 @@ class StoredTable:
         rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).drop("_write")
         return rows.select("*", *named(self._months)[1:])
 
-    def _write(self, rows: DataFrame, current: Version, *, rebalanced: bool = False) -> list[str]:
+    def _write(self, rows: DataFrame, current: Version) -> list[str]:
         """Write ``rows`` for the next version, and return their folders."""
         write = f"_write={current.number + 1:06d}_{uuid.uuid4().hex[:8]}"
-        order = [*self._partition, *list(self._days)[:1]]
-        if order:
-            rows = rows.select("*", *named(self._days), *named(self._months)[:1])
-        if rebalanced:
-            rows = rows.hint("rebalance", *order)
-        if not order:
+        if not self._partition:
             rows.write.parquet(f"{self.path}/{write}")
             return [write]
-        rows.sortWithinPartitions(*order).write.parquet(f"{self.path}/{write}", partitionBy=self._partition)
+        # Without this, every task would leave a small file in every month. A large month is still split over tasks.
+        dated = rows.select("*", *named(self._days), *named(self._months)[:1]).hint("rebalance", *self._partition)
+        by_day = dated.sortWithinPartitions(*self._partition, next(iter(self._days)))
+        by_day.write.parquet(f"{self.path}/{write}", partitionBy=self._partition)
         return self._partitions_in(write)
 
     def _partitions_in(self, write: str) -> list[str]:
