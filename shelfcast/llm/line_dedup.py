@@ -13,13 +13,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.arrays import total
 from shelfcast.functions.columns import compute_once, let, named
 from shelfcast.llm.buckets import connected_nodes
 from shelfcast.llm.identity import ROW_KEY, keyed, numbered_repeats
-from shelfcast.runtime import stage, staging
+from shelfcast.runtime import deal_out, stage, staging
 
 # How many of a hash's 64 bits a permutation may start at, leaving enough to rank the shingles of any line.
 _SHIFTS = 40
+# The 64-bit words in a line's bitmap of parities.
+_PARITY_WORDS = 32
 
 
 @dataclass(frozen=True)
@@ -60,7 +63,7 @@ def _cut(docs: DataFrame, likeness: LineLikeness) -> DataFrame:
     with staging(docs.sparkSession) as keep:
         roots = connected_nodes(
             keep(_signatures(lines, likeness)),
-            fetch=lambda wanted: _distinct(lines).join(wanted, "node"),
+            fetch=lambda wanted: _with_parities(keep(_distinct(lines).join(wanted, "node")), likeness),
             screen=_screen,
             verify=lambda tiles: _verify(tiles, likeness),
             keep=keep,
@@ -100,6 +103,19 @@ def _signatures(lines: DataFrame, likeness: LineLikeness) -> DataFrame:
     return shingles.groupBy("node").agg(*named(weight="count(*)", buckets=f"array({', '.join(buckets)})"))
 
 
+def _with_parities(lines: DataFrame, likeness: LineLikeness) -> DataFrame:
+    """Add a bitmap in which each distinct shingle of the line flips one bit.
+
+    Two lines differ in at least as many shingles as their bitmaps do in bits. That rules out most unlike pairs, and no
+    like one, for a hundredth of the cost of intersecting them (Sandes, Teodoro and Melo, "Bitmap filter", 2020).
+    """
+    shingles = deal_out(lines, "node").selectExpr("node", f"explode_outer({_shingle_set('line', likeness)}) AS shingle")
+    bits = named(word=f"pmod(shiftright(shingle, 6), {_PARITY_WORDS})", bit="shiftleft(1L, int(shingle & 63))")
+    words = ", ".join(f"bit_xor(if(word = {word}, bit, 0L))" for word in range(_PARITY_WORDS))
+    parities = shingles.select("node", *bits).groupBy("node").agg(*named(parities=f"array({words})"))
+    return lines.join(parities, "node")
+
+
 def _screen(tiles: DataFrame) -> DataFrame:
     partner = f"one.component != other.component AND {_meet_here('one', 'other')}"
     paired = f"filter(members, one -> exists(members, other -> {partner}))"
@@ -108,14 +124,13 @@ def _screen(tiles: DataFrame) -> DataFrame:
 
 def _verify(tiles: DataFrame, likeness: LineLikeness) -> DataFrame:
     """A union-find in each tile: member by member, the labels of those found alike become that member's label."""
-    hashes = f"transform({_starts('wide', likeness)}, start -> {_shingle('wide', 'start', likeness)})"
-    sets = f"transform(members, member -> {let('wide', _wide('member.line'), f'array_distinct({hashes})')})"
-    sizes, share = "size(sets[i]), size(sets[j])", likeness.min_percent
+    sets = f"transform(members, member -> {_shingle_set('member.line', likeness)})"
+    both, share = "(size(sets[i]) + size(sets[j]))", likeness.min_percent
+    differing = total("zip_with(members[i].parities, members[j].parities, (a, b) -> bit_count(a ^ b))", zero="0")
     alike = f"""
-        labels[i] != labels[j]
-        AND 100L * least({sizes}) >= {share}L * greatest({sizes})
-        AND {_meet_here('members[i]', 'members[j]')}
-        AND {100 + share}L * size(array_intersect(sets[i], sets[j])) >= {share}L * (size(sets[i]) + size(sets[j]))
+        labels[i] != labels[j] AND {_meet_here("members[i]", "members[j]")}
+        AND {100 + share}L * {differing} <= {100 - share}L * {both}
+        AND {100 + share}L * size(array_intersect(sets[i], sets[j])) >= {share}L * {both}
     """
     found = f"array_distinct(transform(filter(sequence(0, i - 1), j -> {alike}), j -> labels[j]))"
     relabelled = let("found", found, "transform(labels, label -> if(array_contains(found, label), labels[i], label))")
@@ -145,6 +160,12 @@ def _meet_here(one: str, other: str) -> str:
     return f"{one}.side = -{other}.side AND NOT arrays_overlap({one}.buckets, {other}.buckets)"
 
 
+def _shingle_set(line: str, likeness: LineLikeness) -> str:
+    """The line's distinct shingles, each as a 64-bit hash."""
+    hashes = f"transform({_starts('wide', likeness)}, start -> {_shingle('wide', 'start', likeness)})"
+    return f"array_distinct({let('wide', _wide(line), hashes)})"
+
+
 def _wide(line: str) -> str:
     """Four bytes per character, so that cutting out a shingle does not scan the line from its start."""
     return f"encode({line}, 'UTF-32')"
