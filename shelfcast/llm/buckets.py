@@ -60,6 +60,11 @@ def connected_nodes(nodes: DataFrame, fetch: Step, screen: Step, verify: Step, k
     return component_roots(links(_block_pairs(unsettled)).union(roots), "one", "other")
 
 
+def meet_here(one: str, other: str) -> str:
+    """SQL for whether this tile, and no earlier or other one, is where two of its members are compared."""
+    return f"{one}.side = -{other}.side AND NOT arrays_overlap({one}.buckets, {other}.buckets)"
+
+
 def _in_shared_buckets(nodes: DataFrame, keep: Step) -> DataFrame:
     """A row for each node and each ``bucket`` that it shares with another, with the bucket's number of ``blocks``."""
     weight = f"greatest(least(weight, {BLOCK_WEIGHT}), {BLOCK_WEIGHT // BLOCK_MEMBERS})"

@@ -7,40 +7,19 @@ joins links into components. Of each component, only the first occurrence of a l
 
 from __future__ import annotations
 
-import random
-from dataclasses import dataclass
+import string
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.arrays import total
-from shelfcast.functions.columns import compute_once, let, named
-from shelfcast.llm.buckets import connected_nodes
+from shelfcast.functions.columns import compute_once, let, named, text_literal
+from shelfcast.llm.buckets import connected_nodes, meet_here
 from shelfcast.llm.identity import ROW_KEY, keyed, numbered_repeats
-from shelfcast.runtime import deal_out, stage, staging
+from shelfcast.llm.line_likeness import LineLikeness
+from shelfcast.runtime import stage, staging
 
-# How many of a hash's 64 bits a permutation may start at, leaving enough to rank the shingles of any line.
-_SHIFTS = 40
-# The 64-bit words in a line's bitmap of parities.
-_PARITY_WORDS = 32
-
-
-@dataclass(frozen=True)
-class LineLikeness:
-    """Lines are linked if their sets of character shingles have a Jaccard similarity of ``min_percent`` or more.
-
-    A line shorter than a shingle is one shingle. With the defaults, a pair at 80% is found 99.5 times in a hundred,
-    and a pair at 90% all but twice in a hundred thousand.
-    """
-
-    shingle_chars: int = 10
-    min_percent: int = 80
-    bands: int = 10
-    band_rows: int = 4
-
-    def recall(self, similarity: float) -> float:
-        """The chance that two lines this similar become candidates."""
-        return 1 - (1 - similarity**self.band_rows) ** self.bands
+# Where a line stands in the corpus. The least of these is the first.
+_OCCURRENCE = [*ROW_KEY, "place"]
 
 
 def cut_repeated_lines(docs: DataFrame, likeness: LineLikeness = LineLikeness()) -> DataFrame:
@@ -59,16 +38,19 @@ def drop_repeated_lines(docs: DataFrame, likeness: LineLikeness = LineLikeness()
 
 
 def _cut(docs: DataFrame, likeness: LineLikeness) -> DataFrame:
-    lines = _lines(docs)
+    texts = keyed(docs).select(*ROW_KEY, "row.text")
     with staging(docs.sparkSession) as keep:
+        signed = likeness.signatures(_distinct_lines(texts))
+        nodes = keep(signed.select(F.monotonically_increasing_id().alias("node"), *_OCCURRENCE, "weight", "buckets"))
+        occurrences = nodes.select("node", *_OCCURRENCE)
         roots = connected_nodes(
-            keep(_signatures(lines, likeness)),
-            fetch=lambda wanted: _with_parities(keep(_distinct(lines).join(wanted, "node")), likeness),
+            nodes.drop(*_OCCURRENCE),
+            fetch=lambda wanted: likeness.prepared(_lines_at(texts, occurrences.join(wanted, "node")), keep),
             screen=_screen,
-            verify=lambda tiles: _verify(tiles, likeness),
+            verify=likeness.links,
             keep=keep,
         )
-        survivors = stage(_first_occurrences(lines, roots))
+        survivors = stage(_surviving_places(occurrences, roots))
 
     rows = numbered_repeats(keyed(docs).join(survivors, ROW_KEY, "left"))
     rows = compute_once(rows, lines=r"split(row.text, '\n')", kept="if(repeat = 0, nvl(places, array()), array())")
@@ -79,101 +61,41 @@ def _cut(docs: DataFrame, likeness: LineLikeness) -> DataFrame:
     return compute_once(rows, blanks=blanks).select(F.col("row").withField("text", rest).alias("row"), *counts)
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """Each line that is not blank, with its row's key, its ``place`` there, and its hash as ``node``."""
-    lines = keyed(docs).selectExpr(*ROW_KEY, r"posexplode_outer(split(row.text, '\n')) AS (place, line)")
-    return lines.where(_filled("line")).withColumn("node", F.xxhash64("line"))
-
+def _distinct_lines(texts: DataFrame) -> DataFrame:
+    """Each distinct ``line`` that is not blank, at its first occurrence.
 
-def _distinct(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("node").agg(F.min("line").alias("line"))
-
-
-def _signatures(lines: DataFrame, likeness: LineLikeness) -> DataFrame:
-    """Each distinct line's buckets. Shingles are rows only inside one generated loop, and are never shuffled."""
-    wide = _distinct(lines).selectExpr("node", f"{_wide('line')} AS wide")
-    starts = wide.selectExpr("node", "wide", f"explode_outer({_starts('wide', likeness)}) AS start")
-    shingles = starts.selectExpr("node", f"{_shingle('wide', 'start', likeness)} AS shingle")
-    # Each permutation ranks the hashes from a bit of its own on, under a random mask.
-    draw, buckets = random.Random(0), []
-    for band in range(likeness.bands):
-        shifts = ((band + row * _SHIFTS // likeness.band_rows) % _SHIFTS for row in range(likeness.band_rows))
-        minima = (f"min(shiftleft(shingle, {shift}) ^ {draw.getrandbits(64) - 2**63}L)" for shift in shifts)
-        buckets.append(f"xxhash64({band}, {', '.join(minima)})")
-    return shingles.groupBy("node").agg(*named(weight="count(*)", buckets=f"array({', '.join(buckets)})"))
+    A checksum keeps apart lines whose hashes collide, as some will among a trillion. Both stay as columns, so that
+    grouping by line again needs no shuffle.
+    """
+    # Generated code would otherwise put off hashing a text until its key is used, once for each of its lines.
+    texts = compute_once(texts, key=f"struct({', '.join(ROW_KEY)})")
+    lines = texts.selectExpr("key.*", r"posexplode_outer(split(text, '\n')) AS (place, line)").where(_filled("line"))
+    copies = lines.groupBy(*named(line_hash="xxhash64(line)", line_checksum="crc32(line)"))
+    firsts = copies.agg(F.min(F.struct(*_OCCURRENCE, "line")).alias("first"))
+    return firsts.select("line_hash", "line_checksum", "first.*")
 
 
-def _with_parities(lines: DataFrame, likeness: LineLikeness) -> DataFrame:
-    """Add a bitmap in which each distinct shingle of the line flips one bit.
-
-    Two lines differ in at least as many shingles as their bitmaps do in bits. That rules out most unlike pairs, and no
-    like one, for a hundredth of the cost of intersecting them (Sandes, Teodoro and Melo, "Bitmap filter", 2020).
-    """
-    shingles = deal_out(lines, "node").selectExpr("node", f"explode_outer({_shingle_set('line', likeness)}) AS shingle")
-    bits = named(word=f"pmod(shiftright(shingle, 6), {_PARITY_WORDS})", bit="shiftleft(1L, int(shingle & 63))")
-    words = ", ".join(f"bit_xor(if(word = {word}, bit, 0L))" for word in range(_PARITY_WORDS))
-    parities = shingles.select("node", *bits).groupBy("node").agg(*named(parities=f"array({words})"))
-    return lines.join(parities, "node")
+def _lines_at(texts: DataFrame, occurrences: DataFrame) -> DataFrame:
+    """The ``line`` of each ``node``. Only the texts that hold one are split."""
+    wanted = occurrences.groupBy(*ROW_KEY).agg(*named(wanted="collect_list(struct(node, place))"))
+    picked = let("lines", r"split(text, '\n')", "transform(wanted, one -> struct(one.node, lines[one.place]))")
+    return texts.join(wanted, ROW_KEY).selectExpr(f"inline({picked}) AS (node, line)").dropDuplicates(["node"])
 
 
 def _screen(tiles: DataFrame) -> DataFrame:
-    partner = f"one.component != other.component AND {_meet_here('one', 'other')}"
+    partner = f"one.component != other.component AND {meet_here('one', 'other')}"
     paired = f"filter(members, one -> exists(members, other -> {partner}))"
     return tiles.selectExpr("tile", f"explode({paired}) AS member")
 
 
-def _verify(tiles: DataFrame, likeness: LineLikeness) -> DataFrame:
-    """A union-find in each tile: member by member, the labels of those found alike become that member's label."""
-    sets = f"transform(members, member -> {_shingle_set('member.line', likeness)})"
-    both, share = "(size(sets[i]) + size(sets[j]))", likeness.min_percent
-    differing = total("zip_with(members[i].parities, members[j].parities, (a, b) -> bit_count(a ^ b))", zero="0")
-    alike = f"""
-        labels[i] != labels[j] AND {_meet_here("members[i]", "members[j]")}
-        AND {100 + share}L * {differing} <= {100 - share}L * {both}
-        AND {100 + share}L * size(array_intersect(sets[i], sets[j])) >= {share}L * {both}
-    """
-    found = f"array_distinct(transform(filter(sequence(0, i - 1), j -> {alike}), j -> labels[j]))"
-    relabelled = let("found", found, "transform(labels, label -> if(array_contains(found, label), labels[i], label))")
-    labels = f"aggregate(sequence(1, size(members) - 1), members.component, (labels, i) -> {relabelled})"
-    tiles = compute_once(tiles.where("size(members) > 1"), sets=sets)
-    return tiles.selectExpr(f"inline(arrays_zip(members.component, {labels})) AS (one, other)")
-
-
-def _first_occurrences(lines: DataFrame, roots: DataFrame) -> DataFrame:
-    """For each row key, the ``places`` of the lines that stay.
-
-    A second checksum keeps apart unlinked lines whose hashes collide, as some will among a trillion.
-    """
+def _surviving_places(occurrences: DataFrame, roots: DataFrame) -> DataFrame:
+    """For each row key, the ``places`` of the lines that stay: the unlinked ones, and the first of each component."""
     linked = roots.selectExpr("explode(array(node, root)) AS node", "root").distinct()
-    distinct = lines.groupBy("node", F.crc32("line")).agg(F.min(F.struct(*ROW_KEY, "place")).alias("first"))
-    found = distinct.select("node", "first").join(linked, "node", "left")
-    of_components = found.where("root IS NOT NULL").groupBy("root").agg(F.min("first").alias("first"))
-    firsts = found.where("root IS NULL").select("root", "first").union(of_components)
-    return firsts.select("first.*").groupBy(*ROW_KEY).agg(F.collect_list("place").alias("places"))
+    found = occurrences.join(linked, "node", "left")
+    firsts = found.where("root IS NOT NULL").groupBy("root").agg(F.min(F.struct(*_OCCURRENCE)).alias("first"))
+    staying = found.where("root IS NULL").select(*_OCCURRENCE).union(firsts.select("first.*"))
+    return staying.groupBy(*ROW_KEY).agg(F.collect_list("place").alias("places"))
 
 
 def _filled(line: str) -> str:
-    return rf"{line} RLIKE '[^\\x20\\x09-\\x0D]'"
-
-
-def _meet_here(one: str, other: str) -> str:
-    return f"{one}.side = -{other}.side AND NOT arrays_overlap({one}.buckets, {other}.buckets)"
-
-
-def _shingle_set(line: str, likeness: LineLikeness) -> str:
-    """The line's distinct shingles, each as a 64-bit hash."""
-    hashes = f"transform({_starts('wide', likeness)}, start -> {_shingle('wide', 'start', likeness)})"
-    return f"array_distinct({let('wide', _wide(line), hashes)})"
-
-
-def _wide(line: str) -> str:
-    """Four bytes per character, so that cutting out a shingle does not scan the line from its start."""
-    return f"encode({line}, 'UTF-32')"
-
-
-def _starts(wide: str, likeness: LineLikeness) -> str:
-    return f"sequence(1, greatest(length({wide}) - {4 * likeness.shingle_chars - 1}, 1), 4)"
-
-
-def _shingle(wide: str, start: str, likeness: LineLikeness) -> str:
-    return f"xxhash64(substring({wide}, {start}, {4 * likeness.shingle_chars}))"
+    return f"trim(LEADING {text_literal(string.whitespace)} FROM {line}) != ''"

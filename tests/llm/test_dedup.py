@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.llm import buckets
-from shelfcast.llm.line_dedup import LineLikeness, cut_repeated_lines, drop_repeated_lines
+from shelfcast.llm.line_dedup import cut_repeated_lines, drop_repeated_lines
+from shelfcast.llm.line_likeness import LineLikeness
 from shelfcast.llm.near_dedup import (
     Likeness,
     drop_near_duplicates,
