@@ -24,24 +24,26 @@ SLICE_BYTES = 2 << 20
 _STEP, _FIRST_MIX, _SECOND_MIX = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 
 
-def map_texts(text: Column | str, function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
+def map_texts(
+    text: Column | str, function: Callable[[pa.Array], pa.Array], result_type: str, slice_bytes: int = SLICE_BYTES
+) -> Column:
     """A column with the value that ``function`` gives each text. It gets bounded slices, with nulls as empty texts."""
 
     @F.arrow_udf(result_type)
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for rows in slices(texts):
+            for rows in slices(texts, slice_bytes):
                 yield function(texts[rows].fill_null(""))
 
     return over_slices(text)
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut a batch into runs of at most ``SLICE_BYTES``. A longer text is a run of its own."""
+def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Cut a batch into runs of at most ``slice_bytes``. A longer text is a run of its own."""
     bounds = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())
     first = 0
     while first < len(texts):
-        stop = max(first + 1, int(np.searchsorted(bounds, bounds[first] + SLICE_BYTES, "right")) - 1)
+        stop = max(first + 1, int(np.searchsorted(bounds, bounds[first] + slice_bytes, "right")) - 1)
         yield slice(first, stop)
         first = stop
 

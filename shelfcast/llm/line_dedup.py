@@ -1,8 +1,10 @@
-"""Removing lines that repeat, exactly or nearly, anywhere in a corpus. Only built-in Spark functions are used.
+"""Removing lines that repeat, exactly or nearly, anywhere in a corpus.
 
 Each distinct line gets a MinHash signature over its character shingles. Lines that agree in a band are candidates,
 candidates are linked if the Jaccard similarity of their full sets reaches the threshold, and a distributed union-find
 joins links into components. Of each component, only the first occurrence of a line in the corpus stays.
+
+By default only built-in Spark functions are used. ``ArrowLineLikeness`` moves the work per shingle to Python workers.
 """
 
 from __future__ import annotations

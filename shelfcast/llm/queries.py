@@ -19,6 +19,7 @@ from shelfcast.llm import (
 )
 from shelfcast.llm.corpus import Corpus
 from shelfcast.llm.encoding import tokenizer_path
+from shelfcast.llm.line_arrays import ArrowLineLikeness
 from shelfcast.runtime import scratch_folder
 
 # The vocabulary files, each with the id that ends a document, and the model's context length.
@@ -81,7 +82,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines that the corpus has earlier, exactly or nearly, and how many went."""
-    return line_dedup.cut_repeated_lines(Corpus(spark, data_dir).documents())
+    return line_dedup.cut_repeated_lines(Corpus(spark, data_dir).documents(), ArrowLineLikeness())
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.llm import buckets
+from shelfcast.llm.line_arrays import ArrowLineLikeness
 from shelfcast.llm.line_dedup import cut_repeated_lines, drop_repeated_lines
 from shelfcast.llm.line_likeness import LineLikeness
 from shelfcast.llm.near_dedup import (
@@ -28,6 +29,11 @@ def small_blocks(monkeypatch):
     monkeypatch.setattr(buckets, "BLOCK_MEMBERS", 8)
 
 
+@pytest.fixture(params=[LineLikeness, ArrowLineLikeness], ids=["built_in", "arrow"])
+def line_likeness(request):
+    return request.param
+
+
 def family(seed: int, words: int, size: int, most_changes: int) -> list[str]:
     """Edits of one text, on both sides of the threshold, and a chain whose ends have little in common."""
     chain = [prose(seed + 1, words)]
@@ -97,14 +103,14 @@ def test_a_bucket_of_thousands_that_are_all_alike_takes_linear_work_in_small_til
     assert max(sizes) < 1.5 * buckets.BLOCK_MEMBERS and sum(sizes) < 1.2 * 20_000
 
 
-def test_lines_equal_those_of_comparing_all_pairs(spark, small_blocks):
+def test_lines_equal_those_of_comparing_all_pairs(spark, small_blocks, line_likeness):
     lines = [*family(1, 60, 150, 6), *family(7, 30, 20, 3), "short", "short", "shorts", "語" * 30, "語" * 31, "😀é"]
     texts = ["\n".join(lines[first : first + 4]) for first in range(0, len(lines), 4)]
     sets = [{line[first : first + 10] for first in range(max(len(line) - 9, 1))} for line in lines]
     firsts = set(least_reachable(sets, 80))
     assert 20 < len(firsts) < 150
     # Enough bands that none of the hundreds of pairs near the threshold is missed.
-    cut = cut_repeated_lines(documents(spark, texts), LineLikeness(bands=22))
+    cut = cut_repeated_lines(documents(spark, texts), line_likeness(bands=22))
     expected = ["\n".join(lines[at] for at in sorted(firsts) if at // 4 == doc_id) for doc_id in range(len(texts))]
     assert rows_of(cut, "doc_id", "text") == list(enumerate(expected))
 
@@ -117,13 +123,31 @@ def test_the_default_bands_find_nearly_every_close_pair_without_python(spark):
     assert removed[0] == (0, 0) and removed[1][1] >= 990 and LineLikeness().recall(0.8) > 0.99
 
 
-def test_blank_lines_nulls_and_repeated_rows_have_their_stated_results(spark):
+def test_bands_agree_as_often_as_the_stated_recall_assumes(spark, line_likeness):
+    likeness, pairs = line_likeness(), [(line := prose(seed, 40), edited(line, seed, 2)) for seed in range(4000)]
+    rows = [(pair, side, line) for pair, lines in enumerate(pairs) for side, line in enumerate(lines)]
+    signed = likeness.signatures(spark.createDataFrame(rows, "pair long, side long, line string"))
+    bands = np.array([row.buckets for row in sorted(signed.collect())])
+    agreeing = bands[::2] == bands[1::2]
+    sets = [[{line[first : first + 10] for first in range(len(line) - 9)} for line in pair] for pair in pairs]
+    similarities = np.array([len(one & other) / len(one | other) for one, other in sets])
+    assert agreeing.mean() == pytest.approx((similarities**likeness.band_rows).mean(), abs=0.01)
+    assert agreeing.any(axis=1).mean() > likeness.recall(similarities).mean() - 0.006
+
+
+@pytest.mark.parametrize("setting", [{"shingle_chars": 0}, {"bands": 0}, {"band_rows": 0}, {"min_percent": 101}])
+def test_a_rule_that_could_link_no_lines_is_refused(line_likeness, setting):
+    with pytest.raises(ValueError):
+        line_likeness(**setting)
+
+
+def test_blank_lines_nulls_and_repeated_rows_have_their_stated_results(spark, line_likeness):
     long = prose(1, 30_000)
     rows = [(None, "a\nnew"), (2, "a\n\n \nb\na\n"), (2, "a\n\n \nb\na\n"), (3, None), (4, ""), (5, "b"), (6, long)]
     rows.append((7, f"{edited(long, 1, 50)}\nend"))
     ids, texts = zip(*rows)
     docs = documents(spark, texts, ids).withColumns({name: F.lit("mine") for name in CLASHING})
-    assert rows_of(cut_repeated_lines(docs)) == [
+    assert rows_of(cut_repeated_lines(docs, line_likeness())) == [
         (None, "new", 2, 1),
         (2, "\n \n", 3, 3),
         (2, "a\n\n \nb\n", 3, 1),
@@ -133,6 +157,6 @@ def test_blank_lines_nulls_and_repeated_rows_have_their_stated_results(spark):
         (6, long, 1, 0),
         (7, "end", 2, 1),
     ]
-    kept = drop_repeated_lines(docs)
+    kept = drop_repeated_lines(docs, line_likeness())
     assert kept.columns == docs.columns
     assert rows_of(kept, "doc_id", "n_lines") == [(doc_id, "mine") for doc_id in (None, 2, 3, 4, 6, 7)]
