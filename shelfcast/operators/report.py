@@ -17,8 +17,8 @@ from shelfcast.runtime import checkpoint, stage
 MAX_NUMERIC_CODES = 10
 # Whole numbers that all have at least this many digits name things rather than count them.
 MIN_IDENTIFIER_DIGITS = 7
-# Text with at most this many distinct values is categorical.
-MAX_CATEGORIES = 200
+# Text is free text or a key, rather than categorical, if its distinct values number over this share of its filled rows.
+NEAR_UNIQUE_SHARE = 0.9
 
 # The figures that one pass over the value counts gives: for every column, and for text.
 _COMMON_FIGURES = ["n_rows", "n_null", "n_distinct", "null_share", "entropy"]
@@ -41,8 +41,9 @@ def profile_report(rows: DataFrame, *, places: int = 10, bins: int = 10, with_as
     get their range, quantiles, moments and a histogram, text its lengths, and times the earliest and latest value.
     The kind (numeric, categorical, identifier, text, temporal or empty) is a label, and withholds none of these.
 
-    The table is scanned once. ``with_associations`` adds three scans, which relate each numeric and categorical
-    column to the others, strongest first.
+    The table is scanned once. ``with_associations`` adds three scans, which relate all but the temporal and empty
+    columns to each other, however many values they have. The strongest come first, but identifiers and free text after
+    all categories, since a column that tells nearly every row apart seems to explain anything.
     """
     counts = stage(profile.value_counts(rows, profile.as_text(rows)))
     temporal = profile.among([name for name, sql_type in rows.dtypes if sql_type.startswith(("date", "timestamp"))])
@@ -69,7 +70,8 @@ def profile_report(rows: DataFrame, *, places: int = 10, bins: int = 10, with_as
         parts += [spread.where("value IS NOT NULL"), _histogram(numbers, bins)]
     if with_associations:
         measures = [name for name in columns_of("numeric", "categorical") if name in numeric]
-        parts += _associations(rows, columns_of("categorical"), measures)
+        groupings = columns_of("categorical", "identifier", "text")
+        parts += _associations(rows, groupings, measures, last=columns_of("identifier", "text"))
     kind_of = f"map_from_arrays({text_array(kinds)}, {text_array(kinds.values())})"
     return union_all(parts).selectExpr(
         "column_name",
@@ -91,7 +93,7 @@ def _kind(rows: DataFrame, temporal: str) -> str:
              WHEN {profile.among(named_id)} THEN 'identifier'
              WHEN {profile.among(whole)} AND min_length >= {MIN_IDENTIFIER_DIGITS} THEN 'identifier'
              WHEN {profile.among(profile.numeric_columns(rows))} THEN 'numeric'
-             WHEN n_distinct <= {MAX_CATEGORIES} THEN 'categorical'
+             WHEN n_distinct <= {NEAR_UNIQUE_SHARE} * (n_rows - n_null) THEN 'categorical'
              ELSE 'text' END
     """
 
@@ -113,7 +115,9 @@ def _histogram(numbers: DataFrame, bins: int) -> DataFrame:
     )
 
 
-def _associations(rows: DataFrame, categorical: Sequence[str], numeric: Sequence[str]) -> list[DataFrame]:
+def _associations(
+    rows: DataFrame, categorical: Sequence[str], numeric: Sequence[str], last: Sequence[str]
+) -> list[DataFrame]:
     found = {}
     if len(numeric) > 1:
         both_ways = "stack(2, column_a, column_b, column_b, column_a)"
@@ -123,7 +127,8 @@ def _associations(rows: DataFrame, categorical: Sequence[str], numeric: Sequence
     if numeric and categorical:
         ratios = associations.correlation_ratios(rows, categorical, numeric).where("numeric_column != category_column")
         found["correlation_ratio"] = ratios.select("numeric_column", "category_column", "ratio")
-    place = "row_number() OVER (PARTITION BY column_name ORDER BY abs(value) DESC, label) AS place"
+    order = f"array_contains({text_array(last)}, label), abs(value) DESC, label"
+    place = f"row_number() OVER (PARTITION BY column_name ORDER BY {order}) AS place"
     return [
         pairs.toDF("column_name", "label", "value").selectExpr("*", f"'{statistic}' AS statistic", place)
         for statistic, pairs in found.items()

@@ -1,5 +1,6 @@
 """The general operators against brute force, and small cases worked by hand."""
 
+import math
 import random
 from datetime import datetime, timedelta
 
@@ -160,3 +161,27 @@ def test_the_profile_works_out_each_columns_kind_and_statistics(spark):
         return set(rows_of(profile_report(some), "column_name", "statistic"))
 
     assert statistics(rows.where("line_id < 40")) == statistics(rows)
+
+
+def test_a_column_keeps_its_associations_however_many_values_it_has(spark):
+    rows = spark.range(4000).selectExpr(
+        "concat('subject ', id % 1000) AS subject",
+        "concat('brand ', id % 20) AS brand",
+        "concat('receipt ', id) AS receipt",
+        "id % 500 AS article_id",
+        "id % 1000 * 1.5 AS price",
+    )
+
+    def related(some):
+        report = profile_report(some, with_associations=True).where("statistic IN ('uncertainty', 'correlation_ratio')")
+        return {(row.column_name, row.label): row for row in report.collect()}
+
+    found = related(rows)
+    assert found["subject", "brand"].kind == "categorical"
+    assert found["subject", "brand"].value == pytest.approx(math.log(20) / math.log(1000))
+    for column in ("brand", "price"):
+        assert (found[column, "subject"].place, found[column, "subject"].value) == (1, pytest.approx(1))
+    assert found["price", "receipt"].place == 3
+    assert found["brand", "article_id"].value == 1
+    assert related(rows.limit(100)).keys() == found.keys()
+    assert related(rows.drop("receipt")).keys() == {pair for pair in found if "receipt" not in pair}
