@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Generator, Iterator
+from itertools import accumulate, islice
+from math import isqrt
 
+import numpy as np
 import xxhash
 
 from shelfcast.runtime import ship_with_tasks
@@ -45,9 +48,10 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
-# Deeper elements still end blocks but get no node. Longer lists of children are matched in one pass, not by a table.
+# Deeper elements still end blocks but get no node.
 _MAX_DEPTH = 100
-_MAX_TABLE_CELLS = 10_000
+# An alignment remembers this many scores of subtrees. One that was forgotten is computed again.
+_CACHED_SCORES = 1 << 18
 
 
 class Node:
@@ -190,39 +194,109 @@ def align(one: Node, other: Node) -> tuple[int, list[tuple[Node, Node]]]:
     See Yang, "Identifying syntactic differences between two programs" (1991). Nodes match if their labels do.
     A pair scores one, and one more for each block of text that they share.
     """
-    left, right = one.children, other.children
-    matches = _best_matches if len(left) * len(right) <= _MAX_TABLE_CELLS else _first_matches
-    score, pairs = 1 + len(one.keys & other.keys), [(one, other)]
-    for gained, below in matches(left, right) if left and right else ():
-        score += gained
-        pairs += below
-    return score, pairs
-
-
-def _best_matches(left: list[Node], right: list[Node]) -> Iterator[tuple[int, list]]:
-    below = [[align(one, other) if one.label == other.label else (0, []) for other in right] for one in left]
-    best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
-    for i, row in enumerate(below):
-        for j, (gained, _) in enumerate(row):
-            best[i + 1][j + 1] = max(best[i][j] + gained, best[i][j + 1], best[i + 1][j])
-    i, j = len(left), len(right)
-    while best[i][j]:
-        if best[i][j] == best[i - 1][j]:
-            i -= 1
-        elif best[i][j] == best[i][j - 1]:
-            j -= 1
-        else:
-            i, j = i - 1, j - 1
-            yield below[i][j]
-
-
-def _first_matches(left: list[Node], right: list[Node]) -> Iterator[tuple[int, list]]:
-    """Match each node with the next one of its label."""
-    remaining, others = Counter(node.label for node in right), iter(right)
-    for one in left:
-        while remaining[one.label]:
-            other = next(others)
-            remaining[other.label] -= 1
-            if other.label == one.label:
-                yield align(one, other)
-                break
+    matcher, pairs = _Matcher(one, other), [(one, other)]
+    for left, right in pairs:
+        pairs += matcher.matches(left.children, right.children)
+    return sum(1 + len(left.keys & right.keys) for left, right in pairs), pairs
+
+
+class _Siblings:
+    """A list of siblings, indexed so that a node is scored against all of them at once.
+
+    ``groups`` has, by label, one node for each distinct list of children, with the places of all that are like it.
+    ``holders`` has the places by label and block.
+    """
+
+    def __init__(self, nodes: list[Node], forests: dict[Node, int]) -> None:
+        alike, holders = defaultdict(list), defaultdict(list)
+        for place, node in enumerate(nodes):
+            alike[node.label, forests[node]].append(place)
+            for key in node.keys:
+                holders[node.label, key].append(place)
+        self.groups = defaultdict(list)
+        for (label, _), places in alike.items():
+            self.groups[label].append((nodes[places[0]], np.array(places)))
+        self.holders = {block: np.array(places) for block, places in holders.items()}
+        self.first_row = np.zeros(len(nodes) + 1, np.int32)
+
+
+class _Matcher:
+    """Simple tree matching between the nodes of two trees, exact at every width.
+
+    Text that only one tree has cannot score, so subtrees that differ in nothing else have one *shape* and are scored
+    once. Likewise, lists of children with the same shapes are one *forest*.
+    """
+
+    def __init__(self, one: Node, other: Node) -> None:
+        left, right = one.walk(), other.walk()
+        shared = {key for node in left for key in node.keys} & {key for node in right for key in node.keys}
+        self._shapes, self._forests, self._scores, numbers = {}, {}, {}, {}
+        for node in reversed(left + right):
+            forest = numbers.setdefault(tuple(map(self._shapes.get, node.children)), len(numbers))
+            self._forests[node] = forest
+            self._shapes[node] = numbers.setdefault((node.label, frozenset(node.keys & shared), forest), len(numbers))
+
+    def matches(self, left: list[Node], right: list[Node]) -> Iterator[tuple[Node, Node]]:
+        """The pairs of the best matching of two lists of siblings. Among equals, earlier nodes are preferred."""
+        # No partner scores more than one of the same shape, so a common start needs no table.
+        same = 0
+        while same < min(len(left), len(right)) and self._shapes[left[same]] == self._shapes[right[same]]:
+            yield left[same], right[same]
+            same += 1
+        if same < min(len(left), len(right)):
+            yield from self._traced(left[same:], right[same:])
+
+    def _traced(self, left: list[Node], right: list[Node]) -> Iterator[tuple[Node, Node]]:
+        """Walk back through the table of best scores. Only some rows are kept, and those between are computed again."""
+        siblings, stride, column = _Siblings(right, self._forests), isqrt(len(left)), len(right)
+
+        def rows_from(first: np.ndarray, nodes: list[Node]) -> Iterator[np.ndarray]:
+            return accumulate(nodes, lambda row, node: _finish(self._next_row(row, node, siblings)), initial=first)
+
+        kept = list(islice(rows_from(siblings.first_row, left), 0, len(left), stride))
+        for start in reversed(range(0, len(left), stride)):
+            nodes = left[start : start + stride]
+            rows = list(rows_from(kept.pop(), nodes))
+            for node in reversed(nodes):
+                row = rows.pop()
+                if row[column] > rows[-1][column]:
+                    column = row.searchsorted(row[column]) - 1
+                    yield node, right[column]
+
+    def _next_row(self, row: np.ndarray, node: Node, siblings: _Siblings) -> Generator[Generator, int, np.ndarray]:
+        """The best scores against the first 0, 1, 2, ... siblings, once ``node`` joins the nodes that gave ``row``."""
+        gains = np.zeros(len(row) - 1, row.dtype)
+        for other, places in siblings.groups[node.label]:
+            gains[places] = 1 + ((yield self._score_below(node, other)) if node.children and other.children else 0)
+        for key in node.keys:
+            if (node.label, key) in siblings.holders:
+                gains[siblings.holders[node.label, key]] += 1
+        best = row.copy()
+        np.maximum(row[1:], row[:-1] + gains, out=best[1:])
+        return np.maximum.accumulate(best, out=best)
+
+    def _score_below(self, one: Node, other: Node) -> Generator[Generator, int, int]:
+        """The score of the best matching of two nodes' children."""
+        pair = self._forests[one], self._forests[other]
+        if pair not in self._scores:
+            siblings = _Siblings(other.children, self._forests)
+            row = siblings.first_row
+            for child in one.children:
+                row = yield from self._next_row(row, child, siblings)
+            if len(self._scores) >= _CACHED_SCORES:
+                self._scores.clear()
+            self._scores[pair] = int(row[-1])
+        return self._scores[pair]
+
+
+def _finish(task: Generator) -> np.ndarray:
+    """Run a generator that yields the generators whose results it needs, without nesting Python calls."""
+    waiting, result = [task], None
+    while waiting:
+        try:
+            waiting.append(waiting[-1].send(result))
+            result = None
+        except StopIteration as done:
+            waiting.pop()
+            result = done.value
+    return result

@@ -1,6 +1,7 @@
 """The sites and pages here are made up."""
 
 import html
+import random
 import re
 
 import pytest
@@ -69,6 +70,44 @@ def test_matching_keeps_order_and_prefers_equal_text():
     assert len(align(wide, wide)[1]) == 40_001
 
 
+def full_table_matching(one, other):
+    """Simple tree matching by its plain recurrence, each cell holding a score and its pairs."""
+    row = [(0, [])] * (len(other.children) + 1)
+    for left in one.children:
+        above, row = row, [(0, [])]
+        for place, right in enumerate(other.children):
+            gained, below = full_table_matching(left, right) if left.label == right.label else (0, [])
+            matched = above[place][0] + gained, above[place][1] + below
+            row.append(max(above[place + 1], row[-1], matched, key=lambda cell: cell[0]))
+    return 1 + len(one.keys & other.keys) + row[-1][0], [(one, other), *row[-1][1]]
+
+
+@pytest.mark.parametrize("width, trials", [(2, 300), (9, 300), (150, 3)])
+def test_matching_equals_the_full_table_at_every_width(width, trials):
+    draw = random.Random(width)
+
+    def element(depth):
+        tag, inner = draw.choice(["div", "section"]), "".join(element(depth - 1) for _ in range(draw.randint(0, depth)))
+        return f"<{tag}>{draw.choice(['', 'a', 'b', draw.random()])}{inner}</{tag}>"
+
+    for _ in range(trials):
+        one, other = (parse("".join(element(2) for _ in range(width + draw.randint(-2, 2)))) for _ in range(2))
+        (score, pairs), (best, expected) = align(one, other), full_table_matching(one, other)
+        assert (score, set(pairs)) == (best, set(expected))
+
+
+def test_long_and_short_pages_of_a_host_lose_the_same_template(spark):
+    sizes = [30, 31, 32, 100, 400, 450, 500]
+    articles = {size: [prose(1000 * size + number, 12) for number in range(size)] for size in sizes}
+    rows = [
+        (size, "http://long.example/", "".join(f"<div>{block}</div>" for block in [*blocks, "Printed on Sundays."]))
+        for size, blocks in articles.items()
+    ]
+    for voters in (rows[:3], rows[-3:]):
+        extracted = extract_main_text(pages(spark, rows), induce_wrappers(pages(spark, voters)))
+        assert rows_of(extracted, "page_id", "text") == [(size, "\n".join(articles[size])) for size in sizes]
+
+
 def test_only_the_hosts_other_pages_reveal_an_unmarked_template(spark):
     made = [unmarked_page(seed) for seed in range(1, 9)]
     rows = [(number, f"https://News.example.org:8080/{number}", page) for number, (page, _) in enumerate(made)]
