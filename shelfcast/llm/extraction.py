@@ -178,5 +178,10 @@ def _content_slot(root: Node, own_chars: Mapping[Node, int]) -> Node:
 
 
 def _blocks_below(node: Node) -> Iterator[str]:
-    for part in node.parts:
-        yield from [part] if isinstance(part, str) else _blocks_below(part)
+    waiting = [node]
+    while waiting:
+        part = waiting.pop()
+        if isinstance(part, str):
+            yield part
+        else:
+            waiting += reversed(part.parts)

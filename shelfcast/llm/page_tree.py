@@ -23,6 +23,7 @@ _BLOCKS = PROSE | TABLES | set("div section article main center details summary
 _BLOCKS |= set("header footer nav aside form menu dialog".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta source track wbr html head body".split())
 _FURNITURE = frozenset("nav aside footer form menu dialog button select svg template object audio video canvas".split())
+_NEVER_FRAMES = frozenset("header nav aside footer dialog".split())
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}}
 _ENDED_BY |= {"td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "p": _BLOCKS}
 
@@ -48,8 +49,6 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
-# Deeper elements still end blocks but get no node.
-_MAX_DEPTH = 100
 # An alignment remembers this many scores of subtrees. One that was forgotten is computed again.
 _CACHED_SCORES = 1 << 18
 
@@ -63,7 +62,6 @@ class Node:
     def __init__(self, tag: str, label: str, parent: Node | None = None, furniture: bool = False) -> None:
         self.tag, self.label, self.furniture = tag, label, furniture
         self.in_article = tag == "article" or bool(parent and parent.in_article)
-        self.depth = parent.depth + 1 if parent else 0
         self.parts: list[Node | str] = []
         self.children: list[Node] = []
         self.keys: set[int] = set()
@@ -87,15 +85,18 @@ class Node:
         return nodes
 
     def outline(self) -> list:
-        """The tree as plain lists, with a key in place of each block."""
-        return [self.tag, self.label, sorted(self.keys), [child.outline() for child in self.children]]
+        """The tree as a flat list in the order of ``walk``: each node's tag, label, keys and number of children."""
+        return [[node.tag, node.label, sorted(node.keys), len(node.children)] for node in self.walk()]
 
     @classmethod
-    def from_outline(cls, outline: list, parent: Node | None = None) -> Node:
-        tag, label, keys, children = outline
-        node = cls(tag, label, parent)
-        node.keys, node.children = set(keys), [cls.from_outline(child, node) for child in children]
-        return node
+    def from_outline(cls, outline: list) -> Node:
+        parents = [top := cls("", "")]
+        for (tag, label, keys, n_children), parent in zip(outline, parents):
+            node = cls(tag, label, parent)
+            node.keys = set(keys)
+            parent.children.append(node)
+            parents += [node] * n_children
+        return top.children[0]
 
 
 def block_key(block: str) -> int:
@@ -153,11 +154,10 @@ def _open(tag: str, attributes: str, parent: Node) -> Node:
     if tag not in _BLOCKS:
         return Node(tag, tag, parent) if furniture else parent
     parent.end_block()
-    if not furniture and (tag == "p" and not name or parent.depth >= _MAX_DEPTH):
+    if not furniture and tag == "p" and not name:
         return parent
     node = Node("header" if is_header else tag, f"{tag}.{name}" if name else tag, parent, furniture)
-    if parent.depth < _MAX_DEPTH:
-        parent.parts.append(node)
+    parent.parts.append(node)
     return node
 
 
@@ -169,23 +169,21 @@ def _describe(attributes: str) -> tuple[str, set[str], bool]:
     return next(iter(names.split()), ""), set(re.findall("[a-z]+", names)), hidden
 
 
-def _prune(node: Node) -> bool:
-    """Drop the furniture below ``node``, and tell whether it holds the page's headline or main element.
+def _prune(root: Node) -> None:
+    """Drop the furniture below ``root``, unless it holds the page's headline or main element.
 
     What holds those is a frame around the page, such as a form or a ``div class="with-sidebar"``, and stays.
     """
-    holds_main, parts = node.tag in ("h1", "main"), []
-    for part in node.parts:
-        if isinstance(part, str):
-            parts.append(part)
-        elif not (part.furniture and part.tag in ("header", "nav", "aside", "footer", "dialog")):
-            framing = _prune(part)
-            if framing or not part.furniture:
-                holds_main |= framing
-                parts.append(part)
-                node.children.append(part)
-    node.parts = parts
-    return holds_main
+    nodes, framing = [root], set()
+    for node in nodes:
+        for part in node.parts:
+            if isinstance(part, Node) and not (part.furniture and part.tag in _NEVER_FRAMES):
+                nodes.append(part)
+    for node in reversed(nodes):
+        node.parts = [part for part in node.parts if isinstance(part, str) or part in framing or not part.furniture]
+        node.children = [part for part in node.parts if isinstance(part, Node)]
+        if node.tag in ("h1", "main") or not framing.isdisjoint(node.children):
+            framing.add(node)
 
 
 def align(one: Node, other: Node) -> tuple[int, list[tuple[Node, Node]]]:

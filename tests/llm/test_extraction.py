@@ -1,6 +1,7 @@
 """The sites and pages here are made up."""
 
 import html
+import json
 import random
 import re
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm import queries
 from shelfcast.llm.extraction import Wrapper, extract_main_text, induce_wrappers
-from shelfcast.llm.page_tree import align, parse
+from shelfcast.llm.page_tree import Node, align, parse
 from tests.llm.support import given_folder, given_rows, prose
 from tests.support.compare import rows_of
 
@@ -62,6 +63,19 @@ def test_any_markup_gives_trimmed_blocks(parts):
     assert not text or all(block and block == " ".join(block.split()) for block in text.split("\n"))
 
 
+@pytest.mark.parametrize("depth", [0, 99, 150, 5000])
+def test_a_framed_article_is_found_at_any_depth(depth):
+    for frame in ("<form>", '<div class="with-sidebar">'):
+        page = "<div>" * depth + frame + "<article><h1>T</h1><p>body</article><div>beside</div><nav>n</nav>"
+        assert Wrapper(None).main_text(parse(page)) == "T\nbody"
+
+
+def test_trees_are_stored_and_matched_at_any_depth():
+    seed, page = (parse("<div>" * 5000 + f"{teaser}<div>notice</div>") for teaser in ("", "<div>teaser</div>"))
+    score, pairs = align(Node.from_outline(json.loads(json.dumps(seed.outline()))), page)
+    assert (score, len(pairs)) == (5003, 5002)
+
+
 def test_matching_keeps_order_and_prefers_equal_text():
     one, other = parse("<div>a</div><h1>b</h1><div>c</div>"), parse("<div>x</div><div>c</div><div>y</div><h1>z</h1>")
     score, pairs = align(one, other)
