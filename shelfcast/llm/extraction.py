@@ -5,6 +5,8 @@ with it by simple tree matching. Spark adds up, for each node of the seed, how m
 much other text they put there. Text that most pages repeat is template, and the node with the varying text is the
 content slot. That is the host's *wrapper*, which a second pass applies to each page. No task ever holds a host's pages
 together, so a host may have any share of them.
+
+A host with several layouts also gets a seed and a wrapper for each of them, on which only that layout's pages vote.
 """
 
 from __future__ import annotations
@@ -25,8 +27,10 @@ from shelfcast.runtime import ship_with_tasks, stage
 
 ship_with_tasks(__name__)
 
-# A block is template if more than this share of the host's other pages repeat it in the same place.
+# A block is template if more than this share of the voting pages repeat it in the same place.
 _TEMPLATE_SHARE = 0.6
+# Two pages may share a passage by chance, so a layout with fewer voters than this takes the wrapper of its whole host.
+_LAYOUT_VOTERS = 2
 # A page that shares more of its text than this with the seed is a copy, which says nothing about the template.
 _COPY_SHARE = 0.8
 # The slot moves down to a child that holds this share of the varying text.
@@ -38,14 +42,16 @@ _SEED_BYTES = 1 << 18
 
 # Votes are keyed by a seed node and one of its blocks, or by one of these in place of a block.
 _VARYING_CHARS, _VOTERS = -1, -2
+# Stands in place of a layout for all the pages of a host.
+_WHOLE_HOST = -1
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
     """Add ``text``, the article in each page's ``html``, replacing a column of that name.
 
     Character references are decoded, white space inside a block becomes one space, and blocks are joined by line feeds.
-    ``wrappers`` default to those induced from these pages. A page with no host, no wrapper or another layout than its
-    host's is judged by itself. Null or empty html gives an empty text. Repeated rows get the same text.
+    ``wrappers`` default to those induced from these pages. A page takes its layout's wrapper, or else its host's, and
+    without either is judged by itself. Null or empty html gives an empty text. Repeated rows get the same text.
     """
     wrappers = stage(induce_wrappers(pages)) if wrappers is None else wrappers
 
@@ -57,25 +63,25 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
                 pairs = zip(stored[rows].to_pylist(), _decoded(htmls[rows]))
                 yield pa.array([load(wrapper).main_text(parse(page)) for wrapper, page in pairs], pa.string())
 
-    wrapped = pages.select(F.struct("*").alias("row"), _host()).join(wrappers, "host", "left")
-    texts = wrapped.select("row", extract("row.html", "wrapper").alias("text"))
+    wrapped = _looked_up(pages.select(F.struct("*").alias("row"), _host()), "row.html", wrappers, "wrapper")
+    texts = wrapped.select("row", extract("row.html", F.coalesce("of_layout", "of_host")).alias("text"))
     return texts.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
 def induce_wrappers(pages: DataFrame) -> DataFrame:
-    """Each ``host`` with its ``wrapper`` as JSON, from all its pages: the seed's outline, template and varying text."""
+    """Each ``host`` and ``layout`` with its ``wrapper`` as JSON: the seed's outline, template and varying text."""
     hosted = pages.select(_host(), "html").where("host != '' AND html != ''")
-    drawn = f"min(struct(octet_length(html) div {_SEED_BYTES}, xxhash64(html), html)).html"
-    seeds = hosted.groupBy("host").agg(*named(html=drawn))
-    seeds = stage(seeds.select("host", map_texts("html", _outlines, "string").alias("seed")))
-    votes = hosted.join(seeds, "host").mapInArrow(_count_votes, "host string, node long, key long, amount long")
-    votes = votes.groupBy("host", "node", "key").agg(*named(amount="sum(amount)"))
+    seeds, group = stage(_seeds(hosted)), ["host", "layout"]
+    seeded = _looked_up(hosted, "html", seeds, "seed")
+    votes = seeded.mapInArrow(_count_votes, "host string, layout long, node long, key long, amount long")
+    votes = votes.groupBy(*group, "node", "key").agg(*named(amount="sum(amount)"))
     voters = f"max(if(key = {_VOTERS}, amount, 0))"
-    votes = votes.groupBy("host").agg(*named(voters=voters, votes="sort_array(collect_list(array(node, key, amount)))"))
+    votes = votes.groupBy(*group).agg(*named(voters=voters, votes="sort_array(collect_list(array(node, key, amount)))"))
+    votes = votes.where(f"layout = {_WHOLE_HOST} OR voters >= {_LAYOUT_VOTERS}")
     template = f"filter(votes, vote -> vote[1] >= 0 AND vote[2] > {_TEMPLATE_SHARE} * voters)"
     varying = f"filter(votes, vote -> vote[1] = {_VARYING_CHARS})"
     wrapper = f"to_json(struct(seed, {template} AS template, {varying} AS varying))"
-    return seeds.join(votes, "host").select("host", *named(wrapper=wrapper))
+    return seeds.join(votes, group).select(*group, *named(wrapper=wrapper))
 
 
 class Wrapper:
@@ -121,10 +127,38 @@ def _host() -> Column:
     return F.lower(F.regexp_extract("url", pattern, 1)).alias("host")
 
 
+def _seeds(hosted: DataFrame) -> DataFrame:
+    """The outline of a ``seed`` for each host, from its commonest layout, and for each layout if it has several."""
+    drawn = f"min(struct(octet_length(html) div {_SEED_BYTES} AS size, xxhash64(html) AS lot, html))"
+    layouts = hosted.withColumn("layout", map_texts("html", _layouts, "long"))
+    layouts = layouts.groupBy("host", "layout").agg(*named(drawn=drawn, n_pages="count(*)"))
+    seed = map_texts("drawn.html", _outlines, "string").alias("seed")
+    layouts = stage(layouts.select("host", "layout", "n_pages", "drawn.size", "drawn.lot", seed))
+    hosts = layouts.groupBy("host").agg(*named(seed="min(struct(size, -n_pages, lot, seed)).seed", layouts="count(*)"))
+    several = layouts.where(f"n_pages > {_LAYOUT_VOTERS}").join(hosts.where("layouts > 1"), "host", "left_semi")
+    return hosts.selectExpr("host", f"{_WHOLE_HOST}L AS layout", "seed").union(several.select("host", "layout", "seed"))
+
+
+def _looked_up(pages: DataFrame, html: str, known: DataFrame, column: str) -> DataFrame:
+    """Add the ``column`` that ``known`` has for each page's host and for its layout, as ``of_host`` and ``of_layout``.
+
+    A page is parsed for its ``layout`` only if ``known`` tells the layouts of its host apart.
+    """
+    whole = f"layout = {_WHOLE_HOST}"
+    hosts = known.groupBy("host").agg(*named(of_host=f"max(if({whole}, {column}, NULL))", several=f"any(NOT {whole})"))
+    layouts = known.where(f"NOT {whole}").selectExpr("host", "layout", f"{column} AS of_layout")
+    layout = map_texts(F.when(F.col("several"), F.col(html)), _layouts, "long")
+    return pages.join(hosts, "host", "left").withColumn("layout", layout).join(layouts, ["host", "layout"], "left")
+
+
 def _decoded(htmls: pa.Array) -> list[str]:
     return [(page or b"").decode(errors="replace") for page in htmls.cast(pa.large_binary()).to_pylist()]
 
 
+def _layouts(htmls: pa.Array) -> pa.Array:
+    return pa.array([parse(page).layout() for page in _decoded(htmls)], pa.int64())
+
+
 def _outlines(htmls: pa.Array) -> pa.Array:
     return pa.array([json.dumps(parse(page).outline()) for page in _decoded(htmls)], pa.string())
 
@@ -134,12 +168,15 @@ def _count_votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         totals = Counter()
         for rows in slices(batch["html"]):
-            hosts, seeds = batch["host"][rows].to_pylist(), batch["seed"][rows].to_pylist()
-            for host, seed, page in zip(hosts, seeds, _decoded(batch["html"][rows])):
-                for number, key, amount in _votes(load(seed), parse(page)):
-                    totals[host, number, key] += amount
+            columns = (batch[name][rows].to_pylist() for name in ("host", "layout", "of_host", "of_layout"))
+            for host, layout, of_host, of_layout, page in zip(*columns, map(parse, _decoded(batch["html"][rows]))):
+                votes = {seed: _votes(load(seed), page) for seed in {of_host, of_layout} if seed}
+                for group, seed in ((_WHOLE_HOST, of_host), (layout, of_layout)):
+                    for number, key, amount in votes.get(seed, ()):
+                        totals[host, group, number, key] += amount
         if totals:
-            yield pa.record_batch([*map(list, zip(*totals)), list(totals.values())], ["host", "node", "key", "amount"])
+            names = ["host", "layout", "node", "key", "amount"]
+            yield pa.record_batch([*map(list, zip(*totals)), list(totals.values())], names)
 
 
 def _votes(seed: Node, page: Node) -> list[tuple[int, int, int]]:

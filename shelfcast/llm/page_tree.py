@@ -84,6 +84,14 @@ class Node:
             nodes += node.children
         return nodes
 
+    def layout(self) -> int:
+        """A hash of the distinct paths of labels around the page's prose and articles, whatever the length of those."""
+        frames = [(self, 0)]
+        for node, path in frames:
+            inner = [child for child in node.children if child.tag not in PROSE and not node.in_article]
+            frames += [(child, block_key(f"{path} {child.label}")) for child in inner]
+        return block_key(str(sorted({path for _, path in frames})))
+
     def outline(self) -> list:
         """The tree as a flat list in the order of ``walk``: each node's tag, label, keys and number of children."""
         return [[node.tag, node.label, sorted(node.keys), len(node.children)] for node in self.walk()]

@@ -135,6 +135,20 @@ def test_only_the_hosts_other_pages_reveal_an_unmarked_template(spark):
     assert rows_of(extracted, "page_id", "text") == [(0, text), (1, "Gone")]
 
 
+def test_each_layout_of_a_host_loses_its_own_template(spark):
+    made = [unmarked_page(seed) for seed in range(1, 7)]
+    for text in (prose(seed, 80) for seed in range(6)):
+        made.append((f"<section><p>Letters to the editor<p>{text}<p>Write to us.</section>", text))
+    made += [(f"<h3>Error {code}</h3>", f"Error {code}") for code in range(400, 420)]
+    rows = [(number, "http://mixed.example/", page) for number, (page, _) in enumerate(made)]
+    # On this host no two pages have one layout, so only all of them together reveal the template.
+    for seed, name in enumerate("abcde", 1):
+        made.append(unmarked_page(seed))
+        rows.append((len(rows), "http://varied.example/", f'{made[-1][0]}<div class="{name}"></div>'))
+    extracted = extract_main_text(pages(spark, rows))
+    assert rows_of(extracted, "page_id", "text") == list(enumerate(text for _, text in made))
+
+
 def test_copies_shared_paragraphs_nulls_and_long_pages_lose_nothing(spark):
     long, copied = prose(1, 200_000), prose(2, 300)
     rows = [
