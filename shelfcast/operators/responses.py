@@ -93,6 +93,15 @@ def with_results(answers: DataFrame) -> DataFrame:
     return check_responses(answers).withColumns({"result": F.expr(result), "reason": F.expr(reason)})
 
 
+def whole_answers(parts: DataFrame) -> DataFrame:
+    """One row per answer from its parts ``with_results``: the first that failed, or else the first, speaks for all."""
+    answer = ["request_id", "attempt", "fetched_at"]
+    verdict = F.struct(*parts.drop(*answer, "part", "records", "n_records").columns)
+    deciding = F.min_by(verdict, F.expr(f"struct(NOT ({MUST_REPEAT}), part)")).alias("_verdict")
+    answers = parts.groupBy(*answer).agg(deciding, *named(n_records="sum(n_records)"))
+    return answers.select(*answer, "_verdict.*", "n_records")
+
+
 def outage_report(results: DataFrame) -> DataFrame:
     """Count the requests ``with_results`` per job, feed and first day, and tell an outage from a quiet day.
 

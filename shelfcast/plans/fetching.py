@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from shelfcast.feeds import SETTLEMENT
-from shelfcast.operators.responses import MUST_REPEAT, feed_records, with_results
+from shelfcast.operators.responses import MUST_REPEAT, feed_records, whole_answers, with_results
 from shelfcast.period import Period
 from shelfcast.runtime import JobsFailedError, stage
 from shelfcast.sources.service import PAGE_LIMIT, RETRIES, Service, fetch, land, plan_settlement_requests
@@ -25,11 +25,15 @@ _FAILURE_SCHEMA = """
 
 @dataclass(frozen=True)
 class FetchReport:
-    """The landed answers, without bodies but ``with_results``, and where the failed and rejected ones are listed."""
+    """The landed answers, without bodies but ``with_results``, and where the failed and rejected ones are listed.
+
+    ``results`` has a row per answer. ``parts`` has the rows as they landed, several for a long page, and their records.
+    """
 
     results: DataFrame
     n_failures: int
     failures: StoredTable
+    parts: DataFrame
 
     def raise_failures(self) -> None:
         if self.n_failures:
@@ -46,13 +50,14 @@ def fetch_and_land(
     """
     answers = stage(fetch(requests, service, wait_seconds, retries))
     land(answers, folder)
-    results = stage(with_results(answers).drop("body"))
+    parts = stage(with_results(answers).drop("body"))
+    results = whole_answers(parts)
     failed = results.where(MUST_REPEAT)
     failures = StoredTable(requests.sparkSession, f"{folder}/_failed_requests", _FAILURE_SCHEMA)
     if n_failures := failed.count():
         failures.append(failed)
         log.error("%d requests failed or were rejected; %s has them with their reasons", n_failures, failures.path)
-    return FetchReport(results, n_failures, failures)
+    return FetchReport(results, n_failures, failures, parts)
 
 
 def fetch_settlement(
@@ -65,7 +70,7 @@ def fetch_settlement(
     """
     report = fetch_and_land(plan_settlement_requests(warehouse.spark, period, limit, days), service, folder)
     report.raise_failures()
-    lines = feed_records(report.results, SETTLEMENT)
+    lines = feed_records(report.parts, SETTLEMENT)
     if not lines.isEmpty():
         warehouse.history_table(SETTLEMENT).replace(lines)
     return warehouse.history(SETTLEMENT)

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import json
+import re
 import time
 import urllib.parse
 import urllib.request
-from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Generator, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
@@ -33,7 +34,13 @@ MODE_FLAGS = {DAILY_JOB: 1, BACKFILL_JOB: 0}
 PAGE_LIMIT = 100_000
 _LINE_NUMBER = "rrd_id"
 
-_ANSWER = pa.schema({"attempt": "int32", "fetched_at": "timestamp[us]", "body": "string", "error": "string"})
+# A full page is over 100 MB, and Spark reads rows by the thousand, so pages travel in parts of about this length.
+PART_CHARS = 16 << 10
+_OPENING, _COMMA, _CLOSING = (re.compile(rf"[ \t\n\r]*{re.escape(mark)}[ \t\n\r]*") for mark in "[,]")
+
+_ANSWER = pa.schema(
+    {"attempt": "int32", "fetched_at": "timestamp[us]", "body": "string", "error": "string", "part": "int32"}
+)
 # Bodies can be megabytes long, so a task hands on its answers whenever it holds this many characters of them.
 _CHARS_PER_BATCH = 4 << 20
 
@@ -70,13 +77,14 @@ def fetch(requests: DataFrame, service: Service, wait_seconds: float = 1.0, retr
     raises gives no body and stops nothing. Besides ``feed``, ``date_from`` and ``flag``, a request may have a lower
     ``max_calls``, a struct of ``options`` for the service, and a ``page_limit``. With that, the service also gets a
     ``cursor`` and a ``limit``, and the request gives a row per page, up to the first that is empty or unusable.
+    A long page gives several rows, numbered by ``part`` from 0, each with a JSON array of the next of its lines.
     Each partition of ``requests`` makes one call at a time, so its partitioning is the rate limit.
     """
     ship_with_tasks(__name__)
     allowed = f"if(feed IN {SLOW_FEEDS}, {retries + 1}, 1)"
     limit = f"least(max_calls, {allowed})" if "max_calls" in requests.columns else allowed
     kept = requests.drop("options", "max_calls", "page_limit").schema
-    answer = StructType.fromDDL("attempt int, fetched_at timestamp_ntz, body string, error string")
+    answer = StructType.fromDDL("attempt int, fetched_at timestamp_ntz, body string, error string, part int")
     return requests.withColumn("max_calls", F.expr(limit)).mapInArrow(
         partial(_answer_batches, kept=kept.names, service=service, wait_seconds=wait_seconds),
         StructType([*kept, *answer]),
@@ -86,7 +94,7 @@ def fetch(requests: DataFrame, service: Service, wait_seconds: float = 1.0, retr
 def land(answers: DataFrame, folder: str) -> None:
     """Add fetched answers to a landing folder. Those without a ``response_id`` are given one."""
     if "response_id" not in answers.columns:
-        answers = answers.withColumn("response_id", F.xxhash64("request_id", "attempt", "fetched_at"))
+        answers = answers.withColumn("response_id", F.xxhash64("request_id", "attempt", "fetched_at", "part"))
     answers.select(*StructType.fromDDL(RESPONSE_SCHEMA).names, "error").write.mode("append").parquet(folder)
 
 
@@ -148,28 +156,56 @@ def _answered(requests: pa.RecordBatch, lot: list[tuple]) -> pa.RecordBatch:
 
 
 def _answers(request: dict, service: Service, wait_seconds: float) -> Iterator[tuple]:
-    """The request's last answer, or that for each of its pages."""
+    """The request's last answer, or the parts of that for each of its pages."""
     if not request.get("page_limit"):
-        yield _last_answer(request, service, wait_seconds)
+        yield *_last_answer(request, service, wait_seconds), 0
         return
     cursor = 0
     while cursor is not None:
-        page = partial(service, cursor=cursor, limit=request["page_limit"])
-        attempt, fetched_at, body, error = _last_answer(request, page, wait_seconds)
-        try:
-            cursor = _next_cursor(body, cursor)
-        except (ArithmeticError, AttributeError, LookupError, TypeError, ValueError) as failure:
-            cursor, error = None, f"The page after line {cursor} leads to no next one: {failure!r}"
-        yield attempt, fetched_at, body, error
-
-
-def _next_cursor(body: str | None, cursor: int) -> int | None:
-    """The greatest line number on a page, or None if the page is empty."""
-    lines = json.loads(body or "[]", parse_float=Decimal)
-    numbers = [int(Decimal({name.lower(): value for name, value in line.items()}[_LINE_NUMBER])) for line in lines]
+        cursor = yield from _page(request, service, wait_seconds, cursor)
+
+
+def _page(request: dict, service: Service, wait_seconds: float, cursor: int) -> Generator[tuple, None, int | None]:
+    """Yield the parts of the page after ``cursor`` and return the next cursor. An unusable page is cut anywhere."""
+    page = partial(service, cursor=cursor, limit=request["page_limit"])
+    attempt, fetched_at, body, error = _last_answer(request, page, wait_seconds)
+    try:
+        cursor, spans = _outline(body or "[]", cursor)
+        parts = (f"[{body[start:end]}]" for start, end in spans)
+    except (ArithmeticError, AttributeError, LookupError, TypeError, ValueError) as failure:
+        cursor, error = None, f"The page after line {cursor} leads to no next one: {failure!r}"
+        parts = (body[start : start + PART_CHARS] for start in range(0, len(body), PART_CHARS))
+    for number, part in enumerate(parts if len(body or "") > PART_CHARS else [body]):
+        yield attempt, fetched_at, part, error, number
+    return cursor
+
+
+def _outline(body: str, cursor: int) -> tuple[int | None, list[list[int]]]:
+    """The greatest line number on a page, or None if it is empty, and where each of its parts starts and ends."""
+    numbers, spans = [], []
+    for line, start, end in _lines(body):
+        numbers.append(int(Decimal({name.lower(): value for name, value in line.items()}[_LINE_NUMBER])))
+        if spans and end - spans[-1][0] <= PART_CHARS:
+            spans[-1][1] = end
+        else:
+            spans.append([start, end])
     if numbers and max(numbers) <= cursor:
         raise ValueError("the line numbers do not rise")
-    return max(numbers, default=None)
+    return max(numbers, default=None), spans
+
+
+def _lines(body: str) -> Iterator[tuple[dict, int, int]]:
+    """Each element of a JSON array with its start and end. Decoded all at once, they take many times their text."""
+    decode = json.JSONDecoder(parse_float=str).raw_decode
+    if not (before := _OPENING.match(body)):
+        raise ValueError("the page is no JSON array")
+    end = before.end()
+    while not _CLOSING.fullmatch(body, end):
+        if not before:
+            raise ValueError(f"the array neither goes on nor ends the page at character {end}")
+        line, end = decode(body, before.end())
+        yield line, before.end(), end
+        before = _COMMA.match(body, end)
 
 
 def _last_answer(request: dict, service: Service, wait_seconds: float) -> tuple:
