@@ -5,11 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import named, quoted
 
+# The most 64-bit words in a bitmap of repeats, at any size of table. A power of two.
+BITMAP_WORDS = 1 << 19
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
@@ -37,3 +40,18 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: str) -> Da
     then can adaptive execution split a hot group's rows over several tasks.
     """
     return join_null_safe(rows, rows.groupBy(*keys).agg(*named(totals)), keys, "inner")
+
+
+def split_off_repeats(rows: DataFrame, fingerprint: Column, *others: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose 64-bit ``fingerprint`` surely occurs just once in them and ``others``, and all the rest.
+
+    Only fingerprints are shuffled. Each repeated one sets a bit in a bitmap of fixed size, which every task gets.
+    A row that merely shares a bit joins the rest, so a full bitmap costs time but never hides a repeat.
+    """
+    hashes = union_all(frame.select(fingerprint.alias("_hash")) for frame in (rows, *others))
+    repeated = hashes.groupBy("_hash").count().where("count > 1")
+    word, bit = f"shiftright(_hash, 6) & {BITMAP_WORDS - 1}", "shiftleft(1L, int(_hash & 63))"
+    bitmap = repeated.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bit})"))
+    marked = rows.withColumn("_hash", fingerprint).join(F.broadcast(bitmap), F.expr(f"_word = ({word})"), "left")
+    sole = F.expr(f"(nvl(_bits, 0) & {bit}) = 0")
+    return tuple(marked.where(side).drop("_hash", "_word", "_bits") for side in (sole, ~sole))

@@ -32,17 +32,6 @@ SALES_VALUES = {
 STOCK_SUMS = {f"sum_{count}_storage": f"sum(bigint({count}))" for count in STOCK_COUNTS}
 STOCK_MEANS = {"avg_price_storage": measures.money_mean("price"), "avg_discount_storage": "avg(discount)"}
 
-# The same stock figures in two steps: parts that can be added up, and the figures from the parts of several groups.
-STOCK_PARTS = {
-    **STOCK_SUMS,
-    **{f"{part}_of_{value}s": f"{part}({value})" for value in ("price", "discount") for part in ("sum", "count")},
-}
-STOCK_FROM_PARTS = {
-    **{name: f"sum({name})" for name in STOCK_SUMS},
-    "avg_price_storage": "try_divide(double(sum(sum_of_prices)), sum(count_of_prices))",
-    "avg_discount_storage": "try_divide(sum(sum_of_discounts), sum(count_of_discounts))",
-}
-
 
 def daily_sales(sales: DataFrame) -> DataFrame:
     """Mean prices, units and value sold, and units and value returned, per product and day."""

@@ -6,12 +6,12 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.feeds import ORDERS, SALES, Feed
 from shelfcast.functions.columns import named
-from shelfcast.functions.frames import join_null_safe, union_all
+from shelfcast.functions.frames import join_null_safe, split_off_repeats, union_all
 from shelfcast.period import Period
 
 
@@ -46,6 +46,11 @@ def merge_distinct(history: DataFrame, batch: DataFrame) -> DataFrame:
     return history.unionByName(batch).distinct()
 
 
+def split_for_merge(history: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``history`` that nothing in it or in ``batch`` repeats, and those that a merge must compare."""
+    return split_off_repeats(history, _fingerprint(history), batch.to(history.schema.toNullable()))
+
+
 def unseen_rows(batch: DataFrame, history: DataFrame, tags: Sequence[str] = ()) -> DataFrame:
     """The distinct rows of ``batch`` that ``history`` lacks. Unlike ``subtract``, it drops copies before shuffling.
 
@@ -59,8 +64,7 @@ def unseen_rows(batch: DataFrame, history: DataFrame, tags: Sequence[str] = ())
 
 def likely_repeats(batch: DataFrame, history: DataFrame) -> DataFrame:
     """The rows of ``history`` that hash like one of ``batch``: all that a small batch need be compared with."""
-    # Doubles stay out of the hash: 0.0 and -0.0 are equal but need not hash alike.
-    fingerprint = F.xxhash64(*(name for name, sql_type in batch.dtypes if sql_type != "double"))
+    fingerprint = _fingerprint(batch)
     hashes = batch.select(fingerprint.alias("_hash")).distinct()
     return join_null_safe(history.withColumn("_hash", fingerprint), hashes, ["_hash"], "left_semi").drop("_hash")
 
@@ -137,3 +141,8 @@ def load_gaps(feeds: Mapping[str, DataFrame], period: Period, usual_days: int =
     """
     compared = days.withColumn("usual", F.percentile("n_distinct", 0.5).over(before)).where(period.contains("day"))
     return compared.withColumn("status", F.expr(status))
+
+
+def _fingerprint(rows: DataFrame) -> Column:
+    """A hash that equal rows share. Doubles stay out of it: 0.0 and -0.0 are equal but need not hash alike."""
+    return F.xxhash64(*(name for name, sql_type in rows.dtypes if sql_type != "double"))

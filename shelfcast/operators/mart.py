@@ -33,7 +33,7 @@ _LEFT_NULL = {*daily.SALES_MEANS, "sum_q_supplies"}
 _PER_PRODUCT = {
     SALES: {**daily.SALES_MEANS, **daily.SALES_UNITS, **daily.SALES_VALUES},
     ORDERS: {"sum_q_purchased": UNITS_SOLD},
-    STOCK: daily.STOCK_PARTS,
+    STOCK: {**daily.STOCK_SUMS, **daily.STOCK_MEANS},
 }
 
 # A cell's rows grow with the fifth power of its products, so a lane takes only about this many of those.
@@ -199,16 +199,21 @@ class _Totals(NamedTuple):
 
         def totalled(rows: DataFrame, feed: Feed) -> DataFrame:
             day = f"date({feed.event_time})"
-            by_day = rows.groupBy(*PRODUCT, *named(day=f"if({period.contains(day)}, {day}, NULL)"))
-            return by_day.agg(*named(chosen(_PER_PRODUCT[feed]))).withColumn("feed", F.lit(feed.name))
+            dated = rows.withColumn("day", F.expr(f"if({period.contains(day)}, {day}, NULL)"))
+            if feed == STOCK:
+                by_day = dated.groupingSets([[*BARCODED_ITEM, "day"], PRODUCT], *PRODUCT, "day")
+                described = "grouping(subject) = 0"
+            else:
+                by_day, described = dated.groupBy(*PRODUCT, "day"), "true"
+            return by_day.agg(*named(chosen(_PER_PRODUCT[feed]), described=described, feed=f"'{feed.name}'"))
 
         totals = stage(union_all(map(totalled, histories, _PER_PRODUCT)))
         sales, orders, stock = (
             totals.where(f"feed = '{feed.name}' AND day IS NOT NULL").select(*PRODUCT, "day", *chosen(measures))
             for feed, measures in _PER_PRODUCT.items()
         )
-        stock = stock.groupBy(*BARCODED_ITEM, "day").agg(*named(chosen(daily.STOCK_FROM_PARTS)))
-        return cls(totals.select(*PRODUCT).distinct(), sales, orders, stock)
+        stock = stock.drop(*(name for name in PRODUCT if name not in BARCODED_ITEM))
+        return cls(totals.where("described").select(*PRODUCT).distinct(), sales, orders, stock)
 
 
 def _match_cells(days: Histories, products: DataFrame, rules: MartRules) -> DataFrame:
@@ -224,7 +229,8 @@ def _match_cells(days: Histories, products: DataFrame, rules: MartRules) -> Data
     cells = union_all(totals.select(*CELL) for totals in occupied).distinct()
     most_lanes = _LANES_PER_TASK * task_count(products.sparkSession)
     count = f"int(least(ceil(count(*) / {_PRODUCTS_PER_LANE}), {most_lanes}))"
-    lanes = products.groupBy(*ARTICLE_SIZE).agg(*named(lanes=count)).where("lanes > 1")
+    # Once staged, the few articles with lanes are known to be few, and no totals are shuffled just to meet them.
+    lanes = stage(products.groupBy(*ARTICLE_SIZE).agg(*named(lanes=count)).where("lanes > 1"))
 
     def in_lanes(rows: DataFrame, lane: str) -> DataFrame:
         return rows.join(lanes, ARTICLE_SIZE, "left").withColumn("lane", F.expr(lane)).drop("lanes")

@@ -15,7 +15,7 @@ from shelfcast.feeds import BACKFILL_JOB, DAILY_JOB, FEEDS, Feed
 from shelfcast.functions.columns import named, text_literal
 from shelfcast.functions.frames import union_all
 from shelfcast.functions.measures import money_total
-from shelfcast.operators.history import likely_repeats, merge_distinct, unseen_rows
+from shelfcast.operators.history import likely_repeats, merge_distinct, split_for_merge, unseen_rows
 from shelfcast.operators.responses import IS_REJECTED, check_responses, feed_records, rejected
 from shelfcast.runtime import attempt_all, cached, raise_failures, stage
 from shelfcast.sources.stored import Load, on_days_of, stored_in
@@ -81,13 +81,15 @@ def merge(warehouse: Warehouse, feed: Feed, batch: DataFrame, load: Load | None
 
     Only the months that were written since the last merge can hold repeats, and only they are rewritten. The others
     just gain their unseen rows, for which only the stored rows of the batch's days that hash like one of its rows
-    are compared in full.
+    are compared in full. The first merge copies the seed, and shuffles only the rows that hash like another.
     """
     table = warehouse.history_table(feed, tagged=True)
     version = table.version()
     notes = {_MERGED_AT: version.number + 1}
     if not version.number:
-        warehouse.history_table(feed).replace(merge_distinct(warehouse.seed_history(feed), batch), load, notes)
+        sole, alike = split_for_merge(warehouse.seed_history(feed), batch)
+        rows = sole.unionByName(table.gathered(merge_distinct(alike, batch)))
+        warehouse.history_table(feed).replace(rows, load, notes, gather=False)
     elif not version.holds(load):
         changed = table.months_written_after(version.notes.get(_MERGED_AT, 0))
         in_changed = stored_in(feed.event_time, changed)

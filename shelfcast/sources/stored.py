@@ -132,13 +132,24 @@ class StoredTable:
         """The months that have files from a later version than this one."""
         return {_month_in(folder) for folder in self.version().folders if _number_in(folder) > number}
 
-    def replace(self, rows: DataFrame, load: Load | None = None, notes: dict | None = None) -> None:
-        """Make ``rows`` the whole table. They may be computed from the table itself."""
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """``rows`` shuffled by month, so that not every task leaves a small file in each. A large month is split."""
+        if not self._partition:
+            return rows
+        return rows.select("*", *named(self._months)[:1]).hint("rebalance", *self._partition).drop(*self._partition)
+
+    def replace(
+        self, rows: DataFrame, load: Load | None = None, notes: dict | None = None, *, gather: bool = True
+    ) -> None:
+        """Make ``rows`` the whole table. They may be computed from the table itself.
+
+        Without ``gather`` each task writes the rows that it has, which suits a copy: a scan's tasks are few and full.
+        """
         current = self.version()
         if not current.holds(load):
             rows = self._conformed(rows, Version())
             fresh = {"origin": current.number + 1, "schema": rows.schema.jsonValue(), "notes": notes or {}}
-            self._publish(current, load, folders=self._write(rows, current), patches=[], **fresh)
+            self._publish(current, load, folders=self._write(rows, current, gather), patches=[], **fresh)
 
     def append(
         self, rows: DataFrame, load: Load | None = None, notes: dict | None = None, restating: Collection[int] = ()
@@ -234,16 +245,15 @@ class StoredTable:
         rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).drop("_write")
         return rows.select("*", *named(self._months)[1:])
 
-    def _write(self, rows: DataFrame, current: Version) -> list[str]:
+    def _write(self, rows: DataFrame, current: Version, gather: bool = True) -> list[str]:
         """Write ``rows`` for the next version, and return their folders."""
         write = f"_write={current.number + 1:06d}_{uuid.uuid4().hex[:8]}"
         if not self._partition:
             rows.write.parquet(f"{self.path}/{write}")
             return [write]
-        # Without this, every task would leave a small file in every month. A large month is still split over tasks.
-        dated = rows.select("*", *named(self._days), *named(self._months)[:1]).hint("rebalance", *self._partition)
+        dated = (self.gathered(rows) if gather else rows).select("*", *named(self._days), *named(self._months)[:1])
         by_day = dated.sortWithinPartitions(*self._partition, next(iter(self._days)))
-        by_day.write.parquet(f"{self.path}/{write}", partitionBy=self._partition)
+        by_day.write.parquet(f"{self.path}/{write}", partitionBy=self._partition, compression="zstd")
         return self._partitions_in(write)
 
     def _partitions_in(self, write: str) -> list[str]:
