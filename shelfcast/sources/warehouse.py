@@ -67,7 +67,7 @@ class Warehouse:
         """Copy a history from the seed, unless it is stored already, so that rows can be appended to it."""
         table = self.history_table(feed)
         if not table.exists() and self._seed_has(feed):
-            table.replace(self.seed.history(feed))
+            table.replace(self.seed.history(feed), gather=False)
 
     @property
     def rejected_responses(self) -> StoredTable:

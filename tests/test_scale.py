@@ -16,8 +16,11 @@ from shelfcast.queries import explore, mart, products, profiling, revenue, stock
 from shelfcast.queries.defaults import PERIOD
 from shelfcast.runtime import stage
 from shelfcast.sources.inputs import Inputs
+from shelfcast.sources.warehouse import Warehouse
 from tests.support.awkward import awkward_tables
+from tests.support.compare import assert_same
 from tests.support.tables import histories, write_tables
+from tests.support.work import shuffled_bytes
 
 
 @pytest.fixture
@@ -126,3 +129,14 @@ def test_filters_and_column_lists_reach_the_scan(at_scale, data_dir):
     assert "EqualTo(barcode,2900000000001)" in plan_of(explore.sales_lookup(at_scale, data_dir))
     (read,) = re.findall(r"FileScan parquet \[(.*?)\]", plan_of(revenue.price_elasticity(at_scale, data_dir)))
     assert len(read.split(",")) == 5 < len(SALES.columns)
+
+
+def test_a_history_is_imported_without_a_shuffle(spark, data_dir):
+    warehouse = Warehouse.temporary(Inputs(spark, data_dir))
+    assert shuffled_bytes(spark, lambda: warehouse.import_history(SALES)) == 0
+    assert_same(warehouse.history_table(SALES).read(), warehouse.seed.history(SALES))
+
+
+def test_the_marts_totals_are_neither_totalled_again_nor_shuffled_to_find_their_lanes(at_scale, data_dir):
+    plan = plan_of(daily_mart(Inputs(at_scale, data_dir).histories(), PERIOD))
+    assert not re.search(r"functions=\[\w", plan)
