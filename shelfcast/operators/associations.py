@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import partial
 from itertools import combinations, combinations_with_replacement, permutations, product
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import finite, named, quoted, text_literal
-from shelfcast.runtime import checkpoint
+from shelfcast.functions.frames import split_off_repeats, union_all
+from shelfcast.runtime import ship_with_tasks
+
+# Sums over many rows carry this much rounding error, so a share of variance this near to 1 is the whole.
+_ROUNDING = 1e-11
 
 
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -30,81 +36,151 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def uncertainty_coefficients(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def uncertainty_coefficients(
+    rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = (), cluster_by: str | None = None
+) -> DataFrame:
     """For each ordered pair of categorical columns, the share of the target's entropy that the other removes.
 
-    Null is a category of its own.
+    Null is a category of its own. Two hints save work and change no result. ``keys`` are the columns with only a few
+    rows to a value, whose pairs would hardly shrink by counting: their rows are sorted once per key, not shuffled once
+    per pair. ``cluster_by``, best the other column with the most values, brings like rows together for the other pairs.
     """
+    if len(columns) < 2:
+        raise ValueError("There are too few columns to make a pair")
+    others = sorted((name for name in columns if name not in keys), key=lambda name: name != cluster_by)
     # A column paired with itself gives its own entropy.
-    pairs = list(combinations_with_replacement(columns, 2))
-    number = {frozenset(pair): position for position, pair in enumerate(pairs)}
-    combined = rows.groupBy(*named({name: f"string({quoted(name)})" for name in columns}))
-    cells = _stacked(
-        combined.agg(*named(_rows="count(*)")),
-        ["pair", "a", "b", "size"],
-        ((str(pair), quoted(a), quoted(b), "_rows") for pair, (a, b) in enumerate(pairs)),
-    )
-    entropies = (
-        cells.groupBy("pair", "a", "b")
-        .agg(F.sum("size").alias("size"))
-        .groupBy("pair")
-        .agg(*named(kinds="count(*)", entropy="if(count(*) > 1, ln(sum(size)) - sum(size * ln(size)) / sum(size), 0)"))
-    )
-    by_pair = entropies.selectExpr("map_from_entries(collect_list(struct(pair, struct(kinds, entropy)))) AS found")
-    ordered = _stacked(
-        by_pair,
+    pairs = dict(enumerate(combinations_with_replacement([*keys, *others], 2)))
+    number = {frozenset(pair): position for position, pair in pairs.items()}
+
+    def led_by(*names: str) -> dict[int, tuple[str, str]]:
+        return {position: pair for position, pair in pairs.items() if pair[0] in names}
+
+    # A row that is alone with its key is alone in each of the key's cells, and adds 0 to both sums below.
+    counts = [_cell_counts(_split_by(rows, key)[1], led_by(key), key) for key in keys]
+    if others:
+        counts.append(_cell_counts(rows, led_by(*others), cluster_by if cluster_by in others else None))
+    cells = union_all(counts).groupBy("pair", "a", "b", "final_size").agg(*named(n="sum(n)"))
+    sizes = cells.selectExpr("pair", "nvl(final_size, n) AS size", "nvl2(final_size, n, 1) AS cells")
+    sums = sizes.groupBy("pair").agg(*named(repeats="sum(cells * (size - 1))", mass="sum(cells * size * ln(size))"))
+    by_pair = sums.selectExpr("map_from_entries(collect_list(struct(pair, struct(repeats, mass)))) AS found")
+    ordered = _listed(
+        rows,
         ["target_column", "given_column", "target", "given", "joint"],
-        (
-            (text_literal(a), text_literal(b), *(f"found[{number[frozenset(of)]}]" for of in ([a], [b], [a, b])))
-            for a, b in permutations(columns, 2)
-        ),
+        [(a, b, *(number[frozenset(of)] for of in ([a], [b], [a, b]))) for a, b in permutations(columns, 2)],
     )
-    explained = _clamped("try_divide(target.entropy + given.entropy - joint.entropy, target.entropy)", 0)
-    return ordered.select(
+    n_rows = f"{rows.count()}L"
+
+    def kinds(pair: str) -> str:
+        return f"({n_rows} - nvl(found[int({pair})].repeats, 0))"
+
+    target, given, joint = (
+        f"if({kinds(pair)} > 1, ln({n_rows}) - try_divide(nvl(found[int({pair})].mass, 0), {n_rows}), 0)"
+        for pair in ("target", "given", "joint")
+    )
+    explained = _clamped(f"try_divide({target} + {given} - {joint}, {target})", 0)
+    return ordered.crossJoin(F.broadcast(by_pair)).select(
         "target_column",
         "given_column",
-        *named(
-            target_entropy="coalesce(target.entropy, 0)",
-            uncertainty=f"if(joint.kinds > given.kinds, {explained}, 1)",
-        ),
+        *named(target_entropy=target, uncertainty=f"if({kinds('joint')} > {kinds('given')}, {explained}, 1)"),
     )
 
 
-def correlation_ratios(rows: DataFrame, categories: Sequence[str], numbers: Sequence[str]) -> DataFrame:
-    """For each categorical and numeric column, the root of the share of variance that lies between categories."""
+def correlation_ratios(
+    rows: DataFrame, categories: Sequence[str], numbers: Sequence[str], keys: Sequence[str] = ()
+) -> DataFrame:
+    """For each categorical and numeric column, the root of the share of variance that lies between categories.
+
+    ``keys`` are the categorical columns with only a few rows to a value. Naming them changes no result, but a row that
+    is alone in its category is then not shuffled.
+    """
+    if not (categories and numbers):
+        raise ValueError("There are too few columns to make a pair")
     pair = ["category_column", "numeric_column"]
     values = {f"_x{position}": finite(name) for position, name in enumerate(numbers)}
-    cells = _stacked(
-        rows.select(*map(quoted, categories), *named(values)),
-        ["category_column", "category", *values],
-        ((text_literal(name), f"string({quoted(name)})", *values) for name in categories),
-    )
-    moments = "struct(count({0}) AS n, avg({0}) AS mean, var_pop({0}) AS variance, min({0}) AS low, max({0}) AS high)"
-    per_category = cells.groupBy("category_column", "category").agg(*named({x: moments.format(x) for x in values}))
-    groups = _stacked(
-        per_category,
-        [*pair, "moments"],
-        (("category_column", text_literal(name), x) for name, x in zip(numbers, values)),
-    )
-    groups = checkpoint(groups.select(*pair, "moments.*").where("n > 0"))
-    # There is one overall mean per pair of columns.
-    overall = F.broadcast(groups.groupBy(*pair).agg(*named(overall_mean="sum(n * mean) / sum(n)")))
-    between = "sum(n * pow(mean - overall_mean, 2))"
-    found = (
-        groups.join(overall, pair)
-        .groupBy(*pair)
-        .agg(
-            *named(
-                n="sum(n)",
-                n_groups="count(*)",
-                ratio=f"if(min(low) < max(high), sqrt(try_divide({between}, {between} + sum(n * variance))), NULL)",
-            )
-        )
+
+    def per_number(**figures: str) -> list[Column]:
+        return named({f"{x}_{figure}": sql.format(x) for x in values for figure, sql in figures.items()})
+
+    # Every row has a category, so a number's mean and spread are the same under all categorical columns.
+    spread = per_number(mean="avg({})", squares="if(min({0}) < max({0}), count({0}) * var_pop({0}), NULL)")
+    overall = rows.select(*named(values)).select(*spread).first()
+    deviations = [(F.expr(sql) - F.lit(overall[f"{x}_mean"])).alias(x) for x, sql in values.items()]
+
+    def cells(some: DataFrame, names: Sequence[str]) -> DataFrame:
+        layers = ", ".join(f"{text_literal(name)}, string({quoted(name)})" for name in names)
+        stacked = f"stack({len(names)}, {layers}) AS (category_column, category)"
+        return some.select(*map(quoted, names), *deviations).selectExpr(stacked, *values)
+
+    splits = {key: _split_by(rows, key) for key in keys}
+    shared = [cells(rest, [key]) for key, (_, rest) in splits.items()]
+    if others := [name for name in categories if name not in keys]:
+        shared.append(cells(rows, others))
+    per_category = union_all(shared).groupBy("category_column", "category")
+    groups = [per_category.agg(*per_number(n="count({})", sum="sum({})")).drop("category")]
+    of_one_row = per_number(n="nvl2({}, 1L, 0L)", sum="{}")
+    groups += [cells(sole, [key]).select("category_column", *of_one_row) for key, (sole, _) in splits.items()]
+    totals = per_number(n="sum({}_n)", groups="count_if({}_n > 0)", between="sum({0}_sum * try_divide({0}_sum, {0}_n))")
+    per_column = union_all(groups).groupBy("category_column").agg(*totals)
+    shares = {f"{x}_share": F.try_divide(f"{x}_between", F.lit(overall[f"{x}_squares"])) for x in values}
+    found = _stacked(
+        per_column.withColumns(shares),
+        [*pair, "n", "n_groups", "share"],
+        (
+            ("category_column", text_literal(name), f"{x}_n", f"{x}_groups", f"{x}_share")
+            for name, x in zip(numbers, values)
+        ),
     )
+    found = found.withColumn("ratio", F.expr(f"if(abs(share - 1) < {_ROUNDING}, 1, sqrt(share))")).drop("share")
     listed = _listed(rows, pair, list(product(categories, numbers)))
     return listed.join(found, pair, "left").fillna(0, ["n", "n_groups"])
 
 
+def _split_by(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    return split_off_repeats(rows, F.expr(f"xxhash64(string({quoted(key)}))"))
+
+
+def _cell_counts(rows: DataFrame, pairs: Mapping[int, tuple[str, str]], sort_by: str | None) -> DataFrame:
+    """Counts ``n`` for each ``pair``: of some rows with the values ``a`` and ``b``, or of cells of a ``final_size``.
+
+    Sorting puts the rows of a value in one run. A frequent value is split over tasks by where its rows came from.
+    """
+    ship_with_tasks(__name__)
+    names = list(dict.fromkeys(name for pair in pairs.values() for name in pair))
+    texts = rows.select(*named({f"_{at}": f"string({quoted(name)})" for at, name in enumerate(names)}))
+    lead = None if sort_by is None else names.index(sort_by)
+    if lead is not None:
+        texts = texts.select("*", *named(run=f"xxhash64(_{lead})", source="spark_partition_id()"))
+        texts = texts.repartitionByRange("run", "source").sortWithinPartitions("run").drop("source")
+    places = {position: tuple(map(names.index, pair)) for position, pair in pairs.items()}
+    counted = partial(_count_batches, pairs=places, lead=lead)
+    return texts.mapInArrow(counted, "pair long, a string, b string, final_size long, n long")
+
+
+def _count_batches(
+    batches: Iterator[pa.RecordBatch], pairs: Mapping[int, tuple[int, int]], lead: int | None
+) -> Iterator[pa.RecordBatch]:
+    """Only a batch's first and last run can go on elsewhere, so the cells of the other ``lead`` values are final."""
+    names = ["pair", "a", "b", "final_size", "n"]
+    used = {at for pair in pairs.values() for at in pair}
+    for batch in filter(len, batches):
+        coded = {at: batch[at].dictionary_encode(null_encoding="encode") for at in used}
+        codes = {at: column.indices.to_numpy().astype(np.int64) for at, column in coded.items()}
+        if lead is not None:
+            runs = batch["run"].to_numpy()
+            unfinished = np.unique(codes[lead][(runs == runs[0]) | (runs == runs[-1])])
+        for pair, (a, b) in pairs.items():
+            of_a, of_b = coded[a].dictionary, coded[b].dictionary
+            cells, sizes = np.unique(codes[a] * len(of_b) + codes[b], return_counts=True)
+            if a == lead:
+                goes_on = np.isin(cells // len(of_b), unfinished)
+                final_sizes, n_cells = np.unique(sizes[~goes_on], return_counts=True)
+                no_value = pa.nulls(len(n_cells), of_a.type)
+                yield pa.record_batch([np.full(len(n_cells), pair), no_value, no_value, final_sizes, n_cells], names)
+                cells, sizes = cells[goes_on], sizes[goes_on]
+            values = of_a.take(cells // len(of_b)), of_b.take(cells % len(of_b))
+            yield pa.record_batch([np.full(len(cells), pair), *values, pa.nulls(len(cells), pa.int64()), sizes], names)
+
+
 def _stacked(rows: DataFrame, names: Sequence[str], layers: Iterable[Sequence[str]]) -> DataFrame:
     """Turn each row into one row per layer, a layer being one SQL expression for each of ``names``."""
     layers = [", ".join(layer) for layer in layers]

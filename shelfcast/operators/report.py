@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,8 @@ MAX_NUMERIC_CODES = 10
 MIN_IDENTIFIER_DIGITS = 7
 # Text is free text or a key, rather than categorical, if its distinct values number over this share of its filled rows.
 NEAR_UNIQUE_SHARE = 0.9
+# With more distinct values per row than this, a column is related to the others by sorting. The results are the same.
+_KEY_SHARE = 0.1
 
 # The figures that one pass over the value counts gives: for every column, and for text.
 _COMMON_FIGURES = ["n_rows", "n_null", "n_distinct", "null_share", "entropy"]
@@ -41,15 +43,18 @@ def profile_report(rows: DataFrame, *, places: int = 10, bins: int = 10, with_as
     get their range, quantiles, moments and a histogram, text its lengths, and times the earliest and latest value.
     The kind (numeric, categorical, identifier, text, temporal or empty) is a label, and withholds none of these.
 
-    The table is scanned once. ``with_associations`` adds three scans, which relate all but the temporal and empty
-    columns to each other, however many values they have. The strongest come first, but identifiers and free text after
-    all categories, since a column that tells nearly every row apart seems to explain anything.
+    The table is scanned once. ``with_associations`` adds a few scans, and a few more per key-like column, which relate
+    all but the temporal and empty columns to each other, however many values they have. The strongest come first, but
+    identifiers and free text after all categories, since a column that tells nearly every row apart seems to explain
+    anything.
     """
     counts = stage(profile.value_counts(rows, profile.as_text(rows)))
     temporal = profile.among([name for name, sql_type in rows.dtypes if sql_type.startswith(("date", "timestamp"))])
     overview = profile.completeness(counts.withColumn("_temporal", F.expr(temporal)), rows.columns, **_AGGREGATES)
     overview = checkpoint(overview.withColumn("kind", F.expr(_kind(rows, temporal))))
-    kinds = dict(overview.select("column_name", "kind").collect())
+    described = overview.selectExpr("column_name", "kind", "try_divide(n_distinct, n_rows)").collect()
+    kinds = {name: kind for name, kind, _ in described}
+    variety = {name: share for name, _, share in described}
 
     def columns_of(*wanted: str) -> list[str]:
         return [name for name in rows.columns if kinds[name] in wanted]
@@ -71,7 +76,7 @@ def profile_report(rows: DataFrame, *, places: int = 10, bins: int = 10, with_as
     if with_associations:
         measures = [name for name in columns_of("numeric", "categorical") if name in numeric]
         groupings = columns_of("categorical", "identifier", "text")
-        parts += _associations(rows, groupings, measures, last=columns_of("identifier", "text"))
+        parts += _associations(rows, groupings, measures, variety, last=columns_of("identifier", "text"))
     kind_of = f"map_from_arrays({text_array(kinds)}, {text_array(kinds.values())})"
     return union_all(parts).selectExpr(
         "column_name",
@@ -116,16 +121,24 @@ def _histogram(numbers: DataFrame, bins: int) -> DataFrame:
 
 
 def _associations(
-    rows: DataFrame, categorical: Sequence[str], numeric: Sequence[str], last: Sequence[str]
+    rows: DataFrame,
+    categorical: Sequence[str],
+    numeric: Sequence[str],
+    variety: Mapping[str, float],
+    last: Sequence[str],
 ) -> list[DataFrame]:
+    keys = sorted((name for name in categorical if variety[name] > _KEY_SHARE), key=variety.get, reverse=True)
+    finest = max((name for name in categorical if name not in keys), key=variety.get, default=None)
     found = {}
     if len(numeric) > 1:
         both_ways = "stack(2, column_a, column_b, column_b, column_a)"
         found["correlation"] = associations.correlations(rows, numeric).selectExpr(both_ways, "correlation")
     if len(categorical) > 1:
-        found["uncertainty"] = associations.uncertainty_coefficients(rows, categorical).drop("target_entropy")
+        coefficients = associations.uncertainty_coefficients(rows, categorical, keys, cluster_by=finest)
+        found["uncertainty"] = coefficients.drop("target_entropy")
     if numeric and categorical:
-        ratios = associations.correlation_ratios(rows, categorical, numeric).where("numeric_column != category_column")
+        ratios = associations.correlation_ratios(rows, categorical, numeric, keys)
+        ratios = ratios.where("numeric_column != category_column")
         found["correlation_ratio"] = ratios.select("numeric_column", "category_column", "ratio")
     order = f"array_contains({text_array(last)}, label), abs(value) DESC, label"
     place = f"row_number() OVER (PARTITION BY column_name ORDER BY {order}) AS place"
