@@ -6,8 +6,8 @@ import pytest
 
 import corpus_pipeline
 from shelfcast.llm import queries, queries_sql
-from tests.llm.support import given_folder
-from tests.support.compare import assert_same
+from tests.llm.support import documents, given_folder, runs_python
+from tests.support.compare import assert_same, rows_of
 
 TABLES = ["documents", "pages", "labels", "benchmark"]
 FUNCTIONS = dict(inspect.getmembers(queries, inspect.isfunction))
@@ -31,3 +31,10 @@ def test_empty_tables_give_no_rows(spark, tmp_path, query):
     for table in TABLES:
         pq.write_table(pq.read_schema(given_folder() / f"{table}.parquet").empty_table(), tmp_path / f"{table}.parquet")
     assert query(spark, str(tmp_path)).collect() == []
+
+
+def test_lines_are_deduplicated_without_python_workers(spark, tmp_path):
+    documents(spark, ["one\ntwo", "two\nthree"]).write.parquet(str(tmp_path / "documents.parquet"))
+    folder, texts = str(tmp_path), []
+    assert not runs_python(spark, lambda: texts.extend(rows_of(queries.deduplicated_lines(spark, folder), "text")))
+    assert texts == [("one\ntwo",), ("three",)]
