@@ -62,7 +62,8 @@ def connected_nodes(nodes: DataFrame, fetch: Step, screen: Step, verify: Step, k
 
 def meet_here(one: str, other: str) -> str:
     """SQL for whether this tile, and no earlier or other one, is where two of its members are compared."""
-    return f"{one}.side = -{other}.side AND NOT arrays_overlap({one}.buckets, {other}.buckets)"
+    shared = f"filter({one}.buckets, (bucket, band) -> bucket <=> get({other}.buckets, band))"
+    return f"{one}.side = -{other}.side AND size({shared}) = 0"
 
 
 def _in_shared_buckets(nodes: DataFrame, keep: Step) -> DataFrame:

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import random
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfcast.functions.arrays import total
 from shelfcast.functions.columns import compute_once, let, named
@@ -18,6 +20,10 @@ _SHIFTS = 40
 _STRIDE = 20
 # The 64-bit words in a line's bitmap of shingles.
 _BITMAP_WORDS = 32
+# The layers of that bitmap. Like the number of words, this is a power of two.
+_BITMAP_LAYERS = 8
+# Text without spaces is cut into passages every so many characters.
+_PASSAGE_CHARS = 32
 
 
 @dataclass(frozen=True)
@@ -66,34 +72,39 @@ class LineLikeness:
         return strides.select(*keys, "last", *named(shingles)).groupBy(*keys).agg(*signature)
 
     def prepared(self, lines: DataFrame, keep: Step) -> DataFrame:
-        """Add to ``node`` and ``line`` a ``bitmap``, in which each shingle sets one bit, and the shingles' count."""
+        """Add to ``node`` and ``line`` a ``bitmap``, and bounds of the set's size: from ``n_bits`` to ``n_shingles``.
+
+        Each shingle sets one bit in one of several layers. The bitmap is the layers' exclusive or, which does not fill
+        up with the shingles that two long lines share.
+        """
         lines = keep(lines)
         wide = deal_out(lines, "node").selectExpr("node", f"{_wide('line')} AS wide")
         starts = wide.selectExpr("*", f"explode_outer(sequence(1, {self._last_start()}, 4)) AS start")
-        bits = starts.selectExpr("node", f"int(crc32({self._shingle('start')}) % {64 * _BITMAP_WORDS}) AS bit")
-        words = bits.groupBy("node", *named(word="shiftright(bit, 6)"))
-        words = words.agg(*named(bits="bit_or(shiftleft(1L, bit & 63))", n_shingles="count(*)"))
+        hashes = starts.selectExpr("node", f"xxhash64({self._shingle('start')}) AS hash")
+        bit = named(
+            word=f"shiftright(hash, 8) & {_BITMAP_WORDS - 1}",
+            layer=f"shiftleft(1L, int(shiftright(hash, 32) & {_BITMAP_LAYERS - 1}))",
+            bit="int(hash & 63)",
+        )
+        layers = [f"bit_or(shiftleft(shiftright(layer, {layer}) & 1, bit))" for layer in range(_BITMAP_LAYERS)]
+        n_bits = " + ".join(f"bit_count({layer})" for layer in layers)
+        words = hashes.select("node", *bit).groupBy("node", "word")
+        words = words.agg(*named(bits=" ^ ".join(layers), n_bits=n_bits, n_shingles="count(*)"))
         in_order = ", ".join(f"bit_or(if(word = {word}, bits, 0L))" for word in range(_BITMAP_WORDS))
-        bitmaps = words.groupBy("node").agg(*named(bitmap=f"array({in_order})", n_shingles="sum(n_shingles)"))
-        return lines.join(bitmaps, "node")
+        summary = named(bitmap=f"array({in_order})", n_bits="sum(n_bits)", n_shingles="sum(n_shingles)")
+        return lines.join(words.groupBy("node").agg(*summary), "node")
 
     def links(self, tiles: DataFrame) -> DataFrame:
-        """A union-find in each tile: member by member, the labels of those found alike become that member's label.
+        """A union-find in each tile, over the ``pairs`` of members that the bitmaps leave.
 
-        Sets of shingles are built only for the members that the bitmaps leave a partner.
-        """
-        paired = f"filter(members, one -> exists(members, other -> {self._may_link('one', 'other')}))"
-        tiles = compute_once(tiles, paired=paired).selectExpr("paired AS members").where("size(members) > 1")
-        tiles = compute_once(tiles, sets=f"transform(members, member -> {self._shingle_set('member.line')})")
-        both, share = "(size(sets[i]) + size(sets[j]))", self.min_percent
-        alike = f"""
-            labels[i] != labels[j] AND {self._may_link("members[i]", "members[j]")}
-            AND {100 + share}L * size(array_intersect(sets[i], sets[j])) >= {share}L * {both}
+        Most like pairs are proved so by their passages. Full sets are built only for pairs that are then still apart.
         """
-        found = f"array_distinct(transform(filter(sequence(0, i - 1), j -> {alike}), j -> labels[j]))"
-        merged = let("found", found, "transform(labels, label -> if(array_contains(found, label), labels[i], label))")
-        labels = f"aggregate(sequence(1, size(members) - 1), members.component, (labels, i) -> {merged})"
-        return tiles.selectExpr(f"inline(arrays_zip(members.component, {labels})) AS (one, other)")
+        partners = f"filter(sequence(0, i), j -> {self._may_link('one', 'members[j]')})"
+        pairs = f"flatten(transform(members, (one, i) -> transform({partners}, j -> named_struct('i', i, 'j', j))))"
+        tiles = compute_once(tiles.select("members"), pairs=pairs, labels="members.component").where("size(pairs) > 0")
+        tiles = _united(tiles, self._passages, self._passages_alike)
+        tiles = _united(tiles, self._shingle_set, self._sets_alike)
+        return tiles.selectExpr("inline(arrays_zip(members.component, labels)) AS (one, other)")
 
     def _may_link(self, one: str, other: str) -> str:
         """Whether two members are to be compared, and their bitmaps allow that they are alike.
@@ -108,6 +119,38 @@ class LineLikeness:
             AND {100 + share}L * {differing} <= {100 - share}L * {both}
         """
 
+    def _passages(self, line: str) -> str:
+        """The line cut after spaces, each part with enough of what follows to hold every shingle that starts in it."""
+        part = f"[^ ]{{0,{_PASSAGE_CHARS - 1}}}+ ?+"
+        return f"regexp_extract_all(string({line}), '(?s)(?=(.{part}.{{0,{self.shingle_chars - 1}}}+)).{part}')"
+
+    def _passages_alike(self, one: str, other: str) -> str:
+        """Whether a pair is sure to be alike. It may be so even where this does not hold.
+
+        A shingle that only the first line has lies in a passage that only it has. Counting those, and then more closely
+        by leaving out the shingles of the other's own passages, bounds the intersection from below and the union from
+        above. A line of one shingle may be too short to be cut, and is left to the full sets.
+        """
+        width = self.shingle_chars
+        count = f"greatest(length(passage) - {width - 1}, 1)"
+
+        def few_enough(unshared: str) -> str:
+            spare = f"100 * members[pair.i].n_bits - {self.min_percent} * members[pair.j].n_shingles"
+            return f"{100 + self.min_percent}L * {unshared} <= {spare}"
+
+        def shingles(passages: str) -> str:
+            cut = f"transform(sequence(1, {count}), start -> substring(passage, start, {width}))"
+            return f"flatten(transform({passages}, passage -> {cut}))"
+
+        roughly = total(f"transform(own, passage -> {count})", zero="0")
+        closely = f"size(array_except({shingles('own')}, {shingles(f'array_except({other}, {one})')}))"
+        proved = f"{few_enough('size(own)')} AND ({few_enough(roughly)} OR {few_enough(closely)})"
+        return f"members[pair.i].n_shingles > 1 AND {let('own', f'array_except({one}, {other})', proved)}"
+
+    def _sets_alike(self, one: str, other: str) -> str:
+        common, share = f"(size({one}) - size(array_except({one}, {other})))", self.min_percent
+        return f"{100 + share}L * {common} >= {share}L * (size({one}) + size({other}))"
+
     def _shingle_set(self, line: str) -> str:
         """The line's distinct shingles, each as a 64-bit hash."""
         hashes = f"transform(sequence(1, {self._last_start()}, 4), start -> xxhash64({self._shingle('start')}))"
@@ -124,6 +167,18 @@ class LineLikeness:
         return f"greatest(length(wide) - {4 * self.shingle_chars - 1}, 1)"
 
 
+def _united(tiles: DataFrame, parts_of: Callable[[str], str], alike: Callable[[str, str], str]) -> DataFrame:
+    """Merge the ``labels`` of each ``pair`` whose lines' parts are alike. A pair already connected is not compared."""
+    apart = "labels[pair.i] != labels[pair.j]"
+    cut = f"transform(members, (member, at) -> if(array_contains(paired, at), {parts_of('member.line')}, NULL))"
+    merged = "transform(labels, label -> if(label = labels[pair.i], labels[pair.j], label))"
+    step = f"if({apart} AND {alike('parts[pair.i]', 'parts[pair.j]')}, {merged}, labels)"
+    parts = let("paired", "array_union(pairs.i, pairs.j)", cut)
+    united = let("parts", parts, f"aggregate(pairs, labels, (labels, pair) -> {step})")
+    tiles = compute_once(tiles, united=united).selectExpr("members", "pairs", "united AS labels")
+    return tiles.withColumn("pairs", F.expr(f"filter(pairs, pair -> {apart})"))
+
+
 def _wide(line: str) -> str:
     """Four bytes per character, so that cutting out a shingle does not scan the line from its start."""
     return f"encode({line}, 'UTF-32')"

@@ -115,6 +115,42 @@ def test_lines_equal_those_of_comparing_all_pairs(spark, small_blocks, line_like
     assert rows_of(cut, "doc_id", "text") == list(enumerate(expected))
 
 
+def linked_in_tiles(spark, likeness: LineLikeness, tiles: list[list[str]]) -> list[int]:
+    """How many components are left of each list of lines."""
+    rows = [(1000 * tile + at, line) for tile, lines in enumerate(tiles) for at, line in enumerate(lines)]
+    lines = likeness.prepared(spark.createDataFrame(rows, "node long, line string"), stage)
+    members = lines.selectExpr("*", "node AS component", "0 AS side", "array(node) AS buckets")
+    seated = members.groupBy(F.expr("node div 1000")).agg(F.collect_list(F.struct(*members.columns)).alias("members"))
+    labels = likeness.links(seated).select("one", "other").collect()
+    labels = {node: node for node, _ in rows} | dict(labels)
+    return [len({labels[1000 * tile + at] for at in range(len(lines))}) for tile, lines in enumerate(tiles)]
+
+
+def test_close_copies_are_linked_without_building_their_full_sets(spark, monkeypatch):
+    monkeypatch.setattr(LineLikeness, "_shingle_set", lambda self, line: f"array(bigint(raise_error({line})))")
+    copies = [[edited(prose(words, words), seed, 1) for seed in range(40)] for words in (80, 400)]
+    assert linked_in_tiles(spark, LineLikeness(), copies) == [1, 1]
+
+
+@pytest.mark.parametrize("likeness", [LineLikeness(), LineLikeness(3, 60), LineLikeness(1, 100)])
+def test_each_pair_of_lines_gets_the_verdict_of_its_full_sets(spark, likeness):
+    # The garbled lines are made up for the test.
+    draw, width = random.Random(0), likeness.shingle_chars
+    pairs = [["ab", "ab "], ["a b", "c a b"], ["語" * 30, "語" * 300], ["0123456789", "0123456789 "]]
+    for seed in range(600):
+        line = prose(seed, draw.choice([2, 10, 40, 150, 900]))
+        line = draw.choice([line, line * 2, line + "=" * 200, line.replace(" ", "😀"), line.replace(" ", "\r  é")])
+        chars = list(line)
+        for _ in range(1 + draw.randrange(len(line) // 40 + 1)):
+            at = draw.randrange(len(chars))
+            chars[at : at + draw.randrange(3)] = draw.choice(["", " ", "語", "xy z"])
+        pairs.append([line, "".join(chars)])
+    sets = [[{line[at : at + width] for at in range(max(len(line) - width + 1, 1))} for line in two] for two in pairs]
+    expected = [len(set(least_reachable(two, likeness.min_percent))) for two in sets]
+    assert 50 < expected.count(1) < 570
+    assert linked_in_tiles(spark, likeness, pairs) == expected
+
+
 def test_the_default_bands_find_nearly_every_close_pair_without_python(spark):
     lines = [prose(seed, 60) for seed in range(1000)]
     docs = documents(spark, ["\n".join(lines), "\n".join(edited(line, 1, 2) for line in lines)])
