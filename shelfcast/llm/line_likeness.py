@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -16,8 +16,8 @@ from shelfcast.runtime import deal_out
 
 # How many of a hash's 64 bits a permutation may start at, leaving enough to rank the shingles of any line.
 _SHIFTS = 40
-# Shingles per row. Comparing within a row costs less than updating an aggregate, and more would overfill a JVM method.
-_STRIDE = 20
+# Shingles per row. Comparing within a row costs less than updating an aggregate, but a line's last row is filled up.
+_STRIDE = 32
 # The 64-bit words in a line's bitmap of shingles.
 _BITMAP_WORDS = 32
 # The layers of that bitmap. Like the number of words, this is a power of two.
@@ -50,26 +50,30 @@ class LineLikeness:
     def signatures(self, lines: DataFrame) -> DataFrame:
         """Replace ``line`` by its ``weight`` in shingles and its ``buckets``. The other columns tell the rows apart.
 
-        Shingles are rows only inside one generated loop, and are never shuffled.
+        Shingles are rows only inside one generated loop, and are never shuffled. Every minimum spells out their hashes:
+        Spark computes such common subexpressions once, which costs less than handing them to each minimum as columns.
         """
         keys = [name for name in lines.columns if name != "line"]
         wide = lines.selectExpr(*keys, f"{_wide('line')} AS wide").selectExpr("*", f"{self._last_start()} AS last")
         strides = wide.selectExpr("*", f"explode_outer(sequence(1, last, {4 * _STRIDE})) AS start")
-        shingles = {f"shingle_{step}": self._ranked(f"least(start + {4 * step}, last)") for step in range(_STRIDE)}
+        # Columns that cannot be null spare each shingle its null checks.
+        part = f"coalesce(substring(wide, start, {4 * (_STRIDE + self.shingle_chars - 1)}), X'')"
+        strides = strides.select(*keys, "last", *named(wide=part, last_here="coalesce(last - start + 1, 1)"))
+        hashes = [self._ranked(f"least({4 * step + 1}, last_here)") for step in range(_STRIDE)]
         draw = random.Random(0)
 
         def minimum(band: int, row: int) -> str:
             """Each permutation ranks the hashes from a bit of its own on, under a random mask."""
             shift, mask = (band + row * _SHIFTS // self.band_rows) % _SHIFTS, draw.getrandbits(64) - 2**63
-            ranks = ", ".join(f"shiftleft({name}, {shift}) ^ {mask}L" for name in shingles)
-            return f"min(least({ranks}))"
+            shifted = [f"shiftleft({value}, {shift})" for value in hashes]
+            return f"min({_least_masked(shifted, mask)})"
 
         buckets = ", ".join(
             f"xxhash64({band}, {', '.join(minimum(band, row) for row in range(self.band_rows))})"
             for band in range(self.bands)
         )
         signature = named(weight="max(last) div 4 + 1", buckets=f"array({buckets})")
-        return strides.select(*keys, "last", *named(shingles)).groupBy(*keys).agg(*signature)
+        return strides.groupBy(*keys).agg(*signature)
 
     def prepared(self, lines: DataFrame, keep: Step) -> DataFrame:
         """Add to ``node`` and ``line`` a ``bitmap``, and bounds of the set's size: from ``n_bits`` to ``n_shingles``.
@@ -167,6 +171,19 @@ class LineLikeness:
         return f"greatest(length(wide) - {4 * self.shingle_chars - 1}, 1)"
 
 
+def _least_masked(values: Sequence[str], mask: int, inverted: bool = False) -> str:
+    """SQL for the least ``value ^ mask``, or for its bitwise complement if ``inverted``.
+
+    Values meet in pairs, and each winner is complemented, which reverses the order for the next level. The JVM then
+    picks winners without branching. In a plain ``least`` it branches, and on hashes the processor often guesses wrong.
+    """
+    if len(values) == 1:
+        return f"{values[0]} ^ {~mask if inverted else mask}L"
+    half = len(values) // 2
+    winners = ", ".join(_least_masked(side, mask, not inverted) for side in (values[:half], values[half:]))
+    return f"~{'least' if inverted else 'greatest'}({winners})"
+
+
 def _united(tiles: DataFrame, parts_of: Callable[[str], str], alike: Callable[[str, str], str]) -> DataFrame:
     """Merge the ``labels`` of each ``pair`` whose lines' parts are alike. A pair already connected is not compared."""
     apart = "labels[pair.i] != labels[pair.j]"

@@ -1,4 +1,5 @@
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -171,6 +172,22 @@ def test_bands_agree_as_often_as_the_stated_recall_assumes(spark, line_likeness)
     assert agreeing.any(axis=1).mean() > likeness.recall(similarities).mean() - 0.006
 
 
+def test_a_band_holds_the_minima_over_all_shingles_though_ranks_meet_only_in_pairs(spark):
+    # The garbled lines are made up for the test.
+    lines = [prose(size, 60).replace("a", "é").replace("o", "😀")[:size] for size in range(1, 150)]
+    likeness, draw = LineLikeness(bands=1, band_rows=2), random.Random(0)
+    signed = likeness.signatures(spark.createDataFrame(list(enumerate(lines)), "node long, line string"))
+
+    rows = [(node, line[at : at + 10]) for node, line in enumerate(lines) for at in range(max(len(line) - 9, 1))]
+    shingles = spark.createDataFrame(rows, "node long, shingle string")
+    hashes = shingles.selectExpr("node", "xxhash64(crc32(encode(shingle, 'UTF-32'))) AS hash")
+    minima = ", ".join(f"min(shiftleft(hash, {shift}) ^ {draw.getrandbits(64) - 2**63}L)" for shift in (0, 20))
+    assert rows_of(signed) == rows_of(hashes.groupBy("node").agg(F.count("*"), F.expr(f"array(xxhash64(0, {minima}))")))
+
+    plan = signed._jdf.queryExecution().optimizedPlan().toJSON()
+    assert set(re.findall(r'\.(?:Least|Greatest)","num-children":(\d+)', plan)) == {"2"}
+
+
 @pytest.mark.parametrize("setting", [{"shingle_chars": 0}, {"bands": 0}, {"band_rows": 0}, {"min_percent": 101}])
 def test_a_rule_that_could_link_no_lines_is_refused(line_likeness, setting):
     with pytest.raises(ValueError):
