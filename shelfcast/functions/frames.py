backfill_all_feeds: look for repeated rows only once

Symptom: The first merge into a history scanned it four times and shuffled its row hashes twice.
Evidence: Each feed ran its hashing, counting and broadcast stages in identical pairs, because Spark reuses no exchange above the cached batch. On 0.11 GB the query read 14,297,858 rows in 49 stages, shuffled 194 MB and took 833 CPU seconds a GB.
Fix: Store the fixed-size bitmap of repeats once in the shared scratch folder, and use it both for the rows that are copied and for those that are compared.
Effect: at 1 GB of input CPU 1748 -> 1251 s, shuffle 2.19 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 20.40 -> 15.08 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 420 -> 420 MB; at 6 GB of input CPU 5517 -> 4362 s, shuffle 16.50 -> 14.71 GB, spill 11.23 -> 10.24 GB, read 124.39 -> 91.88 GB, longest task 34 -> 30 s, peak JVM execution memory of a task 591 -> 591 MB; with hot keys, at 1 GB of input CPU 1686 -> 1341 s, shuffle 1.97 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 20.38 -> 15.07 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 417 -> 417 MB.

@@ -42,16 +42,32 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: str) -> Da
     return join_null_safe(rows, rows.groupBy(*keys).agg(*named(totals)), keys, "inner")
 
 
-def split_off_repeats(rows: DataFrame, fingerprint: Column, *others: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows whose 64-bit ``fingerprint`` surely occurs just once in them and ``others``, and all the rest.
+def repeat_bitmap(frames: Iterable[DataFrame], fingerprint: Column) -> DataFrame:
+    """A bitmap of fixed size, in which each 64-bit ``fingerprint`` that occurs more than once in ``frames`` sets a bit.
 
-    Only fingerprints are shuffled. Each repeated one sets a bit in a bitmap of fixed size, which every task gets.
-    A row that merely shares a bit joins the rest, so a full bitmap costs time but never hides a repeat.
+    Only fingerprints are shuffled.
     """
-    hashes = union_all(frame.select(fingerprint.alias("_hash")) for frame in (rows, *others))
+    hashes = union_all(frame.select(fingerprint.alias("_hash")) for frame in frames)
     repeated = hashes.groupBy("_hash").count().where("count > 1")
-    word, bit = f"shiftright(_hash, 6) & {BITMAP_WORDS - 1}", "shiftleft(1L, int(_hash & 63))"
-    bitmap = repeated.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bit})"))
+    word, bit = _place_in_bitmap()
+    return repeated.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bit})"))
+
+
+def split_off_repeats(
+    rows: DataFrame, fingerprint: Column, bitmap: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``fingerprint`` surely occurs just once, and all the rest.
+
+    Every task gets their ``repeat_bitmap``, or else ``bitmap``, which may cover other frames as well.
+    A row that merely shares a bit joins the rest, so a full bitmap costs time but never hides a repeat.
+    """
+    bitmap = repeat_bitmap([rows], fingerprint) if bitmap is None else bitmap
+    word, bit = _place_in_bitmap()
     marked = rows.withColumn("_hash", fingerprint).join(F.broadcast(bitmap), F.expr(f"_word = ({word})"), "left")
     sole = F.expr(f"(nvl(_bits, 0) & {bit}) = 0")
     return tuple(marked.where(side).drop("_hash", "_word", "_bits") for side in (sole, ~sole))
+
+
+def _place_in_bitmap() -> tuple[str, str]:
+    """SQL for the number of the word that ``_hash`` falls in, and for its bit there."""
+    return f"shiftright(_hash, 6) & {BITMAP_WORDS - 1}", "shiftleft(1L, int(_hash & 63))"

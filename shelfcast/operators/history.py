@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.feeds import ORDERS, SALES, Feed
 from shelfcast.functions.columns import named
-from shelfcast.functions.frames import join_null_safe, split_off_repeats, union_all
+from shelfcast.functions.frames import join_null_safe, repeat_bitmap, split_off_repeats, union_all
 from shelfcast.period import Period
+from shelfcast.runtime import stage
 
 
 @dataclass(frozen=True)
@@ -48,7 +49,10 @@ def merge_distinct(history: DataFrame, batch: DataFrame) -> DataFrame:
 
 def split_for_merge(history: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows of ``history`` that nothing in it or in ``batch`` repeats, and those that a merge must compare."""
-    return split_off_repeats(history, _fingerprint(history), batch.to(history.schema.toNullable()))
+    fingerprint = _fingerprint(history)
+    # Spark reuses no exchange above a cached batch, so each of the two sides would build a bitmap of its own.
+    bitmap = stage(repeat_bitmap([history, batch.to(history.schema.toNullable())], fingerprint))
+    return split_off_repeats(history, fingerprint, bitmap)
 
 
 def unseen_rows(batch: DataFrame, history: DataFrame, tags: Sequence[str] = ()) -> DataFrame:

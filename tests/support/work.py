@@ -7,6 +7,15 @@ from pyspark.sql import SparkSession
 
 def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
     """The bytes that the queries started by ``job`` write to shuffles."""
+    return sum(stage.shuffleWriteBytes() for stage in _stages_run(spark, job))
+
+
+def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
+    """The rows that the queries started by ``job`` read, counted anew for every scan."""
+    return sum(stage.inputRecords() for stage in _stages_run(spark, job))
+
+
+def _stages_run(spark: SparkSession, job: Callable[[], object]) -> list:
     context, tag = spark.sparkContext, f"measured-{id(job)}"
     tracker, inner = context.statusTracker(), context._jsc.sc()
     earlier = set(inner.statusTracker().getJobIdsForTag(tag))
@@ -20,4 +29,4 @@ def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
     assert jobs
     stages = {stage for number in jobs for stage in tracker.getJobInfo(number).stageIds}
     ran = filter(tracker.getStageInfo, stages)
-    return sum(inner.statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in ran)
+    return [inner.statusStore().lastStageAttempt(stage) for stage in ran]

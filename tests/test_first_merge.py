@@ -5,11 +5,12 @@ import pytest
 from shelfcast.feeds import SALES
 from shelfcast.functions import frames
 from shelfcast.plans.ingest import merge
+from shelfcast.runtime import cached
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.warehouse import Warehouse
 from tests.support.compare import assert_same
 from tests.support.tables import frame, write_tables
-from tests.support.work import shuffled_bytes
+from tests.support.work import rows_read, shuffled_bytes
 
 LINES = [{"date": f"2021-0{1 + n % 3}-05", "gnumber": random.Random(n).randbytes(250).hex()} for n in range(2000)]
 REPEATS = [*LINES[:20], {}, {}, {"spp": 0.0}, {"spp": -0.0}, {"spp": 1.0}]
@@ -27,6 +28,31 @@ def test_the_first_merge_shuffles_only_the_rows_that_may_repeat(spark, seeded):
     assert shuffled < 2000 * 500 / 4
 
 
+def test_a_history_is_searched_for_repeats_only_once_when_the_batch_is_cached(spark, seeded):
+    with cached(frame(spark, SALES, BATCH).repartition(2)) as batch:
+        read = rows_read(spark, lambda: merge(seeded, SALES, batch))
+    assert_same(seeded.history(SALES), frame(spark, SALES, LINES + REPEATS + BATCH).distinct())
+    # One scan finds the repeats, one compares them, and one copies the other rows.
+    assert read // len(LINES + REPEATS) == 3
+
+
+@pytest.mark.parametrize(
+    "stored, batch",
+    [
+        ([], []),
+        ([], [{}, {}]),
+        ([{}, {}], []),
+        ([{"saleid": "S1", "quantity": 1}], [{"saleid": "S1", "quantity": 2}]),
+        ([{}, {"saleid": ""}, {"brand": "x"}], [{}, {"saleid": " "}, {"category": "x"}]),
+    ],
+    ids=["nothing", "no history", "no batch", "no repeats", "nulls and blanks"],
+)
+def test_the_first_merge_drops_only_exact_repeats_of_odd_rows(spark, tmp_path, stored, batch):
+    warehouse = Warehouse.temporary(Inputs(spark, str(write_tables(tmp_path, {SALES.table: stored}))))
+    merge(warehouse, SALES, frame(spark, SALES, batch))
+    assert_same(warehouse.history(SALES), frame(spark, SALES, stored + batch).distinct())
+
+
 def test_a_full_bitmap_of_repeats_loses_no_row(spark, seeded, monkeypatch):
     monkeypatch.setattr(frames, "BITMAP_WORDS", 1)
     merge(seeded, SALES, frame(spark, SALES, LINES[:900]))
