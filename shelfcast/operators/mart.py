@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -62,13 +62,19 @@ CORRECTED = MartRules(whole_key=True, real_deliveries=True, order_only_days=True
 
 
 def daily_mart(
-    histories: Histories, period: Period, rules: MartRules = CLASSIC, products: DataFrame | None = None
+    histories: Histories,
+    period: Period,
+    rules: MartRules = CLASSIC,
+    products: DataFrame | None = None,
+    *,
+    store_products: Callable[[DataFrame], DataFrame] = stage,
 ) -> DataFrame:
     """One row per product, active day of ``period`` and combination of the daily totals that match them.
 
     Each history is scanned once and totalled before it is matched, so a best seller arrives there as one row a day.
     Products are paired only with days that have records, never with the whole calendar. Pass ``products`` when
-    ``histories`` holds only some cells' records and so does not describe them all.
+    ``histories`` holds only some cells' records and so does not describe them all. Otherwise they are listed once,
+    and ``store_products`` writes that list and returns it as read back.
     """
     totals = _Totals.of(histories, period)
     if rules.real_deliveries:
@@ -76,8 +82,10 @@ def daily_mart(
     else:
         supplies = totals.stock.selectExpr(*BARCODED_ITEM, "day", "sum_quantity_storage AS sum_q_supplies")
     days = Histories(totals.sales, totals.orders, totals.stock, supplies)
-    products = totals.products if products is None else products
-    rows = _match_whole_keys(days, products) if rules.whole_key else _match_cells(days, products, rules)
+    full_build = products is None
+    if full_build:
+        products = store_products(totals.products)
+    rows = _match_whole_keys(days, products) if rules.whole_key else _match_cells(days, products, rules, full_build)
 
     # Money is only ever non-zero together with units, so it needs no test of its own.
     activity = [*daily.SALES_UNITS, "sum_q_supplies", *daily.STOCK_SUMS]
@@ -216,7 +224,7 @@ class _Totals(NamedTuple):
         return cls(totals.where("described").select(*PRODUCT).distinct(), sales, orders, stock)
 
 
-def _match_cells(days: Histories, products: DataFrame, rules: MartRules) -> DataFrame:
+def _match_cells(days: Histories, products: DataFrame, rules: MartRules, full_build: bool) -> DataFrame:
     """Give each product every combination of the daily totals in the cells of its article and size.
 
     The products of an article and size that has many are dealt into lanes, and each lane gets the cell's totals.
@@ -237,6 +245,9 @@ def _match_cells(days: Histories, products: DataFrame, rules: MartRules) -> Data
 
     # Products join while the rows are still narrow. The four wide joins then share one partitioning.
     laned = in_lanes(products, f"pmod(hash({', '.join(PRODUCT)}), nvl(lanes, 1))")
+    if full_build:
+        # Unlike a broadcast, a merge join leaves an article's many days together, so they compress in the shuffle.
+        laned = laned.hint("merge")
     rows = deal_out(cells.join(laned, ARTICLE_SIZE), *CELL, "lane")
     description = [column for column in PRODUCT if column not in CELL]
     for totals in (days.supplies, days.orders, days.stock, days.sales):

@@ -6,6 +6,7 @@ import logging
 from collections.abc import Collection
 from dataclasses import asdict
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -16,22 +17,25 @@ from shelfcast.operators.mart import CELL, CLASSIC, MartRules, cells_of, daily_m
 from shelfcast.operators.products import product_dimension
 from shelfcast.period import Period
 from shelfcast.runtime import stage
-from shelfcast.sources.stored import Load, month_of, stored_day, stored_month, stored_on
+from shelfcast.sources.stored import Load, StoredTable, month_of, stored_day, stored_month, stored_on
 from shelfcast.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# Each build and refresh leaves its products in this table, which spares the next refresh a scan of the whole histories.
+_CATALOGUE = "mart_products"
+
 
 def build_mart(
     warehouse: Warehouse, period: Period, rules: MartRules = CLASSIC, *, store: bool = True, load: Load | None = None
 ) -> DataFrame:
     """Build the mart from the whole histories and, if ``store``, put it in place of the stored one."""
     snapshot = _Snapshot(warehouse)
-    rows = daily_mart(snapshot.histories(), period, rules)
     if not store:
-        return rows
-    mart = warehouse.mart
-    mart.replace(rows, load, _notes(snapshot, period, rules))
+        return daily_mart(snapshot.histories(), period, rules)
+    mart, catalogue = warehouse.mart, warehouse.table(_CATALOGUE)
+    rows = daily_mart(snapshot.histories(), period, rules, store_products=partial(_stored, catalogue))
+    mart.replace(rows, load, {**_notes(snapshot, period, rules), "products": catalogue.version().number})
     return mart.read()
 
 
@@ -56,12 +60,11 @@ def refresh_mart(
         return build_mart(warehouse, period, rules, load=load)
     unchanged, added = split
 
-    # The products are kept from one refresh to the next, which spares a scan of the whole histories.
-    catalogue = warehouse.table("mart_products")
+    # A job that stopped before it stored the mart may have left products that the mart lacks.
+    catalogue = warehouse.table(_CATALOGUE)
     in_step = built.get("products") == catalogue.version().number
     known = catalogue.read() if in_step else product_dimension(unchanged)
-    catalogue.replace(_with_new_products(known, added))
-    products = catalogue.read()
+    products = _stored(catalogue, _with_new_products(known, added))
 
     touched = [_cells(added), _cells_of_products(products.where("is_new"), mart.read(), now, rules)]
     if new_days := (period.last - date.fromisoformat(built["last_day"])).days:
@@ -113,6 +116,11 @@ def _notes(snapshot: _Snapshot, period: Period, rules: MartRules) -> dict:
     }
 
 
+def _stored(table: StoredTable, rows: DataFrame) -> DataFrame:
+    table.replace(rows)
+    return table.read()
+
+
 def _with_new_products(known: DataFrame, added: Histories) -> DataFrame:
     """All products, with ``is_new`` true for those that only the added records describe."""
     both = [known.selectExpr(*PRODUCT, "false AS is_new"), product_dimension(added).selectExpr("*", "true AS is_new")]

@@ -75,6 +75,14 @@ def test_each_history_is_scanned_once(at_scale, data_dir, operator):
     assert sorted(re.findall(r"(\w+)_history.parquet", plans)) == ["order", "sale", "stock"]
 
 
+def test_the_marts_products_are_listed_once_and_not_broadcast(spark, data_dir):
+    with patch("shelfcast.operators.mart.stage", wraps=stage) as staged:
+        plan = plan_of(daily_mart(Inputs(spark, data_dir).histories(), PERIOD))
+    lanes = plan_of(staged.call_args.args[0])
+    assert "described" not in plan + lanes
+    assert re.findall(r"(\w+Join) .* Inner", plan) == ["SortMergeJoin"]
+
+
 def test_a_cell_with_many_barcodes_is_multiplied_out_in_several_tasks(spark):
     cell = {"supplierarticle": "", "techsize": "0", "date": "2021-05-05", "lastchangedate": "2021-05-05", "quantity": 1}
     lines = [{**cell, "barcode": str(number)} for number in range(15)]
